@@ -1,0 +1,56 @@
+"""Small files and listings on any file system that the session can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a local disk, HDFS or an object store; names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists."""
+        return self._system.exists(self._hadoop_path(self / name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted names that match ``pattern``, which may span several levels."""
+        levels = pattern.count("/") + 1
+        matches = self._system.globStatus(self._hadoop_path(self / pattern)) or []
+        return sorted("/".join(str(match.getPath()).split("/")[-levels:]) for match in matches)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._hadoop_path(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file, replacing earlier content."""
+        stream = self._system.create(self._hadoop_path(self / name))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; raise ``FileExistsError`` rather than replace anything."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(source, target):
+            raise FileExistsError(self / new_name)
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all; raise ``FileExistsError`` if it exists."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        self.move(draft, name)
