@@ -8,6 +8,7 @@ from typing import Any
 from afterbell.market import CostModel
 
 DEFAULTS = Path(__file__).parent / "defaults"
+SUFFIXES = (".json", ".yaml", ".yml")
 
 
 class ConfigError(ValueError):

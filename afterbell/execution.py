@@ -52,6 +52,20 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` into the configured number of partitions, and keep that many.
+
+    Adaptive execution merges partitions by their size in bytes, which leaves cores idle when the
+    next step is heavy on computation, as a chain of windows is.
+    """
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is configured to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -7,6 +7,7 @@ ticker, so any number of them costs a single shuffle.
 
 import math
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,23 +18,28 @@ Aggregate = Callable[[Column | str], Column]
 
 # exp() of this is far below the largest double, and dividing by a power of two is exact.
 _ERA = 512.0
+_WIDENING = 7
 
 
+@cache
 def by_ticker() -> WindowSpec:
     """A ticker's bars in date order."""
     return Window.partitionBy("ticker").orderBy("date")
 
 
+@cache
 def history() -> WindowSpec:
     """The current bar and all before it."""
     return by_ticker().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+@cache
 def trailing(bars: int) -> WindowSpec:
     """The last ``bars`` bars, the current one included."""
     return by_ticker().rowsBetween(1 - bars, Window.currentRow)
 
 
+@cache
 def bar_number() -> Column:
     """The position of a bar in its ticker's history, from 1."""
     return F.row_number().over(by_ticker())
@@ -63,21 +69,23 @@ def rolling(aggregate: Aggregate, value: Column | str, bars: int) -> Column:
 def rolling_bounds(value: Column, bars: int) -> tuple[Column, Column]:
     """The least and greatest of the last ``bars`` values, with the null rule of :func:`rolling`.
 
-    Spark aggregates a sliding frame afresh for every row, which is slow for a year of bars. With
-    the history cut into blocks of the window's length, every window is the end of one block plus
-    the start of the next, and both parts are running aggregates of constant cost per row.
+    Spark aggregates a sliding frame afresh for every row, which is slow for a year of bars. The
+    extreme of a long window is that of a few shorter ones that cover it, so the window is widened
+    in steps: 7 bars, then 49, then 252, which takes 20 lookups per row.
     """
     bar = bar_number()
-    block = Window.partitionBy("ticker", F.floor(bar / bars))
-    block_so_far = block.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rest_of_block = block.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     complete = bar - or_zero(carried(F.when(value.isNull(), bar))) >= bars
 
-    def parts(aggregate: Aggregate) -> tuple[Column, Column]:
-        extreme = aggregate(value)
-        return extreme.over(block_so_far), earlier(extreme.over(rest_of_block), bars)
+    def extreme(aggregate: Aggregate, pick: Callable[..., Column]) -> Column:
+        span = min(_WIDENING, bars)
+        found = aggregate(value).over(trailing(span))
+        while span < bars:
+            wider = min(span * _WIDENING, bars)
+            offsets = [*range(0, wider - span, span), wider - span]
+            found, span = pick(*(earlier(found, offset) for offset in offsets)), wider
+        return F.when(complete, found)
 
-    return F.when(complete, F.least(*parts(F.min))), F.when(complete, F.greatest(*parts(F.max)))
+    return extreme(F.min, F.least), extreme(F.max, F.greatest)
 
 
 def decay_rate(alpha: float) -> float:

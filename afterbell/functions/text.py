@@ -1,4 +1,4 @@
-"""Strict readers for the tickers, dates and numbers that sources send as text."""
+"""Strict readers for the tickers, dates, numbers and words that sources send as text."""
 
 import re
 
@@ -42,6 +42,11 @@ def strip(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
 
 
+def words(text: Column) -> Column:
+    """The lower-case words of ``text`` in any script, without punctuation; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"(?U)\w+"), 0)
+
+
 def era_date(text: Column) -> Column:
     """The day that the exchange writes as '113/01/02' (2024-01-02), otherwise null."""
     year, month, day = (F.split_part(text, F.lit("/"), F.lit(n)).cast("int") for n in (1, 2, 3))

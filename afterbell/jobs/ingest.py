@@ -3,8 +3,11 @@
 A unit is one ticker and dataset. All units are planned, parsed and written together. The log is
 written last and is the only record of progress, so a run that stops anywhere before that is
 simply repeated, and repeating an upsert changes nothing.
+
+Valid tickers have four digits, so there are at most 20,000 units and frames of them are broadcast.
 """
 
+import logging
 import random
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -24,6 +27,8 @@ from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, PRICES, Wa
 DEFAULT_HISTORY = timedelta(days=5 * 365)
 VALIDATION_SAMPLE = 5
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -80,7 +85,7 @@ def _judged_units(plan: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
     )
     failed = ~F.col("skipped") & F.col("fault").isNotNull()
     message = F.format_string("record %d has no valid date", "fault")
-    return plan.join(faults, UNIT_KEY, "left").select(
+    return plan.join(F.broadcast(faults), UNIT_KEY, "left").select(
         *UNIT_KEY,
         F.when(F.col("skipped"), "skipped").when(failed, "error").otherwise("ok").alias("status"),
         F.col("fetch_start").alias("start_date"),
@@ -110,10 +115,7 @@ def fetch(
     tickers: DataFrame | None = None,
     force: bool = False,
 ) -> Fetched:
-    """Plan the units of ``tickers``, by default the universe, and parse what is due for them.
-
-    There are at most 10,000 valid tickers, which is why the plan can be broadcast.
-    """
+    """Plan the units of ``tickers``, by default the universe, and parse what is due for them."""
     if start > end:
         raise ValueError(f"the start {start} lies after the end {end}")
     if tickers is None:
@@ -128,7 +130,8 @@ def fetch(
     rows = {dataset.name: frame for dataset, frame in zip(vendor.DATASETS, parsed, strict=True)}
     keys = (frame.select("ticker", F.lit(name).alias("dataset")) for name, frame in rows.items())
     counts = reduce(DataFrame.union, keys).groupBy(*UNIT_KEY).agg(F.count("*").alias("n_rows"))
-    return Fetched(materialize(units.join(counts, UNIT_KEY, "left").fillna(0, "n_rows")), rows)
+    counted = units.join(F.broadcast(counts), UNIT_KEY, "left").fillna(0, "n_rows")
+    return Fetched(materialize(counted), rows)
 
 
 def store_rows(fetched: Fetched, warehouse: Warehouse) -> dict[str, int]:
@@ -162,8 +165,8 @@ def validate_closes(
     """Check the latest closes of ``sample`` random tickers, or of all if it is None."""
     if sample is not None:
         seed = random.getrandbits(31) if seed is None else seed
-        drawn = materialize(reconciliation.sample_tickers(prices, sample, seed))
-        prices, payloads = (rows.join(drawn, "ticker", "left_semi") for rows in (prices, payloads))
+        drawn = F.col("ticker").isin(reconciliation.sample_tickers(prices, sample, seed))
+        prices, payloads = prices.where(drawn), payloads.where(drawn)
     closes = materialize(reconciliation.latest_closes(prices, payloads))
     status = F.col("status")
     counts = closes.agg(
@@ -189,8 +192,13 @@ def ingest(
     start = start or end - DEFAULT_HISTORY
     fetched = fetch(data, warehouse, start, end, tickers=tickers, force=force)
     n_rows = store_rows(fetched, warehouse)
-    log_units(fetched, warehouse)
     tally = (F.count_if(F.col("status") == status) for status in ("skipped", "error"))
-    n_skipped, n_errors = fetched.units.agg(*tally).first()
-    check = validate_closes(warehouse[PRICES].read(), data.exchange_months) if validate else None
-    return IngestSummary(fetched.units, n_rows, n_skipped, n_errors, check)
+
+    def check() -> Validation | None:
+        return validate_closes(warehouse[PRICES].read(), data.exchange_months) if validate else None
+
+    closing = [partial(log_units, fetched, warehouse), fetched.units.agg(*tally).first, check]
+    _, (n_skipped, n_errors), validation = in_parallel(warehouse.spark, closing)
+    summary = IngestSummary(fetched.units, n_rows, n_skipped, n_errors, validation)
+    log.info("ingest to %s: %s", end, summary)
+    return summary

@@ -13,18 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
+from afterbell.functions.text import words
 from afterbell.models.artifacts import MODEL, Evaluation, reported
-from afterbell.operators.news import ESCALATION_SCORE
+from afterbell.operators.news import ESCALATION_SCORE, HIGHEST_SCORE, LOWEST_SCORE
 from afterbell.store.files import Folder
 
-_LOWEST_SCORE, _HIGHEST_SCORE = 1.0, 10.0
 _RIDGE_PENALTY = 1.0
 
 
 def _words(marker: Column) -> Column:
     """The headline's lower-case words, plus a marker so that no row is without a word."""
-    words = F.regexp_extract_all(F.lower(F.coalesce("headline", F.lit(""))), F.lit(r"(?U)\w+"), 0)
-    return F.array_append(words, marker)
+    return F.array_append(words(F.col("headline")), marker)
 
 
 def _category_words() -> Column:
@@ -36,7 +35,7 @@ def _impact_words() -> Column:
 
 
 def _is_scored() -> Column:
-    return F.col("impact_score").between(_LOWEST_SCORE, _HIGHEST_SCORE)
+    return F.col("impact_score").between(LOWEST_SCORE, HIGHEST_SCORE)
 
 
 def _split(polls: DataFrame, cutoff: datetime, *columns: str) -> tuple[DataFrame, DataFrame]:
@@ -80,7 +79,7 @@ def fit_impact(labelled: DataFrame) -> PipelineModel:
     )
     count = examples.count()
     if count == 0:
-        return _constant(f"{(_LOWEST_SCORE + _HIGHEST_SCORE) / 2}D AS prediction")
+        return _constant(f"{(LOWEST_SCORE + HIGHEST_SCORE) / 2}D AS prediction")
     ridge = LinearRegression(
         labelCol="impact_score", regParam=_RIDGE_PENALTY / count, standardization=False
     )
@@ -89,7 +88,7 @@ def fit_impact(labelled: DataFrame) -> PipelineModel:
 
 def predict_impact(model: PipelineModel, headlines: DataFrame) -> DataFrame:
     """Add ``predicted_score`` and ``escalate``, which depend on ``headline`` and ``source`` alone."""
-    on_scale = F.greatest(F.least("prediction", F.lit(_HIGHEST_SCORE)), F.lit(_LOWEST_SCORE))
+    on_scale = F.greatest(F.least("prediction", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
     return (
         model.transform(headlines.withColumn("words", _impact_words()))
         .select(*headlines.columns, F.round(on_scale, 4).alias("predicted_score"))

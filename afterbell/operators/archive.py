@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,10 @@ from afterbell import schemas
 from afterbell.functions.numeric import or_zero
 from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import BAR_KEY
-from afterbell.sources import vendor
 
 KEY = ("source", "dataset", *BAR_KEY)
-_VALUES = (*schemas.PRICE_VALUES, *schemas.FLOW_VALUES)
-_LOADABLE = [dataset.name for dataset in vendor.DATASETS]
+# The datasets that a rebuild loads, and their columns.
+_VALUES = {"prices": schemas.PRICE_VALUES, "flows": schemas.FLOW_VALUES}
 
 
 def archive_rows(source: str, canonical: Mapping[str, DataFrame]) -> DataFrame:
@@ -34,14 +34,19 @@ def current_rows(export: DataFrame) -> DataFrame:
 def winning_rows(archive: DataFrame) -> DataFrame:
     """One row per loadable dataset, ticker and date, from the source that sorts last.
 
-    ``n_sources`` counts the sources that had the key.
+    ``n_sources`` counts the sources that had the key. The other dataset's columns are null.
     """
-    winner = F.max_by(F.struct("source", *_VALUES), "source")
+    own_values = (
+        F.when(F.col("dataset") == dataset, F.col("winner")[name]).alias(name)
+        for dataset, names in _VALUES.items()
+        for name in names
+    )
+    winner = F.max_by(F.struct("source", *chain(*_VALUES.values())), "source")
     return (
-        archive.where(F.col("dataset").isin(_LOADABLE))
+        archive.where(F.col("dataset").isin(*_VALUES))
         .groupBy("dataset", *BAR_KEY)
         .agg(winner.alias("winner"), F.count("*").alias("n_sources"))
-        .select("dataset", *BAR_KEY, "winner.*", "n_sources")
+        .select("dataset", *BAR_KEY, "winner.source", *own_values, "n_sources")
     )
 
 
@@ -73,7 +78,7 @@ def inventory(archive: DataFrame) -> DataFrame:
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         )
-        .withColumn("loadable", F.col("dataset").isin(_LOADABLE))
+        .withColumn("loadable", F.col("dataset").isin(*_VALUES))
     )
 
 

@@ -67,10 +67,11 @@ def correlate(left: pa.Table, right: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return common.astype(np.int64), np.where(enough, result.round(12).clip(-1, 1), np.nan)
 
 
-def on_full_tiles(kernel: TileKernel) -> TileKernel:
-    """``kernel``, except that a tile with an empty side gives nothing."""
+def on_both_sides(kernel: TileKernel) -> Callable[[tuple, pa.Table], pa.Table]:
+    """``kernel`` on a tile's rows split by ``on_left``; a tile with an empty side gives nothing."""
 
-    def run(tile: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
+    def run(tile: tuple, rows: pa.Table) -> pa.Table:
+        left, right = rows.filter(rows["on_left"]), rows.filter(pc.invert(rows["on_left"]))
         return kernel(tile, left, right) if left.num_rows and right.num_rows else pa.table({})
 
     return run

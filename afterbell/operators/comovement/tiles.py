@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from afterbell.execution import materialize
 from afterbell.functions.indicators import daily_return
-from afterbell.operators.comovement.kernels import MIN_COMMON_DAYS, TileKernel, on_full_tiles
+from afterbell.operators.comovement.kernels import MIN_COMMON_DAYS, TileKernel, on_both_sides
 
 # With fifty years of returns, the matrices of a tile this wide take some 400 MB.
 TILE_TICKERS = 512
@@ -99,6 +99,7 @@ class Tiles:
 
     def apply(self, kernel: TileKernel, schema: str) -> DataFrame:
         """Run ``kernel`` on the two sides of every tile."""
-        address = ("tile_row", "tile_column")
-        tiles = self.left.groupBy(*address).cogroup(self.right.groupBy(*address))
-        return tiles.applyInArrow(on_full_tiles(kernel), schema)
+        sides = self.left.withColumn("on_left", F.lit(True)).unionByName(
+            self.right.withColumn("on_left", F.lit(False))
+        )
+        return sides.groupBy("tile_row", "tile_column").applyInArrow(on_both_sides(kernel), schema)

@@ -55,11 +55,11 @@ def _holding_spells(changes: DataFrame, runs: DataFrame) -> DataFrame:
 
 def _market_values(spells: DataFrame, closes: DataFrame) -> DataFrame:
     start = F.greatest("since", "priced_from")
-    held_closes = F.slice("closes", start - F.col("priced_from") + 1, F.col("until") - start + 1)
+    length = F.greatest(F.col("until") - start + 1, F.lit(0))
+    held_closes = F.slice("closes", start - F.col("priced_from") + 1, length)
     return (
         spells.withColumn("block", F.explode(F.sequence(_block("since"), _block("until"))))
         .join(closes, ["ticker", "block"])
-        .where(start <= F.col("until"))
         .select("run_id", "block", "position", start.alias("start"), held_closes.alias("closes"))
         .repartition("run_id", "block")
         .select("*", F.posexplode("closes").alias("offset", "close"))

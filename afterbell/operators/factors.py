@@ -144,10 +144,11 @@ def value_and_quality(prices: DataFrame, notices: DataFrame) -> DataFrame:
     """
     move, month_no = F.col("move"), F.year("month") * 12 + F.month("month")
     bar_date = F.when(F.col("is_bar"), F.col("date"))
+    month_ends = calendar.month_ends(prices).withColumnRenamed("date", "end")
     months = (
         dividends.timeline(prices.withColumn("move", indicators.daily_return()), notices)
         .withColumn("month", F.trunc("date", "month"))
-        .join(F.broadcast(calendar.month_ends(prices).withColumnRenamed("date", "end")), "month")
+        .join(F.broadcast(month_ends), "month", "left")
         .groupBy("ticker", "month", "end")
         .agg(
             F.max(bar_date).alias("date"),

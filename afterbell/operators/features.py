@@ -7,11 +7,12 @@ only if one of them depends on flows.
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.execution import spread
 from afterbell.functions import indicators, series
 from afterbell.functions.instants import date_literal
 from afterbell.functions.numeric import exceeds, growth, mean_of_present, or_zero, unless_zero
@@ -113,6 +114,14 @@ _DERIVED: dict[str, tuple[Callable[..., Column], Sequence[str]]] = {
 }
 
 
+@cache
+def _reading(name: str) -> Column:
+    known = _PRICE_READINGS | _FLOW_READINGS
+    if name not in known:
+        raise ValueError(f"unknown feature {name!r}; known: {', '.join(sorted(known | _DERIVED))}")
+    return series.carried(known[name]())
+
+
 def _readings_behind(names: Sequence[str]) -> list[str]:
     inputs = (_DERIVED[name][1] if name in _DERIVED else [name] for name in names)
     return list(dict.fromkeys(reading for readings in inputs for reading in readings))
@@ -133,9 +142,9 @@ def with_flows(prices: DataFrame, flows: DataFrame) -> DataFrame:
     the result again. Pairing the rows inside the ticker's window needs only that last shuffle.
     """
     same_day = series.by_ticker().rangeBetween(0, 0)
+    both = prices.withColumn("is_bar", F.lit(True)).unionByName(flows, allowMissingColumns=True)
     return (
-        prices.withColumn("is_bar", F.lit(True))
-        .unionByName(flows, allowMissingColumns=True)
+        spread(both, "ticker")
         .withColumns({name: F.max(name).over(same_day) for name in FLOW_VALUES})
         .where("is_bar")
         .drop("is_bar")
@@ -157,13 +166,11 @@ def feature_panel(
     ``extra`` columns are evaluated on the same bars and are not carried forward.
     """
     readings = _readings_behind(names)
-    known = _PRICE_READINGS | _FLOW_READINGS
-    if unknown := [name for name in readings if name not in known]:
-        raise ValueError(f"unknown features {unknown}; known: {sorted([*known, *_DERIVED])}")
-    bars = with_flows(prices, flows) if _FLOW_READINGS.keys() & readings else prices
+    needs_flows = _FLOW_READINGS.keys() & readings
+    bars = with_flows(prices, flows) if needs_flows else spread(prices, "ticker")
     return bars.select(
         *BAR_KEY,
-        *(series.carried(known[name]()).alias(name) for name in readings),
+        *(_reading(name).alias(name) for name in readings),
         *(column.alias(name) for name, column in extra.items()),
     ).select(*BAR_KEY, *map(from_readings, names), *extra)
 

@@ -1,4 +1,4 @@
-"""Picking and replacing rows by key."""
+"""Picking and comparing rows by key."""
 
 from collections.abc import Sequence
 
@@ -16,11 +16,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) ->
     return rows.groupBy(*key).agg(*winners).select(rows.columns)
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``incoming`` plus the stored rows whose key it does not have."""
-    return incoming.unionByName(stored.join(incoming, list(key), "left_anti"))
-
-
 def upsert_outcomes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per incoming key, whether an upsert has it 'inserted', left the 'same' or 'restated'."""
     values = F.struct(*(name for name in incoming.columns if name not in key))

@@ -12,6 +12,7 @@ from afterbell.functions.numeric import or_zero
 from afterbell.operators import portfolio
 from afterbell.operators.overlap import count_partners
 
+LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 ESCALATION_SCORE = 7
 POLL_PERIOD = timedelta(minutes=30)
 _NOTABLE_STREAK = 3

@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from afterbell.execution import broadcast_if_small, materialize
+from afterbell.execution import broadcast_if_small, materialize, shuffle_partitions
 
 MAX_GROUP_ROWS = 200_000
 _SEGMENT = "_segment"
@@ -71,7 +71,7 @@ class OrderedGroups:
             return cls(rows, key, order, segmented=False)
 
         long_keys = broadcast_if_small(long_groups.select(*key))
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         ranges = rows.join(long_keys, list(key), "left_semi").repartitionByRange(
             min(math.ceil(long_rows / max_group_rows), 4 * partitions), *key, *order
         )

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterbell.execution import spread
 from afterbell.functions import rules, series
 from afterbell.functions.numeric import all_positive, growth
 from afterbell.market import BOARD_LOT, LIMIT_MOVE, CostModel
@@ -116,7 +117,7 @@ def _with_exits(entries: DataFrame, prices: DataFrame) -> DataFrame:
 
 def crossing_exits(prices: DataFrame, rule: Exit, fast: int = 20, slow: int = 60) -> DataFrame:
     """The exit that follows each upward crossing of the moving averages."""
-    entries = prices.select(
+    entries = spread(prices, "ticker").select(
         "ticker",
         F.col("date").alias("signal_date"),
         rules.sma_cross(fast, slow).alias("entering"),

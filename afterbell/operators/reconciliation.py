@@ -16,10 +16,10 @@ def _month(day: str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
-def sample_tickers(prices: DataFrame, size: int, seed: int) -> DataFrame:
-    """``size`` tickers drawn at random; the same seed draws the same ones, also on a retry."""
+def sample_tickers(prices: DataFrame, size: int, seed: int) -> list[str]:
+    """``size`` tickers drawn at random; the same seed draws the same ones."""
     tickers = prices.select("ticker").distinct()
-    return tickers.orderBy(F.xxhash64(F.lit(seed), "ticker"), "ticker").limit(size)
+    return [row.ticker for row in tickers.orderBy(F.xxhash64(F.lit(seed), "ticker")).take(size)]
 
 
 def latest_closes(prices: DataFrame, payloads: DataFrame) -> DataFrame:

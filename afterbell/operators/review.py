@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.execution import materialize
+from afterbell.execution import materialize, spread
 from afterbell.functions import indicators, series
 from afterbell.functions.numeric import or_zero
 from afterbell.operators import calendar, features, screens
@@ -39,7 +39,7 @@ def snapshots_on(prices: DataFrame, days: DataFrame) -> DataFrame:
     bar that often. Instead the windows run once over the whole history, and each lookback is an
     aggregate over their results.
     """
-    bars = prices.select(
+    bars = spread(prices, "ticker").select(
         "ticker",
         "date",
         "close",

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.execution import spread
 from afterbell.functions import indicators, rules, series
 from afterbell.functions.numeric import NOISE, all_positive, growth
 from afterbell.market import LIMIT_MOVE
@@ -25,7 +26,8 @@ def sma_crossings(prices: DataFrame, fast: int = 20, slow: int = 60) -> DataFram
     means = {f"sma{bars}": indicators.sma(bars) for bars in (fast, slow)}
     direction = rules.crossing(F.col(f"sma{fast}"), F.col(f"sma{slow}"))
     return (
-        prices.withColumns(means)
+        spread(prices, "ticker")
+        .withColumns(means)
         .select(*BAR_KEY, direction.alias("direction"), "close", *means)
         .where(F.col("direction").isNotNull())
     )
@@ -116,7 +118,8 @@ def crossing_sweep(
         for fast, slow in product(fasts, slows)
     ]
     trades = (
-        prices.withColumns({f"sma{bars}": indicators.sma(bars) for bars in (*fasts, *slows)})
+        spread(prices, "ticker")
+        .withColumns({f"sma{bars}": indicators.sma(bars) for bars in (*fasts, *slows)})
         .select(F.array(*crossed).alias("crossed"), F.array(*outcomes).alias("outcomes"))
         .select(F.inline(F.array_compact("crossed")), "outcomes")
         .select("fast", "slow", F.inline("outcomes"))

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterbell.execution import spread
 from afterbell.functions import indicators, series
 from afterbell.jobs import research
 from afterbell.market import INVESTORS
@@ -32,6 +33,10 @@ def _per_bar(bars: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return bars.select(*BAR_KEY, *(column.alias(name) for name, column in columns.items()))
 
 
+def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(MarketData(spark, data_dir).prices, "ticker")
+
+
 def _bars_with_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     return features.with_flows(data.prices, data.flows)
@@ -40,36 +45,36 @@ def _bars_with_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def simple_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar and 60-bar means of the raw close."""
     columns = {f"sma{bars}": indicators.sma(bars) for bars in (20, 60)}
-    return _per_bar(MarketData(spark, data_dir).prices, columns)
+    return _per_bar(_bars(spark, data_dir), columns)
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages of the raw close with spans 20 and 60."""
     columns = {f"ema{span}": indicators.ema(span) for span in (20, 60)}
-    return _per_bar(MarketData(spark, data_dir).prices, columns)
+    return _per_bar(_bars(spark, data_dir), columns)
 
 
 def wilder_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wilder's 14-bar relative strength index of the raw close."""
-    return _per_bar(MarketData(spark, data_dir).prices, {"rsi14": indicators.rsi(14)})
+    return _per_bar(_bars(spark, data_dir), {"rsi14": indicators.rsi(14)})
 
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns on the adjusted close over 1, 5, 20, 60 and 120 bars."""
     columns = {f"ret_{bars}": indicators.returns(bars) for bars in (1, 5, 20, 60, 120)}
-    return _per_bar(MarketData(spark, data_dir).prices, columns)
+    return _per_bar(_bars(spark, data_dir), columns)
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each bar's volume is among the last 60."""
-    return _per_bar(MarketData(spark, data_dir).prices, {"volume_z": indicators.volume_zscore(60)})
+    return _per_bar(_bars(spark, data_dir), {"volume_z": indicators.volume_zscore(60)})
 
 
 def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest and lowest of the last 252 closes, and where the close stands between them."""
     close = F.col("close")
     low, high = series.rolling_bounds(close, 252)
-    bounded = MarketData(spark, data_dir).prices.withColumns({"high_252": high, "low_252": low})
+    bounded = _bars(spark, data_dir).withColumns({"high_252": high, "low_252": low})
     position = indicators.position_in_range(close, F.col("low_252"), F.col("high_252"))
     return bounded.select(*BAR_KEY, "high_252", "low_252", position.alias("range_pos"))
 
@@ -77,13 +82,13 @@ def range_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def drawdown_from_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running peak of the adjusted close, and the loss from it."""
     columns = {"peak": indicators.running_peak(), "drawdown": indicators.drawdown_from_peak()}
-    return _per_bar(MarketData(spark, data_dir).prices, columns)
+    return _per_bar(_bars(spark, data_dir), columns)
 
 
 def ytd_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return on the adjusted close since the year's first priced bar, and that bar's date."""
     columns = {"base_date": indicators.year_base("date"), "ret_ytd": indicators.ytd_return()}
-    return _per_bar(MarketData(spark, data_dir).prices, columns)
+    return _per_bar(_bars(spark, data_dir), columns)
 
 
 def flow_sums(spark: SparkSession, data_dir: str) -> DataFrame:

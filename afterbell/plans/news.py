@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.execution import new_folder
 from afterbell.jobs import news as news_jobs
+from afterbell.jobs.scoring import score_new_stories
 from afterbell.models import headlines
 from afterbell.operators import calendar, news
+from afterbell.operators.rubric import LanguageModel, Rubric
 from afterbell.plans.common import NEWS_TRAINING_CUTOFF, REPORT_DATE, new_warehouse
 from afterbell.sources.tables import MarketData
 
@@ -41,6 +43,18 @@ def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.price_reaction(news.stories(data.news), data.prices)
 
 
+def news_rubric_scoring(
+    spark: SparkSession, data_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Score the unscored stories for category, impact and tickers, under a daily spending cap.
+
+    No language model is bundled. Unless one is passed, every score is a learned estimate, and
+    ``quote`` and ``within_cap`` show what asking would have cost and covered.
+    """
+    data = MarketData(spark, data_dir)
+    return score_new_stories(news.stories(data.news), new_warehouse(data), Rubric.load(), model)
+
+
 def news_category_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = NEWS_TRAINING_CUTOFF
 ) -> DataFrame:

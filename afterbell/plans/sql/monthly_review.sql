@@ -1,8 +1,10 @@
+-- Window means of equal series differ here in their last digits, which must not break a tie.
 WITH days AS (SELECT max(date) AS as_of FROM prices GROUP BY last_day(date)),
 market AS (SELECT * FROM ${snapshots} WHERE ticker IN ${universe_tickers}),
 picks AS (
     SELECT date AS review_date, screen, ticker,
-           (row_number() OVER (PARTITION BY date, screen ORDER BY score DESC, ticker))::INT AS place,
+           (row_number() OVER (PARTITION BY date, screen
+                               ORDER BY round(score, 12) DESC, ticker))::INT AS place,
            score
     FROM (SELECT date, 'momentum' AS screen, ticker, momentum_score AS score FROM market
           UNION ALL

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-from afterbell.config import DEFAULTS, ConfigError, choose, load_document, require_keys
+from afterbell.config import DEFAULTS, SUFFIXES, ConfigError, choose, load_document, require_keys
 from afterbell.functions import rules
 from afterbell.functions.indicators import require_bars
 from afterbell.functions.text import require_ticker
@@ -86,7 +86,7 @@ def load_strategies(location: str | Path = DEFAULTS / "strategies") -> list[Stra
     location = Path(location)
     files = [location]
     if location.is_dir():
-        files = sorted(f for f in location.iterdir() if f.suffix in (".json", ".yaml", ".yml"))
+        files = sorted(file for file in location.iterdir() if file.suffix in SUFFIXES)
     strategies = [strategy_from(load_document(file)) for file in files]
     names = [strategy.name for strategy in strategies]
     if not names or len(set(names)) < len(names):

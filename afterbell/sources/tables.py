@@ -1,9 +1,9 @@
 """The input tables of a data folder, read with their declared schemas."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from afterbell import schemas
 from afterbell.store.files import Folder
@@ -12,21 +12,22 @@ from afterbell.store.files import Folder
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read records that an outside source landed as Parquet or, under ``*.json``, as JSON lines.
 
-    A declared schema alone would turn a renamed Parquet column into nulls, and those nulls would
-    then replace good rows. So a declared column that is missing or has another type raises
-    ``SchemaError``; further columns are ignored. A malformed JSON line fails the read.
+    A declared schema alone would turn a renamed field into nulls, and those nulls would then
+    replace good rows. So a declared field that is missing, in any letter case, or that has another
+    type raises ``SchemaError``. JSON has no types up front; a line that does not fit fails the job.
+    Further fields are ignored.
     """
-    if path.rstrip("/").endswith(".json"):
-        return spark.read.json(path, schema, mode="FAILFAST")
-    landed = dict(spark.read.parquet(path).dtypes)
-    drifted = [
-        f"{field.simpleString()} (found {landed.get(field.name, 'nothing')})"
-        for field in schema
-        if landed.get(field.name) != field.dataType.simpleString()
-    ]
-    if drifted:
-        raise schemas.SchemaError(f"{path}: expected {', '.join(drifted)}")
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    is_json = path.rstrip("/").endswith(".json")
+    load = partial(spark.read.load, path, "json" if is_json else "parquet", mode="FAILFAST")
+    landed = {field.name.lower(): field for field in load().schema}
+    for field in schema:
+        found = landed.get(field.name)
+        if found is None:
+            raise schemas.SchemaError(f"{path}: there is no field {field.name}")
+        if not is_json and found.dataType.simpleString() != field.dataType.simpleString():
+            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {field.simpleString()}")
+    as_spelled = StructType([StructField(landed[f.name].name, f.dataType) for f in schema])
+    return load(as_spelled).select(schema.names)
 
 
 class MarketData:

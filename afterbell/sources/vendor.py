@@ -132,7 +132,7 @@ def live_price_records(records: DataFrame) -> DataFrame:
 def live_flow_records(records: DataFrame) -> DataFrame:
     """The accepted flow records that can still decide a day: those of its latest fetch."""
     latest = records.groupBy(*BAR_KEY).agg(F.max("fetch_id").alias("fetch_id"))
-    return records.join(latest, latest.columns, "left_semi").distinct()
+    return records.distinct().join(latest, latest.columns, "left_semi")
 
 
 @dataclass(frozen=True)

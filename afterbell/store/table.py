@@ -8,14 +8,14 @@ overwritten or deleted, so a DataFrame read before a write can still be recomput
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterbell.operators import keyed
+from afterbell.execution import MAX_BROADCAST_ROWS
 from afterbell.schemas import assert_schema
 from afterbell.store.files import Folder
 
@@ -60,6 +60,10 @@ def _partition_of(folder: str) -> Partition:
     return tuple("" if value == _BLANK_PARTITION else value for value in values)
 
 
+def _partition_named(values: Sequence[object]) -> Partition:
+    return tuple("" if value is None else str(value) for value in values)
+
+
 class Table:
     """One table, with one writer at a time.
 
@@ -95,8 +99,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, whose keys must be unique, the whole table; return it as written."""
-        self._commit(self._manifest(), rows, kept=[])
-        return self.read()
+        manifest = self._commit(self._manifest(), rows, kept=[])
+        return self._scan(manifest, manifest.folders)
 
     def upsert(self, incoming: DataFrame) -> int:
         """Insert or replace whole rows by key and return how many came in.
@@ -104,28 +108,38 @@ class Table:
         ``incoming`` is read several times, so materialize it first if it is costly.
         """
         assert_schema(incoming, self.spec.schema, self.spec.name)
-        count = self._count_unique(incoming)
-        if count:
-            key, touching = list(self.spec.key), incoming
-            if self.spec.rows_move:
-                touching = incoming.unionByName(self.read().join(incoming, key, "left_semi"))
-            self.rewrite(touching, lambda stored: keyed.upsert(stored, incoming, key))
+        counts = self._count_by_partition(incoming)
+        count, key = sum(counts.values()), list(self.spec.key)
+        if count == 0:
+            return 0
+        keys = incoming.select(key)
+        keys = F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
+        manifest = self._manifest()
+        touched = {folder for folder in manifest.folders if _partition_of(folder) in counts}
+        if self.spec.rows_move:
+            replaced = self._scan(manifest, manifest.folders).join(keys, key, "left_semi")
+            touched.update(self._folders_of(manifest, replaced))
+        others = self._scan(manifest, touched).join(keys, key, "left_anti")
+        self._commit(manifest, incoming.unionByName(others), kept=set(manifest.folders) - touched)
         return count
 
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the partitions that ``touching`` belongs in through ``change``; keep the rest."""
+    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Pass the partitions that ``touching`` belongs in through ``change``, and return them."""
         manifest = self._manifest()
         touched = self._folders_of(manifest, touching)
+        kept = set(manifest.folders) - set(touched)
         changed = change(self._scan(manifest, touched)).select(self.spec.schema.names)
-        self._commit(manifest, changed, kept=set(manifest.folders) - set(touched))
+        manifest = self._commit(manifest, changed, kept)
+        return self._scan(manifest, set(manifest.folders) - kept)
 
     def append_new(self, incoming: DataFrame) -> None:
         """Add the rows, unique by key, whose key is not stored yet. Nothing is rewritten."""
         manifest = self._manifest()
         rivals = manifest.folders if self.spec.rows_move else self._folders_of(manifest, incoming)
         new = incoming.join(self._scan(manifest, rivals), list(self.spec.key), "left_anti")
-        if manifest.version == 0:
-            new = self.read().unionByName(new)
+        if manifest.version == 0 and self._seed is not None:
+            new = self._seed().unionByName(new)
         self._commit(manifest, new.select(self.spec.schema.names), kept=manifest.folders)
 
     def _manifest(self) -> _Manifest:
@@ -134,36 +148,38 @@ class Table:
             return _Manifest(0, [])
         return _Manifest(**json.loads(self._root.read_text(published[-1])))
 
-    def _scan(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
         schema = self.spec.schema
         if manifest.version == 0 and self._seed is not None:
             return assert_schema(self._seed(), schema, self.spec.name)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return self._spark.range(0).select(nulls).limit(0)
-        paths = [self._root / folder for folder in folders]
+        paths = [self._root / folder for folder in sorted(folders)]
         rows = self._spark.read.load(paths, self.spec.file_format, schema, basePath=self._root.path)
         rows = rows.select(schema.names)
         named_by_folders = [name for name in self.spec.layout() if name in schema.names]
         return rows.fillna("", named_by_folders) if named_by_folders else rows
 
-    def _count_unique(self, rows: DataFrame) -> int:
-        per_key = rows.groupBy(*self.spec.key).count()
-        count, most = per_key.agg(F.count("*"), F.max("count")).first()
-        if count and most > 1:
+    def _count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+        layout = {f"_{name}": value for name, value in self.spec.layout().items()}
+        keys = rows.groupBy(*self.spec.key).agg(
+            F.count("*").alias("copies"), *(F.first(v).alias(name) for name, v in layout.items())
+        )
+        counts = keys.groupBy(*layout).agg(F.count("*"), F.max("copies")).collect()
+        if any(count and copies > 1 for *_, count, copies in counts):
             raise DuplicateKeyError(f"{self.spec.name}: incoming rows repeat {self.spec.key}")
-        return count
+        return {_partition_named(values): count for *values, count, _ in counts}
 
     def _folders_of(self, manifest: _Manifest, rows: DataFrame) -> Sequence[str]:
         layout = self.spec.layout()
         if not layout or not manifest.folders:
             return manifest.folders
-        values = [value.cast("string").alias(name) for name, value in layout.items()]
         # One row per partition folder: the same amount of metadata as a listing of the table.
-        partitions = {tuple(row) for row in rows.select(values).distinct().fillna("").collect()}
+        partitions = set(map(_partition_named, rows.select(*layout.values()).distinct().collect()))
         return [folder for folder in manifest.folders if _partition_of(folder) in partitions]
 
-    def _commit(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> None:
+    def _commit(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> _Manifest:
         assert_schema(rows, self.spec.schema, self.spec.name)
         version, layout = base.version + 1, self.spec.layout()
         target = f"version={version:06d}-{uuid.uuid4().hex[:8]}"
@@ -173,8 +189,9 @@ class Table:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*layout, *self.spec.key]))
         rows.write.save(self._root / target, self.spec.file_format, partitionBy=list(layout))
         written = self._root.glob("/".join([target, *(f"{name}=*" for name in layout)]))
-        manifest = json.dumps({"version": version, "folders": sorted([*kept, *written])})
+        manifest = _Manifest(version, sorted([*kept, *written]))
         try:
-            self._root.publish_text(f"_manifests/{version:012d}.json", manifest)
+            self._root.publish_text(f"_manifests/{version:012d}.json", json.dumps(asdict(manifest)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.spec.name} changed during this write") from error
+        return manifest

@@ -164,6 +164,23 @@ ESCALATIONS = TableSpec(
     ("url",),
 )
 
+HEADLINE_SCORES = TableSpec(
+    "headline_scores",
+    schema_of(
+        url=STRING,
+        news_id=BIGINT,
+        day=DATE,
+        quote=DOUBLE,
+        within_cap=BOOLEAN,
+        cost=DOUBLE,
+        scored_by=STRING,
+        category=STRING,
+        impact_score=INT,
+        tickers=ArrayType(STRING),
+    ),
+    ("url",),
+)
+
 _SEEDS: dict[str, Callable[[MarketData], DataFrame]] = {
     PRICES.name: lambda data: data.prices,
     FLOWS.name: lambda data: data.flows,

@@ -16,18 +16,9 @@ from afterbell.streaming.runner import Landing
 def _merge(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
     records, day = vendor.accepted(landed), list(BAR_KEY)
     spec = TableSpec(f"live_{dataset.name}_records", records.schema, (*day, "record_id"), by_year())
-    live = warehouse[spec]
-    touched = materialize(records.select(day).distinct())
-    known = live.read_around(touched).join(touched, day, "left_semi")
-    current = materialize(dataset.live_records(known.unionByName(records)))
-
-    def keep_records() -> None:
-        live.rewrite(touched, lambda old: old.join(touched, day, "left_anti").unionByName(current))
-
-    def upsert_rows() -> None:
-        warehouse[CANONICAL[dataset.name]].upsert(materialize(dataset.to_canonical(current)))
-
-    in_parallel(warehouse.spark, [keep_records, upsert_rows])
+    live = warehouse[spec].rewrite(records, lambda old: dataset.live_records(old.union(records)))
+    touched = dataset.to_canonical(live).join(records.select(day).distinct(), day, "left_semi")
+    warehouse[CANONICAL[dataset.name]].upsert(materialize(touched))
 
 
 def apply_batch(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
