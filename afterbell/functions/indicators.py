@@ -44,7 +44,7 @@ def net_shares(investor: str) -> Column:
 @INDICATORS.register("sma")
 def sma(window: int, column: str = "close") -> Column:
     """Simple moving average."""
-    return series.rolling(F.avg, column, require_bars(window))
+    return series.rolling_sum(F.col(column).cast("double"), require_bars(window)) / window
 
 
 @INDICATORS.register("ema")
@@ -102,9 +102,7 @@ def volatility(window: int = 20, column: str = "adj_close") -> Column:
 @INDICATORS.register("volume_zscore")
 def volume_zscore(window: int = 60) -> Column:
     """Volume in sample standard deviations from its recent mean; null if it never varied."""
-    mean = series.rolling(F.avg, "volume", require_bars(window))
-    deviation = F.stddev_samp("volume").over(series.trailing(window))
-    return F.try_divide(F.col("volume") - mean, deviation)
+    return series.rolling_zscore(F.col("volume"), require_bars(window))
 
 
 def position_in_range(value: Column, low: Column, high: Column) -> Column:

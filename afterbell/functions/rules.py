@@ -37,8 +37,9 @@ _COMPARISONS = {
 
 def crossing(fast: Column, slow: Column) -> Column:
     """'above' or 'below' on a bar where ``fast`` changes sides; equal counts as below."""
-    side = F.elt(exceeds(fast, slow).cast("int") + 1, F.lit("below"), F.lit("above"))
-    return F.when(side != series.earlier(side), side)
+    above = exceeds(fast, slow)
+    now, before = series.shared(above), series.earlier(above)
+    return F.when(now > before, "above").when(now < before, "below")
 
 
 @RULES.register("sma_cross")

@@ -7,18 +7,19 @@ ticker, so any number of them costs a single shuffle.
 
 import math
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from afterbell.functions.numeric import or_zero
+from afterbell.functions.numeric import or_zero, total
 
 Aggregate = Callable[[Column | str], Column]
 
 # exp() of this is far below the largest double, and dividing by a power of two is exact.
 _ERA = 512.0
-_WIDENING = 7
+_SHORT_WINDOW = 10
+_MAX_PARTS = 6
 
 
 @cache
@@ -55,37 +56,73 @@ def later(value: Column | str, bars: int = 1) -> Column:
     return F.lead(value, bars).over(by_ticker())
 
 
+def shared(value: Column) -> Column:
+    """``value`` itself, in a form that is computed once however often it is mentioned.
+
+    Spark evaluates each mention of a window expression, but merges equal arguments of windows.
+    """
+    return earlier(value, 0)
+
+
 def carried(value: Column | str) -> Column:
     """The latest non-null ``value`` up to the current bar."""
     return F.last(value, ignorenulls=True).over(history())
 
 
 def rolling(aggregate: Aggregate, value: Column | str, bars: int) -> Column:
-    """``aggregate`` over the last ``bars`` values; null unless all exist and none is null."""
+    """``aggregate`` over the last ``bars`` values; null unless all exist and none is null.
+
+    Spark aggregates a sliding frame afresh for every row, so this is for short windows. The
+    functions below follow the same null rule and stay cheap for long ones.
+    """
     frame = trailing(bars)
     return F.when(F.count(value).over(frame) == bars, aggregate(value).over(frame))
 
 
+def _in_parts(short: Callable[[int], Column], merge: Callable[..., Column], bars: int) -> Column:
+    """A long window merged from a few shorter ones: 252 bars are 6 times 6 times 7."""
+    parts = next((count for count in range(_MAX_PARTS, 1, -1) if bars % count == 0), None)
+    if bars <= _SHORT_WINDOW or parts is None:
+        return short(bars)
+    part = _in_parts(short, merge, bars // parts)
+    return merge(*(earlier(part, offset) for offset in range(0, bars, bars // parts)))
+
+
+def rolling_sum(value: Column, bars: int) -> Column:
+    """The sum of the last ``bars`` values."""
+    return _in_parts(partial(rolling, F.sum, value), total, bars)
+
+
+def _complete(value: Column, bars: int) -> Column:
+    bar = bar_number()
+    return bar - or_zero(carried(F.when(value.isNull(), bar))) >= bars
+
+
 def rolling_bounds(value: Column, bars: int) -> tuple[Column, Column]:
-    """The least and greatest of the last ``bars`` values, with the null rule of :func:`rolling`.
+    """The least and the greatest of the last ``bars`` values."""
+    low = _in_parts(lambda span: F.min(value).over(trailing(span)), F.least, bars)
+    high = _in_parts(lambda span: F.max(value).over(trailing(span)), F.greatest, bars)
+    complete = _complete(value, bars)
+    return F.when(complete, low), F.when(complete, high)
+
 
-    Spark aggregates a sliding frame afresh for every row, which is slow for a year of bars. The
-    extreme of a long window is that of a few shorter ones that cover it, so the window is widened
-    in steps: 7 bars, then 49, then 252, which takes 20 lookups per row.
+def rolling_zscore(count: Column, bars: int) -> Column:
+    """A whole number's distance from the mean of the last ``bars``, in sample deviations.
+
+    The window's sums are differences of running sums. Kept as whole decimals they are exact, so
+    nothing cancels, and equal values have a deviation of exactly 0, which gives null.
     """
-    bar = bar_number()
-    complete = bar - or_zero(carried(F.when(value.isNull(), bar))) >= bars
-
-    def extreme(aggregate: Aggregate, pick: Callable[..., Column]) -> Column:
-        span = min(_WIDENING, bars)
-        found = aggregate(value).over(trailing(span))
-        while span < bars:
-            wider = min(span * _WIDENING, bars)
-            offsets = [*range(0, wider - span, span), wider - span]
-            found, span = pick(*(earlier(found, offset) for offset in offsets)), wider
-        return F.when(complete, found)
-
-    return extreme(F.min, F.least), extreme(F.max, F.greatest)
+    value = count.cast("decimal(19,0)")
+
+    def window_sum(term: Column) -> Column:
+        running = F.sum(term).over(history())
+        return shared(running) - or_zero(earlier(running, bars))
+
+    summed = window_sum(value)
+    offset = (value * bars - summed).cast("double")
+    scatter = (window_sum(value * value) * bars - summed * summed).cast("double")
+    score = F.try_divide(offset, F.sqrt(scatter)) * math.sqrt((bars - 1) / bars)
+    return F.when(_complete(count, bars), score)
 
 
 def decay_rate(alpha: float) -> float:

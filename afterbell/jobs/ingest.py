@@ -79,7 +79,7 @@ def _judged_units(plan: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
     """Planned units with their status. One undatable record makes a unit's answer untrustworthy."""
     faults = (
         vendor.envelopes(landed)
-        .where(is_ticker(F.col("stock_id")) & iso_date(F.col("date")).isNull())
+        .where(iso_date(F.col("date")).isNull() & is_ticker(F.col("stock_id")))
         .groupBy(F.col("stock_id").alias("ticker"), "dataset")
         .agg(F.min("record_id").alias("fault"))
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.instants import date_literal
@@ -103,36 +103,39 @@ def calendar_gaps(prices: DataFrame, flows: DataFrame) -> DataFrame:
     """
     days = F.broadcast(calendar.numbered_days(prices))
     present = (
-        prices.select("ticker", "date", F.lit("prices").alias("dataset"))
-        .union(flows.select("ticker", "date", F.lit("flows")))
+        prices.select("ticker", "date", F.lit(True).alias("is_bar"))
+        .union(flows.select("ticker", "date", F.lit(False)))
         .join(days, "date")
     )
-    day_no, first_bar, last_bar = F.col("day_no"), F.col("first_bar"), F.col("last_bar")
-    bar_no = F.when(F.col("dataset") == "prices", day_no)
+    day_no, is_bar = F.col("day_no"), F.col("is_bar")
+    first_bar, last_bar = F.col("first_bar"), F.col("last_bar")
+    # A day's flow row sorts before its bar, so the last bar knows of all flows up to its day.
+    in_order = Window.partitionBy("ticker").orderBy("day_no", "is_bar")
+    listing = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     listed = present.withColumns(
         {
-            "first_bar": F.min(bar_no).over(Window.partitionBy("ticker")),
-            "last_bar": F.max(bar_no).over(Window.partitionBy("ticker")),
+            "first_bar": F.min(F.when(is_bar, day_no)).over(listing),
+            "last_bar": F.max(F.when(is_bar, day_no)).over(listing),
+            "bar_before": F.max(F.when(is_bar, day_no)).over(before),
+            "flow_before": F.max(F.when(~is_bar, day_no)).over(before),
         }
     ).where(day_no.between(first_bar, last_bar))
 
-    # Posts just outside the listing let flows that start late or end early show as jumps too.
-    posts = F.array(
-        F.struct("dataset", "day_no"),
-        *(
-            F.when(bar_no == edge, F.struct(F.lit("flows").alias("dataset"), post.alias("day_no")))
-            for edge, post in ((first_bar, day_no - 1), (last_bar, day_no + 1))
-        ),
-    )
-    present_before = F.lag("day_no").over(Window.partitionBy(*UNIT_KEY).orderBy("day_no"))
-    jumps = (
-        listed.select("ticker", F.inline(F.array_compact(posts)))
-        .select(*UNIT_KEY, (present_before + 1).alias("start_no"), (day_no - 1).alias("end_no"))
-        .withColumn("n_days", F.col("end_no") - F.col("start_no") + 1)
-        .where(F.col("n_days") > 0)
+    def stretch(dataset: str, start: Column, end: Column) -> Column:
+        return F.struct(F.lit(dataset).alias("dataset"), start.alias("start"), end.alias("end"))
+
+    flows_due_from = F.greatest(F.col("flow_before") + 1, first_bar)
+    flows_due_until = F.when(~is_bar, day_no - 1).when(day_no == last_bar, day_no)
+    stretches = F.array(
+        stretch("prices", F.col("bar_before") + 1, F.when(is_bar, day_no - 1)),
+        stretch("flows", flows_due_from, flows_due_until),
     )
     return (
-        jumps.join(days.toDF("gap_start", "start_no"), "start_no")
-        .join(days.toDF("gap_end", "end_no"), "end_no")
+        listed.select("ticker", F.inline(stretches))
+        .withColumn("n_days", F.col("end") - F.col("start") + 1)
+        .where(F.col("n_days") > 0)
+        .join(days.toDF("gap_start", "start"), "start")
+        .join(days.toDF("gap_end", "end"), "end")
         .select(*UNIT_KEY, "gap_start", "gap_end", "n_days")
     )

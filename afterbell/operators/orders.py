@@ -90,8 +90,10 @@ def _with_exits(entries: DataFrame, prices: DataFrame) -> DataFrame:
     step = F.col("step")
     entry = [name for name in entries.columns if name not in ("bars_before", "stop_level")]
     peak = F.max("adj_close").over(Window.partitionBy(*entry).orderBy("step"))
+    ends = F.lit(1), F.col("max_bars")
+    watched = F.when(F.col("stop_level") > 0, F.sequence(*ends)).otherwise(F.array(*ends))
     paths = (
-        entries.withColumn("step", F.explode(F.sequence(F.lit(1), "max_bars")))
+        entries.withColumn("step", F.explode(watched))
         .withColumn("bar", F.col("bars_before") + step)
         .join(tradable, ["ticker", "bar"], "left")
         .withColumn("stopped", F.col("adj_close") <= F.col("stop_level") * peak)

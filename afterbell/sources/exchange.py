@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterbell.execution import spread
 from afterbell.functions import text
 from afterbell.functions.numeric import or_zero
 from afterbell.operators.keyed import latest_per_key
@@ -31,18 +32,26 @@ def _members(body: Column) -> Column:
     return F.when(F.size(pair) == 2, F.get(pair, 0))
 
 
-def _day(cells: Column) -> Column:
-    """A row's values; each is null if it cannot be read. A missing volume is 0."""
-    volume = F.coalesce(text.number_text(F.get(cells, _VOLUME_CELL)), F.lit("0"))
+def _used_cells(cells: Column) -> Column:
     return F.struct(
-        text.era_date(text.strip(F.get(cells, _DATE_CELL))).alias("date"),
-        text.decimal_number(text.number_text(F.get(cells, _CLOSE_CELL))).alias("close"),
-        text.whole_number(volume).alias("volume"),
+        text.strip(F.get(cells, _DATE_CELL)).alias("date"),
+        text.number_text(F.get(cells, _CLOSE_CELL)).alias("close"),
+        text.number_text(F.get(cells, _VOLUME_CELL)).alias("volume"),
     )
 
 
-def _has_close(cells: Column) -> Column:
-    return text.number_text(F.get(cells, _CLOSE_CELL)).isNotNull()
+def _values(used: Column) -> Column:
+    return F.struct(
+        text.era_date(used["date"]).alias("date"),
+        text.decimal_number(used["close"]).alias("close"),
+        text.whole_number(F.coalesce(used["volume"], F.lit("0"))).alias("volume"),
+    )
+
+
+def _days(rows: Column) -> Column:
+    """The rows that have a close, as values that are null where they cannot be read."""
+    closing = F.filter(F.transform(rows, _used_cells), lambda used: used["close"].isNotNull())
+    return F.transform(closing, _values)
 
 
 def _unreadable(day: Column) -> Column:
@@ -54,7 +63,7 @@ def _length(array: Column) -> Column:
 
 
 def _judged(payloads: DataFrame) -> DataFrame:
-    """Payloads with their ``answer``, its ``rows``, the ``days`` with a close and a verdict."""
+    """Each payload with its ``answer``, its ``rows``, the ``days`` with a close and a verdict."""
     answer, rows = F.col("answer"), F.col("rows")
     verdict = (
         F.when(answer.isNull(), "not_json")
@@ -64,10 +73,13 @@ def _judged(payloads: DataFrame) -> DataFrame:
         .when(rows.isNull() | F.exists("days", _unreadable), "bad_value")
         .otherwise("ok")
     )
+    # Parsing costs far more than moving the text, so copies go first and the rest is spread out.
+    distinct = payloads.select("payload_id", "ticker", "month_start", "body").distinct()
     return (
-        payloads.withColumn("answer", _members(F.col("body")))
+        spread(distinct, "payload_id")
+        .withColumn("answer", _members(F.col("body")))
         .withColumn("rows", F.from_json(answer["data"], _ROWS))
-        .withColumn("days", F.transform(F.filter(rows, _has_close), _day))
+        .withColumn("days", _days(rows))
         .withColumn("verdict", verdict)
     )
 
@@ -78,17 +90,13 @@ def audit(payloads: DataFrame) -> DataFrame:
     answered = ~F.col("verdict").isin("not_json", "refused")
     odd_heading = or_zero(F.json_array_length("answer.fields")) != _CELLS
     odd_rows = _length(F.filter(rows, lambda cells: _length(cells) != _CELLS)) > 0
-    return (
-        _judged(payloads)
-        .select(
-            "payload_id",
-            "ticker",
-            "month_start",
-            "verdict",
-            F.when(answered, _length(rows)).alias("n_rows"),
-            F.when(answered, odd_heading | odd_rows).alias("layout_changed"),
-        )
-        .distinct()
+    return _judged(payloads).select(
+        "payload_id",
+        "ticker",
+        "month_start",
+        "verdict",
+        F.when(answered, _length(rows)).alias("n_rows"),
+        F.when(answered, odd_heading | odd_rows).alias("layout_changed"),
     )
 
 
