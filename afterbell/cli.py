@@ -16,7 +16,7 @@ from afterbell.session import build_session
 from afterbell.sources import lists
 from afterbell.sources.strategies import load_strategies
 from afterbell.sources.tables import MarketData
-from afterbell.sources.user_files import ConfiguredData
+from afterbell.sources.user_files import OWN_PORTFOLIO, ConfiguredData
 from afterbell.store.warehouse import ARCHIVE, FLOWS, INGEST_LOG, PRICES, Warehouse
 
 Options = argparse.Namespace
@@ -52,13 +52,13 @@ def _ingest(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
 
 def _report(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     """Write the daily report."""
-    print(report.write_report(data, warehouse, options.date).markdown_path)
+    print(report.write_report(data, warehouse, options.date, options.portfolio).markdown_path)
     return True
 
 
 def _close(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     """Ingest, report and summarize the day."""
-    closed = daily_close.close_day(data, warehouse, options.date or _today())
+    closed = daily_close.close_day(data, warehouse, options.date or _today(), options.portfolio)
     print(closed.ingested, closed.report.markdown_path, sep="\n")
     _show(options, closed.summary)
     return closed.ingested.n_errors == 0
@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, help="folder of input tables; only read")
     parser.add_argument("--warehouse", required=True, help="folder for everything that is written")
     parser.add_argument("--config", help="folder with universe, watchlist and holdings files")
+    parser.add_argument("--portfolio", type=int, help="a portfolio to show on the report's page")
     parser.add_argument("--rows", type=int, default=100, help="rows to print of a table")
     parser.set_defaults(date=None)
     commands = parser.add_subparsers(required=True)
@@ -158,6 +159,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     spark = spark or build_session()
     if options.config:
         data = ConfiguredData(spark, options.data, options.config, options.date or _today())
+        options.portfolio = OWN_PORTFOLIO
     else:
         data = MarketData(spark, options.data)
     try:

@@ -1,6 +1,7 @@
 """Strict readers for the tickers, dates, numbers and words that sources send as text."""
 
 import re
+from datetime import MAXYEAR
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,9 +50,11 @@ def words(text: Column) -> Column:
 
 def era_date(text: Column) -> Column:
     """The day that the exchange writes as '113/01/02' (2024-01-02), otherwise null."""
-    year, month, day = (F.split_part(text, F.lit("/"), F.lit(n)).cast("int") for n in (1, 2, 3))
-    written = F.concat_ws("-", year + _ERA_START, month, day)
-    return F.when(_matches(text, _ERA_DATE), written.try_cast("date"))
+    parts = (F.substring_index(F.substring_index(text, "/", n), "/", -1) for n in (1, 2, 3))
+    era_year, month, day = (part.try_cast("int") for part in parts)
+    written = F.concat_ws("-", era_year + _ERA_START, month, day)
+    in_range = era_year <= MAXYEAR - _ERA_START
+    return F.when(_matches(text, _ERA_DATE) & in_range, written.try_cast("date"))
 
 
 def number_text(cell: Column) -> Column:

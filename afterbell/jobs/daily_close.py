@@ -39,13 +39,15 @@ def _summary(report: Report, ingested: IngestSummary) -> DataFrame:
     return named.select(F.lit(report.as_of).alias("report_date"), "*")
 
 
-def close_day(data: MarketData, warehouse: Warehouse, day: date) -> DailyClose:
+def close_day(
+    data: MarketData, warehouse: Warehouse, day: date, portfolio_id: int | None = None
+) -> DailyClose:
     """Run the close of ``day``. A failed unit raises an alert in the summary, not an error.
 
     Reports are filed by trading day, so a day without trading only refreshes the latest one.
     """
     ingested = ingest(data, warehouse, end=day)
-    report = write_report(data, warehouse, day)
+    report = write_report(data, warehouse, day, portfolio_id)
     entry = report.sections["market_regime"].select(
         F.col("as_of").alias("report_date"),
         F.col("label").alias("regime"),

@@ -1,4 +1,4 @@
-"""The market sections of the daily report as a page to read."""
+"""The daily report as a page to read."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -19,9 +19,10 @@ TITLES = {
     "watchlist_features": "Watchlist",
     "data_health": "Data health",
 }
+PORTFOLIO_TITLES = {"holdings_valuation": "Holdings", "portfolio_totals": "Portfolio total"}
 
 _ROW_ORDER = ("dataset", "side", "place", "ticker")
-_PERCENT_MARKERS = ("ret_", "pct_", "dist_", "_score", "_share")
+_PERCENT_MARKERS = ("ret_", "pct", "dist_", "_move", "_score", "_share")
 
 
 def _cell(column: str, value: Any) -> str:
@@ -55,6 +56,7 @@ def _table(rows: Sequence[Row]) -> str:
 def render(as_of: date, sections: Mapping[str, Sequence[Row]]) -> str:
     """A Markdown page with one table per section. The same rows always give the same page."""
     blocks = [f"# Market report for {as_of.isoformat()}"]
-    for name, title in TITLES.items():
-        blocks += [f"## {title}", _table(sections[name])]
+    for name, title in (TITLES | PORTFOLIO_TITLES).items():
+        if name in sections:
+            blocks += [f"## {title}", _table(sections[name])]
     return "\n\n".join(blocks) + "\n"

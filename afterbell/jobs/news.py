@@ -66,14 +66,19 @@ def escalate(
 
 
 def write_briefings(
-    stories: DataFrame, data: MarketData, warehouse: Warehouse, as_of: date
+    stories: DataFrame, data: MarketData, warehouse: Warehouse, as_of: date | None
 ) -> DataFrame:
-    """Write each portfolio's facts under the report date, as one JSON document per line."""
+    """Write each portfolio's facts under the report date, as one JSON document per line.
+
+    Without a trading day there is no date to file them under, and they are only returned.
+    """
     names = [*portfolio.PRICING_FEATURES, "foreign_streak"]
     latest = features.latest_features(
         warehouse[PRICES].read(), warehouse[FLOWS].read(), as_of, names
     )
     bundles = news.briefings(portfolio.valuation(data.holdings, latest, as_of), stories, as_of)
+    if as_of is None:
+        return bundles
     name = f"{report_folder(as_of)}/briefings"
     spec = TableSpec(name, bundles.schema, ("portfolio_id",), file_format="json")
     return warehouse[spec].replace(bundles)

@@ -1,5 +1,7 @@
 """Rebuilding the prices and flows tables from the raw archive alone."""
 
+import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,16 +16,24 @@ from afterbell.store.files import Folder
 from afterbell.store.table import Table
 from afterbell.store.warehouse import ARCHIVE, CANONICAL, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RebuildSummary:
-    """The rows that were written, with their sources, and the rows loaded per table.
-
-    A key that several sources have counts once for each of them in ``n_loaded``.
-    """
+    """The rows written, with their sources, and the keys ``found`` per source and dataset."""
 
     rows: DataFrame
-    n_loaded: dict[str, int]
+    found: dict[tuple[str, str], int]
+
+    @property
+    def n_loaded(self) -> dict[str, int]:
+        """Rows loaded per table; a key counts once for each source that has it."""
+        counts = Counter()
+        for (_, dataset), n_keys in self.found.items():
+            if dataset in CANONICAL:
+                counts[CANONICAL[dataset].name] += n_keys
+        return dict(counts)
 
 
 def read_archive(spark: SparkSession, location: str) -> DataFrame:
@@ -36,24 +46,26 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     return Table(spark, location, ARCHIVE).read()
 
 
-def _load(winners: DataFrame, dataset: str, warehouse: Warehouse) -> int | None:
-    rows, spec = winners.where(F.col("dataset") == dataset), CANONICAL[dataset]
-    (n_loaded,) = rows.agg(F.sum("n_sources")).first()
-    if n_loaded:
-        warehouse[spec].replace(rows.select(spec.schema.names))
-    return n_loaded
-
-
 def rebuild(archive_location: str, warehouse: Warehouse) -> RebuildSummary:
     """Replace each table that the archive has rows for. Unknown datasets are skipped.
 
     A table without archived rows is left alone, so a mistyped location cannot empty the store.
     """
-    winners = materialize(archive.winning_rows(read_archive(warehouse.spark, archive_location)))
-    counts = in_parallel(
-        warehouse.spark, (partial(_load, winners, dataset, warehouse) for dataset in CANONICAL)
+    archived = read_archive(warehouse.spark, archive_location)
+    top_folders = archived.groupBy("source", "dataset").count()
+    pairs, winners = in_parallel(
+        warehouse.spark, [top_folders.collect, partial(materialize, archive.winning_rows(archived))]
     )
+
+    def load(dataset: str) -> None:
+        spec = CANONICAL[dataset]
+        own_rows = winners.where(F.col("dataset") == dataset)
+        warehouse[spec].replace(own_rows.select(spec.schema.names))
+
+    loadable = CANONICAL.keys() & {pair.dataset for pair in pairs}
+    in_parallel(warehouse.spark, (partial(load, dataset) for dataset in loadable))
     tables = {dataset: spec.name for dataset, spec in CANONICAL.items()}
     rows = winners.replace(tables, subset="dataset").withColumnRenamed("dataset", "table_name")
-    n_loaded = {table: count for table, count in zip(tables.values(), counts, strict=True) if count}
-    return RebuildSummary(rows.drop("n_sources"), n_loaded)
+    summary = RebuildSummary(rows, {(source, dataset): count for source, dataset, count in pairs})
+    log.info("rebuilt from %s: %s", sorted(summary.found), summary.n_loaded)
+    return summary

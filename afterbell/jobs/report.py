@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
@@ -39,6 +39,7 @@ SECTIONS = {
     "data_health": Section(("dataset",), "stale_days"),
 }
 
+_SCREENS = {screen.__name__: screen for screen in screens.MARKET_SCREENS}
 _FEATURES = sorted(
     {
         *screens.features_read(*screens.MARKET_SCREENS),
@@ -82,50 +83,64 @@ def report_folder(as_of: date) -> str:
     return f"reports/{as_of.isoformat()}"
 
 
-def build_sections(data: MarketData, warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """Every section, from one pass over the lookback of the tracked tickers.
-
-    Tickers that are only held or watched stay out of the market sections.
-    """
-    tracked = lists.tracked(data.ticker_lists, data.holdings)
-    prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
-    latest = materialize(features.latest_features(prices, flows, as_of, _FEATURES, tracked))
-
-    def snapshot_of(list_name: str) -> DataFrame:
-        members = lists.members(data.ticker_lists, list_name)
-        return features.traded_on(latest, as_of).join(members, "ticker", "left_semi")
-
-    market = materialize(snapshot_of(lists.UNIVERSE))
-    screened = {screen.__name__: screen(market).drop("date") for screen in screens.MARKET_SCREENS}
-    foreign_flows = screened["top_institutional_flows"].where(F.col("investor") == "foreign")
-    valued = portfolio.valuation(data.holdings, latest, as_of)
-    watched = snapshot_of(lists.WATCHLIST).select("ticker", *screens.WATCHLIST_FEATURES)
-    return screened | {
-        "market_regime": breadth.regime_on(market, as_of),
-        "top_institutional_flows": foreign_flows,
-        "holdings_valuation": valued,
-        "portfolio_totals": portfolio.totals(valued),
-        "watchlist_features": watched,
-        "data_health": coverage.data_health(warehouse[INGEST_LOG].read(), as_of),
-    }
-
-
-def write_report(data: MarketData, warehouse: Warehouse, on: date | None = None) -> Report:
+class _Edition:
+    """The sections of one date, all cut from one pass over the lookback of the tracked tickers."""
+
+    def __init__(self, data: MarketData, warehouse: Warehouse, on: date | None) -> None:
+        self._data, self._warehouse = data, warehouse
+        prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
+        self.as_of = calendar.require_trading_day(prices, on)
+        tracked = lists.tracked(data.ticker_lists, data.holdings)
+        latest = features.latest_features(prices, flows, self.as_of, _FEATURES, tracked)
+        self._latest = materialize(latest.join(tracked, "ticker"))
+        self.written: dict[str, DataFrame] = {}
+
+    def _write(self, name: str, rows: DataFrame) -> DataFrame:
+        path = f"{report_folder(self.as_of)}/{name}"
+        self.written[name] = self._warehouse.publish(path, rows, SECTIONS[name].key)
+        return self.written[name]
+
+    def _listed(self, list_name: str) -> DataFrame:
+        return features.traded_on(self._latest, self.as_of).where(list_name)
+
+    def _market_section(self, name: str) -> DataFrame:
+        match name:
+            case "market_regime":
+                return breadth.regime_on(self._listed(lists.UNIVERSE), self.as_of)
+            case "watchlist_features":
+                return self._listed(lists.WATCHLIST).select("ticker", *screens.WATCHLIST_FEATURES)
+            case "data_health":
+                return coverage.data_health(self._warehouse[INGEST_LOG].read(), self.as_of)
+        rows = _SCREENS[name](self._listed(lists.UNIVERSE)).drop("date")
+        return rows.where(F.col("investor") == "foreign") if "investor" in rows.columns else rows
+
+    def write_market_section(self, name: str) -> list[Row]:
+        """Write a section of the page and return its rows: at most one per ticker and side."""
+        return self._write(name, self._market_section(name)).collect()
+
+    def write_portfolios(self) -> None:
+        """Write the sections that grow with the holdings."""
+        valued = portfolio.valuation(self._data.holdings, self._latest, self.as_of)
+        self._write("portfolio_totals", portfolio.totals(self._write("holdings_valuation", valued)))
+
+
+def write_report(
+    data: MarketData, warehouse: Warehouse, on: date | None = None, portfolio_id: int | None = None
+) -> Report:
     """Write the report of the last trading day up to ``on``, replacing only that day's report.
 
-    Raises ``NoPricesError`` if there is no such day.
+    The page shows the market sections, which leave out tickers that are only held or watched, and
+    the one portfolio that is asked for. Raises ``NoPricesError`` if there is no trading day.
     """
-    as_of = calendar.require_trading_day(warehouse[PRICES].read(), on)
-    folder = report_folder(as_of)
-    sections = build_sections(data, warehouse, as_of)
-    writes = (
-        partial(warehouse.publish, f"{folder}/{name}", sections[name], section.key)
-        for name, section in SECTIONS.items()
-    )
-    written = dict(zip(SECTIONS, in_parallel(warehouse.spark, writes), strict=True))
-    # The page shows market sections only. They have a few rows per listed ticker at most.
-    shown = in_parallel(warehouse.spark, (written[name].collect for name in markdown.TITLES))
-    page = dict(zip(markdown.TITLES, shown, strict=True))
-    page_name = f"{folder}/{as_of.isoformat()}.md"
+    edition = _Edition(data, warehouse, on)
+    page_writes = (partial(edition.write_market_section, name) for name in markdown.TITLES)
+    _, *shown = in_parallel(warehouse.spark, [edition.write_portfolios, *page_writes])
+    page, as_of = dict(zip(markdown.TITLES, shown, strict=True)), edition.as_of
+    if portfolio_id is not None:
+        own = F.col("portfolio_id") == portfolio_id
+        for name in markdown.PORTFOLIO_TITLES:
+            page[name] = edition.written[name].where(own).drop("portfolio_id").collect()
+    page_name = f"{report_folder(as_of)}/{as_of.isoformat()}.md"
     warehouse.root.write_text(page_name, markdown.render(as_of, page))
-    return Report(as_of, page["market_regime"][0]["label"], written, warehouse.root / page_name)
+    regime = page["market_regime"][0]["label"]
+    return Report(as_of, regime, edition.written, warehouse.root / page_name)

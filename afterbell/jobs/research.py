@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
 from afterbell.market import RISK_FREE_RATE, CostModel
 from afterbell.operators import dividends, equity, features, ledger, orders, review
 from afterbell.schemas import BAR_KEY
 from afterbell.sources.strategies import Strategy
-from afterbell.store.warehouse import FLOWS, PRICES, RUN_RESULTS, Warehouse, by_year
+from afterbell.store.warehouse import FLOWS, MONTHLY_REVIEW, PRICES, RUN_RESULTS, Warehouse, by_year
 
 
 def publish_feature_panel(warehouse: Warehouse) -> DataFrame:
-    """Write every bar's features to ``feature_panel``, the shared input of strategies and models."""
+    """Write every bar's features to ``feature_panel``, for strategies and models to share."""
     panel = features.feature_panel(warehouse[PRICES].read(), warehouse[FLOWS].read())
     return warehouse.publish("feature_panel", panel, BAR_KEY, by_year())
 
@@ -29,10 +28,7 @@ def publish_adjusted_prices(notices: DataFrame, warehouse: Warehouse) -> DataFra
 def publish_monthly_review(universe: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the picks of every month end to ``monthly_review``, a folder for each review date."""
     picks = review.monthly_picks(warehouse[PRICES].read(), universe)
-    key = ("review_date", "screen", "ticker")
-    return warehouse.publish(
-        "monthly_review", picks, key, layout=lambda: {"review_date": F.col("review_date")}
-    )
+    return warehouse[MONTHLY_REVIEW].replace(picks)
 
 
 def publish_strategy_trades(

@@ -36,7 +36,8 @@ def score_new_stories(
     """
     table, stories = warehouse[HEADLINE_SCORES], materialize(stories)
     unscored = stories.where(F.col("category").isNull() | F.col("impact_score").isNull())
-    new = materialize(budgeted(unscored.join(table.read(), "url", "left_anti"), table.read(), rubric))
+    ledger = table.read()
+    new = materialize(budgeted(unscored.join(ledger, "url", "left_anti"), ledger, rubric))
     scored = _with_estimates(new, stories)
     if model is None:
         scored = scored.withColumn("verdict", F.lit(None))

@@ -103,7 +103,7 @@ def _quality(predictions: DataFrame) -> dict[str, float | None]:
 def train_direction_model(
     prices: DataFrame, flows: DataFrame, cutoff: date, path: str
 ) -> Evaluation:
-    """Fit on what was known before ``cutoff``, save under ``path`` and score the bars from then on."""
+    """Fit on what was known before ``cutoff``, save under ``path`` and score the later bars."""
     bars = materialize(examples(prices, flows))
     model = DirectionModel.fit(bars.where(F.col("known_on") < cutoff).dropna(subset="went_up"))
     folder = Folder(prices.sparkSession, path)

@@ -40,7 +40,8 @@ def _is_scored() -> Column:
 
 def _split(polls: DataFrame, cutoff: datetime, *columns: str) -> tuple[DataFrame, DataFrame]:
     early = F.col("fetched_at") < cutoff
-    return tuple(polls.where(side).select("news_id", *columns).distinct() for side in (early, ~early))
+    past, future = (polls.where(side).select("news_id", *columns) for side in (early, ~early))
+    return past.distinct(), future.distinct()
 
 
 def _word_counts() -> CountVectorizer:
@@ -87,7 +88,7 @@ def fit_impact(labelled: DataFrame) -> PipelineModel:
 
 
 def predict_impact(model: PipelineModel, headlines: DataFrame) -> DataFrame:
-    """Add ``predicted_score`` and ``escalate``, which depend on ``headline`` and ``source`` alone."""
+    """Add ``predicted_score`` and ``escalate``, from ``headline`` and ``source`` alone."""
     on_scale = F.greatest(F.least("prediction", F.lit(HIGHEST_SCORE)), F.lit(LOWEST_SCORE))
     return (
         model.transform(headlines.withColumn("words", _impact_words()))

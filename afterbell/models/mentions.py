@@ -25,7 +25,8 @@ def learn_names(scored: DataFrame) -> DataFrame:
         .count()
         .groupBy("word")
         .agg(favourite.alias("favourite"), F.sum("count").alias("uses"))
-        .where(F.col("favourite.count") >= F.greatest(_MIN_SHARE * F.col("uses"), F.lit(_MIN_STORIES)))
+        .where(F.col("favourite.count") >= _MIN_STORIES)
+        .where(F.col("favourite.count") >= _MIN_SHARE * F.col("uses"))
         .select("word", "favourite.ticker")
     )
 

@@ -34,7 +34,7 @@ def current_rows(export: DataFrame) -> DataFrame:
 def winning_rows(archive: DataFrame) -> DataFrame:
     """One row per loadable dataset, ticker and date, from the source that sorts last.
 
-    ``n_sources`` counts the sources that had the key. The other dataset's columns are null.
+    The winner is taken whole, except that the other dataset's columns are null.
     """
     own_values = (
         F.when(F.col("dataset") == dataset, F.col("winner")[name]).alias(name)
@@ -45,8 +45,8 @@ def winning_rows(archive: DataFrame) -> DataFrame:
     return (
         archive.where(F.col("dataset").isin(*_VALUES))
         .groupBy("dataset", *BAR_KEY)
-        .agg(winner.alias("winner"), F.count("*").alias("n_sources"))
-        .select("dataset", *BAR_KEY, "winner.source", *own_values, "n_sources")
+        .agg(winner.alias("winner"))
+        .select("dataset", *BAR_KEY, "winner.source", *own_values)
     )
 
 
@@ -82,6 +82,24 @@ def inventory(archive: DataFrame) -> DataFrame:
     )
 
 
+def drift(winners: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Per dataset, ticker and year, how the store differs from what a rebuild would make of it."""
+    key, values = ["dataset", *BAR_KEY], F.struct(*chain(*_VALUES.values()))
+    kept, archived = F.col("kept"), F.col("archived")
+    return (
+        archive_rows("store", stored)
+        .select(*key, values.alias("kept"))
+        .join(winners.select(*key, values.alias("archived")), key, "full")
+        .groupBy("dataset", "ticker", F.year("date").alias("year"))
+        .agg(
+            F.count_if(kept == archived).alias("n_equal"),
+            F.count_if(kept != archived).alias("n_differ"),
+            F.count_if(archived.isNull()).alias("n_only_store"),
+            F.count_if(kept.isNull()).alias("n_only_archive"),
+        )
+    )
+
+
 def merge_summary(before: DataFrame, incoming: DataFrame, after: DataFrame) -> DataFrame:
     """What a merge did to each source, dataset, year and ticker.
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.indicators import daily_return
@@ -61,22 +61,30 @@ def regime_on(snapshot: DataFrame, as_of: date | None) -> DataFrame:
     return regime_by_date(padded).withColumnRenamed("date", "as_of")
 
 
+def _tally(move: Column) -> list[Column]:
+    return [
+        F.count("*").alias("n_members"),
+        F.count_if(move > 0).alias("advancers"),
+        F.count_if(move < 0).alias("decliners"),
+        F.count_if(move == 0).alias("unchanged"),
+        F.avg(move).alias("mean_return"),
+    ]
+
+
+def day_breadth(snapshot: DataFrame) -> DataFrame:
+    """How many of a snapshot's tickers rose, fell or stood still."""
+    return snapshot.groupBy(F.col("date").alias("as_of")).agg(*_tally(F.col("ret_1")))
+
+
 def advance_decline(prices: DataFrame, lists: DataFrame) -> DataFrame:
     """Advancers and decliners among each index's members of the day, and their running balance."""
-    move = F.col("move")
     moves = prices.select(*BAR_KEY, daily_return().alias("move"))
     spells = membership.index_spells(lists, *calendar.trading_span(prices))
     balance = F.sum(F.col("advancers") - F.col("decliners"))
     return (
         membership.while_member(moves, spells)
         .groupBy("list_name", "date")
-        .agg(
-            F.count("*").alias("n_members"),
-            F.count_if(move > 0).alias("advancers"),
-            F.count_if(move < 0).alias("decliners"),
-            F.count_if(move == 0).alias("unchanged"),
-            F.avg(move).alias("mean_return"),
-        )
+        .agg(*_tally(F.col("move")))
         .withColumn("ad_line", balance.over(Window.partitionBy("list_name").orderBy("date")))
     )
 

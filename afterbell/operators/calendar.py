@@ -23,19 +23,20 @@ def _in_date_order() -> WindowSpec:
     return Window.orderBy("date")
 
 
-def _between(prices: DataFrame, start: date | None, end: date | None) -> DataFrame:
+def between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows whose ``date`` lies in a closed range; a bound that is None is open."""
     if start is not None:
-        prices = prices.where(F.col("date") >= start)
+        rows = rows.where(F.col("date") >= start)
     if end is not None:
-        prices = prices.where(F.col("date") <= end)
-    return prices
+        rows = rows.where(F.col("date") <= end)
+    return rows
 
 
 def trading_days(
     prices: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The distinct trading days, optionally within a closed range."""
-    return _between(prices, start, end).select("date").distinct()
+    return between(prices, start, end).select("date").distinct()
 
 
 def trading_span(prices: DataFrame) -> tuple[date | None, date | None]:
@@ -48,7 +49,7 @@ def last_trading_day(prices: DataFrame, on_or_before: date | None = None) -> dat
 
     It is returned as a plain value so that the filters built from it reach the Parquet scan.
     """
-    return _between(prices, None, on_or_before).agg(F.max("date")).first()[0]
+    return between(prices, None, on_or_before).agg(F.max("date")).first()[0]
 
 
 def require_trading_day(prices: DataFrame, on_or_before: date | None = None) -> date:
@@ -67,11 +68,11 @@ def previous_trading_day(prices: DataFrame, day: date) -> date | None:
 
 def is_trading_day(prices: DataFrame, day: date) -> bool:
     """Whether any ticker has a bar on ``day``."""
-    return not _between(prices, day, day).isEmpty()
+    return not between(prices, day, day).isEmpty()
 
 
 def numbered_days(prices: DataFrame) -> DataFrame:
-    """Trading days with ``day_no`` counting from 1, which turns their distance into a difference."""
+    """Trading days with ``day_no`` counting from 1, so that distances become differences."""
     return trading_days(prices).withColumn("day_no", F.row_number().over(_in_date_order()))
 
 
@@ -119,7 +120,7 @@ class DayIndex:
 
 
 def daily_calendar(prices: DataFrame) -> DataFrame:
-    """Every calendar day between the first and last bar, with the trading days that lead up to it."""
+    """Every calendar day from the first bar to the last, with the trading days leading up to it."""
     eve_of_next = F.date_sub(F.lead("date").over(_in_date_order()), 1)
     sessions = prices.groupBy("date").count()
     stretches = sessions.select(

@@ -78,10 +78,10 @@ class Tiles:
         """Tiles in which any two tickers meet once, and enough of them to occupy every core."""
         cores = histories.rows.sparkSession.sparkContext.defaultParallelism
         blocks = histories.blocks(at_least=math.isqrt(2 * cores))
-        block = block_of_ticker(blocks)
+        rows, block = histories.rows, block_of_ticker(blocks)
         return cls(
-            histories.rows.withColumns({"tile_row": block, "tile_column": _each(block, blocks - 1)}),
-            histories.rows.withColumns({"tile_row": _each(0, block), "tile_column": block}),
+            rows.withColumns({"tile_row": block, "tile_column": _each(block, blocks - 1)}),
+            rows.withColumns({"tile_row": _each(0, block), "tile_column": block}),
         )
 
     @classmethod

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions import series
+from afterbell.functions.indicators import daily_return
 from afterbell.functions.numeric import or_zero
 from afterbell.operators.keyed import latest_per_key
 
@@ -33,8 +34,9 @@ def timeline(prices: DataFrame, notices: DataFrame) -> DataFrame:
     before = F.last(F.when(F.col("close") > 0, F.col("close")), ignorenulls=True).over(so_far)
     last_bar = F.max(F.when(is_bar, F.col("date"))).over(Window.partitionBy("ticker"))
     believable = (cash >= 0) & (new_shares >= 0) & (cash < before) & (F.col("date") <= last_bar)
+    factor = (before - cash) / (before * (1 + new_shares))
     return (
-        mixed.withColumn("factor", F.when(believable, (before - cash) / (before * (1 + new_shares))))
+        mixed.withColumn("factor", F.when(believable, factor))
         .where(is_bar | F.col("factor").isNotNull())
         .drop("new_shares")
     )
@@ -54,3 +56,18 @@ def adjusted_prices(prices: DataFrame, notices: DataFrame) -> DataFrame:
         .withColumn("adj_close", F.col("close") * F.col("adj_factor"))
         .select(*prices.columns, "adj_factor")
     )
+
+
+def adjustment_gaps(prices: DataFrame, notices: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Bars whose daily return on the stored adjusted close is not the one that dividends imply.
+
+    They show where the vendor's adjusted series is absent or patchy, or where a notice is missing.
+    """
+    returns = {"stored_return": daily_return("stored"), "implied_return": daily_return("adj_close")}
+    return (
+        adjusted_prices(prices.withColumn("stored", F.col("adj_close")), notices)
+        .withColumns(returns)
+        .withColumn("ex_dividend", F.col("adj_factor") != series.earlier("adj_factor"))
+        .where(F.abs(F.col("stored_return") - F.col("implied_return")) > tolerance)
+        .select("ticker", "date", *returns, "ex_dividend")
+    )

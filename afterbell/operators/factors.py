@@ -31,7 +31,7 @@ def _zscore(factor: Column) -> Column:
 
 
 def factor_scores(prices: DataFrame, flows: DataFrame, **extra: Column) -> DataFrame:
-    """Each bar's four factors as z-scores within its date, with any ``extra`` columns of the bar."""
+    """Each bar's four factors as z-scores within its date, and any ``extra`` columns."""
     panel = features.feature_panel(
         prices, flows, list(_FACTOR_OF_FEATURE), volatility=indicators.volatility(), **extra
     )

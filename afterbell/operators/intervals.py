@@ -45,7 +45,7 @@ def merge(ranges: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def uncovered(keys: DataFrame, ranges: DataFrame, start: date, end: date) -> DataFrame:
-    """For each row of ``keys``, the maximal runs of days from start to end in none of its ranges."""
+    """Per row of ``keys``, the maximal runs of days from start to end in none of its ranges."""
     key = keys.columns
     after_end = F.date_add(date_literal(end), 1)
     # A range just past the end makes the last gap an ordinary gap before a range.

@@ -58,7 +58,7 @@ def trade_costs(trades: DataFrame, days: DayIndex, costs: CostModel) -> DataFram
 
 
 def _replay(trades: DataFrame, max_group_rows: int) -> OrderedGroups:
-    """Each position's trades in order, with the ``balance`` of shares bought and sold after each."""
+    """Each position's trades in order, with the ``balance`` of bought less sold after each."""
     history = OrderedGroups.of(
         booked(trades),
         POSITION_KEY,

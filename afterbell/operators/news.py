@@ -131,7 +131,8 @@ def price_reaction(stories: DataFrame, prices: DataFrame) -> DataFrame:
     scored = stories.dropna(subset=["published_at", *labels])
     day = instants.next_closing_day("published_at").alias("day")
     mentions = _mentions(scored, day, *labels).groupBy("ticker", "day", *labels).count()
-    since = F.greatest(F.date_add(series.earlier("date"), 1), F.date_sub("date", _REACTION_DAYS - 1))
+    after_previous_bar = F.date_add(series.earlier("date"), 1)
+    since = F.greatest(after_previous_bar, F.date_sub("date", _REACTION_DAYS - 1))
     answers = (
         prices.withColumns({"move": daily_return(), "since": since})
         .where(F.col("move").isNotNull())

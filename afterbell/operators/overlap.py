@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.execution import materialize
+from afterbell.execution import broadcast_if_small, materialize
 from afterbell.functions.numeric import or_zero
 
 
@@ -26,7 +26,7 @@ def count_partners(owners: DataFrame, partners: DataFrame, name: str) -> DataFra
     )
     popularity = masks.groupBy("ticker").agg(F.sum(F.bit_count("mask")).alias(name))
     lead = F.max(F.struct(name, "ticker")).over(Window.partitionBy(owner))["ticker"]
-    weighed = owners.join(popularity, "ticker").withColumn("lead", lead)
+    weighed = owners.join(broadcast_if_small(popularity), "ticker").withColumn("lead", lead)
 
     uncounted = F.col("mask").bitwiseAND(F.bitwise_not(or_zero("lead_mask")))
     beyond_lead = (

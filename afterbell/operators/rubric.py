@@ -58,7 +58,8 @@ def budgeted(stories: DataFrame, ledger: DataFrame, rubric: Rubric) -> DataFrame
 
     Stories are served in order of arrival, from what the ledger's ``cost`` has left of their day.
     """
-    quote = rubric.cost_per_call + rubric.cost_per_1000_bytes * F.octet_length(rubric.prompt()) / 1000
+    kilobytes = F.octet_length(rubric.prompt()) / 1000
+    quote = rubric.cost_per_call + rubric.cost_per_1000_bytes * kilobytes
     quoted = stories.withColumns({"day": exchange_day("fetched_at"), "quote": quote.cast(_MONEY)})
     queue = OrderedGroups.of(quoted, ["day"], ["fetched_at", "news_id"])
     one_row_per_day = ledger.groupBy("day").agg(F.sum(F.col("cost").cast(_MONEY)).alias("spent"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.jobs import ingest
-from afterbell.operators import calendar, coverage, reconciliation
+from afterbell.operators import calendar, coverage, dividends, reconciliation
 from afterbell.plans.common import HISTORY_START, INGEST_END, REPORT_DATE
 from afterbell.sources import lists
 from afterbell.sources.tables import MarketData
@@ -69,6 +69,12 @@ def close_reconciliation_history(spark: SparkSession, data_dir: str) -> DataFram
     return reconciliation.monthly_reconciliation(data.prices, data.exchange_months)
 
 
+def adjusted_close_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which the stored adjusted close moves otherwise than the dividends imply."""
+    data = MarketData(spark, data_dir)
+    return dividends.adjustment_gaps(data.prices, data.dividends)
+
+
 def exchange_month_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly requests needed to cross-check the whole store, and which of them have landed."""
     data = MarketData(spark, data_dir)

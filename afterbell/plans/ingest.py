@@ -24,7 +24,7 @@ def ingest_incremental(spark: SparkSession, data_dir: str, end: date = INGEST_EN
 
 
 def ingest_forced_backfill(spark: SparkSession, data_dir: str, end: date = INGEST_END) -> DataFrame:
-    """Ingest the universe's whole history again; return the stored prices and flows side by side."""
+    """Ingest the universe's whole history again; return stored prices and flows side by side."""
     data = MarketData(spark, data_dir)
     warehouse = new_warehouse(data)
     ingest.ingest(data, warehouse, start=HISTORY_START, end=end, force=True, validate=False)
@@ -84,6 +84,13 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.inventory(MarketData(spark, data_dir).raw_archive)
 
 
+def rebuild_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows a rebuild would keep, change, lose and add, without running it."""
+    data = MarketData(spark, data_dir)
+    winners = archive.winning_rows(archive.current_rows(data.raw_archive))
+    return archive.drift(winners, {"prices": data.prices, "flows": data.flows})
+
+
 def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all vendor bars; return the stored table with what happened to each row."""
     data = MarketData(spark, data_dir)

@@ -33,7 +33,7 @@ def news_escalations(
 def analyst_context_bundle(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
     """Write each portfolio's profit, largest move, streaks and top story as JSON; return them."""
     data = MarketData(spark, data_dir)
-    as_of = calendar.require_trading_day(data.prices, on)
+    as_of = calendar.last_trading_day(data.prices, on)
     return news_jobs.write_briefings(news.stories(data.news), data, new_warehouse(data), as_of)
 
 

@@ -78,6 +78,11 @@ def market_regime(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) ->
     return breadth.regime_on(day.snapshot(breadth.REGIME_FEATURES, lists.UNIVERSE), day.as_of)
 
 
+def universe_breadth(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
+    """The universe's advancers and decliners of the day."""
+    return breadth.day_breadth(_ReportDay(spark, data_dir, on).snapshot(["ret_1"], lists.UNIVERSE))
+
+
 def top_movers(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
     """The universe's five biggest gainers and losers."""
     return _ReportDay(spark, data_dir, on).screen(screens.top_movers)

@@ -4,7 +4,8 @@ WITH listed AS (
     FROM ${exchange_answers}
 ),
 trimmed AS (
-    SELECT *, list_transform(cells, lambda c: regexp_replace(c, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS t
+    SELECT *,
+           list_transform(cells, lambda c: regexp_replace(c, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS t
     FROM listed
 ),
 cleaned AS (

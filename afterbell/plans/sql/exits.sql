@@ -3,7 +3,8 @@
 WITH paths AS (
     SELECT e.*, date, adj_close, row_number() OVER w AS step, max(adj_close) OVER w AS peak,
            lead(date) OVER w AS next_date,
-           lead(open * adj_close / close) OVER w / first(open * adj_close / close) OVER w - 1 AS gain
+           lead(open * adj_close / close) OVER w
+               / first(open * adj_close / close) OVER w - 1 AS gain
     FROM entries e JOIN prices p ON p.ticker = e.ticker AND date > signal_date
     WHERE open > 0 AND close > 0 AND adj_close > 0
     WINDOW w AS (PARTITION BY strategy, e.ticker, signal_date ORDER BY date)

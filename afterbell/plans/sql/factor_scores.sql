@@ -1,5 +1,6 @@
 WITH swings AS (
-    SELECT ticker, date, CASE WHEN count(move) OVER w = 20 THEN stddev_samp(move) OVER w END AS swing
+    SELECT ticker, date,
+           CASE WHEN count(move) OVER w = 20 THEN stddev_samp(move) OVER w END AS swing
     FROM ${daily_returns} WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING)
 ),
 scores AS (

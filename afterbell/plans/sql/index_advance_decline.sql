@@ -1,4 +1,5 @@
-SELECT *, (sum(advancers - decliners) OVER (PARTITION BY list_name ORDER BY date))::BIGINT AS ad_line
+SELECT *,
+       (sum(advancers - decliners) OVER (PARTITION BY list_name ORDER BY date))::BIGINT AS ad_line
 FROM (
     SELECT list_name, date, count(*) AS n_members, count(*) FILTER (move > 0) AS advancers,
            count(*) FILTER (move < 0) AS decliners, count(*) FILTER (move = 0) AS unchanged,

@@ -1,7 +1,8 @@
 -- A trade enters the fold in the shape of the state: its signed shares, price and date.
 WITH journals AS (
     SELECT run_id, ticker,
-           list({qty: shares, cost: price, realized: 0::DOUBLE, oversold: 0::BIGINT, day: trade_date}
+           list({qty: shares, cost: price, realized: 0::DOUBLE, oversold: 0::BIGINT,
+                 day: trade_date}
                 ORDER BY trade_date, trade_id) AS entries
     FROM ${booked_trades} GROUP BY ALL
 ),

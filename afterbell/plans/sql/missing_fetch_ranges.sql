@@ -1,6 +1,7 @@
 WITH wanted AS (
     SELECT ticker, dataset,
-           unnest(generate_series(DATE '1970-01-01', DATE '2026-06-30', INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(DATE '1970-01-01', DATE '2026-06-30',
+                                  INTERVAL 1 DAY))::DATE AS day
     FROM ${universe_marks}
 ),
 missing AS (

@@ -1,7 +1,8 @@
 WITH booked AS ${booked_trades},
 run_days AS (
     SELECT run_id, date
-    FROM (SELECT run_id, min(trade_date) AS since, max(trade_date) AS until FROM booked GROUP BY ALL)
+    FROM (SELECT run_id, min(trade_date) AS since, max(trade_date) AS until
+          FROM booked GROUP BY run_id)
     JOIN (SELECT DISTINCT date FROM prices) ON date BETWEEN since AND until
 ),
 books AS (

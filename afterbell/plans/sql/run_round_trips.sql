@@ -1,5 +1,6 @@
 WITH balances AS (
-    SELECT *, sum(shares) OVER (PARTITION BY run_id, ticker ORDER BY trade_date, trade_id) = 0 AS flat
+    SELECT *,
+           sum(shares) OVER (PARTITION BY run_id, ticker ORDER BY trade_date, trade_id) = 0 AS flat
     FROM ${booked_trades}
 ),
 numbered AS (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from afterbell.execution import spread
 from afterbell.functions import text
 from afterbell.functions.numeric import or_zero
+from afterbell.operators import calendar
 from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import BAR_KEY
 
@@ -120,8 +121,7 @@ def quotes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def closes(payloads: DataFrame, start: date = date.min, end: date = date.max) -> DataFrame:
-    """The exchange's latest close and volume per ticker and date, within a closed range."""
-    bounds = (F.lit(day.isoformat()).cast("date") for day in (start, end))
-    in_range = quotes(payloads).where(F.col("date").between(*bounds))
+def closes(payloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """The exchange's latest close and volume per ticker and date, optionally in a closed range."""
+    in_range = calendar.between(quotes(payloads).dropna(subset="date"), start, end)
     return latest_per_key(in_range, BAR_KEY, "recency").select(*BAR_KEY, "close", "volume")

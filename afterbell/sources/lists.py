@@ -22,18 +22,21 @@ def named(spark: SparkSession, tickers: Iterable[str]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).select(F.explode(listed).alias("ticker"))
 
 
-def _entries(lists: DataFrame, *list_names: str) -> DataFrame:
-    return lists.where(F.col("list_name").isin(*list_names)).select("ticker").dropna()
-
-
 def members(lists: DataFrame, list_name: str) -> DataFrame:
     """The distinct tickers of one list."""
-    return _entries(lists, list_name).distinct()
+    return lists.where(F.col("list_name") == list_name).select("ticker").dropna().distinct()
 
 
 def tracked(lists: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The distinct tickers that are in the universe, watched or held."""
-    return _entries(lists, UNIVERSE, WATCHLIST).union(holdings.select("ticker")).distinct()
+    """The distinct tickers that are in the universe, watched or held, with a flag for each list."""
+    list_name = F.col("list_name")
+    flags = (F.bool_or(list_name.eqNullSafe(name)).alias(name) for name in (UNIVERSE, WATCHLIST))
+    return (
+        lists.where(list_name.isin(UNIVERSE, WATCHLIST) & F.col("ticker").isNotNull())
+        .unionByName(holdings, allowMissingColumns=True)
+        .groupBy("ticker")
+        .agg(*flags)
+    )
 
 
 def validate(lists: DataFrame) -> DataFrame:

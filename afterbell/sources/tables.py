@@ -25,7 +25,7 @@ def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         if found is None:
             raise schemas.SchemaError(f"{path}: there is no field {field.name}")
         if not is_json and found.dataType.simpleString() != field.dataType.simpleString():
-            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {field.simpleString()}")
+            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {field.dataType}")
     as_spelled = StructType([StructField(landed[f.name].name, f.dataType) for f in schema])
     return load(as_spelled).select(schema.names)
 

@@ -57,7 +57,8 @@ class ConfiguredData(MarketData):
     @cached_property
     def ticker_lists(self) -> DataFrame:
         """The universe and the watchlist."""
-        watched = lists.named(self.spark, map(str, self._document("watchlist").get("tickers") or []))
+        entries = self._document("watchlist").get("tickers") or []
+        watched = lists.named(self.spark, map(str, entries))
         return _as_list(self._universe(), lists.UNIVERSE, lists.STATIC_TYPE).union(
             _as_list(watched, lists.WATCHLIST, lists.WATCHLIST_TYPE)
         )

@@ -1,10 +1,17 @@
 """Small files and listings on any file system that the session can reach."""
 
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _relative(match: JavaObject, pattern: str) -> str:
+    levels = pattern.count("/") + 1
+    return "/".join(str(match.getPath()).split("/")[-levels:])
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store; names are relative to it."""
 
@@ -22,9 +29,15 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names that match ``pattern``, which may span several levels."""
-        levels = pattern.count("/") + 1
-        matches = self._system.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(str(match.getPath()).split("/")[-levels:]) for match in matches)
+        return [_relative(match, pattern) for match in self._matches(pattern)]
+
+    def last(self, pattern: str) -> str | None:
+        """The last name that :meth:`glob` would give, without fetching all the others."""
+        matches = self._matches(pattern)
+        return _relative(matches[len(matches) - 1], pattern) if matches else None
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        return self._system.globStatus(self._hadoop_path(self / pattern)) or []
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

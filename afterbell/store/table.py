@@ -6,7 +6,9 @@ overwritten or deleted, so a DataFrame read before a write can still be recomput
 """
 
 import json
+import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
@@ -15,15 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterbell.execution import MAX_BROADCAST_ROWS
+from afterbell.execution import MAX_BROADCAST_ROWS, spread
 from afterbell.schemas import assert_schema
 from afterbell.store.files import Folder
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_FOLDERS_PER_PARTITION = 32
 
 Partition = tuple[str, ...]
 
+log = logging.getLogger(__name__)
+
 
 class DuplicateKeyError(ValueError):
     """Rows offered to a table repeat a key."""
@@ -38,7 +43,8 @@ class TableSpec:
     """A table's name, columns and key, and the expressions that name its partition folders.
 
     ``rows_move`` says that the layout depends on more than the key, so that replacing a row may
-    move it to another partition.
+    move it to another partition. ``tiny_partitions`` says that each holds a handful of rows, so
+    the time goes into creating files, which many tasks should share.
     """
 
     name: str
@@ -46,6 +52,7 @@ class TableSpec:
     key: tuple[str, ...]
     layout: Callable[[], dict[str, Column]] = dict
     rows_move: bool = False
+    tiny_partitions: bool = False
     file_format: str = "parquet"
 
 
@@ -122,6 +129,7 @@ class Table:
             touched.update(self._folders_of(manifest, replaced))
         others = self._scan(manifest, touched).join(keys, key, "left_anti")
         self._commit(manifest, incoming.unionByName(others), kept=set(manifest.folders) - touched)
+        log.info("upserted %d rows into %s", count, self.spec.name)
         return count
 
     def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -134,19 +142,23 @@ class Table:
         return self._scan(manifest, set(manifest.folders) - kept)
 
     def append_new(self, incoming: DataFrame) -> None:
-        """Add the rows, unique by key, whose key is not stored yet. Nothing is rewritten."""
+        """Add the rows, unique by key, whose key is not stored yet.
+
+        Stored rows are rewritten only now and then, to merge the folders that appends pile up.
+        """
         manifest = self._manifest()
         rivals = manifest.folders if self.spec.rows_move else self._folders_of(manifest, incoming)
-        new = incoming.join(self._scan(manifest, rivals), list(self.spec.key), "left_anti")
-        if manifest.version == 0 and self._seed is not None:
-            new = self._seed().unionByName(new)
-        self._commit(manifest, new.select(self.spec.schema.names), kept=manifest.folders)
+        stored = self._scan(manifest, rivals)
+        new = incoming.join(stored, list(self.spec.key), "left_anti").select(stored.columns)
+        pile = max(Counter(map(_partition_of, rivals)).values(), default=0)
+        if manifest.version == 0 or pile >= _MAX_FOLDERS_PER_PARTITION:
+            self._commit(manifest, stored.union(new), kept=set(manifest.folders) - set(rivals))
+        else:
+            self._commit(manifest, new, kept=manifest.folders)
 
     def _manifest(self) -> _Manifest:
-        published = self._root.glob("_manifests/*.json")
-        if not published:
-            return _Manifest(0, [])
-        return _Manifest(**json.loads(self._root.read_text(published[-1])))
+        newest = self._root.last("_manifests/*.json")
+        return _Manifest(**json.loads(self._root.read_text(newest))) if newest else _Manifest(0, [])
 
     def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
         schema = self.spec.schema
@@ -179,14 +191,17 @@ class Table:
         partitions = set(map(_partition_named, rows.select(*layout.values()).distinct().collect()))
         return [folder for folder in manifest.folders if _partition_of(folder) in partitions]
 
+    def _arranged(self, rows: DataFrame, levels: list[str]) -> DataFrame:
+        """Rebalancing gives a small partition one file and spreads a large one over many."""
+        dealt = spread(rows, *levels) if self.spec.tiny_partitions else rows.hint("rebalance", *levels)
+        return dealt.sortWithinPartitions(*dict.fromkeys([*levels, *self.spec.key]))
+
     def _commit(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> _Manifest:
         assert_schema(rows, self.spec.schema, self.spec.name)
         version, layout = base.version + 1, self.spec.layout()
         target = f"version={version:06d}-{uuid.uuid4().hex[:8]}"
         if layout:
-            # Rebalancing merges small partitions into one file and spreads large ones over many.
-            rows = rows.withColumns(layout).hint("rebalance", *layout)
-            rows = rows.sortWithinPartitions(*dict.fromkeys([*layout, *self.spec.key]))
+            rows = self._arranged(rows.withColumns(layout), list(layout))
         rows.write.save(self._root / target, self.spec.file_format, partitionBy=list(layout))
         written = self._root.glob("/".join([target, *(f"{name}=*" for name in layout)]))
         manifest = _Manifest(version, sorted([*kept, *written]))

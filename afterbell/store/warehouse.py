@@ -103,6 +103,18 @@ RUN_RESULTS = TableSpec(
     ("run_id",),
 )
 
+MONTHLY_REVIEW = TableSpec(
+    "monthly_review",
+    schema_of(
+        review_date=DATE, screen=STRING, ticker=STRING, place=INT, score=DOUBLE, previous_place=INT
+    ),
+    ("review_date", "screen", "ticker"),
+    lambda: {"review_date": F.col("review_date")},
+    tiny_partitions=True,
+)
+
+STREAMED_BARS = TableSpec("streamed_bars", schemas.PRICES, BAR_KEY, by_year())
+
 LATEST_INDICATORS = TableSpec(
     "latest_indicators",
     schema_of(

@@ -18,7 +18,7 @@ from afterbell.functions.numeric import growth, or_zero
 from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import BAR_KEY, PRICE_VALUES
 from afterbell.store.table import TableSpec
-from afterbell.store.warehouse import LATEST_INDICATORS, PRICES, Warehouse
+from afterbell.store.warehouse import LATEST_INDICATORS, STREAMED_BARS, Warehouse
 from afterbell.streaming.runner import Landing
 
 _SMA_BARS = 20
@@ -75,7 +75,7 @@ def latest_from_years(years: DataFrame) -> DataFrame:
         }
     )
     closes = F.slice(F.sort_array(F.flatten(F.collect_list("recent"))), -_SMA_BARS, _SMA_BARS)
-    mean = F.aggregate(closes["close"], F.lit(0.0), lambda so_far, close: so_far + close) / _SMA_BARS
+    mean = F.aggregate(closes["close"], F.lit(0.0), lambda so_far, x: so_far + x) / _SMA_BARS
     strength = 100 * F.try_divide(F.sum("gains"), F.sum("moves"))
     return weighted.groupBy("ticker").agg(
         F.max("date").alias("date"),
@@ -88,10 +88,10 @@ def latest_from_years(years: DataFrame) -> DataFrame:
 
 
 def apply_batch(arrived: DataFrame, warehouse: Warehouse) -> None:
-    """Store a batch of bars and update their tickers. Of two bars for a day, the later file wins."""
+    """Store a batch of bars and update the latest values. A later file's bar replaces a day's."""
     recency = F.struct("landed_at", *PRICE_VALUES)
     bars = materialize(latest_per_key(arrived, BAR_KEY, recency).drop("landed_at"))
-    store = warehouse[PRICES]
+    store = warehouse[STREAMED_BARS]
     store.upsert(bars)
 
     touched = bars.select("ticker", F.year("date").alias("year")).distinct()

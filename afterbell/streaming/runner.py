@@ -29,12 +29,13 @@ class Landing:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landed rows as a stream."""
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
-        return spark.readStream.load(self.path, self.file_format, schema, mode="FAILFAST", **options)
+        reader = spark.readStream.schema(schema).options(mode="FAILFAST", **options)
+        return reader.load(self.path, self.file_format)
 
     def start(
         self, rows: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str
     ) -> StreamingQuery:
-        """Pass each batch of ``rows`` to ``apply``, resuming from the checkpoint called ``name``."""
+        """Pass each batch of ``rows`` to ``apply``, resuming from the checkpoint ``name``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(lambda batch, _: apply(batch))

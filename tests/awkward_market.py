@@ -58,13 +58,16 @@ def _prices(rng: Random) -> list[dict]:
         level, beta = rng.choice([20, 300, 1100]), rng.uniform(0.2, 1.6)
         dirt = 0 if ticker == CLEAN else rng.choice([0.002, 0.03])
         for day in TRADING_DAYS[listing]:
-            level *= 1 + beta * market[day] + _mostly(rng, rng.gauss(0, 0.01), 0.1, -0.1, chance=0.01)
+            own_move = _mostly(rng, rng.gauss(0, 0.01), 0.1, -0.1, chance=0.01)
+            level *= 1 + beta * market[day] + own_move
             shapes = (rng.uniform(0.97, 1.03), 1, rng.choice([1, 0.98]), 1, 0.9)
             cells = [*(round(level * shape, 2) for shape in shapes), rng.randrange(10**6)]
             cells = [_mostly(rng, cell, None, 0, chance=dirt) for cell in cells]
-            rows.append({"ticker": ticker, "date": day, **dict(zip(PRICE_VALUES, cells, strict=True))})
+            bar = dict(zip(PRICE_VALUES, cells, strict=True))
+            rows.append({"ticker": ticker, "date": day, **bar})
     rows += [{**row, "ticker": TWIN} for row in rows if row["ticker"] == CLEAN]
-    rows += [{"ticker": FLAT, "date": day, **dict.fromkeys(PRICE_VALUES, 50)} for day in TRADING_DAYS]
+    unchanging = dict.fromkeys(PRICE_VALUES, 50)
+    rows += [{"ticker": FLAT, "date": day, **unchanging} for day in TRADING_DAYS]
     rows += [{"ticker": BLANK, "date": day} for day in TRADING_DAYS[-100:]]
     rng.shuffle(rows)
     return rows

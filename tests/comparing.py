@@ -12,7 +12,8 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a data folder."""
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
@@ -39,7 +40,8 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Same columns and rows in any order, with doubles equal but for floating-point noise."""
     assert found.column_names == expected.column_names, (found.column_names, expected.column_names)
     exact = [field.name for field in found.schema if not pa.types.is_floating(field.type)]
-    for ours, theirs in zip(_sorted_rows(found, exact), _sorted_rows(expected, exact), strict=False):
+    pairs = zip(_sorted_rows(found, exact), _sorted_rows(expected, exact), strict=False)
+    for ours, theirs in pairs:
         wrong = {
             name: (ours[name], theirs[name])
             for name in ours

@@ -33,7 +33,8 @@ def computed(spark, column, closes, foreign=(), **columns):
         ("rsi", {"window": 1}, [1, 2, 2, 1], [None, 100, None, 0]),
         ("returns", {"window": 1}, [10, 11, 0, 5, None], [None, 0.1, -1, None, None]),
         ("daily_return", {}, [10, 11, 0, 5, 10], [None, 0.1, None, None, 1]),
-        ("drawdown_from_peak", {}, [0, 10, 12, 9, None, 15, 12], [None, 0, 0, -0.25, None, 0, -0.2]),
+        ("drawdown_from_peak", {}, [10, 12, 9, 15, 12], [0, 0, -0.25, 0, -0.2]),
+        ("drawdown_from_peak", {}, [0, 12, None, 9], [None, 0, None, -0.25]),
         ("high_low_52w", {"window": 5}, [10, 20, 30, 25, 15], [None] * 4 + [0.25]),
         ("high_low_52w", {"window": 2}, [100, 100, 100], [None] * 3),
         ("ytd_return", {}, [0, None, 10, 12], [None, None, 0, 0.2]),

@@ -44,7 +44,8 @@ def test_a_run_stores_sound_units_logs_failed_ones_and_validates(data, warehouse
         "8 prices rows, 4 flows rows, 0 units up to date, 1 failed, 1 of 2 checked closes mismatch"
     )
     assert values(summary.validation.mismatches, "ticker", "primary_close") == [("2000", 7)]
-    assert values(warehouse[INGEST_LOG].read(), "dataset", "ticker", "rows", "status", "message") == [
+    log = warehouse[INGEST_LOG].read()
+    assert values(log, "dataset", "ticker", "rows", "status", "message") == [
         ("flows", "1000", 4, "ok", ""),
         ("flows", "2000", 0, "error", "record 99 has no valid date"),
         ("prices", "1000", 4, "ok", ""),
@@ -102,8 +103,12 @@ def test_a_rebuild_counts_a_key_once_per_source(warehouse, tmp_path):
     key = {"dataset": "prices", "ticker": "1000", "date": day(0)}
     sources = ["webfeed", "webfeed", "backup"]
     rows = [{**key, "row_id": n, "source": source, "close": n} for n, source in enumerate(sources)]
+    rows.append({**key, "row_id": 9, "source": "backup", "dataset": "margin"})
     folder = write_tables(tmp_path / "data", raw_archive=rows)
-    assert rebuild(f"{folder}/raw_archive.parquet", warehouse).n_loaded == {"prices": 2}
+    summary = rebuild(f"{folder}/raw_archive.parquet", warehouse)
+    assert summary.n_loaded == {"prices": 2}
+    pairs = [("backup", "margin"), ("backup", "prices"), ("webfeed", "prices")]
+    assert summary.found == dict.fromkeys(pairs, 1)
     assert rebuild(f"{folder}/nothing.parquet", warehouse).n_loaded == {}
     assert values(warehouse[PRICES].read(), "close") == [1]
 

@@ -88,5 +88,6 @@ def test_a_group_with_most_of_the_rows_is_scanned_by_many_tasks(spark):
     groups = OrderedGroups.of(rows, ["key"], ["id"], max_group_rows=1000)
     scanned = groups.preceding("before", SUM, F.lit(1)).following("after", SUM, F.lit(1)).rows
     hot = scanned.where("key = 0")
-    assert hot.where("coalesce(before, 0) = id AND coalesce(after, 0) = 19999 - id").count() == 20_000
+    exact = hot.where("coalesce(before, 0) = id AND coalesce(after, 0) = 19999 - id")
+    assert exact.count() == 20_000
     assert max(values(hot.groupBy("_segment").count(), "count")) < 2000

@@ -48,7 +48,9 @@ def test_categories_are_as_accurate_as_plain_naive_bayes(spark, sample_dir, tmp_
 
 
 def test_impact_is_as_close_as_plain_ridge_regression_and_repeatable(spark, sample_dir, tmp_path):
-    (past, seen), (future, unseen) = word_counts(sample_dir, lambda r: r.impact_score.between(1, 10))
+    (past, seen), (future, unseen) = word_counts(
+        sample_dir, lambda rows: rows.impact_score.between(1, 10)
+    )
     centered = seen - seen.mean()
     penalized = centered.T @ centered + np.eye(seen.shape[1])
     weights = np.linalg.solve(penalized, centered.T @ past.impact_score)

@@ -35,5 +35,5 @@ def test_each_portfolio_gets_a_json_bundle_under_the_report_date(spark, warehous
     jobs.write_briefings(news.stories(data.news), data, warehouse, day(31))
     files = Path(warehouse.root / "reports/2024-02-01/briefings").glob("version=*/*.json")
     bundles = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    facts = [(each["portfolio_id"], each["unrealized_pnl"], each["top_news_id"]) for each in bundles]
+    facts = [(one["portfolio_id"], one["unrealized_pnl"], one["top_news_id"]) for one in bundles]
     assert sorted(facts) == [(1, 2, 4), (2, 4, 4)]

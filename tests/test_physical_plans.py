@@ -23,7 +23,12 @@ def whole_panel(spark, data_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [whole_panel, report.feature_snapshot, indicators.indicators_by_name, strategies.next_open_fills],
+    [
+        whole_panel,
+        report.feature_snapshot,
+        indicators.indicators_by_name,
+        strategies.next_open_fills,
+    ],
 )
 def test_prices_flows_and_all_indicators_share_one_shuffle(spark, sample_dir, explained, query):
     plan = explained(query(spark, sample_dir))
@@ -40,7 +45,8 @@ def test_a_screen_reads_only_the_columns_and_days_that_it_needs(spark, sample_di
 
 
 @pytest.mark.parametrize(
-    "query", [landing.parse_vendor_prices, landing.parse_vendor_flows, landing.parse_exchange_months]
+    "query",
+    [landing.parse_vendor_prices, landing.parse_vendor_flows, landing.parse_exchange_months],
 )
 def test_landed_records_are_combined_before_every_shuffle(spark, sample_dir, explained, query):
     steps = explained(query(spark, sample_dir)).splitlines()

@@ -54,6 +54,16 @@ def test_a_report_writes_every_section_and_a_page(spark, folder, tmp_path):
     assert "| 3000 | 3.00 | -90.0% |" in watchlist
 
 
+def test_a_users_own_holdings_appear_on_the_page(spark, folder, tmp_path):
+    (tmp_path / "universe.json").write_text('{"type": "static", "tickers": ["3000"]}')
+    (tmp_path / "holdings.json").write_text('{"positions": {"1000": {"qty": 61, "avg_cost": 10}}}')
+    places = ["--data", folder, "--warehouse", str(tmp_path), "--config", str(tmp_path)]
+    assert main([*places, "report"], spark) == 0
+    page = (tmp_path / "reports/2024-01-03/2024-01-03.md").read_text()
+    assert "| loser | 1 | 3000 |" in page
+    assert "| 1000 | 61 | 10.00 | 11.00 | 10.0% | 671.00 | 61.00 | 10.0% |" in page
+
+
 def test_a_rerun_replaces_its_own_date_only(spark, folder, warehouse):
     data = MarketData(spark, folder)
     warehouse[PRICES].replace(data.prices)

@@ -19,14 +19,15 @@ def test_the_model_is_asked_until_the_days_budget_is_spent(spark, warehouse):
         sound = json.dumps({"category": "macro", "impact_score": 9, "tickers": ["2000"]})
         return [sound.replace("9", "11") if "garbled" in prompt else sound for prompt in prompts]
 
-    known = {"headline": "Acme profit", "category": "earnings", "impact_score": 3, "tickers": ["1000"]}
+    known = {"headline": "Acme up", "category": "earnings", "impact_score": 3, "tickers": ["1000"]}
     polls = [sighting(-n, f"old{n}", **known) for n in (1, 2, 3)]
     arrivals = [[(1, 0, "Acme"), (2, 1, "garbled")], [(4, 3, "Acme"), (3, 2, None), (5, 1440, "")]]
     for batch in arrivals:
         polls += [sighting(n, f"new{n}", minutes, headline=text) for n, minutes, text in batch]
         stories = news.stories(frame(spark, schemas.NEWS, polls))
         scores = score_new_stories(stories, warehouse, THREE_CALLS_A_DAY, model)
-    assert values(scores, "news_id", "cost", "scored_by", "category", "impact_score", "tickers") == [
+    shown = ("news_id", "cost", "scored_by", "category", "impact_score", "tickers")
+    assert values(scores, *shown) == [
         (1, 0.1, "language_model", "macro", 9, ["2000"]),
         (2, 0.1, "estimate", "earnings", 3, []),
         (3, 0.1, "language_model", "macro", 9, ["2000"]),

@@ -21,7 +21,7 @@ def applied(spark, function, inputs):
 @pytest.mark.parametrize(
     ("function", "readable", "unreadable"),
     [
-        (text.iso_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "0000-01-01"]),
+        (text.iso_date, {"2024-02-29": day(59)}, ["2023-02-29", "2024-2-9", "0000-01-01"]),
         (text.era_date, {"113/01/02": date(2024, 1, 2)}, ["113/13/01", "113-01-02", "x/1/2", ""]),
         (text.number_text, {" 1,234.5\t": "1234.5", "n/a": "n/a"}, ["", " - ", "--", ","]),
         (text.decimal_number, {"+1.5": 1.5, "-.5": -0.5}, ["1e3", "NaN", "1.2.3", "5d", "５"]),
@@ -35,12 +35,14 @@ def test_text_readers(spark, function, readable, unreadable):
 
 def test_only_four_ascii_digits_are_a_ticker(spark):
     bad = ["2330.EX", "233", " 2330", "2330\n", "２３３０", "", None]
-    assert applied(spark, text.is_ticker, ["0050", *bad]) == {"0050": True} | dict.fromkeys(bad, False)
+    expected = {"0050": True} | dict.fromkeys(bad, False)
+    assert applied(spark, text.is_ticker, expected) == expected
 
 
 def test_thousands_become_shares_with_halves_going_to_even(spark):
     expected = {"0.0025": 2, "0.0035": 4, "-1.5": -1500}
-    assert applied(spark, lambda c: numeric.thousands_to_shares(c.cast("double")), expected) == expected
+    found = applied(spark, lambda cell: numeric.thousands_to_shares(cell.cast("double")), expected)
+    assert found == expected
     records = vendor.accepted(frame(spark, schemas.VENDOR_FLOWS, [flow_record(1, 5, sell=2)]))
     assert values(vendor.to_flows(records, in_thousands=True), "foreign_net_shares") == [3000]
 
@@ -163,7 +165,7 @@ def test_an_index_universe_has_the_members_of_the_day(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "universe",
-    [{"type": "static", "tickers": []}, {"type": "dynamic"}, {"type": "static", "tickers": ["1.X"]}],
+    [{"type": "static", "tickers": []}, {"type": "dynamic"}, {"type": "static", "tickers": ["1"]}],
 )
 def test_an_unusable_universe_is_refused(spark, tmp_path, universe):
     with pytest.raises(ValueError, match="universe must|not four digits"):

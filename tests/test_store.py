@@ -79,15 +79,19 @@ def test_the_slower_of_two_writers_fails_instead_of_losing_the_others_rows(spark
     assert values(table.read(), "close") == [1, 2, 3]
 
 
-def test_appending_skips_stored_keys(spark, table):
+def test_appending_skips_stored_keys_and_merges_piled_up_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("afterbell.store.table._MAX_FOLDERS_PER_PARTITION", 2)
     table.append_new(closes(spark, {0: 8, 1: 3}))
-    table.append_new(closes(spark, {1: 9}))
-    assert values(table.read(), "close") == [1, 2, 3]
+    assert len(table.folders()) == 3
+    table.append_new(closes(spark, {1: 9, 2: 4}))
+    assert len(table.folders()) == 2
+    assert values(table.read(), "close") == [1, 2, 3, 4]
 
 
 @pytest.mark.parametrize("write", [Table.upsert, Table.append_new])
 def test_the_first_write_takes_over_the_seed(spark, tmp_path, write):
-    write(Table(spark, str(tmp_path), PRICES, lambda: closes(spark, {-1: 1})), closes(spark, {0: 2}))
+    seeded = Table(spark, str(tmp_path), PRICES, seed=lambda: closes(spark, {-1: 1}))
+    write(seeded, closes(spark, {0: 2}))
     assert values(Table(spark, str(tmp_path), PRICES).read(), "close") == [1, 2]
 
 
