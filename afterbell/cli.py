@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,25 @@ from afterbell.market import RISK_FREE_RATE, UTC_OFFSET
 from afterbell.operators import coverage, orders
 from afterbell.operators.calendar import NoPricesError
 from afterbell.session import build_session
-from afterbell.sources import lists
+from afterbell.sources import lists, vendor
 from afterbell.sources.strategies import load_strategies
 from afterbell.sources.tables import MarketData
 from afterbell.sources.user_files import OWN_PORTFOLIO, ConfiguredData
 from afterbell.store.warehouse import ARCHIVE, FLOWS, INGEST_LOG, PRICES, Warehouse
+from afterbell.streaming.indicators import start_indicators
+from afterbell.streaming.news import start_watch
+from afterbell.streaming.runner import Landing
+from afterbell.streaming.vendor import start_ingest
 
 Options = argparse.Namespace
 Command = Callable[[Options, MarketData, Warehouse], bool]
 
+_STREAMS = {
+    **{dataset.name: partial(start_ingest, dataset=dataset) for dataset in vendor.DATASETS},
+    "indicators": start_indicators,
+    "news": start_watch,
+}
+
 
 def _today() -> date:
     return datetime.now(timezone(UTC_OFFSET)).date()
@@ -114,6 +125,23 @@ def _score(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     return True
 
 
+def _research(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
+    """Refresh the feature panel, the dividend-adjusted prices and the monthly review."""
+    research.publish_feature_panel(warehouse)
+    research.publish_adjusted_prices(data.dividends, warehouse)
+    universe = lists.members(data.ticker_lists, lists.UNIVERSE)
+    picks = research.publish_monthly_review(universe, warehouse)
+    picks.orderBy(picks.review_date.desc(), "screen", "place").show(options.rows)
+    return True
+
+
+def _stream(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
+    """Keep tables current from the files in a landing folder."""
+    landing = Landing(options.landing, options.format, interval=options.every)
+    _STREAMS[options.feed](landing, warehouse=warehouse).awaitTermination()
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterbell", description=__doc__)
     parser.add_argument("--data", required=True, help="folder of input tables; only read")
@@ -150,6 +178,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--risk-free-rate", type=float, default=RISK_FREE_RATE)
     for priced in (backtest, score):
         priced.add_argument("--costs", default=DEFAULTS / "costs.json")
+    command(_research)
+    stream = command(_stream)
+    stream.add_argument("feed", choices=_STREAMS)
+    stream.add_argument("landing", help="folder in which files appear")
+    stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    stream.add_argument("--every", help="such as '30 minutes'; default: catch up and stop")
     return parser
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Narrow lookup rows take some tens of megabytes per executor at this count.
 MAX_BROADCAST_ROWS = 500_000
+_BYTES_PER_HEAVY_TASK = 2**21
 _CONCURRENT_ACTIONS = 8
 
 
@@ -53,12 +54,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Partition by ``key`` into the configured number of partitions, and keep that many.
+    """Partition by ``key`` ahead of a step that is heavy on computation, such as many windows.
 
-    Adaptive execution merges partitions by their size in bytes, which leaves cores idle when the
-    next step is heavy on computation, as a chain of windows is.
+    Adaptive execution merges partitions by their size in bytes, which would leave cores idle here.
+    So the number is fixed: at least one per core, growing with the estimated input up to the
+    configured number of shuffle partitions.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
+    spark = frame.sparkSession
+    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // _BYTES_PER_HEAVY_TASK)
+    return frame.repartition(min(wanted, shuffle_partitions(spark)), *key)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

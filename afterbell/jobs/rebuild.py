@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from afterbell import schemas
 from afterbell.execution import in_parallel, materialize
+from afterbell.files import Folder
 from afterbell.operators import archive
 from afterbell.sources.tables import read_landed
-from afterbell.store.files import Folder
 from afterbell.store.table import Table
 from afterbell.store.warehouse import ARCHIVE, CANONICAL, Warehouse
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from afterbell.store.files import Folder
+from afterbell.files import Folder
 
 MODEL = "model"
 _METRICS = "metrics.json"

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import materialize
+from afterbell.files import Folder
 from afterbell.functions import indicators, series
 from afterbell.functions.numeric import or_zero, total
 from afterbell.market import INVESTORS
 from afterbell.models.artifacts import MODEL, Evaluation, reported
 from afterbell.operators import features
 from afterbell.schemas import BAR_KEY
-from afterbell.store.files import Folder
 
 # An L1 penalty of this many standard errors drops inputs that only fit noise.
 _PENALTY_ERRORS = 1.5

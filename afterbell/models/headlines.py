@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
+from afterbell.files import Folder
 from afterbell.functions.text import words
 from afterbell.models.artifacts import MODEL, Evaluation, reported
 from afterbell.operators.news import ESCALATION_SCORE, HIGHEST_SCORE, LOWEST_SCORE
-from afterbell.store.files import Folder
 
 _RIDGE_PENALTY = 1.0
 

@@ -1,6 +1,7 @@
 """Equity curves of strategy runs, and the performance figures read from them."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,36 +37,27 @@ def _closes_by_block(prices: DataFrame, days: DayIndex) -> DataFrame:
     )
 
 
-def _holding_spells(changes: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stretches of trading days over which a run holds an unchanged, non-zero position."""
-    in_order = Window.partitionBy(*ledger.POSITION_KEY).orderBy("day_no")
+def _spells(changes: DataFrame, account: Sequence[str], runs: DataFrame) -> DataFrame:
+    """Each account's running ``balance`` of ``change``, with the days it stands, block by block."""
+    in_order = Window.partitionBy(*account).orderBy("day_no")
+    block_start = (F.col("block") * _BLOCK_DAYS).cast("int")
     return (
         changes.select(
-            *ledger.POSITION_KEY,
+            *account,
             F.col("day_no").alias("since"),
             (F.lead("day_no").over(in_order) - 1).alias("until"),
-            F.sum("shares").over(in_order).alias("position"),
+            F.sum("change").over(in_order).alias("balance"),
         )
-        .where(F.col("position") != 0)
         .join(runs, "run_id")
         .withColumn("until", F.least("until", "last_no"))
         .where(F.col("since") <= F.col("until"))
-    )
-
-
-def _market_values(spells: DataFrame, closes: DataFrame) -> DataFrame:
-    start = F.greatest("since", "priced_from")
-    length = F.greatest(F.col("until") - start + 1, F.lit(0))
-    held_closes = F.slice("closes", start - F.col("priced_from") + 1, length)
-    return (
-        spells.withColumn("block", F.explode(F.sequence(_block("since"), _block("until"))))
-        .join(closes, ["ticker", "block"])
-        .select("run_id", "block", "position", start.alias("start"), held_closes.alias("closes"))
-        .repartition("run_id", "block")
-        .select("*", F.posexplode("closes").alias("offset", "close"))
-        .groupBy("run_id", "block", (F.col("start") + F.col("offset")).alias("day_no"))
-        .agg(F.sum(F.col("position") * F.col("close")).alias("market_value"))
-        .drop("block")
+        .withColumn("block", F.explode(F.sequence(_block("since"), _block("until"))))
+        .withColumns(
+            {
+                "since": F.greatest("since", block_start),
+                "until": F.least("until", block_start + _BLOCK_DAYS - 1),
+            }
+        )
     )
 
 
@@ -87,30 +79,25 @@ def equity_curves(
             F.max("days_through").alias("days_through"),
         )
     )
-    runs = broadcast_if_small(
-        changes.groupBy("run_id").agg(
-            F.min("day_no").alias("first_no"), F.max("days_through").alias("last_no")
-        )
-    )
-    curve_days = runs.where(F.col("first_no") <= F.col("last_no")).select(
-        "run_id",
-        F.explode(F.sequence("first_no", "last_no")).alias("day_no"),
-        F.lit(True).alias("on_curve"),
+    runs = broadcast_if_small(changes.groupBy("run_id").agg(F.max("days_through").alias("last_no")))
+    cash_flows = changes.groupBy("run_id", "day_no").agg(F.sum("cash_flow").alias("change"))
+    cash = _spells(cash_flows, ["run_id"], runs).withColumnRenamed("balance", "cash_gained")
+    positions = (
+        _spells(changes.withColumnRenamed("shares", "change"), ledger.POSITION_KEY, runs)
+        .where(F.col("balance") != 0)
+        .join(_closes_by_block(prices, days), ["ticker", "block"])
     )
-    cash_flows = changes.groupBy("run_id", "day_no").agg(F.sum("cash_flow").alias("cash_flow"))
-    values = _market_values(_holding_spells(changes, runs), _closes_by_block(prices, days))
-
-    so_far = Window.partitionBy("run_id").orderBy("day_no")
+    close = F.get("closes", F.col("day_no") - F.col("priced_from"))
+    # Spells are shuffled before they become days, so the days are summed where they are made.
     curves = (
-        curve_days.unionByName(cash_flows, allowMissingColumns=True)
-        .unionByName(values, allowMissingColumns=True)
-        .withColumns(
-            {
-                "cash": capital + or_zero(F.sum("cash_flow").over(so_far)),
-                "market_value": or_zero(F.sum("market_value").over(so_far.rangeBetween(0, 0))),
-            }
+        cash.unionByName(positions, allowMissingColumns=True)
+        .repartition("run_id", "block")
+        .withColumn("day_no", F.explode(F.sequence("since", "until")))
+        .groupBy("run_id", "block", "day_no")
+        .agg(
+            (capital + F.sum("cash_gained")).alias("cash"),
+            or_zero(F.sum(F.col("balance") * close)).alias("market_value"),
         )
-        .where("on_curve")
         .withColumn("equity", F.col("cash") + F.col("market_value"))
     )
     dated = days.date_of(curves, "day_no", "date")

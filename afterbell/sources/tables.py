@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from afterbell import schemas
-from afterbell.store.files import Folder
+from afterbell.files import Folder
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

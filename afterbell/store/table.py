@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterbell.execution import MAX_BROADCAST_ROWS, spread
+from afterbell.files import Folder
 from afterbell.schemas import assert_schema
-from afterbell.store.files import Folder
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -193,7 +193,8 @@ class Table:
 
     def _arranged(self, rows: DataFrame, levels: list[str]) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many."""
-        dealt = spread(rows, *levels) if self.spec.tiny_partitions else rows.hint("rebalance", *levels)
+        tiny = self.spec.tiny_partitions
+        dealt = spread(rows, *levels) if tiny else rows.hint("rebalance", *levels)
         return dealt.sortWithinPartitions(*dict.fromkeys([*levels, *self.spec.key]))
 
     def _commit(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> _Manifest:

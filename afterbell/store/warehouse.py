@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from afterbell import schemas
+from afterbell.files import Folder
 from afterbell.functions.instants import utc_day
 from afterbell.operators import archive
 from afterbell.schemas import (
@@ -21,7 +22,6 @@ from afterbell.schemas import (
     schema_of,
 )
 from afterbell.sources.tables import MarketData
-from afterbell.store.files import Folder
 from afterbell.store.table import Table, TableSpec
 
 Layout = Callable[[], dict[str, Column]]

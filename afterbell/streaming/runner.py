@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from afterbell.execution import new_folder
-from afterbell.store.files import Folder
+from afterbell.files import Folder
 from afterbell.store.warehouse import Warehouse
 
 

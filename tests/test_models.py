@@ -8,10 +8,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from afterbell import schemas
+from afterbell.files import Folder
 from afterbell.models import direction, headlines
 from afterbell.plans.common import BAR_TRAINING_CUTOFF, NEWS_TRAINING_CUTOFF
 from afterbell.sources.tables import MarketData
-from afterbell.store.files import Folder
 from tests.builders import LANDED_AT, bars, day, frame, sighting, values
 
 

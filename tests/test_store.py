@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from afterbell import schemas
 from afterbell.execution import in_parallel, new_folder, shared_folder
-from afterbell.store.files import Folder
+from afterbell.files import Folder
 from afterbell.store.table import ConcurrentWriteError, DuplicateKeyError, Table
 from afterbell.store.warehouse import ARCHIVE, PRICES
 from tests.builders import day, frame, values
