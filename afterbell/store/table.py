@@ -9,7 +9,7 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
@@ -23,7 +23,7 @@ from afterbell.schemas import assert_schema
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_MAX_FOLDERS_PER_PARTITION = 32
+_FOLDERS_PER_PILE = 32
 
 Partition = tuple[str, ...]
 
@@ -56,11 +56,23 @@ class TableSpec:
     file_format: str = "parquet"
 
 
+@dataclass(frozen=True)
+class Appended:
+    """The rows just appended, and all rows of the partitions they went into."""
+
+    rows: DataFrame
+    partitions: DataFrame
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int
     folders: Sequence[str]
 
+    def folders_of(self, partitions: Iterable[Partition]) -> set[str]:
+        wanted = set(partitions)
+        return {folder for folder in self.folders if _partition_of(folder) in wanted}
+
 
 def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
@@ -99,11 +111,6 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        manifest = self._manifest()
-        return self._scan(manifest, self._folders_of(manifest, rows))
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, whose keys must be unique, the whole table; return it as written."""
         manifest = self._commit(self._manifest(), rows, kept=[])
@@ -123,38 +130,41 @@ class Table:
         keys = F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
 
         manifest = self._manifest()
-        touched = {folder for folder in manifest.folders if _partition_of(folder) in counts}
+        touched = manifest.folders_of(counts)
         if self.spec.rows_move:
             replaced = self._scan(manifest, manifest.folders).join(keys, key, "left_semi")
-            touched.update(self._folders_of(manifest, replaced))
+            touched.update(self._folders_for(manifest, replaced))
         others = self._scan(manifest, touched).join(keys, key, "left_anti")
         self._commit(manifest, incoming.unionByName(others), kept=set(manifest.folders) - touched)
         log.info("upserted %d rows into %s", count, self.spec.name)
         return count
 
-    def rewrite(self, touching: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pass the partitions that ``touching`` belongs in through ``change``, and return them."""
-        manifest = self._manifest()
-        touched = self._folders_of(manifest, touching)
-        kept = set(manifest.folders) - set(touched)
-        changed = change(self._scan(manifest, touched)).select(self.spec.schema.names)
-        manifest = self._commit(manifest, changed, kept)
-        return self._scan(manifest, set(manifest.folders) - kept)
+    def append(self, rows: DataFrame) -> Appended:
+        """Add rows as they are, rewriting nothing."""
+        before = self._manifest()
+        if before.version == 0 and self._seed is not None:
+            rows = self._seed().unionByName(rows)
+        after = self._commit(before, rows, kept=before.folders)
+        added = set(after.folders) - set(before.folders)
+        around = after.folders_of(map(_partition_of, added))
+        return Appended(self._scan(after, added), self._scan(after, around))
 
     def append_new(self, incoming: DataFrame) -> None:
-        """Add the rows, unique by key, whose key is not stored yet.
+        """Add the rows, unique by key, whose key is not stored yet."""
+        self.compact()
+        manifest = self._manifest()
+        rivals = manifest.folders if self.spec.rows_move else self._folders_for(manifest, incoming)
+        new = incoming.join(self._scan(manifest, rivals), list(self.spec.key), "left_anti")
+        self.append(new.select(self.spec.schema.names))
 
-        Stored rows are rewritten only now and then, to merge the folders that appends pile up.
-        """
+    def compact(self, thin_out: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the partitions in which appends have piled up many folders, if there are any."""
         manifest = self._manifest()
-        rivals = manifest.folders if self.spec.rows_move else self._folders_of(manifest, incoming)
-        stored = self._scan(manifest, rivals)
-        new = incoming.join(stored, list(self.spec.key), "left_anti").select(stored.columns)
-        pile = max(Counter(map(_partition_of, rivals)).values(), default=0)
-        if manifest.version == 0 or pile >= _MAX_FOLDERS_PER_PARTITION:
-            self._commit(manifest, stored.union(new), kept=set(manifest.folders) - set(rivals))
-        else:
-            self._commit(manifest, new, kept=manifest.folders)
+        piles = Counter(map(_partition_of, manifest.folders))
+        piled_up = manifest.folders_of(name for name, n in piles.items() if n >= _FOLDERS_PER_PILE)
+        if piled_up:
+            rows = thin_out(self._scan(manifest, piled_up)).select(self.spec.schema.names)
+            self._commit(manifest, rows, kept=set(manifest.folders) - piled_up)
 
     def _manifest(self) -> _Manifest:
         newest = self._root.last("_manifests/*.json")
@@ -183,13 +193,13 @@ class Table:
             raise DuplicateKeyError(f"{self.spec.name}: incoming rows repeat {self.spec.key}")
         return {_partition_named(values): count for *values, count, _ in counts}
 
-    def _folders_of(self, manifest: _Manifest, rows: DataFrame) -> Sequence[str]:
+    def _folders_for(self, manifest: _Manifest, rows: DataFrame) -> Collection[str]:
         layout = self.spec.layout()
         if not layout or not manifest.folders:
             return manifest.folders
         # One row per partition folder: the same amount of metadata as a listing of the table.
-        partitions = set(map(_partition_named, rows.select(*layout.values()).distinct().collect()))
-        return [folder for folder in manifest.folders if _partition_of(folder) in partitions]
+        partitions = rows.select(*layout.values()).distinct().collect()
+        return manifest.folders_of(map(_partition_named, partitions))
 
     def _arranged(self, rows: DataFrame, levels: list[str]) -> DataFrame:
         """Rebalancing gives a small partition one file and spreads a large one over many."""

@@ -113,7 +113,12 @@ MONTHLY_REVIEW = TableSpec(
     tiny_partitions=True,
 )
 
-STREAMED_BARS = TableSpec("streamed_bars", schemas.PRICES, BAR_KEY, by_year())
+BAR_JOURNAL = TableSpec(
+    "bar_journal",
+    schema_of(ticker=STRING, date=DATE, close=DOUBLE, adj_close=DOUBLE, landed_at=TIMESTAMP),
+    BAR_KEY,
+    by_year(),
+)
 
 LATEST_INDICATORS = TableSpec(
     "latest_indicators",

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell import schemas
-from afterbell.execution import materialize
 from afterbell.functions import series
 from afterbell.functions.numeric import growth, or_zero
 from afterbell.operators.keyed import latest_per_key
-from afterbell.schemas import BAR_KEY, PRICE_VALUES
+from afterbell.schemas import BAR_KEY
 from afterbell.store.table import TableSpec
-from afterbell.store.warehouse import LATEST_INDICATORS, STREAMED_BARS, Warehouse
+from afterbell.store.warehouse import BAR_JOURNAL, LATEST_INDICATORS, Warehouse
 from afterbell.streaming.runner import Landing
 
 _SMA_BARS = 20
@@ -87,20 +86,24 @@ def latest_from_years(years: DataFrame) -> DataFrame:
     )
 
 
+def _current_bars(journal: DataFrame) -> DataFrame:
+    """Of several bars for one ticker and day, the one from the latest file."""
+    return latest_per_key(journal, BAR_KEY, F.struct("landed_at", "close", "adj_close"))
+
+
 def apply_batch(arrived: DataFrame, warehouse: Warehouse) -> None:
-    """Store a batch of bars and update the latest values. A later file's bar replaces a day's."""
-    recency = F.struct("landed_at", *PRICE_VALUES)
-    bars = materialize(latest_per_key(arrived, BAR_KEY, recency).drop("landed_at"))
-    store = warehouse[STREAMED_BARS]
-    store.upsert(bars)
-
-    touched = bars.select("ticker", F.year("date").alias("year")).distinct()
-    redone = materialize(
-        summarize_years(store.read_around(bars)).join(touched, touched.columns, "left_semi")
-    )
-    years = warehouse[TableSpec("indicator_years", redone.schema, ("ticker", "year"))]
-    years.upsert(redone)
-    warehouse[LATEST_INDICATORS].replace(latest_from_years(years.read()))
+    """Journal a batch of bars, redo the years it touches and rewrite the latest values."""
+    journal = warehouse[BAR_JOURNAL]
+    journal.compact(_current_bars)
+    appended = journal.append(arrived.select(BAR_JOURNAL.schema.names))
+
+    key, year = ["ticker", "year"], F.year("date").alias("year")
+    touched = appended.rows.select("ticker", year).distinct()
+    affected = appended.partitions.select("*", year).join(touched, key, "left_semi")
+    redone = summarize_years(_current_bars(affected))
+    table = warehouse[TableSpec("indicator_years", redone.schema, tuple(key))]
+    years = table.replace(redone.unionByName(table.read().join(touched, key, "left_anti")))
+    warehouse[LATEST_INDICATORS].replace(latest_from_years(years))
 
 
 def start_indicators(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

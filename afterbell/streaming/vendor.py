@@ -15,18 +15,20 @@ from afterbell.streaming.runner import Landing
 
 def _merge(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
     records, day = vendor.accepted(landed), list(BAR_KEY)
-    spec = TableSpec(f"live_{dataset.name}_records", records.schema, (*day, "record_id"), by_year())
-    live = warehouse[spec].rewrite(records, lambda old: dataset.live_records(old.union(records)))
-    touched = dataset.to_canonical(live).join(records.select(day).distinct(), day, "left_semi")
-    warehouse[CANONICAL[dataset.name]].upsert(materialize(touched))
+    spec = TableSpec(f"{dataset.name}_journal", records.schema, (*day, "record_id"), by_year())
+    journal = warehouse[spec]
+    journal.compact(dataset.live_records)
+    appended = journal.append(records)
+    affected = appended.partitions.join(appended.rows.select(day).distinct(), day, "left_semi")
+    warehouse[CANONICAL[dataset.name]].upsert(materialize(dataset.to_canonical(affected)))
 
 
 def apply_batch(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
     """Quarantine a batch's bad records and merge the others into the store.
 
     A fetch may be split over batches and an old record may come after a newer one, so a batch is
-    not enough to decide a row. The few records per day that can still matter are therefore kept in
-    a table, and the days that the batch touches are parsed again together with them.
+    not enough to decide a row. Records are therefore appended to a journal, from which the days
+    that the batch touches are parsed again. Now and then it sheds what can no longer matter.
     """
     rejected = vendor.rejected({dataset.name: landed})
     in_parallel(

@@ -69,21 +69,24 @@ def test_a_write_that_stops_before_publishing_leaves_the_old_table(spark, table,
     assert values(table.read(), "close") == [1, 9]
 
 
-def test_the_slower_of_two_writers_fails_instead_of_losing_the_others_rows(spark, table):
+def test_the_slower_of_two_writers_fails_and_no_row_is_lost(spark, table, monkeypatch):
     def overtaken(stored):
         table.upsert(closes(spark, {1: 3}))
         return stored
 
+    monkeypatch.setattr("afterbell.store.table._FOLDERS_PER_PILE", 1)
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(closes(spark, {0: 0}), overtaken)
+        table.compact(overtaken)
     assert values(table.read(), "close") == [1, 2, 3]
 
 
 def test_appending_skips_stored_keys_and_merges_piled_up_folders(spark, table, monkeypatch):
-    monkeypatch.setattr("afterbell.store.table._MAX_FOLDERS_PER_PARTITION", 2)
+    monkeypatch.setattr("afterbell.store.table._FOLDERS_PER_PILE", 2)
     table.append_new(closes(spark, {0: 8, 1: 3}))
     assert len(table.folders()) == 3
     table.append_new(closes(spark, {1: 9, 2: 4}))
+    assert len(table.folders()) == 3
+    table.compact()
     assert len(table.folders()) == 2
     assert values(table.read(), "close") == [1, 2, 3, 4]
 

@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from afterbell import schemas
 from afterbell.sources import vendor
+from afterbell.sources.tables import MarketData
 from afterbell.store.table import Table
 from afterbell.store.warehouse import ALERTS, FLOWS, LATEST_INDICATORS, PRICES, QUARANTINE, STORIES
 from afterbell.streaming.indicators import start_indicators
@@ -13,6 +14,12 @@ from afterbell.streaming.news import start_watch, watch_counts
 from afterbell.streaming.runner import Landing
 from afterbell.streaming.vendor import start_ingest
 from tests.builders import arrow, bars, day, flow_record, price_record, sighting, values
+from tests.comparing import assert_same_rows
+
+
+@pytest.fixture(autouse=True)
+def compact_after_every_batch(monkeypatch):
+    monkeypatch.setattr("afterbell.store.table._FOLDERS_PER_PILE", 1)
 
 
 @pytest.fixture
@@ -37,6 +44,16 @@ def crash_at_the_next_upsert(monkeypatch, start):
         start().awaitTermination()
 
 
+@pytest.mark.parametrize("dataset", vendor.DATASETS, ids=lambda dataset: dataset.name)
+def test_thinning_out_earlier_records_does_not_change_any_later_result(spark, awkward_dir, dataset):
+    records = vendor.accepted(MarketData(spark, awkward_dir).vendor_records[dataset.name])
+    earlier, later = records.randomSplit([2.0, 1.0], seed=1)
+    live = dataset.live_records(earlier)
+    assert live.count() < earlier.distinct().count()
+    thinned, whole = (dataset.to_canonical(rows) for rows in (live.unionByName(later), records))
+    assert_same_rows(thinned.toArrow(), whole.toArrow())
+
+
 def test_a_fetch_may_be_split_and_a_stale_record_may_come_last(land, warehouse):
     deliveries = [
         ([price_record(6, 19, fetch_id=2, series="adjusted"), price_record(3, 10)], (10, 10)),
