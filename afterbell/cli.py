@@ -8,11 +8,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.config import DEFAULTS, load_costs
+from afterbell.config import DEFAULTS, choose, load_costs
 from afterbell.jobs import daily_close, feature_view, ingest, positions, rebuild, report, research
 from afterbell.market import RISK_FREE_RATE, UTC_OFFSET
 from afterbell.operators import coverage, orders
 from afterbell.operators.calendar import NoPricesError
+from afterbell.plans.catalog import all_queries
 from afterbell.session import build_session
 from afterbell.sources import lists, vendor
 from afterbell.sources.strategies import load_strategies
@@ -142,6 +143,21 @@ def _stream(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
     return True
 
 
+def _query(options: Options, data: MarketData, _: Warehouse) -> bool:
+    """Run a ready-made query on the data folder, or list them all."""
+    queries = all_queries()
+    if options.name is None:
+        for name, query in queries.items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return True
+    rows = queries[choose(options.name, queries, "query")](data.spark, options.data)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        _show(options, rows)
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="afterbell", description=__doc__)
     parser.add_argument("--data", required=True, help="folder of input tables; only read")
@@ -184,6 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="folder in which files appear")
     stream.add_argument("--format", choices=["parquet", "json"], default="parquet")
     stream.add_argument("--every", help="such as '30 minutes'; default: catch up and stop")
+    query = command(_query)
+    query.add_argument("name", nargs="?")
+    query.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
 

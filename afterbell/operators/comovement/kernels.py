@@ -27,7 +27,8 @@ def _dense(histories: pa.Table | pa.RecordBatch, days: np.ndarray) -> np.ndarray
     """A matrix of tickers by ``days``, NaN where there is no return."""
     matrix = np.full((histories.num_rows, len(days)), np.nan)
     rows = np.repeat(np.arange(histories.num_rows), pc.list_value_length(histories["days"]))
-    columns = np.searchsorted(days, pc.list_flatten(histories["days"]))
+    column_of = np.searchsorted(days, np.arange(days[0], days[-1] + 1))
+    columns = column_of[np.asarray(pc.list_flatten(histories["days"])) - days[0]]
     matrix[rows, columns] = pc.list_flatten(histories["moves"])
     return matrix
 
@@ -136,14 +137,29 @@ def best_peers(_: tuple, left: pa.Table, right: pa.Table, *, top: int, both_ways
     return pa.concat_tables(found)
 
 
+def _unit_length(matrix: np.ndarray) -> np.ndarray:
+    centered = _centered(matrix)
+    return centered / np.linalg.norm(centered, axis=1, keepdims=True)
+
+
+def basket(members: pa.Table, days: np.ndarray, market: np.ndarray) -> pa.Table:
+    """One history for a basket: the sum of its members' returns, each without its market part."""
+    raw = _dense(members, days)
+    unit, traded = _unit_length(raw), ~np.isnan(raw)
+    seen = traded * market
+    betas = (unit @ market) / np.maximum(seen @ market, np.finfo(float).tiny)
+    any_traded = traded.any(axis=0)
+    moves = (unit.sum(axis=0) - betas @ seen)[any_traded]
+    return pa.table({"ticker": members["basket"][:1], "days": [days[any_traded]], "moves": [moves]})
+
+
 def _unit_rows(
     batches: Iterable[pa.RecordBatch], days: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
             histories = batch.slice(start, _ROWS_PER_PRODUCT)
-            centered = _centered(_dense(histories, days))
-            yield histories, centered / np.linalg.norm(centered, axis=1, keepdims=True)
+            yield histories, _unit_length(_dense(histories, days))
 
 
 def gram_product(

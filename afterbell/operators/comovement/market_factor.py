@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -16,8 +17,17 @@ _TOLERANCE = 1e-9
 _LOADINGS = "ticker string, n_days bigint, loading double"
 
 
+@dataclass(frozen=True)
+class Factor:
+    """A factor's days, its eigenvalue, and its returns on those days scaled to unit length."""
+
+    days: np.ndarray
+    strength: float
+    returns: np.ndarray
+
+
 def _leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float
 ) -> tuple[float, np.ndarray]:
     """Block Lanczos iteration, which takes far fewer passes over the data than power iteration."""
     basis = image = np.empty((size, 0))
@@ -29,19 +39,16 @@ def _leading_eigenpair(
         values, mixtures = np.linalg.eigh(basis.T @ image)
         value, vector = values[-1], basis @ mixtures[:, -1]
         error = np.linalg.norm(image @ mixtures[:, -1] - value * vector)
-        if error <= _TOLERANCE * value or basis.shape[1] == size:
+        if error <= tolerance * value or basis.shape[1] == size:
             return float(value), vector
 
 
-def loadings(prices: DataFrame) -> DataFrame:
-    """Each ticker's loading on the factor, and the share of all variance that the factor explains.
+def leading_factor(histories: tiles.Histories, tolerance: float = _TOLERANCE) -> Factor:
+    """The factor of at least one history that varies.
 
     The matrix of tickers by tickers is never formed. The search runs over daily factor returns,
     so what it keeps between passes is bounded by the calendar, and the histories stay distributed.
     """
-    histories = tiles.Histories.of(tiles.varying(tiles.daily_returns(prices)))
-    if histories.count == 0:
-        return prices.sparkSession.createDataFrame([], f"{_LOADINGS}, explained_share double")
     days = np.sort(histories.rows.select(F.explode("days")).distinct().toArrow().column(0))
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
@@ -53,13 +60,23 @@ def loadings(prices: DataFrame) -> DataFrame:
         image[np.searchsorted(days, summed["day"])] = np.column_stack(summed.columns[1:])
         return image
 
-    value, factor = _leading_eigenpair(multiply, len(days))
-    kernel = partial(kernels.projections, days=days, vector=factor / math.sqrt(value))
+    return Factor(days, *_leading_eigenpair(multiply, len(days), tolerance))
+
+
+def loadings_on(histories: tiles.Histories, factor: Factor) -> DataFrame:
+    """Each ticker's loading on a factor, signed so that the market as a whole follows it."""
+    vector = factor.returns / math.sqrt(factor.strength)
+    kernel = partial(kernels.projections, days=factor.days, vector=vector)
     projected = materialize(histories.rows.mapInArrow(kernel, _LOADINGS))
     (balance,) = projected.agg(F.sum("loading")).first()
-    return projected.withColumns(
-        {
-            "loading": F.col("loading") * math.copysign(1, balance),
-            "explained_share": F.lit(value / histories.count),
-        }
-    )
+    return projected.withColumn("loading", F.col("loading") * math.copysign(1, balance))
+
+
+def loadings(prices: DataFrame) -> DataFrame:
+    """Each ticker's loading on the factor, and the share of all variance that it explains."""
+    histories = tiles.Histories.of(tiles.varying(tiles.daily_returns(prices)))
+    if histories.count == 0:
+        return prices.sparkSession.createDataFrame([], f"{_LOADINGS}, explained_share double")
+    factor = leading_factor(histories)
+    share = F.lit(factor.strength / histories.count)
+    return loadings_on(histories, factor).withColumn("explained_share", share)

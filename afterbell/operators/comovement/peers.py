@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from afterbell.execution import materialize
 from afterbell.functions.numeric import or_zero
-from afterbell.operators.comovement import kernels, tiles
+from afterbell.operators.comovement import kernels, market_factor, tiles
 from afterbell.operators.comovement.tiles import Histories, Tiles
 
-# A market that fits into three tiles is searched faster than its baskets could be built.
-EXACT_UP_TO = 2 * tiles.TILE_TICKERS
+# Up to here, the exact search copies each history fewer times than opening baskets would.
+EXACT_UP_TO = 8 * tiles.TILE_TICKERS
 _BASKET_SIZE = 8
 _BASKETS_PER_PEER = 2
-_MARKET_FOLLOWERS = 64
+_MARKET_TOLERANCE = 0.01
 _AUDIT_PANEL = 128
 # The audit wants this share of the peers found to be within the slack of the true last place.
 _AUDIT_PASS_RATE = 0.95
@@ -48,29 +48,16 @@ def _placed(candidates: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _against_market(histories: Histories) -> DataFrame:
-    """Standardized returns split into a ``beta`` on the equal-weighted market and a rest."""
-    ticker = Window.partitionBy("ticker")
-    move, market = F.col("moves"), F.col("market")
-    scaled = histories.rows.select("ticker", F.inline(F.arrays_zip("days", "moves"))).withColumn(
-        "moves", (move - F.avg(move).over(ticker)) / F.stddev_samp(move).over(ticker)
-    )
-    one_row_per_day = scaled.groupBy("days").agg(F.avg(move).alias("market"))
-    return (
-        scaled.join(F.broadcast(one_row_per_day), "days")
-        .withColumn("beta", or_zero(F.regr_slope(move, market).over(ticker)))
-        .withColumn("rest", move - F.col("beta") * market)
-    )
-
-
 def screened(histories: Histories, top: int) -> DataFrame:
     """The best peers among each ticker's most promising baskets and the market's followers."""
+    market = market_factor.leading_factor(histories, _MARKET_TOLERANCE)
+    days, market_returns = market.days, market.returns
     basket = tiles.block_of_ticker(math.ceil(histories.count / _BASKET_SIZE)).cast("string")
-    split = _against_market(histories)
-    summed = split.groupBy(basket.alias("ticker"), F.col("days").alias("day")).agg(
-        F.sum("rest").alias("move")
+    baskets = Histories.of(
+        histories.rows.withColumn("basket", basket)
+        .groupBy("basket")
+        .applyInArrow(lambda rows: kernels.basket(rows, days, market_returns), tiles.HISTORY)
     )
-    baskets = Histories.of(tiles.pack(summed))
     probes = _BASKETS_PER_PEER * top
     scores = _candidates(Tiles.rectangle(histories, baskets), probes, both_ways=False)
     # A basket that many tickers pick is opened in several tiles.
@@ -88,8 +75,8 @@ def screened(histories: Histories, top: int) -> DataFrame:
             visits.drop("ticker").distinct(), "tile_column"
         ),
     )
-    closest = split.select("ticker", "beta").distinct().orderBy(F.desc("beta"), "ticker")
-    followers = histories.rows.join(closest.limit(_MARKET_FOLLOWERS), "ticker", "left_semi")
+    closest = market_factor.loadings_on(histories, market).orderBy(F.desc("loading"), "ticker")
+    followers = histories.rows.join(closest.limit(tiles.TILE_TICKERS), "ticker", "left_semi")
     via_market = Tiles.rectangle(histories, Histories.of(followers))
     found = [_candidates(grid, top, both_ways=True) for grid in (opened, via_market)]
     return _placed(found[0].union(found[1]), top)

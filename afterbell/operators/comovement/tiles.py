@@ -13,19 +13,7 @@ from afterbell.operators.comovement.kernels import MIN_COMMON_DAYS, TileKernel,
 
 # With fifty years of returns, the matrices of a tile this wide take some 400 MB.
 TILE_TICKERS = 512
-
-
-def pack(returns: DataFrame) -> DataFrame:
-    """Rows of ticker, day and move as one row of ``days`` and ``moves`` per ticker.
-
-    The calendar bounds the arrays. Tickers with too few returns to be compared are left out.
-    """
-    returned = F.collect_list(F.struct("day", "move"))
-    return (
-        returns.groupBy("ticker")
-        .agg(returned["day"].alias("days"), returned["move"].alias("moves"))
-        .where(F.size("days") >= MIN_COMMON_DAYS)
-    )
+HISTORY = "ticker string, days array<int>, moves array<double>"
 
 
 @dataclass(frozen=True)
@@ -47,9 +35,18 @@ class Histories:
 
 
 def daily_returns(prices: DataFrame) -> DataFrame:
-    """The daily returns of all tickers, packed."""
-    moves = prices.select("ticker", F.unix_date("date").alias("day"), daily_return().alias("move"))
-    return pack(moves.dropna())
+    """One row per ticker with the ``days`` on which it has a return and those ``moves``.
+
+    The calendar bounds the arrays. Tickers with too few returns to be compared are left out.
+    """
+    returned = F.collect_list(F.struct("day", "move"))
+    return (
+        prices.select("ticker", F.unix_date("date").alias("day"), daily_return().alias("move"))
+        .dropna()
+        .groupBy("ticker")
+        .agg(returned["day"].alias("days"), returned["move"].alias("moves"))
+        .where(F.size("days") >= MIN_COMMON_DAYS)
+    )
 
 
 def varying(packed: DataFrame) -> DataFrame:

@@ -62,7 +62,8 @@ def test_baskets_find_peers_without_the_search_over_all_pairs(spark, monkeypatch
     assert share_of_good_peers(found, returns) >= 0.95
 
 
-def test_peers_that_baskets_cannot_see_are_found_by_the_exact_search(spark):
+def test_peers_that_baskets_cannot_see_are_found_by_the_exact_search(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_TICKERS", 64)
     returns = invented_returns(900, 70, sector_weight=0, market_weight=0)
     found = peers.correlated_peers(prices_with(spark, returns), exact_up_to=0)
     assert share_of_good_peers(found, returns) == 1

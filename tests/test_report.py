@@ -109,6 +109,10 @@ def test_the_close_reports_new_bars_and_a_closed_day_adds_no_report(spark, folde
         ("rebuild", 0, "no rows"),
         ("positions", 0, "problem"),
         ("backtest", 0, "win_rate"),
+        ("research", 0, "previous_place"),
+        ("query", 0, "wilder_rsi: Wilder's"),
+        ("query price_limit_days", 0, "|down "),
+        ("query tea_leaves", 1, "unknown query"),
         ("score --risk-free-rate 0", 0, "|7 "),
     ],
 )
