@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Narrow lookup rows take some tens of megabytes per executor at this count.
 MAX_BROADCAST_ROWS = 500_000
 _BYTES_PER_HEAVY_TASK = 2**21
-_CONCURRENT_ACTIONS = 8
+_CONCURRENT_ACTIONS = 16
 
 
 def shared_folder(spark: SparkSession) -> str:

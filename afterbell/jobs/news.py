@@ -18,7 +18,8 @@ from afterbell.store.warehouse import ESCALATIONS, FLOWS, PRICES, SIGHTINGS, STO
 def story_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The polled stories that are new, or were sighted earlier than the warehouse knows."""
     sighting = F.struct("fetched_at", "news_id")
-    known = warehouse[STORIES].read().select("story_id", sighting.alias("known"))
+    stored = warehouse[STORIES].look_up(polls.select(news.story_id().alias("story_id")))
+    known = stored.select("story_id", sighting.alias("known"))
     return materialize(
         news.stories(polls)
         .join(known, "story_id", "left")

@@ -39,21 +39,23 @@ def factor_scores(prices: DataFrame, flows: DataFrame, **extra: Column) -> DataF
     return panel.withColumnsRenamed(_FACTOR_OF_FEATURE).select(*BAR_KEY, *scores, *extra)
 
 
+def _eliminated(equation: str, pivot: str, position: int) -> Column:
+    """An equation with the pivot's unknown removed, or scaled to 1 in the pivot's own."""
+    lead, own = F.col(pivot)[position], F.col(equation)[position]
+    if equation == pivot:
+        return F.transform(pivot, lambda term: term / lead)
+    return F.zip_with(equation, pivot, lambda term, pivot_term: term - pivot_term * own / lead)
+
+
 def _solved(systems: DataFrame, unknowns: Sequence[str]) -> DataFrame:
     """Solve one positive definite linear system per row by Gauss-Jordan elimination.
 
     Each unknown's column holds its equation as an array of the coefficients and the right-hand
     side, and is replaced by its value.
     """
-    width = range(len(unknowns) + 1)
     for position, pivot in enumerate(unknowns):
-        unit = [F.col(pivot)[k] / F.col(pivot)[position] for k in width]
-        reduced = {
-            other: F.array(*(F.col(other)[k] - F.col(other)[position] * unit[k] for k in width))
-            for other in unknowns
-            if other != pivot
-        }
-        systems = systems.withColumns({pivot: F.array(*unit), **reduced})
+        step = {equation: _eliminated(equation, pivot, position) for equation in unknowns}
+        systems = systems.withColumns(step)
     return systems.withColumns({name: F.col(name)[len(unknowns)] for name in unknowns})
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterbell.execution import broadcast_if_small
 from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import BAR_KEY
 from afterbell.sources import exchange
@@ -29,7 +30,7 @@ def latest_closes(prices: DataFrame, payloads: DataFrame) -> DataFrame:
     answered for the month but lacks the day, and 'unchecked' if there is no usable answer.
     """
     latest = latest_per_key(prices.select(*BAR_KEY, "close"), ["ticker"], "date")
-    wanted = latest.select("ticker", F.col("date").alias("wanted"))
+    wanted = broadcast_if_small(latest.select("ticker", F.col("date").alias("wanted")))
     recency_on_the_day = F.when(F.col("date") == F.col("wanted"), F.col("recency"))
     answers = (
         exchange.quotes(payloads)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterbell.execution import new_folder
 from afterbell.jobs import news as news_jobs
@@ -52,7 +53,8 @@ def news_rubric_scoring(
     ``quote`` and ``within_cap`` show what asking would have cost and covered.
     """
     data = MarketData(spark, data_dir)
-    return score_new_stories(news.stories(data.news), new_warehouse(data), Rubric.load(), model)
+    scores = score_new_stories(news.stories(data.news), new_warehouse(data), Rubric.load(), model)
+    return scores.withColumn("tickers", F.array_join("tickers", ","))
 
 
 def news_category_model(

@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Split a skewed join partition even when a later step then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily increments are small; this keeps them from being merged into a single task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job runs a few hundred generated classes, and a stream runs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from afterbell.execution import MAX_BROADCAST_ROWS, spread
+from afterbell.execution import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from afterbell.files import Folder
 from afterbell.schemas import assert_schema
 
@@ -111,6 +111,13 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders)
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The stored rows with the given keys. A few keys cost a scan, but no shuffle."""
+        manifest = self._manifest()
+        stored = self._scan(manifest, manifest.folders)
+        keys = broadcast_if_small(keys.distinct()) if manifest.folders else keys
+        return stored.join(keys, list(self.spec.key), "left_semi").select(stored.columns)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows``, whose keys must be unique, the whole table; return it as written."""
         manifest = self._commit(self._manifest(), rows, kept=[])
