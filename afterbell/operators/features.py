@@ -54,11 +54,6 @@ FEATURES = (
 )
 
 
-def _last_two_closes() -> Column:
-    """A struct is never null, so a missing close inside it is not replaced by an older one."""
-    return F.struct(F.col("close").alias("last"), series.earlier("close").alias("previous"))
-
-
 def _volume_behind_flow(investor: str) -> Column:
     return F.when(indicators.net_shares(investor).isNotNull(), or_zero("volume"))
 
@@ -73,7 +68,8 @@ _PRICE_READINGS: dict[str, Callable[[], Column]] = {
     "drawdown": indicators.drawdown_from_peak,
     "volume_mean_20": partial(indicators.sma, 20, "volume"),
     "volume_sum_5": partial(series.rolling, F.sum, "volume", 5),
-    "closes": _last_two_closes,
+    "bar_close": partial(F.col, "close"),
+    "previous_close": partial(series.earlier, "close"),
 }
 _FLOW_READINGS: dict[str, Callable[[], Column]] = {
     f"{investor}_{suffix}": partial(reading, investor)
@@ -85,6 +81,8 @@ _FLOW_READINGS: dict[str, Callable[[], Column]] = {
         "day_volume": _volume_behind_flow,
     }.items()
 }
+# The two closes are meant as they are, nulls included. The others never turn null again.
+_NOT_CARRIED = {"bar_close", "previous_close", "rsi14", *(f"{who}_streak" for who in INVESTORS)}
 
 
 def _gap(value: Column, base: Column) -> Column:
@@ -119,7 +117,7 @@ def _reading(name: str) -> Column:
     known = _PRICE_READINGS | _FLOW_READINGS
     if name not in known:
         raise ValueError(f"unknown feature {name!r}; known: {', '.join(sorted(known | _DERIVED))}")
-    return series.carried(known[name]())
+    return known[name]() if name in _NOT_CARRIED else series.carried(known[name]())
 
 
 def _readings_behind(names: Sequence[str]) -> list[str]:

@@ -10,7 +10,7 @@ from afterbell.functions.instants import date_literal
 from afterbell.functions.numeric import growth, or_zero, unless_zero
 from afterbell.functions.text import is_ticker
 
-PRICING_FEATURES = ("close", "closes")
+PRICING_FEATURES = ("close", "bar_close", "previous_close")
 POSTURE_FEATURES = ("rsi14", "above_sma20", "foreign_streak")
 
 
@@ -35,8 +35,8 @@ def valuation(holdings: DataFrame, latest: DataFrame, as_of: date | None) -> Dat
     posture = [name for name in POSTURE_FEATURES if name in latest.columns]
     marks = latest.select(
         "ticker",
-        F.when(traded, F.col("close")).otherwise(F.col("closes.last")).alias("close"),
-        "closes.previous",
+        F.when(traded, F.col("close")).otherwise(F.col("bar_close")).alias("close"),
+        "previous_close",
         *(F.when(traded, F.col(name)).alias(name) for name in posture),
     )
     price, qty = unless_zero("close"), F.col("qty")
@@ -46,7 +46,7 @@ def valuation(holdings: DataFrame, latest: DataFrame, as_of: date | None) -> Dat
         "qty",
         "avg_cost",
         "close",
-        growth(price, "previous").alias("day_move"),
+        growth(price, "previous_close").alias("day_move"),
         (qty * price).alias("market_value"),
         (qty * price - qty * F.col("avg_cost")).alias("unrealized_pnl"),
         growth(price, "avg_cost").alias("unrealized_pct"),
