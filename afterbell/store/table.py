@@ -147,7 +147,7 @@ class Table:
         return count
 
     def append(self, rows: DataFrame) -> Appended:
-        """Add rows as they are, rewriting nothing."""
+        """Add rows without rewriting anything. Keys are not checked, which suits a journal."""
         before = self._manifest()
         if before.version == 0 and self._seed is not None:
             rows = self._seed().unionByName(rows)

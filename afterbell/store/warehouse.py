@@ -161,6 +161,7 @@ STORIES = TableSpec(
     rows_move=True,
 )
 
+# The news watch alerts at once; an escalation adds whom the story touches.
 ALERTS = TableSpec(
     "news_alerts",
     schema_of(url=STRING, news_id=BIGINT, headline=STRING, category=STRING, impact_score=INT),
