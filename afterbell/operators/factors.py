@@ -53,9 +53,11 @@ def _solved(systems: DataFrame, unknowns: Sequence[str]) -> DataFrame:
     Each unknown's column holds its equation as an array of the coefficients and the right-hand
     side, and is replaced by its value.
     """
+    # Inside a lambda, a column's name would refer to a new column of that name in the same step.
+    old_names = {f"next_{equation}": equation for equation in unknowns}
     for position, pivot in enumerate(unknowns):
-        step = {equation: _eliminated(equation, pivot, position) for equation in unknowns}
-        systems = systems.withColumns(step)
+        step = {new: _eliminated(equation, pivot, position) for new, equation in old_names.items()}
+        systems = systems.withColumns(step).drop(*unknowns).withColumnsRenamed(old_names)
     return systems.withColumns({name: F.col(name)[len(unknowns)] for name in unknowns})
 
 
