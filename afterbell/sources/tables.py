@@ -1,7 +1,8 @@
 """The input tables of a data folder, read with their declared schemas."""
 
-from functools import cached_property, partial
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -9,6 +10,35 @@ from afterbell import schemas
 from afterbell.files import Folder
 
 
+def _parquet_schema(spark: SparkSession, path: str, **options: bool) -> StructType:
+    """The schema that all files share. Spark would otherwise take that of any one of them."""
+    one_file = spark.read.options(**options).parquet(path).schema
+    try:
+        all_files = spark.read.options(mergeSchema=True, **options).parquet(path).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise schemas.SchemaError(f"{path}: the files disagree about a type") from error
+    if strays := set(all_files.names) - set(one_file.names):
+        raise schemas.SchemaError(f"{path}: only some files have {sorted(strays)}")
+    return one_file
+
+
+def _as_spelled(landed: StructType, schema: StructType, path: str) -> list[StructField]:
+    fields = {field.name.lower(): field for field in landed}
+    if missing := [name for name in schema.names if name not in fields]:
+        raise schemas.SchemaError(f"{path}: the fields {missing} are missing")
+    return [fields[name] for name in schema.names]
+
+
+def check_parquet(spark: SparkSession, path: str, schema: StructType, **options: bool) -> None:
+    """Raise ``SchemaError`` unless the files agree and have the declared fields and types."""
+    landed = _as_spelled(_parquet_schema(spark, path, **options), schema, path)
+    for found, declared in zip(landed, schema, strict=True):
+        if found.dataType.simpleString() != declared.dataType.simpleString():
+            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {declared.dataType}")
+
+
 def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read records that an outside source landed as Parquet or, under ``*.json``, as JSON lines.
 
@@ -17,17 +47,12 @@ def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     type raises ``SchemaError``. JSON has no types up front; a line that does not fit fails the job.
     Further fields are ignored.
     """
-    is_json = path.rstrip("/").endswith(".json")
-    load = partial(spark.read.load, path, "json" if is_json else "parquet", mode="FAILFAST")
-    landed = {field.name.lower(): field for field in load().schema}
-    for field in schema:
-        found = landed.get(field.name)
-        if found is None:
-            raise schemas.SchemaError(f"{path}: there is no field {field.name}")
-        if not is_json and found.dataType.simpleString() != field.dataType.simpleString():
-            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {field.dataType}")
-    as_spelled = StructType([StructField(landed[f.name].name, f.dataType) for f in schema])
-    return load(as_spelled).select(schema.names)
+    if not path.rstrip("/").endswith(".json"):
+        check_parquet(spark, path, schema)
+        return spark.read.schema(schema).parquet(path).select(schema.names)
+    landed = _as_spelled(spark.read.json(path).schema, schema, path)
+    typed = [StructField(field.name, schema[field.name.lower()].dataType) for field in landed]
+    return spark.read.json(path, StructType(typed), mode="FAILFAST").select(schema.names)
 
 
 class MarketData:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from afterbell.execution import new_folder
 from afterbell.files import Folder
+from afterbell.sources.tables import check_parquet
 from afterbell.store.warehouse import Warehouse
 
 
@@ -27,11 +28,16 @@ class Landing:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The landed rows as a stream."""
+        """The landed rows as a stream. Parquet files already there are checked for drift."""
+        if self.file_format == "parquet" and self._has_files(spark, schema):
+            check_parquet(spark, self.path, schema, recursiveFileLookup=True)
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         reader = spark.readStream.schema(schema).options(mode="FAILFAST", **options)
         return reader.load(self.path, self.file_format)
 
+    def _has_files(self, spark: SparkSession, schema: StructType) -> bool:
+        return not spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True).isEmpty()
+
     def start(
         self, rows: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str
     ) -> StreamingQuery:

@@ -10,6 +10,7 @@ from afterbell.functions import numeric, text
 from afterbell.sources import exchange, vendor
 from afterbell.sources.tables import MarketData, read_landed
 from afterbell.sources.user_files import ConfiguredData
+from afterbell.streaming.runner import Landing
 from tests.builders import day, flow_record, frame, price_record, values, write_tables
 
 
@@ -112,11 +113,20 @@ def test_answers_of_the_wrong_shape_are_not_taken_for_empty_ones(spark):
         lambda rows: rows.withColumn("close", F.col("close").cast("string")),
     ],
 )
-def test_drift_in_landed_files_is_refused(spark, tmp_path, drift):
+@pytest.mark.parametrize("sound_files", [0, 2])
+def test_drift_in_landed_files_is_refused(spark, tmp_path, drift, sound_files):
     path = str(tmp_path / "landed")
-    drift(frame(spark, schemas.VENDOR_PRICES, [price_record(1, 5)])).write.parquet(path)
+    records = frame(spark, schemas.VENDOR_PRICES, [price_record(1, 5)])
+    for delivery in [*[records] * sound_files, drift(records)]:
+        delivery.write.parquet(path, mode="append")
     with pytest.raises(schemas.SchemaError):
         read_landed(spark, path, schemas.VENDOR_PRICES)
+    with pytest.raises(schemas.SchemaError):
+        Landing(path).read(spark, schemas.VENDOR_PRICES)
+
+
+def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path):
+    assert Landing(str(tmp_path)).read(spark, schemas.VENDOR_PRICES).isStreaming
 
 
 def test_records_may_land_as_json_lines_in_any_letter_case(spark, tmp_path):
