@@ -1,6 +1,6 @@
 """Sharing intermediate results, guarding broadcasts and overlapping independent actions."""
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -18,14 +18,16 @@ _CONCURRENT_ACTIONS = 16
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset. It then uses the folder in the environment variable
+    ``AFTERBELL_CHECKPOINT_DIR``, or else one in Spark's own warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="afterbell-")
+        in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        folder = os.environ.get("AFTERBELL_CHECKPOINT_DIR", in_warehouse)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -42,6 +44,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, label: str) -> DataFrame:
+    """Compute ``frame`` once, into a Parquet table in the shared folder.
+
+    For large results this beats a checkpoint: it is smaller, and readers can prune columns.
+    """
+    path = new_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a lookup table and mark it for broadcast if its counted size allows.
 

@@ -23,6 +23,17 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Make the folder; raise ``FileExistsError`` if it already holds anything."""
+        if self.last("*") is not None:
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._hadoop_path(self / name))

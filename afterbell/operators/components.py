@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import materialize
+from afterbell.operators.skew import salted_join
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its lesser end, at that end's least neighbour."""
     shortcuts = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(shortcuts, "root", "left").select(
+    return salted_join(edges, shortcuts, ["root"], spread_by=["node"], how="left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
 
