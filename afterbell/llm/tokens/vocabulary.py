@@ -3,12 +3,14 @@
 import json
 import os
 import re
+import string
 from functools import cached_property
 from pathlib import Path
 from typing import Self
 
 from tokenizers import Tokenizer
 
+_NOTHING = "(?!)"
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_MATCHING = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -24,6 +26,8 @@ _LOCAL_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+# Letters that those steps treat one by one, whatever stands next to them: ASCII and Latin-1.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
 def _steps(component: dict | None, members: str) -> list[dict]:
@@ -87,7 +91,7 @@ class Vocabulary:
 
     def pre_tokenizer(self) -> "PreTokenizer":
         """The steps that come before merging."""
-        return PreTokenizer(self.library(), self.special_ids)
+        return PreTokenizer(self, self.library())
 
     @cached_property
     def spellings(self) -> list[str | None]:
@@ -99,23 +103,29 @@ class Vocabulary:
 class PreTokenizer:
     """Finds special tokens, and normalises and splits the text between them.
 
-    The Unicode tables behind the last two steps are the library's own, so that rare characters are
-    classed exactly as the model saw them.
+    The last two steps are the library's own, so that rare characters are classed exactly as the
+    model saw them. A call costs far more than a short word does, so a single word of plain letters
+    is put together from what the library makes of each letter.
     """
 
-    def __init__(self, library: Tokenizer, special_ids: dict[str, int]) -> None:
+    def __init__(self, vocabulary: Vocabulary, library: Tokenizer) -> None:
         self._normalize = library.normalizer.normalize_str if library.normalizer else str
         self._split = library.pre_tokenizer.pre_tokenize_str
-        self._special_ids = special_ids
-        longest_first = sorted(special_ids, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._special_ids = vocabulary.special_ids
+        longest_first = sorted(self._special_ids, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
+        plain_word = f" ?[{_PLAIN_LETTERS}]+" if vocabulary.splits_locally else _NOTHING
+        self._is_plain_word = re.compile(plain_word).fullmatch
+        self._plain = {ord(one): "".join(self._words(one)) for one in f" {_PLAIN_LETTERS}"}
 
     def __call__(self, text: str) -> list[str | int]:
         """Words in the byte alphabet and the ids of special tokens, in the order of the text."""
+        if self._is_plain_word(text):
+            return [text.translate(self._plain)]
         pieces: list[str | int] = []
         for place, part in enumerate(self._special.split(text)):
-            if place % 2:
-                pieces.append(self._special_ids[part])
-            else:
-                pieces += [word for word, _ in self._split(self._normalize(part))]
+            pieces += [self._special_ids[part]] if place % 2 else self._words(part)
         return pieces
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
