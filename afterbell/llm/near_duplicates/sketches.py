@@ -2,7 +2,7 @@
 
 An odd sketch is a bitmap in which every sample flips one bit. Samples that two documents share
 cancel in the XOR of their sketches, so its few set bits measure just their difference. That makes
-64 bytes about as precise, for similar documents, as all the samples. See Mitzenmacher, Pagh and
+128 bytes about as precise, for similar documents, as all the samples. See Mitzenmacher, Pagh and
 Pham, "Efficient Estimation for High Similarities using Odd Sketches" (2014).
 """
 
@@ -11,7 +11,7 @@ import numpy as np
 from afterbell.llm.near_duplicates.shingles import ShingleSets, scramble
 
 SAMPLES = 384
-SKETCH_BITS = 512
+SKETCH_BITS = 1024
 
 _SEEDS = scramble(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _MULTIPLIERS = (_SEEDS >> 32).astype(np.uint32) | 1
