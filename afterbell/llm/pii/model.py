@@ -103,7 +103,7 @@ class SpanClassifier:
     def fit(cls, spans: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS) -> Self:
         """Train on at most ``max_training_spans`` distinct spans with a vote, chosen by hash.
 
-        Each is shown with and without its votes, so the features learn to stand in for them.
+        The votes are hidden during training, so the features learn to stand in for them.
         """
         labels, weights = LabelModel.fit(spans), np.zeros(FEATURE_SLOTS)
         voted = spans.where(F.exists("votes", lambda vote: vote != 0))
@@ -111,8 +111,8 @@ class SpanClassifier:
         shuffled = distinct.orderBy(F.xxhash64(*distinct.columns))
         if sample := shuffled.limit(max_training_spans).collect():
             kinds, votes, features = _columns(sample)
-            offsets = np.stack([labels.log_odds(kinds, votes), labels.log_odds(kinds, 0 * votes)])
-            weights = _fit_logistic(features, offsets, _sigmoid(offsets[0]))
+            beliefs = _sigmoid(labels.log_odds(kinds, votes))
+            weights = _fit_logistic(features, _logit(labels.priors)[kinds], beliefs)
         return cls(labels, weights)
 
     def probability(self, span: Column) -> Column:
@@ -127,10 +127,10 @@ class SpanClassifier:
 def _fit_logistic(features: np.ndarray, offsets: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Accelerated gradient descent, each weight's step scaled by a bound on its curvature."""
     slots, per_span = features.ravel(), features.shape[1]
-    curvature = np.bincount(slots, minlength=FEATURE_SLOTS) * per_span * len(offsets) / 4 + _PENALTY
+    curvature = np.bincount(slots, minlength=FEATURE_SLOTS) * per_span / 4 + _PENALTY
     weights = ahead = np.zeros(FEATURE_SLOTS)
     for step in range(_GRADIENT_STEPS):
-        errors = (_sigmoid(offsets + ahead[features].sum(axis=1)) - targets).sum(axis=0)
+        errors = _sigmoid(offsets + ahead[features].sum(axis=1)) - targets
         gradient = np.bincount(slots, errors.repeat(per_span), FEATURE_SLOTS) + _PENALTY * ahead
         before, weights = weights, ahead - gradient / curvature
         ahead = weights + step / (step + 3) * (weights - before)
