@@ -113,13 +113,14 @@ def _surplus(array: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
+    def window(start: Column) -> Column:
+        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
 
     def covered(windows: Column) -> Column:
         repeated = let(_repeated_places(windows), _words_covered)
         return F.when(_surplus(windows) > 0, repeated).otherwise(0)
 
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
 
 
