@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.execution import shuffle_partitions
+from afterbell.execution import MAX_BROADCAST_ROWS, materialize, shuffle_partitions
 
 # Only the commonest keys are salted. That bounds the broadcast, and it is enough: any other key
 # holds less than one part in this many of the rows.
@@ -45,3 +45,19 @@ def salted_join(
     dealt = rows.join(hot_keys, key, "left").withColumn(_SALT, one_salt).drop(_SALTS)
     copied = lookup.join(hot_keys, key, "left").withColumn(_SALT, every_salt).drop(_SALTS)
     return dealt.join(copied, [*key, _SALT], how).drop(_SALT)
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Like :func:`salted_join`, but without any shuffle if a count shows the lookup to be small."""
+    lookup = materialize(lookup)
+    if lookup.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(key), how)
+    return salted_join(rows, lookup, key, spread_by=spread_by, how=how)
