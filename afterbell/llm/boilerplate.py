@@ -7,7 +7,7 @@ size and merges before the shuffle. Only lines whose estimate is too close to ca
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.execution import MAX_BROADCAST_ROWS, materialize, stage
@@ -17,18 +17,30 @@ from afterbell.operators.skew import salted_join
 MIN_SITES = 10
 SKETCH_LG_K = 12
 _STANDARD_ERRORS = 6
+_MIRROR_SHARE = 0.5
+# Decimal sums do not depend on their order, so a retried task decides a close case the same way.
+_SHARE = "decimal(8,7)"
 
 
 def occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     """Each line with a word: its ``row``, ``place`` from zero, ``site`` and 128-bit ``line`` hash.
 
-    Lines are equal if they differ only in surrounding ASCII white space.
+    Lines are equal if they differ only in surrounding ASCII white space. ``share`` is the part of
+    its text that a line takes up.
     """
-    keyed = docs.select(row_key().alias("row"), F.col(site).cast("string").alias("site"), "text")
-    lines = keyed.select("row", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    trimmed = F.btrim("line", F.lit(" \t\v\f\r"))
-    return lines.where(F.col("line").rlike(WORD)).withColumns(
-        {"line": F.unhex(F.md5(trimmed)), "site": F.nullif("site", F.lit(""))}
+    keyed = docs.select(
+        row_key().alias("row"),
+        F.nullif(F.col(site).cast("string"), F.lit("")).alias("site"),
+        F.octet_length("text").alias("text_bytes"),
+        "text",
+    )
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return lines.where(F.col("line").rlike(WORD)).select(
+        "row",
+        "place",
+        "site",
+        F.unhex(F.md5(F.btrim("line", F.lit(" \t\v\f\r")))).alias("line"),
+        (F.octet_length("line") / F.col("text_bytes")).cast(_SHARE).alias("share"),
     )
 
 
@@ -36,15 +48,13 @@ def line_spread(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = SKETCH
     """On how many sites each ``line`` with at least ``min_sites`` :func:`occurrences` is.
 
     ``n_sites`` is an estimate unless ``is_exact``, which it is within six standard errors of
-    ``min_sites``. ``count`` is the number of occurrences and ``first_doc`` the least id among them.
-    A null or empty site counts as none.
+    ``min_sites``. ``count`` is the number of occurrences. A null or empty site counts as none.
     """
     estimates = materialize(
         lines.groupBy("line")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", lg_k)).alias("estimate"),
             F.count("*").alias("count"),
-            F.min("row.doc_id").alias("first_doc"),
         )
         .where(F.col("count") >= min_sites)
     )
@@ -60,7 +70,6 @@ def line_spread(lines: DataFrame, min_sites: int = MIN_SITES, lg_k: int = SKETCH
         F.coalesce("exact", "estimate").alias("n_sites"),
         F.col("exact").isNotNull().alias("is_exact"),
         "count",
-        "first_doc",
     )
 
 
@@ -69,22 +78,24 @@ def remove_boilerplate(
     min_sites: int = MIN_SITES,
     *,
     site: str = "source",
-    spare_first: bool = False,
+    spare_mirrors: bool = False,
     removed_as: str | None = None,
     lg_k: int = SKETCH_LG_K,
 ) -> DataFrame:
     """Every row with all its columns, and ``text`` without the lines that ``min_sites`` sites have.
 
-    With ``spare_first`` a line stays in the document with the least id that has it, so an article
-    that many sites mirror survives once. ``removed_as`` names a column for the number of removed
-    lines. Blank lines stay, a null text stays null, and a text of nothing but boilerplate becomes
-    empty. Rows without a site or an id, and repeated rows, are cleaned like any other.
+    Blank lines stay, a null text stays null, and a text of nothing but such lines becomes empty.
+    Rows without a site or an id, and repeated rows, are cleaned like any other. ``removed_as``
+    names a column for the number of removed lines.
+
+    The lines of an article that many sites mirror are widespread too. ``spare_mirrors`` leaves a
+    line alone if widespread lines make up over half of the average document that has it.
     """
     lines = stage(occurrences(docs, site), "lines")
     spread = materialize(line_spread(lines, min_sites, lg_k))
     hits = _occurrences_where(lines, spread, F.col("n_sites") >= min_sites)
-    if spare_first:
-        hits = hits.where(~F.col("row.doc_id").eqNullSafe(F.col("first_doc")))
+    if spare_mirrors:
+        hits = _without_mirrors(hits)
     hits = materialize(hits.select("row", "place"))
 
     row, places = unused_name(docs, "row"), unused_name(docs, "places")
@@ -102,6 +113,17 @@ def _occurrences_where(lines: DataFrame, common_lines: DataFrame, condition: Col
     return salted_join(lines, chosen, ["line"], spread_by=["row", "place"], census=common_lines)
 
 
+def _without_mirrors(hits: DataFrame) -> DataFrame:
+    hits = materialize(hits.select("row", "place", "line", "share").distinct())
+    of_document = F.sum("share").over(Window.partitionBy("row"))
+    company = materialize(
+        hits.withColumn("share", of_document)
+        .groupBy("line")
+        .agg(F.avg("share").alias("usual_share"), F.count("*").alias("count"))
+    )
+    return _occurrences_where(hits, company, F.col("usual_share") <= _MIRROR_SHARE)
+
+
 def _without(text: Column, places: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)

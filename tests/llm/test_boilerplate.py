@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm import boilerplate, queries, statements
 from tests.comparing import assert_same_rows, duck
-from tests.llm.corpus import rows_of
+from tests.llm.corpus import column, documents, prose, rows_of
 
 ROWS = [
     (1, "Footer\nfirst\n\nOn two sites\nFooter", "a"),
@@ -22,13 +22,9 @@ ROWS = [
 ]
 
 
-def cleaned(spark, **options):
-    rows = boilerplate.remove_boilerplate(rows_of(spark, ROWS), 3, removed_as="removed", **options)
-    return rows.orderBy("doc_id", "text").select("text", "removed").collect()
-
-
 def test_only_lines_on_enough_sites_go(spark):
-    assert cleaned(spark) == [
+    cleaned = boilerplate.remove_boilerplate(rows_of(spark, ROWS), 3, removed_as="removed")
+    assert cleaned.orderBy("doc_id", "text").select("text", "removed").collect() == [
         ("no id", 1),
         ("first\n\nOn two sites", 2),
         ("second\n\nOn two sites", 1),
@@ -44,12 +40,10 @@ def test_only_lines_on_enough_sites_go(spark):
     ]
 
 
-def test_the_first_document_can_be_spared(spark):
-    assert cleaned(spark, spare_first=True)[:3] == [
-        ("no id", 1),
-        (ROWS[0][1], 0),
-        ("second\n\nOn two sites", 1),
-    ]
+def test_mirrored_articles_can_be_spared_while_their_footers_go(spark):
+    texts = [f"{prose(0)}\nvia {site}" for site in range(3)] + [prose(n) for n in range(1, 7)]
+    docs = documents(spark, [f"{text}\nFooter" for text in texts], list("abcdefghi"))
+    assert column(boilerplate.remove_boilerplate(docs, 3, spare_mirrors=True), "text") == texts
 
 
 def test_close_calls_are_recounted_even_with_a_coarse_sketch(spark):
@@ -60,7 +54,7 @@ def test_close_calls_are_recounted_even_with_a_coarse_sketch(spark):
         .withColumn("source", F.explode(F.sequence(F.lit(1), F.col("doc_id"))))
     )
     lines = boilerplate.occurrences(docs.union(docs))
-    *close, far = boilerplate.line_spread(lines, 200, lg_k=6).orderBy("first_doc").collect()
+    *close, far = boilerplate.line_spread(lines, 200, lg_k=6).orderBy("count").collect()
     assert [(row.n_sites, row.is_exact) for row in close] == [(n, True) for n in range(180, 220)]
     assert not far.is_exact and 1500 < far.n_sites < 6000
 

@@ -32,7 +32,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
         docs = kept[name] = stage(apply(spark, docs, folder), name)
     assert {name: column(rows, "doc_id") for name, rows in kept.items()} == {
         "quality_rules": [*range(22)],
-        "line_dedup": [*range(11), 20, 21],
+        "line_dedup": [*range(22)],
         "near_dedup": [*range(11), 21],
         "decontamination": [*range(11)],
         "bpe_encoding": [*range(11)],
