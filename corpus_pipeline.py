@@ -25,10 +25,10 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that many sources share, drop texts without a word, and recount ``n_chars``.
 
-    Such a line stays in the first document that has it. Otherwise a text that many sources mirror
-    would lose all its copies here, before the next stage could keep one.
+    Articles that many sources mirror are left whole for the next stage, which keeps one copy. Here
+    they would lose all their copies, or shrink to edited scraps that no longer resemble each other.
     """
-    cleaned = boilerplate.remove_boilerplate(docs, spare_first=True)
+    cleaned = boilerplate.remove_boilerplate(docs, spare_mirrors=True)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.where(F.col("text").rlike(WORD))
