@@ -71,13 +71,16 @@ def ema(window: int, column: str = "close") -> Column:
 def rsi(window: int = 14, column: str = "close") -> Column:
     """Wilder's relative strength index: smoothed gains as a percentage of smoothed moves.
 
-    It is null before bar ``window`` and until the price has moved at all.
+    It is null before bar ``window`` and until the price has moved at all. A bar without a change
+    fades both averages alike, so the index is carried across any number of them. Only a window of
+    one bar forgets everything, and is null there.
     """
     change = or_zero(F.col(column) - series.earlier(column))
     bar = series.bar_number()
     clock = bar * series.decay_rate(1 / require_bars(window))
     strength = series.decayed_ratio(F.greatest(change, F.lit(0.0)), F.abs(change), clock)
-    return F.when(bar >= window, 100 * strength)
+    after_move = F.when(change != 0, 100 * strength)
+    return F.when(bar >= window, series.carried(after_move) if window > 1 else after_move)
 
 
 @INDICATORS.register("returns")

@@ -136,7 +136,8 @@ def decayed_ratio(numerator: Column, denominator: Column, clock: Column) -> Colu
     This is exponential smoothing in closed form, so it needs no recursion and no Python. The
     weights would overflow on long histories, so the clock is cut into eras that each start again
     at weight 1, and the era before is scaled down and added. Anything older weighs less than
-    1e-222 of the current bar and is left out.
+    1e-222 of the current bar, so the ratio is exact on every bar that adds to the denominator.
+    Callers must not use it on other bars.
     """
     era = F.floor(clock / _ERA)
     weight = F.exp(F.pmod(clock, F.lit(_ERA)))

@@ -136,3 +136,18 @@ def test_a_registered_function_can_be_requested_once_under_its_name(spark):
 def test_bad_requests_are_refused(spark, name, params, message):
     with pytest.raises(ValueError, match=message):
         indicators.requested({"x": (name, params)})
+
+
+def test_rsi_holds_its_value_through_any_flat_stretch(spark):
+    rng = Random(1)
+    moving = [100 + rng.random() for _ in range(2800)]
+    closes = moving + moving[-1:] * 2900
+    gains = moves = 0
+    for before, close in zip(closes, closes[1:], strict=False):
+        gains += (max(close - before, 0) - gains) / 6
+        moves += (abs(close - before) - moves) / 6
+    assert computed(spark, indicators.rsi(6), closes)[-1] == pytest.approx(100 * gains / moves)
+
+
+def test_rsi_over_one_bar_knows_only_that_bar(spark):
+    assert computed(spark, indicators.rsi(1), [1, 2, 2, 1]) == [None, 100, None, 0]
