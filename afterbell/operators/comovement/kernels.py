@@ -126,13 +126,13 @@ def _best_of_rows(left: pa.Table, right: pa.Table, correlation: np.ndarray, top:
     )
 
 
-def best_peers(_: tuple, left: pa.Table, right: pa.Table, *, top: int, both_ways: bool) -> pa.Table:
-    """Each left ticker's ``top`` peers on the right, and if asked the reverse as well."""
+def best_peers(tile: tuple, left: pa.Table, right: pa.Table, *, top: int) -> pa.Table:
+    """Each ticker's ``top`` peers on the other side of the tile."""
     left, right = left.sort_by("ticker"), right.sort_by("ticker")
     correlation = correlate(left, right)[1]
     correlation[_tickers(left)[:, None] == _tickers(right)] = np.nan
     found = [_best_of_rows(left, right, correlation, top)]
-    if both_ways:
+    if tile[0] != tile[1]:
         found.append(_best_of_rows(right, left, correlation.T, top))
     return pa.concat_tables(found)
 
@@ -142,17 +142,6 @@ def _unit_length(matrix: np.ndarray) -> np.ndarray:
     return centered / np.linalg.norm(centered, axis=1, keepdims=True)
 
 
-def basket(members: pa.Table, days: np.ndarray, market: np.ndarray) -> pa.Table:
-    """One history for a basket: the sum of its members' returns, each without its market part."""
-    raw = _dense(members, days)
-    unit, traded = _unit_length(raw), ~np.isnan(raw)
-    seen = traded * market
-    betas = (unit @ market) / np.maximum(seen @ market, np.finfo(float).tiny)
-    any_traded = traded.any(axis=0)
-    moves = (unit.sum(axis=0) - betas @ seen)[any_traded]
-    return pa.table({"ticker": members["basket"][:1], "days": [days[any_traded]], "moves": [moves]})
-
-
 def _unit_rows(
     batches: Iterable[pa.RecordBatch], days: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

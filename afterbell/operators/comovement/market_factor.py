@@ -13,6 +13,7 @@ from afterbell.execution import materialize
 from afterbell.operators.comovement import kernels, tiles
 
 _VECTORS_PER_PASS = 48
+_MAX_BASIS = 8 * _VECTORS_PER_PASS
 _TOLERANCE = 1e-9
 _LOADINGS = "ticker string, n_days bigint, loading double"
 
@@ -27,9 +28,13 @@ class Factor:
 
 
 def _leading_eigenpair(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, tolerance: float
+    multiply: Callable[[np.ndarray], np.ndarray], size: int
 ) -> tuple[float, np.ndarray]:
-    """Block Lanczos iteration, which takes far fewer passes over the data than power iteration."""
+    """Block Lanczos iteration, which takes far fewer passes over the data than power iteration.
+
+    When the basis is full it restarts from the leading vectors, so memory stays bounded however
+    many passes convergence takes.
+    """
     basis = image = np.empty((size, 0))
     block = np.random.default_rng(0).standard_normal((size, _VECTORS_PER_PASS))
     while True:
@@ -39,11 +44,15 @@ def _leading_eigenpair(
         values, mixtures = np.linalg.eigh(basis.T @ image)
         value, vector = values[-1], basis @ mixtures[:, -1]
         error = np.linalg.norm(image @ mixtures[:, -1] - value * vector)
-        if error <= tolerance * value or basis.shape[1] == size:
+        if error <= _TOLERANCE * value or basis.shape[1] == size:
             return float(value), vector
+        if basis.shape[1] >= _MAX_BASIS:
+            leading = mixtures[:, -_VECTORS_PER_PASS:]
+            basis, image = basis @ leading, image @ leading
+            block = image
 
 
-def leading_factor(histories: tiles.Histories, tolerance: float = _TOLERANCE) -> Factor:
+def leading_factor(histories: tiles.Histories) -> Factor:
     """The factor of at least one history that varies.
 
     The matrix of tickers by tickers is never formed. The search runs over daily factor returns,
@@ -60,7 +69,7 @@ def leading_factor(histories: tiles.Histories, tolerance: float = _TOLERANCE) ->
         image[np.searchsorted(days, summed["day"])] = np.column_stack(summed.columns[1:])
         return image
 
-    return Factor(days, *_leading_eigenpair(multiply, len(days), tolerance))
+    return Factor(days, *_leading_eigenpair(multiply, len(days)))
 
 
 def loadings_on(histories: tiles.Histories, factor: Factor) -> DataFrame:

@@ -1,104 +1,28 @@
-"""Each ticker's most correlated peers, without comparing all pairs of a large market.
+"""Each ticker's most correlated peers.
 
-Tickers are dealt into small baskets, whose returns are summed with the market's share removed. A
-basket that holds a close peer of a ticker still correlates with it, so each ticker is compared
-with the baskets first, and then exactly with the members of its best few. Peers that are close
-only through the market are found among the tickers that follow the market most.
-
-Two safeguards make the result independent of luck. Tickers that end up with too few peers are
-compared with everyone. So is an audit panel, and if that shows the baskets to miss too much, the
-whole market is searched exactly.
+The search is exact at every size. Pairs exist only as cells of the matrix product inside a tile,
+and what leaves a tile is each ticker's best few. With four-digit tickers, twenty blocks of tiles
+cover the largest possible market.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.execution import materialize
-from afterbell.functions.numeric import or_zero
-from afterbell.operators.comovement import kernels, market_factor, tiles
+from afterbell.operators.comovement import kernels, tiles
 from afterbell.operators.comovement.tiles import Histories, Tiles
 
-# Up to here, the exact search copies each history fewer times than opening baskets would.
-EXACT_UP_TO = 8 * tiles.TILE_TICKERS
-_BASKET_SIZE = 8
-_BASKETS_PER_PEER = 2
-_MARKET_TOLERANCE = 0.01
-_AUDIT_PANEL = 128
-# The audit wants this share of the peers found to be within the slack of the true last place.
-_AUDIT_PASS_RATE = 0.95
-_AUDIT_SLACK = 0.02
-
+_CANDIDATES = "ticker string, peer string, correlation double"
 
-def _candidates(grid: Tiles, top: int, *, both_ways: bool) -> DataFrame:
-    kernel = partial(kernels.best_peers, top=top, both_ways=both_ways)
-    return grid.apply(kernel, "ticker string, peer string, correlation double")
 
-
-def _placed(candidates: DataFrame, top: int) -> DataFrame:
+def correlated_peers(prices: DataFrame, top: int = 5) -> DataFrame:
+    """Up to ``top`` peers per ticker, strongest first, each with its true correlation."""
+    histories = Histories.of(tiles.varying(tiles.daily_returns(prices)))
     by_strength = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "peer")
     return (
-        candidates.repartition("ticker")
-        .groupBy("ticker", "peer")
-        .agg(F.max("correlation").alias("correlation"))
+        Tiles.triangle(histories)
+        .apply(partial(kernels.best_peers, top=top), _CANDIDATES)
         .select("ticker", F.row_number().over(by_strength).alias("place"), "peer", "correlation")
         .where(F.col("place") <= top)
     )
-
-
-def screened(histories: Histories, top: int) -> DataFrame:
-    """The best peers among each ticker's most promising baskets and the market's followers."""
-    market = market_factor.leading_factor(histories, _MARKET_TOLERANCE)
-    days, market_returns = market.days, market.returns
-    basket = tiles.block_of_ticker(math.ceil(histories.count / _BASKET_SIZE)).cast("string")
-    baskets = Histories.of(
-        histories.rows.withColumn("basket", basket)
-        .groupBy("basket")
-        .applyInArrow(lambda rows: kernels.basket(rows, days, market_returns), tiles.HISTORY)
-    )
-    probes = _BASKETS_PER_PEER * top
-    scores = _candidates(Tiles.rectangle(histories, baskets), probes, both_ways=False)
-    # A basket that many tickers pick is opened in several tiles.
-    queue = F.row_number().over(Window.partitionBy("peer").orderBy("ticker"))
-    visits = materialize(
-        _placed(scores, probes).select(
-            "ticker",
-            F.floor(queue / tiles.TILE_TICKERS).alias("tile_row"),
-            F.col("peer").alias("tile_column"),
-        )
-    )
-    opened = Tiles(
-        histories.rows.join(visits, "ticker"),
-        histories.rows.withColumn("tile_column", basket).join(
-            visits.drop("ticker").distinct(), "tile_column"
-        ),
-    )
-    closest = market_factor.loadings_on(histories, market).orderBy(F.desc("loading"), "ticker")
-    followers = histories.rows.join(closest.limit(tiles.TILE_TICKERS), "ticker", "left_semi")
-    via_market = Tiles.rectangle(histories, Histories.of(followers))
-    found = [_candidates(grid, top, both_ways=True) for grid in (opened, via_market)]
-    return _placed(found[0].union(found[1]), top)
-
-
-def _pass_rate(found: DataFrame, truth: DataFrame) -> float:
-    last_places = truth.groupBy("ticker").agg(F.min("correlation").alias("last_place"))
-    good = F.col("correlation") >= F.col("last_place") - _AUDIT_SLACK
-    return found.join(last_places, "ticker").agg(or_zero(F.avg(good.cast("double")))).first()[0]
-
-
-def correlated_peers(prices: DataFrame, top: int = 5, exact_up_to: int = EXACT_UP_TO) -> DataFrame:
-    """Up to ``top`` peers per ticker, strongest first, each with its true correlation."""
-    histories = Histories.of(tiles.varying(tiles.daily_returns(prices)))
-    if histories.count > exact_up_to:
-        found = materialize(screened(histories, top))
-        tickers = histories.rows.select("ticker")
-        panel = tickers.orderBy(F.md5("ticker")).limit(_AUDIT_PANEL)
-        short = tickers.join(found.where(F.col("place") == top), "ticker", "left_anti")
-        recheck = Histories.of(histories.rows.join(panel.union(short), "ticker", "left_semi"))
-        exact = _candidates(Tiles.rectangle(recheck, histories), top, both_ways=False)
-        truth = materialize(_placed(exact, top))
-        if _pass_rate(found.join(panel, "ticker", "left_semi"), truth) >= _AUDIT_PASS_RATE:
-            return _placed(found.union(truth), top)
-    return _placed(_candidates(Tiles.triangle(histories), top, both_ways=True), top)

@@ -54,7 +54,7 @@ def varying(packed: DataFrame) -> DataFrame:
     return packed.where(F.array_min("moves") < F.array_max("moves"))
 
 
-def block_of_ticker(blocks: int) -> Column:
+def _block_of_ticker(blocks: int) -> Column:
     """An even spread of tickers over ``blocks`` blocks."""
     return F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int")
 
@@ -75,25 +75,12 @@ class Tiles:
         """Tiles in which any two tickers meet once, and enough of them to occupy every core."""
         cores = histories.rows.sparkSession.sparkContext.defaultParallelism
         blocks = histories.blocks(at_least=math.isqrt(2 * cores))
-        rows, block = histories.rows, block_of_ticker(blocks)
+        rows, block = histories.rows, _block_of_ticker(blocks)
         return cls(
             rows.withColumns({"tile_row": block, "tile_column": _each(block, blocks - 1)}),
             rows.withColumns({"tile_row": _each(0, block), "tile_column": block}),
         )
 
-    @classmethod
-    def rectangle(cls, left: Histories, right: Histories) -> Self:
-        """Tiles in which every left ticker meets every right one."""
-        rows, columns = left.blocks(), right.blocks()
-        return cls(
-            left.rows.withColumns(
-                {"tile_row": block_of_ticker(rows), "tile_column": _each(0, columns - 1)}
-            ),
-            right.rows.withColumns(
-                {"tile_row": _each(0, rows - 1), "tile_column": block_of_ticker(columns)}
-            ),
-        )
-
     def apply(self, kernel: TileKernel, schema: str) -> DataFrame:
         """Run ``kernel`` on the two sides of every tile."""
         sides = self.left.withColumn("on_left", F.lit(True)).unionByName(

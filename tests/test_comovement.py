@@ -49,24 +49,16 @@ def share_of_good_peers(found, returns):
     return np.mean(good)
 
 
-def test_peers_of_a_small_market_are_exact(spark, data_dir):
+def test_the_peers_query_is_exact(spark, data_dir):
     found = factors.approx_correlated_peers(spark, data_dir)
     assert share_of_good_peers(found, stored_returns(data_dir)) == 1
 
 
-def test_baskets_find_peers_without_the_search_over_all_pairs(spark, monkeypatch):
-    monkeypatch.delattr(tiles.Tiles, "triangle")
+@pytest.mark.parametrize(("tickers", "days", "sector_weight"), [(400, 500, 1.0), (900, 70, 0)])
+def test_peers_are_exact_across_many_tiles(spark, monkeypatch, tickers, days, sector_weight):
     monkeypatch.setattr(tiles, "TILE_TICKERS", 64)
-    returns = invented_returns(400, 500, sector_weight=1.0)
-    found = peers.correlated_peers(prices_with(spark, returns), exact_up_to=0)
-    assert share_of_good_peers(found, returns) >= 0.95
-
-
-def test_peers_that_baskets_cannot_see_are_found_by_the_exact_search(spark, monkeypatch):
-    monkeypatch.setattr(tiles, "TILE_TICKERS", 64)
-    returns = invented_returns(900, 70, sector_weight=0, market_weight=0)
-    found = peers.correlated_peers(prices_with(spark, returns), exact_up_to=0)
-    assert share_of_good_peers(found, returns) == 1
+    returns = invented_returns(tickers, days, sector_weight, market_weight=sector_weight / 2)
+    assert share_of_good_peers(peers.correlated_peers(prices_with(spark, returns)), returns) == 1
 
 
 def assert_leading_component(found, returns):
@@ -86,7 +78,9 @@ def test_loadings_equal_the_eigenvector_of_the_full_matrix(spark, data_dir):
     assert_leading_component(found, stored_returns(data_dir))
 
 
-def test_loadings_converge_without_a_dominant_factor(spark):
+@pytest.mark.parametrize("max_basis", [144, 384])
+def test_loadings_converge_without_a_dominant_factor(spark, monkeypatch, max_basis):
+    monkeypatch.setattr(market_factor, "_MAX_BASIS", max_basis)
     returns = invented_returns(200, 300, sector_weight=0, market_weight=0)
     assert_leading_component(market_factor.loadings(prices_with(spark, returns)), returns)
 
