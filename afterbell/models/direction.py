@@ -95,7 +95,7 @@ def _quality(predictions: DataFrame) -> dict[str, float | None]:
     labelled = predictions.dropna().withColumn("label", F.col("went_up").cast("double"))
     miss = F.col("p_up") - F.col("label")
     count, rises, brier = labelled.agg(F.count("*"), F.count_if("went_up"), F.avg(miss**2)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_up")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="p_up", numBins=0)
     area = evaluator.evaluate(labelled) if 0 < rises < count else None
     return {"n_labelled": count, "area_under_roc": area, "brier_score": brier}
 

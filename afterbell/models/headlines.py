@@ -19,11 +19,17 @@ from afterbell.models.artifacts import MODEL, Evaluation, reported
 from afterbell.operators.news import ESCALATION_SCORE, HIGHEST_SCORE, LOWEST_SCORE
 
 _RIDGE_PENALTY = 1.0
+# Every word is hashed into one of these slots. That bounds the models without dropping any word.
+_WORD_SLOTS = 2**20
+_MAX_STEPS, _TOLERANCE = 5000, 1e-14
 
 
 def _words(marker: Column) -> Column:
-    """The headline's lower-case words, plus a marker so that no row is without a word."""
-    return F.array_append(words(F.col("headline")), marker)
+    """The slots of the headline's words, and of a marker so that no row is without a word."""
+    return F.transform(
+        F.array_append(words(F.col("headline")), marker),
+        lambda word: F.pmod(F.xxhash64(word), F.lit(_WORD_SLOTS)).cast("string"),
+    )
 
 
 def _category_words() -> Column:
@@ -45,7 +51,8 @@ def _split(polls: DataFrame, cutoff: datetime, *columns: str) -> tuple[DataFrame
 
 
 def _word_counts() -> CountVectorizer:
-    return CountVectorizer(inputCol="words", outputCol="features")
+    """Counts per slot in use; the empty slots would only dilute the smoothing."""
+    return CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_SLOTS)
 
 
 def _constant(expression: str) -> PipelineModel:
@@ -78,13 +85,22 @@ def fit_impact(labelled: DataFrame) -> PipelineModel:
     examples = materialize(
         labelled.where(_is_scored()).select("impact_score", _impact_words().alias("words"))
     )
-    count = examples.count()
+    count, deviation = examples.agg(F.count("*"), F.stddev_pop("impact_score")).first()
     if count == 0:
         return _constant(f"{(LOWEST_SCORE + HIGHEST_SCORE) / 2}D AS prediction")
     ridge = LinearRegression(
-        labelCol="impact_score", regParam=_RIDGE_PENALTY / count, standardization=False
+        labelCol="impact_score",
+        # The solver averages the loss, and divides the penalty by the labels' deviation.
+        regParam=_RIDGE_PENALTY * deviation / count,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=_MAX_STEPS,
+        tol=_TOLERANCE,
     )
-    return Pipeline(stages=[_word_counts(), ridge]).fit(examples)
+    model = Pipeline(stages=[_word_counts(), ridge]).fit(examples)
+    if model.stages[-1].summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the impact model has not converged after {_MAX_STEPS} steps")
+    return model
 
 
 def predict_impact(model: PipelineModel, headlines: DataFrame) -> DataFrame:

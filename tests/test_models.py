@@ -83,6 +83,27 @@ def test_headline_models_cope_with_next_to_no_history(spark, tmp_path, history,
     assert values(impacts.predictions, "predicted_score") == [score]
 
 
+def test_headline_models_learn_every_word_of_a_large_vocabulary_repeatably(spark):
+    word_no = F.col("id") % 6000
+    polls = spark.range(18_000).select(
+        F.concat(F.lit("word"), word_no.cast("string")).alias("headline"),
+        F.lit("wire").alias("source"),
+        (word_no % 3).cast("string").alias("category"),
+        (word_no % 3 * 4 + 1).alias("impact_score"),
+    )
+    named = headlines.predict_categories(headlines.fit_categories(polls), polls)
+    assert named.where("category = predicted_category").count() >= 0.99 * 18_000
+
+    first, second = (
+        values(headlines.predict_impact(model, polls), "impact_score", "predicted_score")
+        for model in map(headlines.fit_impact, (polls, polls.repartition(3)))
+    )
+    # With three examples per word, a penalty of 1 leaves three quarters of the way from the mean.
+    on_target = [predicted == 5 + 0.75 * (score - 5) for score, predicted in np.round(first, 1)]
+    assert np.mean(on_target) >= 0.99
+    assert first == second
+
+
 def area_under_roc(scores, went_up):
     rises, falls = went_up.sum(), (~went_up).sum()
     return (scores.rank()[went_up].sum() - rises * (rises + 1) / 2) / (rises * falls)
