@@ -34,6 +34,10 @@ class Folder:
             raise FileExistsError(self.path)
         self._system.mkdirs(self._hadoop_path(self.path))
 
+    def exists(self) -> bool:
+        """Whether there is a folder, and not a file or nothing, at this path."""
+        return self._system.isDirectory(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists."""
         return self._system.exists(self._hadoop_path(self / name))

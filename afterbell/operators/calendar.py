@@ -6,18 +6,23 @@ That bound is what allows ordering them in one window and broadcasting them in j
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from afterbell.execution import materialize
 from afterbell.functions.instants import date_literal
 
 _PERIODS = {"weekly": "week", "monthly": "month", "quarterly": "quarter"}
+_RECENTLY = timedelta(days=31)
 
 
 class NoPricesError(LookupError):
     """There is no trading day to report on."""
 
+    def __init__(self, on_or_before: date | None) -> None:
+        limit = f" up to {on_or_before}" if on_or_before else ""
+        super().__init__(f"there are no prices{limit}; run an ingest first")
+
 
 def _in_date_order() -> WindowSpec:
     return Window.orderBy("date")
@@ -47,18 +52,15 @@ def trading_span(prices: DataFrame) -> tuple[date | None, date | None]:
 def last_trading_day(prices: DataFrame, on_or_before: date | None = None) -> date | None:
     """The latest trading day up to a date.
 
-    It is returned as a plain value so that the filters built from it reach the Parquet scan.
+    The last few weeks are tried first, which lets the scan skip the rest of the history. The day
+    is returned as a plain value so that the filters built from it reach the Parquet scan too.
     """
-    return between(prices, None, on_or_before).agg(F.max("date")).first()[0]
 
+    def latest_since(start: date | None) -> date | None:
+        return between(prices, start, on_or_before).agg(F.max("date")).first()[0]
 
-def require_trading_day(prices: DataFrame, on_or_before: date | None = None) -> date:
-    """Like :func:`last_trading_day`, but raise ``NoPricesError`` if there is none."""
-    day = last_trading_day(prices, on_or_before)
-    if day is None:
-        limit = f" up to {on_or_before}" if on_or_before else ""
-        raise NoPricesError(f"there are no prices{limit}; run an ingest first")
-    return day
+    recent = latest_since(on_or_before - _RECENTLY) if on_or_before else None
+    return recent or latest_since(None)
 
 
 def previous_trading_day(prices: DataFrame, day: date) -> date | None:
@@ -157,3 +159,28 @@ def rebalance_dates(prices: DataFrame) -> DataFrame:
             F.count("*").cast("int").alias("n_trading_days"),
         )
     )
+
+
+def periods(prices: DataFrame, frequency: str) -> DataFrame:
+    """The periods of one frequency that have a trading day, with ``period_no`` counting from 1.
+
+    What is chosen on a period's ``rebalance_date`` is held from its ``fill_date``, the next
+    period's ``first_day``, to the ``end_date`` on which the next choice fills.
+    """
+    in_order = Window.orderBy("period_start")
+    return (
+        prices.groupBy(period_start(frequency).alias("period_start"))
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("rebalance_date"))
+        .withColumns(
+            {
+                "period_no": F.row_number().over(in_order),
+                "fill_date": F.lead("first_day").over(in_order),
+                "end_date": F.lead("first_day", 2).over(in_order),
+            }
+        )
+    )
+
+
+def period_start(frequency: str) -> Column:
+    """The first calendar day of the week, month or quarter of a row's ``date``."""
+    return F.trunc("date", _PERIODS[frequency])

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables, and the check that guards against drift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -34,6 +35,12 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimiser knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def assert_schema(frame: DataFrame, expected: StructType, what: str) -> DataFrame:
     """Return ``frame`` if it has exactly the expected columns, order and types.
 
@@ -149,3 +156,17 @@ NEWS = schema_of(
     impact_score=ByteType(),
     filter_rationale=STRING,
 )
+
+COMPANY_ACCOUNTS = schema_of(
+    filing_id=BIGINT,
+    ticker=STRING,
+    period_end=DATE,
+    published_on=DATE,
+    earnings=DOUBLE,
+    book_value=DOUBLE,
+    shares_outstanding=BIGINT,
+)
+
+MODEL_REPLIES = schema_of(
+    reply_id=BIGINT, news_id=BIGINT, input_tokens=INT, output_tokens=INT, body=STRING
+)

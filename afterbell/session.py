@@ -15,6 +15,12 @@ _SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job runs a few hundred generated classes, and a stream runs them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The news watch keeps a row of state per story, which would outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Fifty years of monthly folders are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows down building wide plans.

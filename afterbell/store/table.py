@@ -11,6 +11,8 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import date
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from afterbell.execution import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from afterbell.files import Folder
-from afterbell.schemas import assert_schema
+from afterbell.operators import calendar
+from afterbell.schemas import assert_schema, no_rows
 
 # Spark's folder name for a partition value that is null or empty.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -34,6 +37,10 @@ class DuplicateKeyError(ValueError):
     """Rows offered to a table repeat a key."""
 
 
+class NoSuchTableError(LookupError):
+    """Nothing has been written under a name."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table meanwhile; nothing of this write was published."""
 
@@ -68,12 +75,19 @@ class Appended:
 class _Manifest:
     version: int
     folders: Sequence[str]
+    columns: str = ""
+    file_format: str = "parquet"
 
     def folders_of(self, partitions: Iterable[Partition]) -> set[str]:
         wanted = set(partitions)
         return {folder for folder in self.folders if _partition_of(folder) in wanted}
 
 
+def _newest_manifest(root: Folder) -> _Manifest:
+    newest = root.last("_manifests/*.json")
+    return _Manifest(**json.loads(root.read_text(newest))) if newest else _Manifest(0, [])
+
+
 def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
     return tuple("" if value == _BLANK_PARTITION else value for value in values)
@@ -102,6 +116,15 @@ class Table:
         self._root = Folder(spark, path)
         self._seed = seed
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """A written table, to read, from nothing but its path."""
+        manifest = _newest_manifest(Folder(spark, path))
+        if not manifest.columns:
+            raise NoSuchTableError(f"no table has been written at {path}")
+        schema = StructType.fromDDL(manifest.columns)
+        return cls(spark, path, TableSpec(path, schema, (), file_format=manifest.file_format))
+
     def folders(self) -> list[str]:
         """The paths that hold the current rows; all other version folders are history."""
         return [self._root / folder for folder in self._manifest().folders]
@@ -111,6 +134,24 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, manifest.folders)
 
+    def read_days(self, start: date | None, end: date) -> DataFrame:
+        """The rows of a table in monthly folders whose ``date`` lies in a closed range."""
+        manifest, month = self._manifest(), F.col("month")
+        months = month.between(start.replace(day=1), end) if start else month <= end
+        return calendar.between(self._scan(manifest, manifest.folders, months), start, end)
+
+    def last_date(self, on_or_before: date | None = None) -> date | None:
+        """The latest ``date`` up to a day in a table in monthly folders, newest folder first."""
+        manifest = self._manifest()
+        if not manifest.folders:
+            return calendar.last_trading_day(self.read(), on_or_before)
+        for partition in sorted(set(map(_partition_of, manifest.folders)), reverse=True):
+            if date.fromisoformat(partition[-1]) <= (on_or_before or date.max):
+                month = self._scan(manifest, manifest.folders_of([partition]))
+                if day := calendar.last_trading_day(month, on_or_before):
+                    return day
+        return None
+
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The stored rows with the given keys. A few keys cost a scan, but no shuffle."""
         manifest = self._manifest()
@@ -123,10 +164,11 @@ class Table:
         manifest = self._commit(self._manifest(), rows, kept=[])
         return self._scan(manifest, manifest.folders)
 
-    def upsert(self, incoming: DataFrame) -> int:
+    def upsert(self, incoming: DataFrame, near: DataFrame | None = None) -> int:
         """Insert or replace whole rows by key and return how many came in.
 
-        ``incoming`` is read several times, so materialize it first if it is costly.
+        ``incoming`` is read several times, so materialize it first if it is costly. Where rows
+        move, the old ones are looked for everywhere, or only in the partitions of ``near``.
         """
         assert_schema(incoming, self.spec.schema, self.spec.name)
         counts = self._count_by_partition(incoming)
@@ -139,13 +181,21 @@ class Table:
         manifest = self._manifest()
         touched = manifest.folders_of(counts)
         if self.spec.rows_move:
-            replaced = self._scan(manifest, manifest.folders).join(keys, key, "left_semi")
-            touched.update(self._folders_for(manifest, replaced))
+            if near is None:
+                near = self._scan(manifest, manifest.folders).join(keys, key, "left_semi")
+            touched.update(self._folders_for(manifest, near))
         others = self._scan(manifest, touched).join(keys, key, "left_anti")
         self._commit(manifest, incoming.unionByName(others), kept=set(manifest.folders) - touched)
         log.info("upserted %d rows into %s", count, self.spec.name)
         return count
 
+    def revise(self, incoming: DataFrame) -> DataFrame:
+        """Upsert rows, and return all rows of the partitions that they went into."""
+        before = self._manifest()
+        self.upsert(incoming)
+        after = self._manifest()
+        return self._scan(after, set(after.folders) - set(before.folders))
+
     def append(self, rows: DataFrame) -> Appended:
         """Add rows without rewriting anything. Keys are not checked, which suits a journal."""
         before = self._manifest()
@@ -156,11 +206,12 @@ class Table:
         around = after.folders_of(map(_partition_of, added))
         return Appended(self._scan(after, added), self._scan(after, around))
 
-    def append_new(self, incoming: DataFrame) -> None:
-        """Add the rows, unique by key, whose key is not stored yet."""
+    def append_new(self, incoming: DataFrame, near: DataFrame | None = None) -> None:
+        """Add the rows, unique by key, whose key is not stored yet; ``near`` is as in an upsert."""
         self.compact()
         manifest = self._manifest()
-        rivals = manifest.folders if self.spec.rows_move else self._folders_for(manifest, incoming)
+        near = near if self.spec.rows_move else incoming
+        rivals = manifest.folders if near is None else self._folders_for(manifest, near)
         new = incoming.join(self._scan(manifest, rivals), list(self.spec.key), "left_anti")
         self.append(new.select(self.spec.schema.names))
 
@@ -174,20 +225,20 @@ class Table:
             self._commit(manifest, rows, kept=set(manifest.folders) - piled_up)
 
     def _manifest(self) -> _Manifest:
-        newest = self._root.last("_manifests/*.json")
-        return _Manifest(**json.loads(self._root.read_text(newest))) if newest else _Manifest(0, [])
+        return _newest_manifest(self._root)
 
-    def _scan(self, manifest: _Manifest, folders: Collection[str]) -> DataFrame:
+    def _scan(
+        self, manifest: _Manifest, folders: Collection[str], partitions: Column | None = None
+    ) -> DataFrame:
         schema = self.spec.schema
         if manifest.version == 0 and self._seed is not None:
             return assert_schema(self._seed(), schema, self.spec.name)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(nulls).limit(0)
+            return no_rows(self._spark, schema)
         paths = [self._root / folder for folder in sorted(folders)]
         rows = self._spark.read.load(paths, self.spec.file_format, schema, basePath=self._root.path)
-        rows = rows.select(schema.names)
-        named_by_folders = [name for name in self.spec.layout() if name in schema.names]
+        rows = (rows if partitions is None else rows.where(partitions)).select(schema.names)
+        named_by_folders = [name for name in schema.names if f"/{name}=" in min(folders)]
         return rows.fillna("", named_by_folders) if named_by_folders else rows
 
     def _count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
@@ -222,7 +273,8 @@ class Table:
             rows = self._arranged(rows.withColumns(layout), list(layout))
         rows.write.save(self._root / target, self.spec.file_format, partitionBy=list(layout))
         written = self._root.glob("/".join([target, *(f"{name}=*" for name in layout)]))
-        manifest = _Manifest(version, sorted([*kept, *written]))
+        folders = sorted([*kept, *written])
+        manifest = _Manifest(version, folders, self.spec.schema.toDDL(), self.spec.file_format)
         try:
             self._root.publish_text(f"_manifests/{version:012d}.json", json.dumps(asdict(manifest)))
         except FileExistsError as error:

@@ -1,6 +1,8 @@
 """The tables of a warehouse folder: their columns, keys and partitioning."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +24,40 @@ from afterbell.schemas import (
     schema_of,
 )
 from afterbell.sources.tables import MarketData
-from afterbell.store.table import Table, TableSpec
+from afterbell.store.table import NoSuchTableError, Table, TableSpec
 
 Layout = Callable[[], dict[str, Column]]
 
+_TICKER_GROUPS = 8
+_SECTIONS = "sections"
+
 
 def by_year(column: str = "date") -> Layout:
-    """One folder per year, so that a daily load rewrites only the current one."""
+    """One folder per year, for tables that are written whole."""
     return lambda: {"year": F.year(column)}
 
 
+def by_month(column: str = "date") -> Layout:
+    """Folders by year and month, so that a daily load rewrites only the current month."""
+    return lambda: {"year": F.year(column), "month": F.trunc(column, "month")}
+
+
+def by_ticker_group() -> dict[str, Column]:
+    """A few folders of tickers, for tables with a few rows per ticker."""
+    return {"ticker_group": F.pmod(F.xxhash64("ticker"), F.lit(_TICKER_GROUPS))}
+
+
 def _by_source_dataset_and_year() -> dict[str, Column]:
     return {"source": F.col("source"), "dataset": F.col("dataset"), "year": F.year("date")}
 
 
-def _by_month_polled() -> dict[str, Column]:
+def _by_month_fetched() -> dict[str, Column]:
     return {"month": F.trunc(utc_day("fetched_at"), "month")}
 
 
-PRICES = TableSpec("prices", schemas.PRICES, BAR_KEY, by_year())
+PRICES = TableSpec("prices", schemas.PRICES, BAR_KEY, by_month())
 
-FLOWS = TableSpec("institutional_flows", schemas.FLOWS, BAR_KEY, by_year())
+FLOWS = TableSpec("institutional_flows", schemas.FLOWS, BAR_KEY, by_month())
 
 CANONICAL = {"prices": PRICES, "flows": FLOWS}
 
@@ -52,7 +67,7 @@ INGEST_LOG = TableSpec(
     "ingest_log",
     schemas.INGEST_LOG,
     ("source", "dataset", "ticker", "start_date", "end_date"),
-    by_year("end_date"),
+    by_month("end_date"),
 )
 
 QUARANTINE = TableSpec(
@@ -65,8 +80,10 @@ QUARANTINE = TableSpec(
         date_text=STRING,
         bad_ticker=BOOLEAN,
         bad_date=BOOLEAN,
+        fetched_at=TIMESTAMP,
     ),
     ("dataset", "record_id"),
+    _by_month_fetched,
 )
 
 POSITIONS = TableSpec(
@@ -88,19 +105,33 @@ REPORT_REGISTRY = TableSpec(
     ("report_date",),
 )
 
+_PERFORMANCE = dict.fromkeys(
+    ("cagr", "sharpe", "max_drawdown", "win_rate", "turnover", "total_costs"), DOUBLE
+)
+
 RUN_RESULTS = TableSpec(
-    "run_results",
+    "run_results", schema_of(run_id=BIGINT, n_days=BIGINT, **_PERFORMANCE), ("run_id",)
+)
+
+INDEX_RESULTS = TableSpec(
+    "index_results",
+    schema_of(strategy=STRING, list_name=STRING, n_periods=BIGINT, **_PERFORMANCE),
+    ("strategy", "list_name"),
+)
+
+RESEARCH_RUNS = TableSpec(
+    "research_runs",
     schema_of(
-        run_id=BIGINT,
-        n_days=BIGINT,
-        cagr=DOUBLE,
-        sharpe=DOUBLE,
-        max_drawdown=DOUBLE,
-        win_rate=DOUBLE,
-        turnover=DOUBLE,
-        total_costs=DOUBLE,
+        name=STRING,
+        version=STRING,
+        hypothesis=STRING,
+        universe=STRING,
+        data_version=STRING,
+        first_date=DATE,
+        last_date=DATE,
+        run_at=TIMESTAMP,
     ),
-    ("run_id",),
+    ("name", "run_at"),
 )
 
 MONTHLY_REVIEW = TableSpec(
@@ -117,7 +148,7 @@ BAR_JOURNAL = TableSpec(
     "bar_journal",
     schema_of(ticker=STRING, date=DATE, close=DOUBLE, adj_close=DOUBLE, landed_at=TIMESTAMP),
     BAR_KEY,
-    by_year(),
+    by_month(),
 )
 
 LATEST_INDICATORS = TableSpec(
@@ -132,6 +163,7 @@ LATEST_INDICATORS = TableSpec(
         drawdown=DOUBLE,
     ),
     ("ticker",),
+    by_ticker_group,
 )
 
 # A sighting's id fixes its time. Having the time in the key tells the table where to look for it.
@@ -139,7 +171,7 @@ SIGHTINGS = TableSpec(
     "news_sightings",
     schema_of(news_id=BIGINT, fetched_at=TIMESTAMP, story_id=STRING),
     ("news_id", "fetched_at"),
-    _by_month_polled,
+    _by_month_fetched,
 )
 
 STORIES = TableSpec(
@@ -157,15 +189,24 @@ STORIES = TableSpec(
         impact_score=INT,
     ),
     ("story_id",),
-    _by_month_polled,
+    _by_month_fetched,
     rows_move=True,
 )
 
 # The news watch alerts at once; an escalation adds whom the story touches.
 ALERTS = TableSpec(
     "news_alerts",
-    schema_of(url=STRING, news_id=BIGINT, headline=STRING, category=STRING, impact_score=INT),
+    schema_of(
+        url=STRING,
+        news_id=BIGINT,
+        fetched_at=TIMESTAMP,
+        headline=STRING,
+        category=STRING,
+        impact_score=INT,
+    ),
     ("url",),
+    _by_month_fetched,
+    rows_move=True,
 )
 
 ESCALATIONS = TableSpec(
@@ -182,19 +223,20 @@ ESCALATIONS = TableSpec(
     ("url",),
 )
 
+MODEL_CALLS = TableSpec("model_calls", schema_of(url=STRING, day=DATE, cost=DOUBLE), ("url",))
+
 HEADLINE_SCORES = TableSpec(
     "headline_scores",
     schema_of(
         url=STRING,
         news_id=BIGINT,
         day=DATE,
-        quote=DOUBLE,
-        within_cap=BOOLEAN,
         cost=DOUBLE,
         scored_by=STRING,
         category=STRING,
         impact_score=INT,
         tickers=ArrayType(STRING),
+        rationale=STRING,
     ),
     ("url",),
 )
@@ -207,6 +249,18 @@ _SEEDS: dict[str, Callable[[MarketData], DataFrame]] = {
 }
 
 
+@dataclass(frozen=True)
+class Sections:
+    """Tables that were written as one: each row names its ``section`` and fills that column."""
+
+    rows: DataFrame
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.rows.columns:
+            raise NoSuchTableError(f"there is no section {name!r}")
+        return self.rows.where(F.col("section") == name).select(f"{name}.*")
+
+
 class Warehouse:
     """The folder under which jobs keep their tables, reports and models.
 
@@ -225,6 +279,24 @@ class Warehouse:
             return Table(self.spark, path, spec, seed=lambda: _SEEDS[spec.name](data))
         return Table(self.spark, path, spec)
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a written table, such as 'feature_panel', or of a section, such as
+        'reports/2026-06-12/top_movers'. Raises ``NoSuchTableError`` if there is neither.
+        """
+        folder, _, section = name.rpartition("/")
+        if not self.root.has(name) and self.root.has(f"{folder}/{_SECTIONS}"):
+            return Sections(self.read(f"{folder}/{_SECTIONS}"))[section]
+        return Table.open(self.spark, self.root / name).read()
+
+    def publish_sections(self, folder: str, sections: Mapping[str, DataFrame]) -> Sections:
+        """Replace all the sections under ``folder`` at once, in a single job."""
+        tagged = (
+            rows.selectExpr(f"'{name}' AS section", f"struct(*) AS {name}")
+            for name, rows in sections.items()
+        )
+        rows = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
+        return Sections(self.publish(f"{folder}/{_SECTIONS}", rows, ("section",)))
+
     def publish(
         self, name: str, rows: DataFrame, key: tuple[str, ...], layout: Layout = dict
     ) -> DataFrame:

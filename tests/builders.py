@@ -1,5 +1,6 @@
 """Small inputs for tests. Rows are dicts, and a column that a row leaves out is null."""
 
+import os
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -28,6 +29,8 @@ TABLES = {
     "exchange_months": schemas.EXCHANGE_MONTHS,
     "dividends": schemas.DIVIDENDS,
     "news": schemas.NEWS,
+    "company_accounts": schemas.COMPANY_ACCOUNTS,
+    "model_replies": schemas.MODEL_REPLIES,
 }
 
 
@@ -101,6 +104,22 @@ def listed(list_name: str, *tickers: str) -> list[dict]:
     return [{"list_name": list_name, "list_type": "static", "ticker": each} for each in tickers]
 
 
+def spell(ticker: str, since: date | None = None, until: date | None = None) -> dict:
+    """A ticker's membership of the index named 'index'."""
+    entry = {"list_name": "index", "list_type": "index_constituents", "ticker": ticker}
+    return {**entry, "valid_from": since, "valid_to": until}
+
+
+def spoil(folder: Path, pattern: str) -> None:
+    """Make the matching files unreadable without changing their size or time, so reads show."""
+    files = list(folder.glob(pattern))
+    assert files, pattern
+    for file in files:
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The sorted values of one column, or tuples of several."""
     found = rows.select(*columns).orderBy(*columns).collect()

@@ -22,6 +22,10 @@ def spark(tmp_path_factory):
             # Far from UTC and from the exchange, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
+            # On inputs this small, the optimising compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")

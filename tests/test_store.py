@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,9 +8,10 @@ from pyspark.sql import functions as F
 from afterbell import schemas
 from afterbell.execution import in_parallel, new_folder, shared_folder
 from afterbell.files import Folder
-from afterbell.store.table import ConcurrentWriteError, DuplicateKeyError, Table
-from afterbell.store.warehouse import ARCHIVE, PRICES
-from tests.builders import day, frame, values
+from afterbell.jobs.research import publish_feature_panel
+from afterbell.store.table import ConcurrentWriteError, DuplicateKeyError, NoSuchTableError, Table
+from afterbell.store.warehouse import ARCHIVE, PRICES, Warehouse
+from tests.builders import day, frame, spoil, values
 
 
 def closes(spark, by_offset):
@@ -41,6 +44,38 @@ def test_only_touched_partitions_are_rewritten(spark, table):
     assert this_year not in table.folders()
 
 
+def test_a_day_rewrites_one_month_and_a_range_reads_only_its_months(spark, table, capsys):
+    table.upsert(closes(spark, {31: 3, 60: 4}))
+    before = set(table.folders())
+    table.upsert(closes(spark, {32: 5}))
+    (rewritten,) = set(table.folders()) - before
+    assert rewritten.endswith("/year=2024/month=2024-02-01")
+
+    for other in set(table.folders()) - {rewritten}:
+        spoil(Path(other), "*.parquet")
+    february = table.read_days(day(32), day(59))
+    assert values(february, "close") == [5]
+    assert table.last_date(day(59)) == day(32)
+    february.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*month.* >= 2024-02-01", capsys.readouterr().out)
+
+
+def test_the_last_date_is_looked_for_month_by_month(spark, table):
+    table.upsert(closes(spark, {70: 3}))
+    found = [table.last_date(on) for on in (None, day(69), day(-1), day(-2))]
+    assert found == [day(70), day(0), day(-1), None]
+
+
+def test_a_published_table_is_read_by_name_alone(spark, warehouse):
+    warehouse[PRICES].replace(closes(spark, {-1: 1, 0: 2}))
+    for _ in range(2):
+        written = publish_feature_panel(warehouse)
+    found = Warehouse(spark, warehouse.root.path).read("feature_panel")
+    assert (found.dtypes, values(found, "close")) == (written.dtypes, [1, 2])
+    with pytest.raises(NoSuchTableError):
+        warehouse.read("tea_leaves")
+
+
 def test_a_frame_read_before_a_write_keeps_its_rows(spark, table):
     before = table.read()
     table.replace(closes(spark, {}))
