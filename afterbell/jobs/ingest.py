@@ -9,6 +9,8 @@ Valid tickers have four digits, so there are at most 20,000 units and frames of
 
 import logging
 import random
+import statistics
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -17,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
-from afterbell.functions.text import is_ticker, iso_date
+from afterbell.jobs.landing_index import LandingIndex
 from afterbell.operators import archive, coverage, reconciliation
 from afterbell.operators.coverage import UNIT_KEY
+from afterbell.schemas import no_rows
 from afterbell.sources import lists, vendor
 from afterbell.sources.tables import MarketData
 from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, PRICES, Warehouse
@@ -75,12 +78,11 @@ class IngestSummary:
         return ", ".join(parts)
 
 
-def _judged_units(plan: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
+def _judged_units(plan: DataFrame, landings: Sequence[LandingIndex]) -> DataFrame:
     """Planned units with their status. One undatable record makes a unit's answer untrustworthy."""
     faults = (
-        vendor.envelopes(landed)
-        .where(iso_date(F.col("date")).isNull() & is_ticker(F.col("stock_id")))
-        .groupBy(F.col("stock_id").alias("ticker"), "dataset")
+        reduce(DataFrame.union, (landing.faults() for landing in landings))
+        .groupBy(*UNIT_KEY)
         .agg(F.min("record_id").alias("fault"))
     )
     failed = ~F.col("skipped") & F.col("fault").isNotNull()
@@ -94,16 +96,26 @@ def _judged_units(plan: DataFrame, landed: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _due_rows(dataset: vendor.Dataset, landed: DataFrame, units: DataFrame) -> DataFrame:
+def _due_rows(landing: LandingIndex, units: DataFrame, end: date) -> DataFrame:
+    """The canonical rows of a dataset's sound units, each from its own start.
+
+    Most tickers resume on the same day. The scan is told that day, and which tickers need earlier
+    ones, so a single new ticker does not bring back everyone's history. ISO dates sort as text.
+    """
+    dataset = landing.dataset
     due = units.where((F.col("dataset") == dataset.name) & (F.col("status") == "ok"))
-    # ISO dates sort as text, so these bounds let the scan skip what was ingested long ago.
-    bounds = due.agg(F.min("start_date").cast("string"), F.max("end_date").cast("string")).first()
-    records = (
-        vendor.accepted(landed.where(F.col("date").between(*bounds)))
-        .join(F.broadcast(due.select("ticker", "start_date")), "ticker")
-        .where(F.col("date") >= F.col("start_date"))
+    due = due.select("ticker", "start_date")
+    if not (starts := dict(due.collect())):
+        return no_rows(units.sparkSession, CANONICAL[dataset.name].schema)
+    earliest, usual = min(starts.values()), statistics.mode(starts.values())
+    is_behind = F.col("stock_id").isin([ticker for ticker in starts if starts[ticker] < usual])
+    landed = (
+        landing.records(earliest, end)
+        .where(F.col("date").between(earliest.isoformat(), end.isoformat()))
+        .where((F.col("date") >= usual.isoformat()) | is_behind)
     )
-    return materialize(dataset.to_canonical(records))
+    records = vendor.accepted(landed).join(F.broadcast(due), "ticker")
+    return materialize(dataset.to_canonical(records.where(F.col("date") >= F.col("start_date"))))
 
 
 def fetch(
@@ -120,13 +132,18 @@ def fetch(
         raise ValueError(f"the start {start} lies after the end {end}")
     if tickers is None:
         tickers = lists.members(data.ticker_lists, lists.UNIVERSE)
-    landed = data.vendor_records
-    plan = coverage.fetch_plan(tickers, warehouse[INGEST_LOG].read(), start, end, force=force)
-    units = materialize(_judged_units(plan, landed))
-    parsed = in_parallel(
-        warehouse.spark,
-        (partial(_due_rows, dataset, landed[dataset.name], units) for dataset in vendor.DATASETS),
-    )
+    spark, log_rows = warehouse.spark, warehouse[INGEST_LOG].read()
+    plan = materialize(coverage.fetch_plan(tickers, log_rows, start, end, force=force))
+
+    def landing_of(dataset: vendor.Dataset) -> LandingIndex:
+        landing = LandingIndex(data, dataset, warehouse)
+        if not plan.where((F.col("dataset") == dataset.name) & ~F.col("skipped")).isEmpty():
+            landing.refresh()
+        return landing
+
+    landings = in_parallel(spark, (partial(landing_of, dataset) for dataset in vendor.DATASETS))
+    units = materialize(_judged_units(plan, landings))
+    parsed = in_parallel(spark, (partial(_due_rows, landing, units, end) for landing in landings))
     rows = {dataset.name: frame for dataset, frame in zip(vendor.DATASETS, parsed, strict=True)}
     keys = (frame.select("ticker", F.lit(name).alias("dataset")) for name, frame in rows.items())
     counts = reduce(DataFrame.union, keys).groupBy(*UNIT_KEY).agg(F.count("*").alias("n_rows"))

@@ -1,4 +1,4 @@
-"""Rebuilding the prices and flows tables from the raw archive alone."""
+"""Rebuilding the prices and flows tables from the raw archive."""
 
 import logging
 from collections import Counter
@@ -47,9 +47,10 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rebuild(archive_location: str, warehouse: Warehouse) -> RebuildSummary:
-    """Replace each table that the archive has rows for. Unknown datasets are skipped.
+    """Upsert the archive's rows into the store. Unknown datasets are skipped.
 
-    A table without archived rows is left alone, so a mistyped location cannot empty the store.
+    Stored rows that the archive lacks are kept, because the ingest log says that they have been
+    fetched. For a store with nothing but the archive's rows, rebuild into a new warehouse.
     """
     archived = read_archive(warehouse.spark, archive_location)
     top_folders = archived.groupBy("source", "dataset").count()
@@ -60,7 +61,7 @@ def rebuild(archive_location: str, warehouse: Warehouse) -> RebuildSummary:
     def load(dataset: str) -> None:
         spec = CANONICAL[dataset]
         own_rows = winners.where(F.col("dataset") == dataset)
-        warehouse[spec].replace(own_rows.select(spec.schema.names))
+        warehouse[spec].upsert(own_rows.select(spec.schema.names))
 
     loadable = CANONICAL.keys() & {pair.dataset for pair in pairs}
     in_parallel(warehouse.spark, (partial(load, dataset) for dataset in loadable))

@@ -83,7 +83,10 @@ def inventory(archive: DataFrame) -> DataFrame:
 
 
 def drift(winners: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Per dataset, ticker and year, how the store differs from what a rebuild would make of it."""
+    """Per dataset, ticker and year, what a rebuild would do to the store.
+
+    It confirms, changes and adds rows, and leaves alone those that the archive lacks.
+    """
     key, values = ["dataset", *BAR_KEY], F.struct(*chain(*_VALUES.values()))
     kept, archived = F.col("kept"), F.col("archived")
     return (
@@ -92,10 +95,10 @@ def drift(winners: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
         .join(winners.select(*key, values.alias("archived")), key, "full")
         .groupBy("dataset", "ticker", F.year("date").alias("year"))
         .agg(
-            F.count_if(kept == archived).alias("n_equal"),
-            F.count_if(kept != archived).alias("n_differ"),
-            F.count_if(archived.isNull()).alias("n_only_store"),
-            F.count_if(kept.isNull()).alias("n_only_archive"),
+            F.count_if(kept == archived).alias("n_confirmed"),
+            F.count_if(kept != archived).alias("n_changed"),
+            F.count_if(archived.isNull()).alias("n_unarchived"),
+            F.count_if(kept.isNull()).alias("n_added"),
         )
     )
 

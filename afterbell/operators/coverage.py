@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from afterbell.functions import series
 from afterbell.functions.instants import date_literal
 from afterbell.functions.text import is_ticker
 from afterbell.operators import calendar, intervals
@@ -139,3 +140,17 @@ def calendar_gaps(prices: DataFrame, flows: DataFrame) -> DataFrame:
         .join(days.toDF("gap_end", "end"), "end")
         .select(*UNIT_KEY, "gap_start", "gap_end", "n_days")
     )
+
+
+def price_holes(prices: DataFrame) -> DataFrame:
+    """Each trading day within a ticker's history without a close, and whether it ``had_bar``."""
+    days, day_no = calendar.DayIndex(prices), F.col("day_no")
+    skipped = (
+        days.number(prices.select("ticker", "date"))
+        .withColumn("first_missing", series.earlier(day_no) + 1)
+        .where(F.col("first_missing") < day_no)
+        .select("ticker", F.explode(F.sequence("first_missing", day_no - 1)).alias("missing"))
+    )
+    absent = days.date_of(skipped, "missing", "date").drop("missing")
+    blank = prices.where(F.col("close").isNull()).withColumn("had_bar", F.lit(True))
+    return blank.unionByName(absent.withColumn("had_bar", F.lit(False)), allowMissingColumns=True)

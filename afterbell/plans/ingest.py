@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
-from afterbell.jobs import ingest, positions, rebuild
+from afterbell.jobs import ingest, positions, rebuild, repair
 from afterbell.operators import archive, keyed
 from afterbell.plans.common import HISTORY_START, INGEST_END, new_warehouse
 from afterbell.schemas import BAR_KEY, FLOW_VALUES, PRICE_VALUES
@@ -85,7 +85,7 @@ def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stored rows a rebuild would keep, change, lose and add, without running it."""
+    """How many rows a rebuild would confirm, change, leave alone and add, without running it."""
     data = MarketData(spark, data_dir)
     winners = archive.winning_rows(archive.current_rows(data.raw_archive))
     return archive.drift(winners, {"prices": data.prices, "flows": data.flows})
@@ -101,6 +101,12 @@ def upsert_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().join(outcomes, list(BAR_KEY), "left").fillna("kept", "outcome")
 
 
+def price_gap_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill holes in the stored prices from the exchange; return each hole and what became of it."""
+    data = MarketData(spark, data_dir)
+    return repair.repair_prices(data.exchange_months, new_warehouse(data)).holes
+
+
 def positions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the holdings files that have no bad line; return the positions table."""
     data = MarketData(spark, data_dir)

@@ -15,7 +15,7 @@ days AS (
     FROM versions GROUP BY ALL
 )
 SELECT replace(table_name, 'institutional_', '') AS dataset, ticker, year(date)::INT AS year,
-       count(*) FILTER (kept AND archived AND n_versions = 1) AS n_equal,
-       count(*) FILTER (n_versions = 2) AS n_differ,
-       count(*) FILTER (NOT archived) AS n_only_store, count(*) FILTER (NOT kept) AS n_only_archive
+       count(*) FILTER (kept AND archived AND n_versions = 1) AS n_confirmed,
+       count(*) FILTER (n_versions = 2) AS n_changed,
+       count(*) FILTER (NOT archived) AS n_unarchived, count(*) FILTER (NOT kept) AS n_added
 FROM days GROUP BY ALL

@@ -27,10 +27,13 @@ def _members(body: Column) -> Column:
     """The members of a body as JSON text, or null unless it is exactly one JSON object.
 
     The JSON reader stops at the end of the first value. Reading the body as the first element of
-    a pair makes it go on, so that trailing garbage is noticed.
+    a pair makes it go on, so that trailing garbage is noticed. The second element holds the body's
+    hash, which a body cannot contain, so no garbage can pass for the end of the pair.
     """
-    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), _MEMBERS, _STRICT_JSON)
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    seal = F.md5(body)
+    wrapped = F.concat(F.lit("["), body, F.lit(',{"stat":"'), seal, F.lit('"}]'))
+    pair = F.from_json(wrapped, _MEMBERS, _STRICT_JSON)
+    return F.when((F.size(pair) == 2) & (F.get(pair, 1)["stat"] == seal), F.get(pair, 0))
 
 
 def _used_cells(cells: Column) -> Column:
@@ -121,7 +124,12 @@ def quotes(payloads: DataFrame) -> DataFrame:
     )
 
 
+def latest_quotes(quoted: DataFrame) -> DataFrame:
+    """Of some :func:`quotes`, the latest close and volume per ticker and date."""
+    latest = latest_per_key(quoted.dropna(subset="date"), BAR_KEY, "recency")
+    return latest.select(*BAR_KEY, "close", "volume")
+
+
 def closes(payloads: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The exchange's latest close and volume per ticker and date, optionally in a closed range."""
-    in_range = calendar.between(quotes(payloads).dropna(subset="date"), start, end)
-    return latest_per_key(in_range, BAR_KEY, "recency").select(*BAR_KEY, "close", "volume")
+    return latest_quotes(calendar.between(quotes(payloads), start, end))

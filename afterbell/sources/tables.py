@@ -1,5 +1,7 @@
 """The input tables of a data folder, read with their declared schemas."""
 
+import re
+from collections.abc import Sequence
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
@@ -10,17 +12,17 @@ from afterbell import schemas
 from afterbell.files import Folder
 
 
-def _parquet_schema(spark: SparkSession, path: str, **options: bool) -> StructType:
+def _parquet_schema(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> StructType:
     """The schema that all files share. Spark would otherwise take that of any one of them."""
-    one_file = spark.read.options(**options).parquet(path).schema
+    one_file = spark.read.options(**options).parquet(*paths).schema
     try:
-        all_files = spark.read.options(mergeSchema=True, **options).parquet(path).schema
+        all_files = spark.read.options(mergeSchema=True, **options).parquet(*paths).schema
     except Py4JJavaError as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-        raise schemas.SchemaError(f"{path}: the files disagree about a type") from error
+        raise schemas.SchemaError(f"{paths[0]}: the files disagree about a type") from error
     if strays := set(all_files.names) - set(one_file.names):
-        raise schemas.SchemaError(f"{path}: only some files have {sorted(strays)}")
+        raise schemas.SchemaError(f"{paths[0]}: only some files have {sorted(strays)}")
     return one_file
 
 
@@ -31,28 +33,49 @@ def _as_spelled(landed: StructType, schema: StructType, path: str) -> list[Struc
     return [fields[name] for name in schema.names]
 
 
-def check_parquet(spark: SparkSession, path: str, schema: StructType, **options: bool) -> None:
+def check_parquet(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str | bool
+) -> None:
     """Raise ``SchemaError`` unless the files agree and have the declared fields and types."""
-    landed = _as_spelled(_parquet_schema(spark, path, **options), schema, path)
+    landed = _as_spelled(_parquet_schema(spark, paths, **options), schema, paths[0])
     for found, declared in zip(landed, schema, strict=True):
         if found.dataType.simpleString() != declared.dataType.simpleString():
-            raise schemas.SchemaError(f"{path}: {found.simpleString()} is not {declared.dataType}")
-
-
-def read_landed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+            raise schemas.SchemaError(
+                f"{paths[0]}: {found.simpleString()} is not {declared.dataType}"
+            )
+
+
+def read_landed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files: Sequence[str] | None = None,
+    *,
+    checked: bool = False,
+) -> DataFrame:
     """Read records that an outside source landed as Parquet or, under ``*.json``, as JSON lines.
 
     A declared schema alone would turn a renamed field into nulls, and those nulls would then
     replace good rows. So a declared field that is missing, in any letter case, or that has another
     type raises ``SchemaError``. JSON has no types up front; a line that does not fit fails the job.
     Further fields are ignored.
+
+    With ``files``, only these files under ``path`` are opened. ``checked`` spares Parquet files
+    that have passed before a second look at their footers.
     """
+    paths, options = [path], {}
+    if files is not None and not files:
+        return schemas.no_rows(spark, schema)
+    if files and Folder(spark, path).exists():
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+        options = {"basePath": path}
     if not path.rstrip("/").endswith(".json"):
-        check_parquet(spark, path, schema)
-        return spark.read.schema(schema).parquet(path).select(schema.names)
-    landed = _as_spelled(spark.read.json(path).schema, schema, path)
-    typed = [StructField(field.name, schema[field.name.lower()].dataType) for field in landed]
-    return spark.read.json(path, StructType(typed), mode="FAILFAST").select(schema.names)
+        if not checked:
+            check_parquet(spark, paths, schema, **options)
+        return spark.read.load(paths, "parquet", schema, **options).select(schema.names)
+    landed = _as_spelled(spark.read.load(paths, "json", **options).schema, schema, path)
+    typed = StructType([StructField(one.name, schema[one.name.lower()].dataType) for one in landed])
+    return spark.read.load(paths, "json", typed, mode="FAILFAST", **options).select(schema.names)
 
 
 class MarketData:
@@ -70,9 +93,13 @@ class MarketData:
         rows = self.spark.read.schema(schema).parquet(self._folder / f"{table}.parquet")
         return rows.select(schema.names)
 
-    def _landed(self, table: str, schema: StructType) -> DataFrame:
+    def landing_path(self, table: str) -> str:
+        """Where the files of a landed table lie."""
         suffix = "json" if self._folder.has(f"{table}.json") else "parquet"
-        return read_landed(self.spark, self._folder / f"{table}.{suffix}", schema)
+        return self._folder / f"{table}.{suffix}"
+
+    def _landed(self, table: str, schema: StructType) -> DataFrame:
+        return read_landed(self.spark, self.landing_path(table), schema)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -138,3 +165,13 @@ class MarketData:
     def news(self) -> DataFrame:
         """Sightings of headlines, one per poll that saw them."""
         return self._landed("news", schemas.NEWS)
+
+    @cached_property
+    def company_accounts(self) -> DataFrame:
+        """Quarterly accounts, one row per filing."""
+        return self._landed("company_accounts", schemas.COMPANY_ACCOUNTS)
+
+    @cached_property
+    def model_replies(self) -> DataFrame:
+        """Recorded answers of a language model, one row per call about a sighting."""
+        return self._landed("model_replies", schemas.MODEL_REPLIES)

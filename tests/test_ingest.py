@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from afterbell import schemas
@@ -7,10 +8,24 @@ from afterbell.jobs import ingest
 from afterbell.jobs.positions import load_positions
 from afterbell.jobs.quarantine import quarantine_records
 from afterbell.jobs.rebuild import rebuild
-from afterbell.sources import lists
+from afterbell.jobs.repair import repair_prices
+from afterbell.plans.ingest import rebuild_preview
+from afterbell.sources import lists, vendor
 from afterbell.sources.tables import MarketData
 from afterbell.store.warehouse import ARCHIVE, FLOWS, INGEST_LOG, POSITIONS, PRICES, Warehouse
-from tests.builders import bars, day, flow_record, frame, listed, price_record, values, write_tables
+from tests.builders import (
+    arrow,
+    bars,
+    day,
+    flow_record,
+    frame,
+    listed,
+    price_record,
+    series,
+    spoil,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +99,63 @@ def test_a_stopped_run_is_repeated_and_the_archive_rebuilds_the_store(
     assert contents(rebuilt, PRICES, FLOWS) == contents(warehouse, PRICES, FLOWS)
 
 
+def test_a_run_opens_only_files_that_are_new_or_due(spark, warehouse, tmp_path):
+    def land(name, offset):
+        for dataset, record in ((vendor.PRICES, price_record), (vendor.FLOWS, flow_record)):
+            folder = tmp_path / f"vendor_{dataset.name}.parquet"
+            folder.mkdir(exist_ok=True)
+            rows = arrow(dataset.landed_schema, [record(offset, 1, date=day(offset).isoformat())])
+            pq.write_table(rows, folder / f"{name}.parquet")
+
+    def run(end):
+        options = {"start": day(0), "tickers": lists.named(spark, ["1000"]), "validate": False}
+        return ingest.ingest(MarketData(spark, str(tmp_path)), warehouse, end=day(end), **options)
+
+    land("first [1]", 0)
+    assert run(0).n_rows == {"prices": 1, "flows": 1}
+    spoil(tmp_path, "vendor_*/first*")
+    assert run(0).n_skipped == 2
+    land("second", 1)
+    assert run(1).n_rows == {"prices": 1, "flows": 1}
+    land("second", 2)
+    assert run(2).n_rows == {"prices": 1, "flows": 1}
+
+
+def test_a_rebuild_keeps_unarchived_rows_and_does_what_its_preview_says(spark, tmp_path):
+    key = {"source": "vendor", "dataset": "prices", "ticker": "1000"}
+    folder = write_tables(
+        tmp_path / "data",
+        prices=series(close=[1, 2, 3]),
+        institutional_flows=series(trust_net_shares=[7]),
+        raw_archive=[{**key, "row_id": n, "date": day(n), "close": 2} for n in (1, 2, 3)],
+    )
+    counts = ("dataset", "n_confirmed", "n_changed", "n_unarchived", "n_added")
+    preview = values(rebuild_preview(spark, folder), *counts)
+    assert preview == [("flows", 0, 0, 1, 0), ("prices", 1, 1, 1, 1)]
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), MarketData(spark, folder))
+    rebuild(f"{folder}/raw_archive.parquet", warehouse)
+    closes = [(day(offset), close) for offset, close in enumerate([1, 2, 2, 2])]
+    assert values(warehouse[PRICES].read(), "date", "close") == closes
+    assert values(warehouse[FLOWS].read(), "trust_net_shares") == [7]
+
+
+def test_a_repair_can_be_repeated_and_survives_a_rebuild(spark, tmp_path):
+    body = json.dumps({"data": [["113/01/01", *"00000", "3"]]})
+    blank = {"ticker": "1000", "date": day(0)}
+    folder = write_tables(
+        tmp_path / "data",
+        prices=[blank],
+        raw_archive=[{"row_id": 1, "source": "webfeed", "dataset": "prices", **blank}],
+        exchange_months=[{"payload_id": 1, "ticker": "1000", "month_start": day(0), "body": body}],
+    )
+    data = MarketData(spark, folder)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), data)
+    assert [repair_prices(data.exchange_months, warehouse).holes.count() for _ in "12"] == [1, 0]
+    rebuild(warehouse.root / ARCHIVE.name, warehouse)
+    assert values(warehouse[PRICES].read(), "close") == [3]
+
+
 def test_a_range_that_ends_before_it_starts_is_refused(data, warehouse):
     with pytest.raises(ValueError, match="after the end"):
         ingest.ingest(data, warehouse, start=day(3), end=day(0))

@@ -99,6 +99,7 @@ def test_answers_of_the_wrong_shape_are_not_taken_for_empty_ones(spark):
         '{"stat": 404}': "refused",
         '{"stat": "OK"}, {"stat": "OK"}': "not_json",
         '{"stat": "OK"}]': "not_json",
+        '{"stat": "OK"},{}]junk': "not_json",
         '"OK"': "not_json",
         '{"fields": "none"}': "empty",
     }
