@@ -21,6 +21,12 @@ def utc_day(instant: Column | str, shift: timedelta = timedelta(0)) -> Column:
     return F.date_from_unix_date(F.floor(seconds / _DAY.total_seconds()).cast("int"))
 
 
+def utc_month_start(instant: Column | str) -> Column:
+    """The instant at which the UTC month of ``instant`` begins."""
+    first_day = F.unix_date(F.trunc(utc_day(instant), "month"))
+    return F.timestamp_seconds(first_day.cast("long") * int(_DAY.total_seconds()))
+
+
 def exchange_day(instant: Column | str) -> Column:
     """The day of ``instant`` in the exchange's local time."""
     return utc_day(instant, UTC_OFFSET)

@@ -11,6 +11,7 @@ from afterbell.functions.indicators import daily_return
 from afterbell.functions.numeric import or_zero
 from afterbell.operators import portfolio
 from afterbell.operators.overlap import count_partners
+from afterbell.operators.skew import lookup_join
 
 LOWEST_SCORE, HIGHEST_SCORE = 1, 10
 ESCALATION_SCORE = 7
@@ -24,6 +25,13 @@ def story_id() -> Column:
     return F.sha2(F.nullif("url", F.lit("")), 256)
 
 
+def addressed(polls: DataFrame) -> DataFrame:
+    """The polls, in which a headline without an address gets one made from its source and text."""
+    digest = F.sha2(F.to_json(F.struct("source", "headline")), 256)
+    made_up = F.when(F.col("headline") != "", F.concat(F.lit("urn:headline:"), digest))
+    return polls.withColumn("url", F.coalesce(F.nullif("url", F.lit("")), made_up))
+
+
 def sighted(polls: DataFrame) -> DataFrame:
     """The polled rows that have an address, with the columns that a story keeps."""
     return polls.where(F.col("url") != "").select(
@@ -67,7 +75,8 @@ def exposure(alerts: DataFrame, tracked: DataFrame, holdings: DataFrame) -> Data
 
     Stories that name the same tickers are worked out once.
     """
-    topic = F.sha2(F.to_json(F.array_sort(F.array_distinct(F.array_compact("tickers")))), 256)
+    tickers = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("tickers", F.array()))))
+    topic = F.sha2(F.to_json(tickers), 256)
     alerts = materialize(alerts.withColumn("topic", topic))
     topics = materialize(
         alerts.groupBy("topic").agg(
@@ -84,7 +93,7 @@ def exposure(alerts: DataFrame, tracked: DataFrame, holdings: DataFrame) -> Data
         .join(reach, "topic_no", "left")
     )
     return (
-        alerts.join(described, "topic", "left")
+        lookup_join(alerts, described, ["topic"], spread_by=["url"], how="left")
         .fillna({"tracked_tickers": "", "n_portfolios": 0})
         .drop("topic", "topic_no")
     )

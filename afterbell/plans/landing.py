@@ -27,7 +27,7 @@ def parse_exchange_months(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the vendor records with a bad ticker or date; return the quarantine table."""
     data = MarketData(spark, data_dir)
-    return quarantine_records(data.vendor_records, new_warehouse(data)).records
+    return quarantine_records(data.vendor_records, new_warehouse(data)).records.drop("fetched_at")
 
 
 def exchange_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from afterbell import schemas
 from afterbell.functions.numeric import or_zero, thousands_to_shares
 from afterbell.functions.text import is_ticker, iso_date
 from afterbell.operators.keyed import latest_per_key
+from afterbell.operators.skew import lookup_join
 from afterbell.schemas import BAR_KEY, assert_schema
 
 # The vendor's investor names that make up each flow series.
@@ -62,6 +63,7 @@ def rejected(landed: Mapping[str, DataFrame]) -> DataFrame:
             F.col("date").alias("date_text"),
             (~is_ticker(F.col("stock_id"))).alias("bad_ticker"),
             iso_date(F.col("date")).isNull().alias("bad_date"),
+            "fetched_at",
         )
         .where(F.col("bad_ticker") | F.col("bad_date"))
         .distinct()
@@ -132,7 +134,9 @@ def live_price_records(records: DataFrame) -> DataFrame:
 def live_flow_records(records: DataFrame) -> DataFrame:
     """The accepted flow records that can still decide a day: those of its latest fetch."""
     latest = records.groupBy(*BAR_KEY).agg(F.max("fetch_id").alias("fetch_id"))
-    return records.distinct().join(latest, latest.columns, "left_semi")
+    return lookup_join(
+        records.distinct(), latest, latest.columns, spread_by=["record_id"], how="left_semi"
+    )
 
 
 @dataclass(frozen=True)

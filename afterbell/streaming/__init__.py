@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files land.
 
-None of them uses a watermark, because a restatement counts however late it comes. Their state
-lives in warehouse tables, and every batch is merged in a way that ignores order and repetition,
-so a batch that is run again after a crash changes nothing.
+None of them uses a watermark, because a restatement counts however late it comes. A batch
+reads and writes only the partitions that its rows touch, and is merged in a way that ignores order
+and repetition, so a batch that is run again after a crash changes nothing.
 """

@@ -1,8 +1,8 @@
 """Keeping every ticker's latest indicators current as bars arrive, in any order.
 
-The indicators depend on a ticker's whole history, but a batch should not have to read it. So each
-year of a ticker is condensed into one summary row. A batch redoes the years it touches, and the
-latest values follow from a ticker's few dozen summaries.
+The indicators depend on a ticker's whole history, but a batch should not have to read it. So a
+ticker's bars are condensed into one summary per month, and those into one per year. A batch redoes
+the months and years it touches, and the latest values follow from a ticker's few dozen years.
 """
 
 from functools import partial
@@ -12,12 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell import schemas
+from afterbell.execution import materialize
 from afterbell.functions import series
 from afterbell.functions.numeric import growth, or_zero
 from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import BAR_KEY
 from afterbell.store.table import TableSpec
-from afterbell.store.warehouse import BAR_JOURNAL, LATEST_INDICATORS, Warehouse
+from afterbell.store.warehouse import (
+    BAR_JOURNAL,
+    LATEST_INDICATORS,
+    Warehouse,
+    by_ticker_group,
+    by_year,
+)
 from afterbell.streaming.runner import Landing
 
 _SMA_BARS = 20
@@ -33,56 +40,56 @@ def _gain(change: Column) -> Column:
     return F.greatest(change, F.lit(0.0))
 
 
-def summarize_years(bars: DataFrame) -> DataFrame:
-    """One row per ticker and year, with all that later bars need to know about that year."""
-    newest_first = Window.partitionBy("ticker", "year").orderBy(F.desc("date"))
-    age, change = F.col("age"), F.col("change")
-    recent = F.collect_list(F.when(age < _SMA_BARS, F.struct("date", "close")))
-    return (
-        bars.withColumn("year", F.year("date"))
-        .withColumns(
-            {
-                "age": F.row_number().over(newest_first) - 1,
-                "change": or_zero(F.col("close") - F.lead("close").over(newest_first)),
-            }
-        )
-        .groupBy("ticker", "year")
-        .agg(
-            F.max("date").alias("date"),
-            F.count("*").alias("n_bars"),
-            F.min_by("close", "date").alias("first_close"),
-            F.max_by("close", "date").alias("close"),
-            F.max_by("adj_close", "date").alias("adj_close"),
-            F.max("adj_close").alias("peak"),
-            F.sum(_gain(change) * _fade(age)).alias("gains"),
-            F.sum(F.abs(change) * _fade(age)).alias("moves"),
-            recent.alias("recent"),
-        )
+def _as_summaries(bars: DataFrame) -> DataFrame:
+    """Each bar as the summary of a stretch of one bar."""
+    return bars.withColumns(
+        {
+            "n_bars": F.lit(1),
+            "first_close": F.col("close"),
+            "peak": F.col("adj_close"),
+            "gains": F.lit(0.0),
+            "moves": F.lit(0.0),
+            "recent": F.array(F.struct("date", "close")),
+        }
     )
 
 
-def latest_from_years(years: DataFrame) -> DataFrame:
-    """Each ticker's close, 20-bar average, RSI and drawdown on its latest bar."""
-    n_bars = F.col("n_bars")
-    turn_of_year = or_zero(F.col("first_close") - series.earlier("close")) * _fade(n_bars - 1)
-    later_years = series.by_ticker().rowsBetween(1, Window.unboundedFollowing)
-    weight = _fade(or_zero(F.sum(n_bars).over(later_years)))
-    weighted = years.withColumns(
+def _merged(summaries: DataFrame, key: list[str]) -> DataFrame:
+    """One summary per key, with all that later bars need to know about its stretches."""
+    in_order, n_bars = Window.partitionBy(*key).orderBy("date"), F.col("n_bars")
+    turn = or_zero(F.col("first_close") - F.lag("close").over(in_order)) * _fade(n_bars - 1)
+    weight = _fade(or_zero(F.sum(n_bars).over(in_order.rowsBetween(1, Window.unboundedFollowing))))
+    weighted = summaries.withColumns(
         {
-            "gains": (F.col("gains") + _gain(turn_of_year)) * weight,
-            "moves": (F.col("moves") + F.abs(turn_of_year)) * weight,
+            "gains": (F.col("gains") + _gain(turn)) * weight,
+            "moves": (F.col("moves") + F.abs(turn)) * weight,
         }
     )
-    closes = F.slice(F.sort_array(F.flatten(F.collect_list("recent"))), -_SMA_BARS, _SMA_BARS)
-    mean = F.aggregate(closes["close"], F.lit(0.0), lambda so_far, x: so_far + x) / _SMA_BARS
-    strength = 100 * F.try_divide(F.sum("gains"), F.sum("moves"))
-    return weighted.groupBy("ticker").agg(
+    newest_first = F.sort_array(F.flatten(F.collect_list("recent")), asc=False)
+    return weighted.groupBy(*key).agg(
         F.max("date").alias("date"),
         F.sum(n_bars).alias("n_bars"),
+        F.min_by("first_close", "date").alias("first_close"),
         F.max_by("close", "date").alias("close"),
-        F.when(F.sum(n_bars) >= _SMA_BARS, mean).alias("sma20"),
-        F.when(F.sum(n_bars) >= _RSI_BARS, strength).alias("rsi14"),
-        growth(F.max_by("adj_close", "date"), F.max("peak")).alias("drawdown"),
+        F.max_by("adj_close", "date").alias("adj_close"),
+        F.max("peak").alias("peak"),
+        F.sum("gains").alias("gains"),
+        F.sum("moves").alias("moves"),
+        F.slice(newest_first, 1, _SMA_BARS).alias("recent"),
+    )
+
+
+def _indicators(histories: DataFrame) -> DataFrame:
+    """Each ticker's close, 20-bar average, RSI and drawdown, from the summary of all its bars."""
+    total = F.aggregate(F.col("recent.close"), F.lit(0.0), lambda so_far, close: so_far + close)
+    n_bars = F.col("n_bars")
+    return histories.select(
+        *BAR_KEY,
+        n_bars,
+        "close",
+        F.when(n_bars >= _SMA_BARS, total / _SMA_BARS).alias("sma20"),
+        F.when(n_bars >= _RSI_BARS, 100 * F.try_divide("gains", "moves")).alias("rsi14"),
+        growth("adj_close", "peak").alias("drawdown"),
     )
 
 
@@ -92,18 +99,20 @@ def _current_bars(journal: DataFrame) -> DataFrame:
 
 
 def apply_batch(arrived: DataFrame, warehouse: Warehouse) -> None:
-    """Journal a batch of bars, redo the years it touches and rewrite the latest values."""
+    """Journal a batch of bars, and redo the months, years and latest values that it touches."""
     journal = warehouse[BAR_JOURNAL]
     journal.compact(_current_bars)
     appended = journal.append(arrived.select(BAR_JOURNAL.schema.names))
 
-    key, year = ["ticker", "year"], F.year("date").alias("year")
-    touched = appended.rows.select("ticker", year).distinct()
-    affected = appended.partitions.select("*", year).join(touched, key, "left_semi")
-    redone = summarize_years(_current_bars(affected))
-    table = warehouse[TableSpec("indicator_years", redone.schema, tuple(key))]
-    years = table.replace(redone.unionByName(table.read().join(touched, key, "left_anti")))
-    warehouse[LATEST_INDICATORS].replace(latest_from_years(years))
+    summaries, key = _as_summaries(_current_bars(appended.partitions)), ["ticker", "period"]
+    for unit, layout in {"month": by_year("period"), "year": by_ticker_group}.items():
+        period = F.trunc("date", unit)
+        touched = appended.rows.select("ticker", period.alias("period"))
+        affected = summaries.withColumn("period", period).join(touched, key, "left_semi")
+        redone = _merged(affected, key)
+        spec = TableSpec(f"{unit}_summaries", redone.schema, tuple(key), layout)
+        summaries = warehouse[spec].revise(materialize(redone))
+    warehouse[LATEST_INDICATORS].upsert(materialize(_indicators(_merged(summaries, ["ticker"]))))
 
 
 def start_indicators(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -1,39 +1,85 @@
-"""The news watch: stories and alerts from headlines as the polls land."""
+"""The news watch: stories and alerts from headlines as the polls land.
+
+Stories have no bound, so a batch must not search the stored ones. Instead the stream keeps each
+story's first sighting in Spark's keyed state, with the months in which it was seen. That tells a
+batch which stories are new, and in which folders the others can be.
+"""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell import schemas
-from afterbell.execution import in_parallel
-from afterbell.jobs.news import record_sightings, story_changes
+from afterbell.execution import in_parallel, materialize
+from afterbell.functions.instants import utc_month_start
+from afterbell.jobs.news import record_sightings
 from afterbell.operators import news
 from afterbell.store.warehouse import ALERTS, SIGHTINGS, STORIES, Warehouse
-from afterbell.streaming.runner import Landing
+from afterbell.streaming.runner import Landing, checkpoint_name
+
+_STREAM = "news"
+
 
+def _with_story_changes(polls: DataFrame) -> DataFrame:
+    """The stream of polls, and a row with ``months`` whenever a story's first sighting changes."""
+    sightings = news.sighted(polls)
+    # In a stream this is the time of the batch, and stays the same when the batch is run again.
+    stamped = sightings.withColumn("batch", F.current_timestamp())
+    order = ["fetched_at", "news_id", "batch"]
+    values = [name for name in sightings.columns if name not in ("url", *order)]
+    states = stamped.groupBy("url").agg(
+        F.min(F.struct(*order, *values)).alias("first"),
+        F.min("batch").alias("first_batch"),
+        F.max("batch").alias("last_batch"),
+        F.collect_set(utc_month_start("fetched_at")).alias("months"),
+    )
+    changes = states.where(F.col("first.batch") == F.col("last_batch")).select(
+        "url", "first.*", "months", (F.col("first_batch") == F.col("last_batch")).alias("is_new")
+    )
+    polled = polls.select("url", "news_id", "fetched_at")
+    return changes.unionByName(polled, allowMissingColumns=True)
 
-def apply_batch(polls: DataFrame, warehouse: Warehouse, threshold: int) -> None:
-    """Merge a batch of polls into the news tables and alert on its high-impact stories.
+
+def apply_batch(batch: DataFrame, warehouse: Warehouse, threshold: int) -> None:
+    """Merge a batch into the news tables and alert on its high-impact stories.
 
     An alert is never withdrawn or repeated, even if an earlier sighting of its story comes late.
     """
+    batch = materialize(batch.withColumn("story_id", news.story_id()))
+    changes = batch.where(F.col("months").isNotNull())
+    seen_in = changes.select(F.explode("months").alias("fetched_at"))
 
     def update_stories() -> None:
-        changes = story_changes(polls, warehouse)
-        # Alerts go first: once the stories are stored, a repeated batch no longer sees a change.
-        warehouse[ALERTS].append_new(news.escalated(changes, threshold).select(ALERTS.schema.names))
-        warehouse[STORIES].upsert(changes)
+        stories, is_new = warehouse[STORIES], F.col("is_new")
+        stories.append_new(changes.where(is_new).select(STORIES.schema.names), near=seen_in)
+        stories.upsert(changes.where(~is_new).select(STORIES.schema.names), near=seen_in)
 
-    in_parallel(warehouse.spark, [partial(record_sightings, polls, warehouse), update_stories])
+    alerts = news.escalated(changes, threshold).select(ALERTS.schema.names)
+    in_parallel(
+        warehouse.spark,
+        [
+            partial(record_sightings, batch.where(F.col("months").isNull()), warehouse),
+            partial(warehouse[ALERTS].append_new, alerts, near=seen_in),
+            update_stories,
+        ],
+    )
 
 
 def start_watch(
     landing: Landing, warehouse: Warehouse, threshold: int = news.ESCALATION_SCORE
 ) -> StreamingQuery:
-    """Start or resume the stream of polled headlines."""
+    """Start or resume the stream of polled headlines.
+
+    The state knows only stories that came through the stream, so a warehouse that has others is
+    refused. To carry a history over, land its polls in the folder of a new warehouse's watch.
+    """
+    if warehouse[STORIES].folders() and not warehouse.root.has(checkpoint_name(_STREAM)):
+        raise ValueError("the warehouse has stories that did not come through the news watch")
+    rows = _with_story_changes(landing.read(warehouse.spark, schemas.NEWS))
     apply = partial(apply_batch, warehouse=warehouse, threshold=threshold)
-    return landing.start(landing.read(warehouse.spark, schemas.NEWS), apply, warehouse, "news")
+    return landing.start(rows, apply, warehouse, _STREAM)
 
 
 def watch_counts(warehouse: Warehouse, threshold: int = news.ESCALATION_SCORE) -> DataFrame:

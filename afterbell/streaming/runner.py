@@ -14,6 +14,11 @@ from afterbell.sources.tables import check_parquet
 from afterbell.store.warehouse import Warehouse
 
 
+def checkpoint_name(stream: str) -> str:
+    """Where in a warehouse a stream keeps its progress and its state."""
+    return f"_checkpoints/{stream}"
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which finished files appear, and the pace at which to take them.
@@ -30,7 +35,7 @@ class Landing:
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The landed rows as a stream. Parquet files already there are checked for drift."""
         if self.file_format == "parquet" and self._has_files(spark, schema):
-            check_parquet(spark, self.path, schema, recursiveFileLookup=True)
+            check_parquet(spark, [self.path], schema, recursiveFileLookup=True)
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         reader = spark.readStream.schema(schema).options(mode="FAILFAST", **options)
         return reader.load(self.path, self.file_format)
@@ -45,7 +50,8 @@ class Landing:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(lambda batch, _: apply(batch))
-            .option("checkpointLocation", warehouse.root / f"_checkpoints/{name}")
+            .outputMode("update")
+            .option("checkpointLocation", warehouse.root / checkpoint_name(name))
             .trigger(**trigger)
             .start()
         )

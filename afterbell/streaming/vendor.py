@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from afterbell.execution import in_parallel, materialize
+from afterbell.operators.skew import lookup_join
 from afterbell.schemas import BAR_KEY
 from afterbell.sources import vendor
 from afterbell.store.table import TableSpec
-from afterbell.store.warehouse import CANONICAL, QUARANTINE, Warehouse, by_year
+from afterbell.store.warehouse import CANONICAL, QUARANTINE, Warehouse, by_month
 from afterbell.streaming.runner import Landing
 
 
 def _merge(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
     records, day = vendor.accepted(landed), list(BAR_KEY)
-    spec = TableSpec(f"{dataset.name}_journal", records.schema, (*day, "record_id"), by_year())
+    spec = TableSpec(f"{dataset.name}_journal", records.schema, (*day, "record_id"), by_month())
     journal = warehouse[spec]
     journal.compact(dataset.live_records)
     appended = journal.append(records)
-    affected = appended.partitions.join(appended.rows.select(day).distinct(), day, "left_semi")
+    days = appended.rows.select(day).distinct()
+    affected = lookup_join(appended.partitions, days, day, spread_by=["record_id"], how="left_semi")
     warehouse[CANONICAL[dataset.name]].upsert(materialize(dataset.to_canonical(affected)))
 
 

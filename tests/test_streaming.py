@@ -1,10 +1,13 @@
+from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from afterbell import schemas
+from afterbell.jobs.news import load_polls
 from afterbell.sources import vendor
 from afterbell.sources.tables import MarketData
 from afterbell.store.table import Table
@@ -13,7 +16,18 @@ from afterbell.streaming.indicators import start_indicators
 from afterbell.streaming.news import start_watch, watch_counts
 from afterbell.streaming.runner import Landing
 from afterbell.streaming.vendor import start_ingest
-from tests.builders import arrow, bars, day, flow_record, price_record, sighting, values
+from tests.builders import (
+    LANDED_AT,
+    arrow,
+    bars,
+    day,
+    flow_record,
+    frame,
+    price_record,
+    sighting,
+    spoil,
+    values,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -36,7 +50,7 @@ def land(tmp_path):
 
 
 def crash_at_the_next_upsert(monkeypatch, start):
-    def crash(*_):
+    def crash(*_, **__):
         raise OSError("the disk is gone")
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
@@ -100,3 +114,50 @@ def test_a_story_alerts_once_through_a_crash_and_a_late_sighting(land, warehouse
     assert values(warehouse[STORIES].read(), "url", "news_id") == [("a", 1)]
     counts = watch_counts(warehouse).orderBy("window_start").drop("window_start")
     assert [tuple(row) for row in counts.collect()] == [(1, 1, 1), (2, 0, 0)]
+
+
+def vendor_deliveries():
+    def records(number, when):
+        fields = {"date": when.isoformat(), "fetched_at": LANDED_AT.replace(month=when.month)}
+        return [price_record(number, 1, **fields), price_record(-number, 1, stock_id="", **fields)]
+
+    start = partial(start_ingest, dataset=vendor.PRICES)
+    return start, schemas.VENDOR_PRICES, records(1, day(0)), records(2, day(31))
+
+
+@pytest.mark.parametrize(
+    ("start", "schema", "history", "unrelated"),
+    [
+        vendor_deliveries(),
+        (start_indicators, schemas.PRICES, bars([1]), [{"ticker": "3000", "date": day(-1)}]),
+        (
+            start_watch,
+            schemas.NEWS,
+            [sighting(1, "old", impact_score=9)],
+            [sighting(2, "new", 60 * 24 * 40, impact_score=9)],
+        ),
+    ],
+    ids=["vendor", "indicators", "news"],
+)
+def test_a_batch_reads_no_unrelated_partition(
+    land, warehouse, monkeypatch, start, schema, history, unrelated
+):
+    monkeypatch.setattr("afterbell.store.table._FOLDERS_PER_PILE", 32)
+    root = Path(warehouse.root.path)
+    start(land(schema, *history), warehouse=warehouse).awaitTermination()
+    files = len(list(root.glob("**/*.parquet")))
+    spoil(root, "**/*.parquet")
+    start(land(schema, *unrelated), warehouse=warehouse).awaitTermination()
+    assert len(list(root.glob("**/*.parquet"))) == 2 * files
+
+
+def test_a_late_sighting_moves_its_story_out_of_a_later_month(land, warehouse):
+    for poll in (sighting(2, "a"), sighting(1, "a", -60 * 24 * 90), sighting(3, "a", 5)):
+        start_watch(land(schemas.NEWS, poll), warehouse).awaitTermination()
+    assert values(warehouse[STORIES].read(), "news_id") == [1]
+
+
+def test_the_watch_refuses_stories_that_its_state_does_not_know(spark, land, warehouse):
+    load_polls(frame(spark, schemas.NEWS, [sighting(1, "a")]), warehouse)
+    with pytest.raises(ValueError, match="did not come through"):
+        start_watch(land(schemas.NEWS), warehouse)
