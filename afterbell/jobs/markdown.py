@@ -1,4 +1,4 @@
-"""The daily report as a page to read."""
+"""Reports as pages to read."""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -19,10 +19,17 @@ TITLES = {
     "watchlist_features": "Watchlist",
     "data_health": "Data health",
 }
+BRIEFING_TITLES = {
+    "breadth": "Advancers and decliners",
+    "trust_flows": "Largest trust buys and sells",
+    "gaps": "Gaps in the data",
+    "validation": "Closes checked against the exchange",
+    "mismatches": "Closes that the exchange does not confirm",
+}
 PORTFOLIO_TITLES = {"holdings_valuation": "Holdings", "portfolio_totals": "Portfolio total"}
 
-_ROW_ORDER = ("dataset", "side", "place", "ticker")
-_PERCENT_MARKERS = ("ret_", "pct", "dist_", "_move", "_score", "_share")
+_ROW_ORDER = ("list_name", "status", "dataset", "side", "place", "ticker")
+_PERCENT_MARKERS = ("ret_", "pct", "dist_", "_move", "_score", "_share", "_return", "_rate")
 
 
 def _cell(column: str, value: Any) -> str:
@@ -40,10 +47,11 @@ def _cell(column: str, value: Any) -> str:
     return " ".join(str(value).split()).replace("|", r"\|")
 
 
-def _table(rows: Sequence[Row]) -> str:
+def table(rows: Sequence[Row]) -> str:
+    """Rows as a Markdown table, in a fixed order."""
     if not rows:
         return "Nothing to show."
-    columns = list(rows[0].asDict())
+    columns = [name for name in rows[0].asDict() if name != "portfolio_id"]
     ordered = sorted(rows, key=lambda row: [row[name] for name in _ROW_ORDER if name in columns])
     grid = [
         [column.replace("_", " ") for column in columns],
@@ -56,7 +64,7 @@ def _table(rows: Sequence[Row]) -> str:
 def render(as_of: date, sections: Mapping[str, Sequence[Row]]) -> str:
     """A Markdown page with one table per section. The same rows always give the same page."""
     blocks = [f"# Market report for {as_of.isoformat()}"]
-    for name, title in (TITLES | PORTFOLIO_TITLES).items():
+    for name, title in (TITLES | BRIEFING_TITLES | PORTFOLIO_TITLES).items():
         if name in sections:
-            blocks += [f"## {title}", _table(sections[name])]
+            blocks += [f"## {title}", table(sections[name])]
     return "\n\n".join(blocks) + "\n"

@@ -1,18 +1,17 @@
 """The daily market report: one feature snapshot, cut into sections and written under its date."""
 
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.execution import in_parallel, materialize
+from afterbell.execution import materialize
 from afterbell.jobs import markdown
 from afterbell.operators import breadth, calendar, coverage, features, portfolio, screens
 from afterbell.sources import lists
 from afterbell.sources.tables import MarketData
-from afterbell.store.warehouse import FLOWS, INGEST_LOG, PRICES, Warehouse
+from afterbell.store.warehouse import FLOWS, INGEST_LOG, PRICES, Sections, Warehouse
 
 
 @dataclass(frozen=True)
@@ -39,7 +38,6 @@ SECTIONS = {
     "data_health": Section(("dataset",), "stale_days"),
 }
 
-_SCREENS = {screen.__name__: screen for screen in screens.MARKET_SCREENS}
 _FEATURES = sorted(
     {
         *screens.features_read(*screens.MARKET_SCREENS),
@@ -57,24 +55,22 @@ class Report:
 
     as_of: date
     regime: str
-    sections: dict[str, DataFrame]
+    sections: Sections
     markdown_path: str
 
     def overview(self) -> DataFrame:
         """All sections in one frame: each row's key as text, its place and its main figure."""
-
-        def lines(name: str) -> DataFrame:
-            rows, section = self.sections[name], SECTIONS[name]
-            place = F.col("place") if "place" in rows.columns else F.lit(None).cast("int")
-            return rows.select(
-                F.lit(name).alias("section"),
-                F.concat_ws(":", *section.key).alias("item"),
-                place.alias("place"),
-                F.col(section.figure).cast("double").alias("value"),
-            )
-
-        return reduce(DataFrame.union, map(lines, SECTIONS)).select(
-            F.lit(self.as_of).alias("report_date"), F.lit(self.regime).alias("regime"), "*"
+        rows = self.sections.rows
+        ranked = [name for name in SECTIONS if "place" in rows.schema[name].dataType.names]
+        keys = (f"{name}.{column}" for name, section in SECTIONS.items() for column in section.key)
+        figures = (f"{name}.{section.figure}" for name, section in SECTIONS.items())
+        return rows.where(F.col("section").isin(*SECTIONS)).select(
+            F.lit(self.as_of).alias("report_date"),
+            F.lit(self.regime).alias("regime"),
+            "section",
+            F.concat_ws(":", *keys).alias("item"),
+            F.coalesce(*(f"{name}.place" for name in ranked)).alias("place"),
+            F.coalesce(*figures).alias("value"),
         )
 
 
@@ -83,45 +79,53 @@ def report_folder(as_of: date) -> str:
     return f"reports/{as_of.isoformat()}"
 
 
-class _Edition:
+def report_day(warehouse: Warehouse, on: date | None) -> date:
+    """The last trading day up to ``on``; raises ``NoPricesError`` if there is none."""
+    if (as_of := warehouse[PRICES].last_date(on)) is None:
+        raise calendar.NoPricesError(on)
+    return as_of
+
+
+class Edition:
     """The sections of one date, all cut from one pass over the lookback of the tracked tickers."""
 
-    def __init__(self, data: MarketData, warehouse: Warehouse, on: date | None) -> None:
-        self._data, self._warehouse = data, warehouse
-        prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
-        self.as_of = calendar.require_trading_day(prices, on)
+    def __init__(self, data: MarketData, warehouse: Warehouse, as_of: date) -> None:
+        self._warehouse, self._as_of = warehouse, as_of
+        since = as_of - timedelta(days=features.LOOKBACK_DAYS)
+        prices, flows = (warehouse[spec].read_days(since, as_of) for spec in (PRICES, FLOWS))
         tracked = lists.tracked(data.ticker_lists, data.holdings)
-        latest = features.latest_features(prices, flows, self.as_of, _FEATURES, tracked)
-        self._latest = materialize(latest.join(tracked, "ticker"))
-        self.written: dict[str, DataFrame] = {}
-
-    def _write(self, name: str, rows: DataFrame) -> DataFrame:
-        path = f"{report_folder(self.as_of)}/{name}"
-        self.written[name] = self._warehouse.publish(path, rows, SECTIONS[name].key)
-        return self.written[name]
-
-    def _listed(self, list_name: str) -> DataFrame:
-        return features.traded_on(self._latest, self.as_of).where(list_name)
-
-    def _market_section(self, name: str) -> DataFrame:
-        match name:
-            case "market_regime":
-                return breadth.regime_on(self._listed(lists.UNIVERSE), self.as_of)
-            case "watchlist_features":
-                return self._listed(lists.WATCHLIST).select("ticker", *screens.WATCHLIST_FEATURES)
-            case "data_health":
-                return coverage.data_health(self._warehouse[INGEST_LOG].read(), self.as_of)
-        rows = _SCREENS[name](self._listed(lists.UNIVERSE)).drop("date")
-        return rows.where(F.col("investor") == "foreign") if "investor" in rows.columns else rows
-
-    def write_market_section(self, name: str) -> list[Row]:
-        """Write a section of the page and return its rows: at most one per ticker and side."""
-        return self._write(name, self._market_section(name)).collect()
-
-    def write_portfolios(self) -> None:
-        """Write the sections that grow with the holdings."""
-        valued = portfolio.valuation(self._data.holdings, self._latest, self.as_of)
-        self._write("portfolio_totals", portfolio.totals(self._write("holdings_valuation", valued)))
+        latest = features.latest_features(prices, flows, as_of, _FEATURES, tracked)
+        latest = materialize(latest.join(tracked, "ticker"))
+        # One row per ticker of one day. In a single partition, no ranking needs a shuffle.
+        traded = features.traded_on(latest, as_of).coalesce(1)
+        universe, watched = traded.where(lists.UNIVERSE), traded.where(lists.WATCHLIST)
+        valued = portfolio.valuation(data.holdings, latest, as_of)
+        screened = {one.__name__: one(universe).drop("date") for one in screens.MARKET_SCREENS}
+        self.top_flows = screened["top_institutional_flows"]
+        self.sections = screened | {
+            "top_institutional_flows": self.top_flows.where(F.col("investor") == "foreign"),
+            "market_regime": breadth.regime_on(universe, as_of),
+            "watchlist_features": watched.select("ticker", *screens.WATCHLIST_FEATURES),
+            "data_health": coverage.data_health(warehouse[INGEST_LOG].read(), as_of),
+            "holdings_valuation": valued,
+            "portfolio_totals": portfolio.totals(valued),
+        }
+
+    def publish(self, portfolio_id: int | None, **further: DataFrame) -> Report:
+        """Write all sections in one job, then read those of the page in another and write it.
+
+        The page has a few rows per ticker at most: the market's sections and one portfolio.
+        """
+        warehouse, as_of = self._warehouse, self._as_of
+        written = warehouse.publish_sections(report_folder(as_of), self.sections | further)
+        owner = F.coalesce(*(f"{name}.portfolio_id" for name in markdown.PORTFOLIO_TITLES))
+        hidden = markdown.PORTFOLIO_TITLES if portfolio_id is None else ()
+        page = {name: [] for name in self.sections | further if name not in hidden}
+        for row in written.rows.where(owner.isNull() | (owner == F.lit(portfolio_id))).collect():
+            page[row.section].append(row[row.section])
+        page_name = f"{report_folder(as_of)}/{as_of.isoformat()}.md"
+        warehouse.root.write_text(page_name, markdown.render(as_of, page))
+        return Report(as_of, page["market_regime"][0].label, written, warehouse.root / page_name)
 
 
 def write_report(
@@ -132,15 +136,4 @@ def write_report(
     The page shows the market sections, which leave out tickers that are only held or watched, and
     the one portfolio that is asked for. Raises ``NoPricesError`` if there is no trading day.
     """
-    edition = _Edition(data, warehouse, on)
-    page_writes = (partial(edition.write_market_section, name) for name in markdown.TITLES)
-    _, *shown = in_parallel(warehouse.spark, [edition.write_portfolios, *page_writes])
-    page, as_of = dict(zip(markdown.TITLES, shown, strict=True)), edition.as_of
-    if portfolio_id is not None:
-        own = F.col("portfolio_id") == portfolio_id
-        for name in markdown.PORTFOLIO_TITLES:
-            page[name] = edition.written[name].where(own).drop("portfolio_id").collect()
-    page_name = f"{report_folder(as_of)}/{as_of.isoformat()}.md"
-    warehouse.root.write_text(page_name, markdown.render(as_of, page))
-    regime = page["market_regime"][0]["label"]
-    return Report(as_of, regime, edition.written, warehouse.root / page_name)
+    return Edition(data, warehouse, report_day(warehouse, on)).publish(portfolio_id)

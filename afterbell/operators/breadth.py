@@ -10,6 +10,7 @@ from afterbell.functions.indicators import daily_return
 from afterbell.functions.instants import date_literal
 from afterbell.functions.numeric import count_true, or_zero
 from afterbell.operators import calendar, membership
+from afterbell.operators.features import feature_panel
 from afterbell.schemas import BAR_KEY
 
 REGIME_FEATURES = ("above_sma20", "above_sma60", "ret_20")
@@ -52,6 +53,12 @@ def regime_by_date(features: DataFrame) -> DataFrame:
     )
 
 
+def regime_history(prices: DataFrame, universe: DataFrame) -> DataFrame:
+    """The regime of some tickers on every day on which any of them has a bar."""
+    members = prices.join(universe, "ticker", "left_semi")
+    return regime_by_date(feature_panel(members, None, REGIME_FEATURES))
+
+
 def regime_on(snapshot: DataFrame, as_of: date | None) -> DataFrame:
     """The regime of one day's snapshot: exactly one row, 'Neutral' if the snapshot is empty."""
     blank = snapshot.sparkSession.range(0, 1, numPartitions=1)
@@ -71,9 +78,15 @@ def _tally(move: Column) -> list[Column]:
     ]
 
 
-def day_breadth(snapshot: DataFrame) -> DataFrame:
-    """How many of a snapshot's tickers rose, fell or stood still."""
-    return snapshot.groupBy(F.col("date").alias("as_of")).agg(*_tally(F.col("ret_1")))
+def day_breadth(prices: DataFrame, as_of: date | None) -> DataFrame:
+    """How many of the tickers with a bar on ``as_of`` rose, fell or stood still since their last.
+
+    A bar without a real price, or after one, is a member that did none of the three.
+    """
+    day = date_literal(as_of)
+    moves = prices.where(F.col("date") <= day).withColumn("move", daily_return())
+    on_the_day = moves.where(F.col("date") == day)
+    return on_the_day.groupBy(F.col("date").alias("as_of")).agg(*_tally(F.col("move")))
 
 
 def advance_decline(prices: DataFrame, lists: DataFrame) -> DataFrame:

@@ -157,11 +157,12 @@ def lookback(rows: DataFrame, as_of: date | None, tickers: DataFrame | None = No
 
 
 def feature_panel(
-    prices: DataFrame, flows: DataFrame, names: Sequence[str] = FEATURES, **extra: Column
+    prices: DataFrame, flows: DataFrame | None, names: Sequence[str] = FEATURES, **extra: Column
 ) -> DataFrame:
     """The named features on every bar, each from its ticker's bars up to that one.
 
-    ``extra`` columns are evaluated on the same bars and are not carried forward.
+    ``extra`` columns are evaluated on the same bars and are not carried forward. ``flows`` may be
+    None if no feature depends on them.
     """
     readings = _readings_behind(names)
     needs_flows = _FLOW_READINGS.keys() & readings

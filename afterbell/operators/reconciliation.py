@@ -10,6 +10,7 @@ from afterbell.sources import exchange
 
 TOLERANCE = 1e-6
 MISMATCHES = ("differs", "no_row")
+STATUSES = ("match", *MISMATCHES, "unchecked")
 _MONTH_KEY = ["ticker", "month_start"]
 
 

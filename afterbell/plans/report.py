@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.jobs import daily_close, report
+from afterbell.jobs import briefing, daily_close, report
 from afterbell.jobs.feature_view import feature_view
 from afterbell.operators import breadth, calendar, features, portfolio, screens
 from afterbell.plans.common import INGEST_END, REPORT_DATE, new_warehouse
@@ -43,6 +43,12 @@ def daily_report(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) ->
     return report.write_report(data, new_warehouse(data), on).overview()
 
 
+def daily_briefing_page(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
+    """Write the complete page; return its lines on breadth, trust flows, gaps and validation."""
+    data = MarketData(spark, data_dir)
+    return briefing.added_lines(briefing.write_briefing(data, new_warehouse(data), on))
+
+
 def daily_close_run(spark: SparkSession, data_dir: str, on: date = INGEST_END) -> DataFrame:
     """Ingest, then report; return the day's movers, regime, profits and ingest alerts."""
     data = MarketData(spark, data_dir)
@@ -80,7 +86,9 @@ def market_regime(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) ->
 
 def universe_breadth(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:
     """The universe's advancers and decliners of the day."""
-    return breadth.day_breadth(_ReportDay(spark, data_dir, on).snapshot(["ret_1"], lists.UNIVERSE))
+    day = _ReportDay(spark, data_dir, on)
+    universe = lists.members(day.data.ticker_lists, lists.UNIVERSE)
+    return breadth.day_breadth(day.data.prices.join(universe, "ticker", "left_semi"), day.as_of)
 
 
 def top_movers(spark: SparkSession, data_dir: str, on: date = REPORT_DATE) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT date AS as_of, count(*) AS n_members, count(*) FILTER (ret_1 > 0) AS advancers,
-       count(*) FILTER (ret_1 < 0) AS decliners, count(*) FILTER (ret_1 = 0) AS unchanged,
-       avg(ret_1) AS mean_return
-FROM ${universe_snapshot} GROUP BY date
+SELECT as_of, count(*) AS n_members, count(*) FILTER (move > 0) AS advancers,
+       count(*) FILTER (move < 0) AS decliners, count(*) FILTER (move = 0) AS unchanged,
+       avg(move) AS mean_return
+FROM ${daily_returns} JOIN ${report_day} ON date = as_of
+WHERE ticker IN ${universe_tickers} GROUP BY as_of

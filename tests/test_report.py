@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -6,10 +7,12 @@ from afterbell import schemas
 from afterbell.cli import main
 from afterbell.jobs import markdown
 from afterbell.jobs.daily_close import close_day
+from afterbell.jobs.news import write_briefings
 from afterbell.jobs.report import SECTIONS, write_report
+from afterbell.operators import news
 from afterbell.operators.calendar import NoPricesError
 from afterbell.sources.tables import MarketData
-from afterbell.store.warehouse import PRICES, REPORT_REGISTRY
+from afterbell.store.warehouse import PRICES, REPORT_REGISTRY, Warehouse
 from tests.builders import (
     bars,
     day,
@@ -43,7 +46,9 @@ def test_a_report_writes_every_section_and_a_page(spark, folder, tmp_path):
     assert main(["--data", folder, "--warehouse", str(tmp_path), "report"], spark) == 0
     assert [path.name for path in tmp_path.iterdir()] == ["reports"]
     written = tmp_path / "reports" / "2024-01-03"
-    assert {path.name for path in written.iterdir() if path.is_dir()} == set(SECTIONS)
+    for name, section in SECTIONS.items():
+        columns = Warehouse(spark, str(tmp_path)).read(f"reports/2024-01-03/{name}").columns
+        assert {*section.key, section.figure} <= set(columns)
 
     page = (written / "2024-01-03.md").read_text()
     assert all(f"## {title}" in page for title in markdown.TITLES.values())
@@ -78,6 +83,39 @@ def test_a_rerun_replaces_its_own_date_only(spark, folder, warehouse):
     assert other_page.read_text() == other_text
 
 
+def test_another_job_reads_sections_and_bundles_once_after_two_runs(spark, folder, warehouse):
+    data = MarketData(spark, folder)
+    warehouse[PRICES].replace(data.prices)
+    for _ in range(2):
+        write_report(data, warehouse)
+        write_briefings(news.stories(data.news), data, warehouse, day(2))
+    reader = Warehouse(spark, warehouse.root.path)
+    assert values(reader.read("reports/2024-01-03/top_movers"), "side") == ["gainer", "loser"]
+    assert values(reader.read("reports/2024-01-03/briefings"), "portfolio_id") == [1]
+
+
+def test_the_briefing_adds_breadth_trust_flows_gaps_and_validation(spark, tmp_path):
+    body = json.dumps({"data": [["113/01/03", *"00000", "10.5"]]})
+    folder = write_tables(
+        tmp_path / "data",
+        prices=bars([10, 10, 11, 1]),
+        institutional_flows=series(trust_net_shares=[250]),
+        ticker_lists=listed("universe", "1000"),
+        exchange_months=[{"payload_id": 1, "ticker": "1000", "month_start": day(0), "body": body}],
+    )
+    arguments = ["--data", folder, "--warehouse", str(tmp_path), "briefing", "--date", "2024-01-03"]
+    assert main(arguments, spark) == 0
+    page = (tmp_path / "reports/2024-01-03/2024-01-03.md").read_text()
+    assert all(f"## {one}" in page for one in (markdown.TITLES | markdown.BRIEFING_TITLES).values())
+    assert {
+        "| 1 | 0 | 0 |",
+        "| trust | buy | 1 | 1000 | 250 | 0.25 | 25.0% | 0 |",
+        "| 1000 | flows | 2 |",
+        "| 0 | 1 | 0 | 0 |",
+        "| 1000 | 2024-01-03 | 11.00 | 10.50 | differs |",
+    } <= set(page.splitlines())
+
+
 def test_a_report_without_prices_says_what_to_do(spark, folder, warehouse):
     with pytest.raises(NoPricesError, match="up to 2024-01-01; run an ingest"):
         write_report(MarketData(spark, folder), warehouse, day(0))
@@ -107,6 +145,9 @@ def test_the_close_reports_new_bars_and_a_closed_day_adds_no_report(spark, folde
         ("status", 0, "first_date"),
         ("validate --sample", 0, "0 of 0 checked"),
         ("rebuild", 0, "no rows"),
+        ("repair", 0, "n_holes"),
+        ("table tea_leaves", 1, "no table has been written"),
+        ("factors", 0, "sharpe"),
         ("positions", 0, "problem"),
         ("backtest", 0, "win_rate"),
         ("research", 0, "previous_place"),
