@@ -1,4 +1,4 @@
-"""Scoring the stories that arrive without a category and impact."""
+"""Scoring new headlines for category, impact and tickers, under a daily spending cap."""
 
 from functools import partial
 
@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
+from afterbell.functions.instants import exchange_day
 from afterbell.models import headlines, mentions
-from afterbell.operators.rubric import LanguageModel, Rubric, budgeted, verdicts
-from afterbell.store.warehouse import HEADLINE_SCORES, Warehouse
+from afterbell.operators import news
+from afterbell.operators.rubric import LanguageModel, Rubric, within_cap
+from afterbell.store.warehouse import HEADLINE_SCORES, MODEL_CALLS, Warehouse
 
 
 def _with_estimates(stories: DataFrame, history: DataFrame) -> DataFrame:
@@ -20,35 +22,61 @@ def _with_estimates(stories: DataFrame, history: DataFrame) -> DataFrame:
         F.col("predicted_category").alias("category"),
         F.rint("predicted_score").cast("int").alias("impact_score"),
         F.col("predicted_tickers").alias("tickers"),
+        F.lit("estimated from the words of earlier headlines").alias("rationale"),
     )
     names = mentions.learn_names(history)
     return mentions.predict_tickers(names, predicted).withColumn("estimate", estimate)
 
 
+def _ask(
+    stories: DataFrame, warehouse: Warehouse, rubric: Rubric, model: LanguageModel
+) -> DataFrame:
+    """Book the calls that the budget allows and only then make them; return their answers.
+
+    A story that has been booked is never asked about again, so a run that stops can lose answers
+    but cannot make its rerun overspend.
+    """
+    ledger = warehouse[MODEL_CALLS]
+    ledger.compact()
+    calls = ledger.read()
+    priced = model.priced(stories.join(calls, "url", "left_anti"), rubric)
+    due = materialize(within_cap(priced, calls, rubric))
+    ledger.append(due.to(MODEL_CALLS.schema))
+    return materialize(model.answers(due, rubric))
+
+
 def score_new_stories(
-    stories: DataFrame, warehouse: Warehouse, rubric: Rubric, model: LanguageModel | None = None
+    polls: DataFrame,
+    warehouse: Warehouse,
+    rubric: Rubric,
+    model: LanguageModel | None = None,
+    *,
+    rescore_labelled: bool = False,
 ) -> DataFrame:
-    """Score each unscored story once, and return the table of all scores with what they cost.
+    """Score each new story once, and return the table of all scores with what they cost.
 
-    ``model`` is asked while the day's budget lasts. Stories beyond the cap, stories with an
-    unusable answer, and all stories if there is no model, get the learned estimate at no cost.
-    ``scored_by`` says which it was.
+    Headlines without an address are stories too. Those that arrive with a category and an impact
+    are left out, unless ``rescore_labelled``. ``model`` is asked while the day's budget lasts. All
+    other stories, and those with an unusable answer, get an estimate learned from the labelled
+    ones. ``scored_by`` says which it was.
     """
-    table, stories = warehouse[HEADLINE_SCORES], materialize(stories)
-    unscored = stories.where(F.col("category").isNull() | F.col("impact_score").isNull())
-    ledger = table.read()
-    new = materialize(budgeted(unscored.join(ledger, "url", "left_anti"), ledger, rubric))
+    table, stories = warehouse[HEADLINE_SCORES], materialize(news.stories(news.addressed(polls)))
+    wanted = F.col("category").isNull() | F.col("impact_score").isNull() | F.lit(rescore_labelled)
+    new = stories.where(wanted).join(table.read(), "url", "left_anti")
+    new = materialize(new.withColumn("day", exchange_day("fetched_at")))
     scored = _with_estimates(new, stories)
     if model is None:
-        scored = scored.withColumn("verdict", F.lit(None))
+        scored = scored.withColumn("answer", F.lit(None))
     else:
-        scored = scored.join(verdicts(new.where("within_cap"), rubric, model), "url", "left")
-    asked = F.col("within_cap") & F.lit(model is not None)
-    outcome = {
-        "cost": F.when(asked, F.col("quote")).otherwise(0.0),
-        "scored_by": F.when(F.isnull("verdict"), "estimate").otherwise("language_model"),
-        "score": F.coalesce("verdict", "estimate"),
-    }
-    shown = ("url", "news_id", "day", "quote", "within_cap", "cost", "scored_by", "score.*")
-    table.append_new(scored.withColumns(outcome).select(*shown))
+        scored = scored.join(_ask(new, warehouse, rubric, model), "url", "left")
+    verdict = F.col("verdict")
+    table.append_new(
+        scored.join(warehouse[MODEL_CALLS].read().drop("day"), "url", "left")
+        .withColumn("verdict", rubric.verdict(F.col("answer")))
+        .withColumn("score", F.coalesce(verdict, "estimate"))
+        .withColumn("scored_by", F.when(verdict.isNull(), "estimate").otherwise("language_model"))
+        .select("url", "news_id", "day", "cost", "scored_by", "score.*")
+        .withColumn("tickers", F.sort_array(F.array_distinct("tickers")))
+        .fillna(0, "cost")
+    )
     return table.read()

@@ -1,7 +1,7 @@
 """Having a paid language model score headlines, without exceeding a daily budget.
 
-The library has no client for any model. The caller passes a function that takes a batch of prompts
-and returns an answer, or None, for each; it runs on the executors.
+The library has no client for any model. It can call a function that the caller passes, or replay
+calls that were recorded.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,29 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.config import DEFAULTS, load_document, require_keys
-from afterbell.execution import materialize
-from afterbell.functions.instants import exchange_day
 from afterbell.functions.numeric import or_zero
-from afterbell.functions.text import is_ticker
+from afterbell.functions.text import is_ticker, strip
+from afterbell.operators.keyed import latest_per_key
 from afterbell.operators.news import HIGHEST_SCORE, LOWEST_SCORE
 from afterbell.operators.ordered import SUM, OrderedGroups
 
-LanguageModel = Callable[[Sequence[str]], Sequence[str | None]]
-
 # Decimal sums do not depend on their order, so a retried task draws the line at the same story.
 _MONEY = "decimal(18,6)"
-_VERDICT = "category string, impact_score int, tickers array<string>"
+_VERDICT = "category string, impact_score int, tickers array<string>, rationale string"
+_OPENING_FENCE = r"\A\s*```[a-z]*"
 
 
 @dataclass(frozen=True)
 class Rubric:
-    """What the model is asked, what a call costs, and how much may be spent per day."""
+    """What the model is asked, what its tokens cost, and how much may be spent per day."""
 
     categories: Sequence[str]
     guidance: str
     daily_cap: float
-    cost_per_call: float
-    cost_per_1000_bytes: float
+    input_token_price: float
+    output_token_price: float
+    max_output_tokens: int
 
     @classmethod
     def load(cls, path: str | Path = DEFAULTS / "rubric.json") -> Self:
@@ -47,50 +46,80 @@ class Rubric:
         """The question about a row's ``headline``."""
         task = (
             f"Answer with one JSON object: category (one of {', '.join(self.categories)}), "
-            f"impact_score ({LOWEST_SCORE} to {HIGHEST_SCORE}) and tickers (a list of four-digit "
-            f"codes). {self.guidance} Headline:"
+            f"impact_score ({LOWEST_SCORE} to {HIGHEST_SCORE}), tickers (a list of four-digit "
+            f"codes) and rationale (one sentence). {self.guidance} Headline:"
         )
         return F.concat_ws("\n", F.lit(task), "headline")
 
+    def cost(self, input_tokens: Column, output_tokens: Column) -> Column:
+        """The price of a call. A count that is null or negative is taken at its upper bound."""
+        read = F.when(input_tokens >= 0, input_tokens).otherwise(F.octet_length(self.prompt()))
+        written = F.when(output_tokens >= 0, output_tokens).otherwise(self.max_output_tokens)
+        return (read * self.input_token_price + written * self.output_token_price).cast(_MONEY)
+
+    def verdict(self, answer: Column) -> Column:
+        """An answer as a struct, or null if it does not keep to the rubric."""
+        parsed = F.from_json(F.regexp_replace(answer, _OPENING_FENCE, ""), _VERDICT)
+        sound = (
+            parsed["category"].isin(*self.categories)
+            & parsed["impact_score"].between(LOWEST_SCORE, HIGHEST_SCORE)
+            & F.forall(parsed["tickers"], is_ticker)
+        )
+        return F.when(sound, parsed.withField("rationale", strip(parsed["rationale"])))
 
-def budgeted(stories: DataFrame, ledger: DataFrame, rubric: Rubric) -> DataFrame:
-    """Add each story's ``day`` of arrival, the ``quote`` for asking, and ``within_cap``.
 
-    Stories are served in order of arrival, from what the ledger's ``cost`` has left of their day.
-    """
-    kilobytes = F.octet_length(rubric.prompt()) / 1000
-    quote = rubric.cost_per_call + rubric.cost_per_1000_bytes * kilobytes
-    quoted = stories.withColumns({"day": exchange_day("fetched_at"), "quote": quote.cast(_MONEY)})
-    queue = OrderedGroups.of(quoted, ["day"], ["fetched_at", "news_id"])
-    one_row_per_day = ledger.groupBy("day").agg(F.sum(F.col("cost").cast(_MONEY)).alias("spent"))
-    needed = or_zero("spent") + or_zero("ahead") + F.col("quote")
-    return (
-        queue.preceding("ahead", SUM, F.col("quote"))
-        .rows.join(F.broadcast(one_row_per_day), "day", "left")
-        .select(
-            *stories.columns,
-            "day",
-            F.col("quote").cast("double"),
-            (needed <= rubric.daily_cap).alias("within_cap"),
-        )
-    )
+@dataclass(frozen=True)
+class LiveModel:
+    """A function from a batch of prompts to an answer, or None, for each; it runs in the tasks."""
 
+    ask: Callable[[Sequence[str]], Sequence[str | None]]
 
-def verdicts(stories: DataFrame, rubric: Rubric, model: LanguageModel) -> DataFrame:
-    """Ask about every story; ``verdict`` is null if the answer does not keep to the rubric.
+    def priced(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
+        """The stories with the most that asking about each can ``cost``."""
+        return stories.withColumn("cost", rubric.cost(F.lit(None), F.lit(None)))
 
-    The answers are materialized at once, so only a task that fails is ever paid for twice.
-    """
+    def answers(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
+        """Each story's ``url`` and the ``answer``. Every evaluation pays for the calls again."""
+        ask = self.ask
 
-    @F.pandas_udf("string")
-    def ask(prompts: pd.Series) -> pd.Series:
-        return pd.Series(model(prompts.tolist()), dtype=object)
+        @F.pandas_udf("string")
+        def answer(prompts: pd.Series) -> pd.Series:
+            return pd.Series(ask(prompts.tolist()), dtype=object)
 
-    answers = materialize(stories.select("url", ask(rubric.prompt()).alias("answer")))
-    verdict = F.from_json("answer", _VERDICT)
-    sound = (
-        verdict["category"].isin(*rubric.categories)
-        & verdict["impact_score"].between(LOWEST_SCORE, HIGHEST_SCORE)
-        & F.forall(verdict["tickers"], is_ticker)
+        return stories.select("url", answer(rubric.prompt()).alias("answer"))
+
+
+@dataclass(frozen=True)
+class RecordedModel:
+    """Recorded calls, replayed at the price they were billed at. A sighting's last one counts."""
+
+    replies: DataFrame
+
+    def priced(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
+        """The stories whose first sighting has a recording, with its ``cost``."""
+        recorded = stories.join(latest_per_key(self.replies, ["news_id"], "reply_id"), "news_id")
+        return recorded.withColumn("cost", rubric.cost(F.col("input_tokens"), F.col("output_tokens")))
+
+    def answers(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
+        """The ``url`` and the ``answer`` of priced stories."""
+        return stories.select("url", F.col("body").alias("answer"))
+
+
+LanguageModel = LiveModel | RecordedModel
+
+
+def within_cap(priced: DataFrame, calls: DataFrame, rubric: Rubric) -> DataFrame:
+    """The stories that what earlier ``calls`` have left of their ``day`` can pay for.
+
+    They are served in order of arrival, up to the first that does not fit. One that costs more than
+    a whole day's budget is passed over, so that it cannot shut out the rest of its day.
+    """
+    affordable = priced.where(F.col("cost") <= rubric.daily_cap)
+    queue = OrderedGroups.of(affordable, ["day"], ["fetched_at", "news_id"])
+    one_row_per_day = calls.groupBy("day").agg(F.sum(F.col("cost").cast(_MONEY)).alias("spent"))
+    return (
+        queue.preceding("ahead", SUM, F.col("cost"))
+        .rows.join(F.broadcast(one_row_per_day), "day", "left")
+        .where(or_zero("spent") + or_zero("ahead") + F.col("cost") <= rubric.daily_cap)
+        .select(priced.columns)
     )
-    return answers.withColumn("verdict", F.when(sound, verdict)).drop("answer")

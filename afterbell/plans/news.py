@@ -10,7 +10,7 @@ from afterbell.jobs import news as news_jobs
 from afterbell.jobs.scoring import score_new_stories
 from afterbell.models import headlines
 from afterbell.operators import calendar, news
-from afterbell.operators.rubric import LanguageModel, Rubric
+from afterbell.operators.rubric import LanguageModel, RecordedModel, Rubric
 from afterbell.plans.common import NEWS_TRAINING_CUTOFF, REPORT_DATE, new_warehouse
 from afterbell.sources.tables import MarketData
 
@@ -47,13 +47,16 @@ def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_rubric_scoring(
     spark: SparkSession, data_dir: str, model: LanguageModel | None = None
 ) -> DataFrame:
-    """Score the unscored stories for category, impact and tickers, under a daily spending cap.
+    """Score every story for category, impact and tickers, under a daily spending cap.
 
-    No language model is bundled. Unless one is passed, every score is a learned estimate, and
-    ``quote`` and ``within_cap`` show what asking would have cost and covered.
+    Unless a model is passed, the calls recorded in the data folder are replayed. A story beyond the
+    cap, or without a usable answer, gets a learned estimate.
     """
     data = MarketData(spark, data_dir)
-    scores = score_new_stories(news.stories(data.news), new_warehouse(data), Rubric.load(), model)
+    model = model or RecordedModel(data.model_replies)
+    scores = score_new_stories(
+        data.news, new_warehouse(data), Rubric.load(), model, rescore_labelled=True
+    )
     return scores.withColumn("tickers", F.array_join("tickers", ","))
 
 

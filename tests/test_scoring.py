@@ -1,31 +1,33 @@
-import json
+import pytest
+from pyspark.sql import functions as F
 
 from afterbell import schemas
 from afterbell.jobs.scoring import score_new_stories
 from afterbell.models import mentions
 from afterbell.operators import news
-from afterbell.operators.rubric import Rubric
+from afterbell.operators.rubric import LiveModel, RecordedModel, Rubric
 from afterbell.plans.common import NEWS_TRAINING_CUTOFF
 from afterbell.plans.news import news_rubric_scoring
 from afterbell.sources.tables import MarketData
+from afterbell.store.table import Table
 from tests.builders import frame, sighting, values
 
-THREE_CALLS_A_DAY = Rubric(["macro"], "", daily_cap=0.3, cost_per_call=0.1, cost_per_1000_bytes=0)
+# The headlines and the model's answers are made up for the tests.
+THREE_CALLS_A_DAY = Rubric(["macro"], "", 0.3, 0, output_token_price=0.001, max_output_tokens=100)
+SOUND = '{"category": "macro", "impact_score": 9, "tickers": ["2000"], "rationale": "why"}'
 
 
 def test_the_model_is_asked_until_the_days_budget_is_spent(spark, warehouse):
-    # The headlines and the model's answers are made up for the test.
-    def model(prompts):
-        sound = json.dumps({"category": "macro", "impact_score": 9, "tickers": ["2000"]})
-        return [sound.replace("9", "11") if "garbled" in prompt else sound for prompt in prompts]
+    def ask(prompts):
+        return [SOUND.replace("9", "11") if "garbled" in prompt else SOUND for prompt in prompts]
 
     known = {"headline": "Acme up", "category": "earnings", "impact_score": 3, "tickers": ["1000"]}
     polls = [sighting(-n, f"old{n}", **known) for n in (1, 2, 3)]
     arrivals = [[(1, 0, "Acme"), (2, 1, "garbled")], [(4, 3, "Acme"), (3, 2, None), (5, 1440, "")]]
     for batch in arrivals:
         polls += [sighting(n, f"new{n}", minutes, headline=text) for n, minutes, text in batch]
-        stories = news.stories(frame(spark, schemas.NEWS, polls))
-        scores = score_new_stories(stories, warehouse, THREE_CALLS_A_DAY, model)
+        rows = frame(spark, schemas.NEWS, polls)
+        scores = score_new_stories(rows, warehouse, THREE_CALLS_A_DAY, LiveModel(ask))
     shown = ("news_id", "cost", "scored_by", "category", "impact_score", "tickers")
     assert values(scores, *shown) == [
         (1, 0.1, "language_model", "macro", 9, ["2000"]),
@@ -36,13 +38,56 @@ def test_the_model_is_asked_until_the_days_budget_is_spent(spark, warehouse):
     ]
 
 
-def test_without_a_model_every_unscored_story_gets_a_free_estimate(spark, awkward_dir):
-    stories = news.stories(MarketData(spark, awkward_dir).news)
-    scores = news_rubric_scoring(spark, awkward_dir).where("impact_score BETWEEN 1 AND 10").dropna()
+def test_a_stop_and_a_rerun_stay_within_the_cap(spark, warehouse, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def ask(prompts):
+        calls.add(len(prompts))
+        return [SOUND] * len(prompts)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    polls = frame(spark, schemas.NEWS, [sighting(n, f"new{n}") for n in range(6)])
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Table, "append_new", stop)
+        score_new_stories(polls, warehouse, THREE_CALLS_A_DAY, LiveModel(ask))
+    scores = score_new_stories(polls, warehouse, THREE_CALLS_A_DAY, LiveModel(ask))
+    assert calls.value == 3
+    assert values(scores, "cost") == [0] * 3 + [0.1] * 3
+
+
+def test_recorded_calls_are_billed_by_their_tokens_also_without_an_address(spark, warehouse):
+    polls = [sighting(n, None, n, headline=f"story {min(n, 5)}") for n in range(7)]
+    fenced, cut_off = f"```json\n{SOUND}\n```", SOUND[:20]
+    calls = [(10**9, SOUND), (50, fenced), (-1, cut_off), (150, SOUND), (1, SOUND)]
+    replies = [
+        {"reply_id": n, "news_id": n, "output_tokens": tokens, "body": body}
+        for n, (tokens, body) in enumerate(calls)
+    ]
+    model = RecordedModel(frame(spark, schemas.MODEL_REPLIES, replies * 2))
+    rows = frame(spark, schemas.NEWS, polls)
+    scores = score_new_stories(rows, warehouse, THREE_CALLS_A_DAY, model)
+    assert values(scores, "news_id", "cost") == list(enumerate([0, 0.05, 0.1, 0.15, 0, 0]))
+    assert values(scores.where("rationale = 'why'"), "news_id") == [1, 3]
+
+
+def test_without_a_model_every_unscored_story_gets_a_free_estimate(spark, awkward_dir, warehouse):
+    polls = MarketData(spark, awkward_dir).news
+    scores = score_new_stories(polls, warehouse, Rubric.load())
+    scores = scores.where("impact_score BETWEEN 1 AND 10").dropna()
+    stories = news.stories(news.addressed(polls))
     unscored = values(stories.where("category IS NULL OR impact_score IS NULL"), "url")
     assert values(scores, "url", "scored_by", "cost") == [(url, "estimate", 0) for url in unscored]
 
 
+def test_the_query_replays_the_model_and_keeps_every_day_under_the_cap(spark, sample_dir):
+    scores = news_rubric_scoring(spark, sample_dir)
+    spent = values(scores.groupBy("day").agg(F.sum("cost").alias("spent")), "spent")
+    assert 0.9 * Rubric.load().daily_cap < spent[-1] <= Rubric.load().daily_cap
+    assert scores.where("scored_by = 'language_model'").count() > scores.count() / 2
+
+
 def test_learned_names_point_to_the_tickers_of_later_stories(spark, sample_dir):
     stories = news.stories(MarketData(spark, sample_dir).news).where("size(tickers) > 0")
     early = stories.fetched_at < NEWS_TRAINING_CUTOFF
