@@ -9,17 +9,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.config import DEFAULTS, choose, load_costs
-from afterbell.jobs import daily_close, feature_view, ingest, positions, rebuild, report, research
+from afterbell.jobs import (
+    backtest,
+    briefing,
+    daily_close,
+    feature_view,
+    ingest,
+    positions,
+    rebuild,
+    repair,
+    report,
+    research,
+)
 from afterbell.market import RISK_FREE_RATE, UTC_OFFSET
-from afterbell.operators import coverage, orders
+from afterbell.operators import coverage, trades
 from afterbell.operators.calendar import NoPricesError
 from afterbell.plans.catalog import all_queries
 from afterbell.session import build_session
 from afterbell.sources import lists, vendor
-from afterbell.sources.strategies import load_strategies
+from afterbell.sources.strategies import load_factor_strategy, load_strategies
 from afterbell.sources.tables import MarketData
 from afterbell.sources.user_files import OWN_PORTFOLIO, ConfiguredData
-from afterbell.store.warehouse import ARCHIVE, FLOWS, INGEST_LOG, PRICES, Warehouse
+from afterbell.store.table import NoSuchTableError
+from afterbell.store.warehouse import ARCHIVE, FLOWS, INDEX_RESULTS, INGEST_LOG, PRICES, Warehouse
 from afterbell.streaming.indicators import start_indicators
 from afterbell.streaming.news import start_watch
 from afterbell.streaming.runner import Landing
@@ -68,6 +80,12 @@ def _report(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     return True
 
 
+def _briefing(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
+    """Write the daily report with breadth, trust flows, gap warnings and validation."""
+    print(briefing.write_briefing(data, warehouse, options.date, options.portfolio).markdown_path)
+    return True
+
+
 def _close(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     """Ingest, report and summarize the day."""
     closed = daily_close.close_day(data, warehouse, options.date or _today(), options.portfolio)
@@ -99,12 +117,18 @@ def _validate(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
 
 
 def _rebuild(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
-    """Rebuild prices and flows from the raw archive."""
+    """Upsert the raw archive's prices and flows into the store."""
     loaded = rebuild.rebuild(options.archive or warehouse.root / ARCHIVE.name, warehouse).n_loaded
     print(", ".join(f"{count} rows for {table}" for table, count in loaded.items()) or "no rows")
     return True
 
 
+def _repair(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
+    """Fill holes in the prices from the exchange, and show the months still to request."""
+    _show(options, repair.repair_prices(data.exchange_months, warehouse).requests)
+    return True
+
+
 def _positions(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     """Replace the positions table with the holdings, and show the lines that were refused."""
     bad_lines = positions.load_positions(data.holdings, warehouse)
@@ -112,10 +136,20 @@ def _positions(options: Options, data: MarketData, warehouse: Warehouse) -> bool
     return bad_lines.isEmpty()
 
 
-def _backtest(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
+def _backtest(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
     """Write the trades of strategies and show their results by year."""
     strategies, costs = load_strategies(options.strategies), load_costs(options.costs)
-    _show(options, orders.scorecard(research.publish_strategy_trades(strategies, warehouse, costs)))
+    overlapping = options.overlapping
+    made = backtest.backtest_rules(strategies, data, warehouse, costs, overlapping=overlapping)
+    _show(options, trades.scorecard(made))
+    return True
+
+
+def _factors(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
+    """Backtest a factor strategy and show the results of each index."""
+    strategy, costs = load_factor_strategy(options.strategy), load_costs(options.costs)
+    backtest.backtest_factors(strategy, data, warehouse, costs)
+    _show(options, warehouse[INDEX_RESULTS].read())
     return True
 
 
@@ -127,15 +161,21 @@ def _score(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
 
 
 def _research(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
-    """Refresh the feature panel, the dividend-adjusted prices and the monthly review."""
+    """Refresh the feature panel, the dividend-adjusted tables and the monthly review."""
     research.publish_feature_panel(warehouse)
-    research.publish_adjusted_prices(data.dividends, warehouse)
+    research.refresh_feature_store(data.dividends, warehouse)
     universe = lists.members(data.ticker_lists, lists.UNIVERSE)
     picks = research.publish_monthly_review(universe, warehouse)
     picks.orderBy(picks.review_date.desc(), "screen", "place").show(options.rows)
     return True
 
 
+def _table(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
+    """Show a written table or report section by name."""
+    _show(options, warehouse.read(options.name))
+    return True
+
+
 def _stream(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
     """Keep tables current from the files in a landing folder."""
     landing = Landing(options.landing, options.format, interval=options.every)
@@ -181,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--force", action="store_true", help="ignore the ingest log")
     loading.add_argument("--no-validate", action="store_true", help="skip the cross-check")
     command(_report, "--date")
+    command(_briefing, "--date")
     command(_close, "--date")
     command(_indicators, "--date").add_argument("tickers", nargs="*")
     command(_status)
@@ -188,13 +229,17 @@ def _parser() -> argparse.ArgumentParser:
         "--sample", type=int, nargs="?", const=ingest.VALIDATION_SAMPLE, help="instead of all"
     )
     command(_rebuild).add_argument("--archive", help="default: the warehouse's own")
+    command(_repair)
     command(_positions)
-    backtest, score = command(_backtest), command(_score)
-    backtest.add_argument("strategies", nargs="?", default=DEFAULTS / "strategies")
+    rules, factors, score = command(_backtest), command(_factors), command(_score)
+    rules.add_argument("strategies", nargs="?", default=DEFAULTS / "backtests")
+    rules.add_argument("--overlapping", action="store_true", help="follow every signal")
+    factors.add_argument("strategy", nargs="?", default=DEFAULTS / "factor_strategy.json")
     score.add_argument("--risk-free-rate", type=float, default=RISK_FREE_RATE)
-    for priced in (backtest, score):
+    for priced in (rules, factors, score):
         priced.add_argument("--costs", default=DEFAULTS / "costs.json")
     command(_research)
+    command(_table).add_argument("name", help="such as feature_panel")
     stream = command(_stream)
     stream.add_argument("feed", choices=_STREAMS)
     stream.add_argument("landing", help="folder in which files appear")
@@ -210,6 +255,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the command that the arguments name and return the exit code."""
     options = _parser().parse_args(arguments)
     spark = spark or build_session()
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{options.warehouse}/_scratch")
     if options.config:
         data = ConfiguredData(spark, options.data, options.config, options.date or _today())
         options.portfolio = OWN_PORTFOLIO
@@ -217,6 +264,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         data = MarketData(spark, options.data)
     try:
         return 0 if options.run(options, data, Warehouse(spark, options.warehouse, data)) else 1
-    except (ValueError, NoPricesError) as error:
+    except (ValueError, NoPricesError, NoSuchTableError) as error:
         print(f"afterbell: {error}", file=sys.stderr)
         return 1

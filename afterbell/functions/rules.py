@@ -5,9 +5,12 @@ A leaf is one of::
     {"indicator": "sma_cross", "params": {"fast": 20, "slow": 60, "direction": "above"}}
     {"flow": "trust_net", "params": {"days": 3, "direction": "positive"}}
     {"indicator": "rsi", "params": {"window": 14}, "below": 35}
+    {"factor": "momentum", "above": 1}
+    {"regime": "Bear"}
 
-The last form compares any registered indicator with a number. A comparison with null is unknown,
-and so is its negation; a signal needs a tree that is true.
+Any registered indicator, and any daily factor's z-score, can be compared with a number. A
+comparison with null is unknown, and so is its negation; a signal needs a tree that is true. A day
+without a regime is in none of them.
 """
 
 import operator
@@ -22,7 +25,7 @@ from afterbell.config import ConfigError, choose, require_keys
 from afterbell.functions import indicators, series
 from afterbell.functions.numeric import exceeds
 from afterbell.functions.registry import Registry
-from afterbell.market import INVESTORS
+from afterbell.market import DAILY_FACTORS, INVESTORS, REGIMES
 
 RULES = Registry("rule")
 
@@ -68,14 +71,23 @@ for _investor in INVESTORS:
 def _leaf(node: Mapping[str, Any]) -> Column:
     kind = "flow" if "flow" in node else "indicator"
     require_keys(node, "rule", required=[kind], optional=["params", *_COMPARISONS])
-    limits = {name: node[name] for name in _COMPARISONS if name in node}
-    if not limits:
+    if not node.keys() & _COMPARISONS:
         return RULES.column(node[kind], node.get("params"))
-    value = indicators.INDICATORS.column(node[kind], node.get("params"))
-    checks = (_COMPARISONS[name](value, float(limit)) for name, limit in limits.items())
+    return _compared(indicators.INDICATORS.column(node[kind], node.get("params")), node)
+
+
+def _compared(value: Column, node: Mapping[str, Any]) -> Column:
+    checks = (test(value, float(node[name])) for name, test in _COMPARISONS.items() if name in node)
     return reduce(operator.and_, checks)
 
 
+def mentions(tree: Any, kind: str) -> bool:
+    """Whether a tree has a leaf of some kind, such as 'regime' or 'factor'."""
+    if isinstance(tree, Mapping):
+        return kind in tree or mentions([tree.get(name) for name in ("not", *_CONNECTIVES)], kind)
+    return isinstance(tree, list) and any(mentions(branch, kind) for branch in tree)
+
+
 def condition(tree: Mapping[str, Any]) -> Column:
     """A rule tree as one boolean column. Anything unknown in it raises ``ValueError``."""
     match tree:
@@ -86,4 +98,9 @@ def condition(tree: Mapping[str, Any]) -> Column:
             return reduce(_CONNECTIVES[connective], map(condition, branches))
         case {"indicator": str()} | {"flow": str()}:
             return _leaf(tree)
-    raise ConfigError(f"expected all or any with a list of rules, not, indicator or flow: {tree!r}")
+        case {"regime": label} if len(tree) == 1:
+            return F.col("regime").eqNullSafe(choose(label, REGIMES, "regime"))
+        case {"factor": name} if tree.keys() & _COMPARISONS:
+            require_keys(tree, "rule", required=["factor"], optional=_COMPARISONS)
+            return _compared(F.col(f"{choose(name, DAILY_FACTORS, 'factor')}_z"), tree)
+    raise ConfigError(f"expected all or any with a list of rules, not, or a single rule: {tree!r}")

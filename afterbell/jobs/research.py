@@ -1,15 +1,13 @@
 """Periodic jobs that publish tables for research."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from afterbell.execution import in_parallel, materialize
 from afterbell.market import RISK_FREE_RATE, CostModel
-from afterbell.operators import dividends, equity, features, ledger, orders, review
+from afterbell.operators import dividends, equity, features, ledger, review
 from afterbell.schemas import BAR_KEY
-from afterbell.sources.strategies import Strategy
 from afterbell.store.warehouse import FLOWS, MONTHLY_REVIEW, PRICES, RUN_RESULTS, Warehouse, by_year
 
 
@@ -25,22 +23,23 @@ def publish_adjusted_prices(notices: DataFrame, warehouse: Warehouse) -> DataFra
     return warehouse.publish("adjusted_prices", adjusted, BAR_KEY, by_year())
 
 
+def refresh_feature_store(notices: DataFrame, warehouse: Warehouse) -> None:
+    """Publish ``adjusted_prices``, and the features on those closes as ``adjusted_features``.
+
+    Both are built from nothing each time: a restated bar alters all later rows of its ticker, and a
+    dividend that has become effective alters all earlier ones.
+    """
+    bars = publish_adjusted_prices(notices, warehouse)
+    panel = features.feature_panel(bars, warehouse[FLOWS].read())
+    warehouse.publish("adjusted_features", panel, BAR_KEY, by_year())
+
+
 def publish_monthly_review(universe: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write the picks of every month end to ``monthly_review``, a folder for each review date."""
     picks = review.monthly_picks(warehouse[PRICES].read(), universe)
     return warehouse[MONTHLY_REVIEW].replace(picks)
 
 
-def publish_strategy_trades(
-    strategies: Sequence[Strategy], warehouse: Warehouse, costs: CostModel
-) -> DataFrame:
-    """Write the trades that the strategies would have made to ``strategy_trades``."""
-    prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
-    trades = orders.strategy_trades(prices, flows, strategies, costs)
-    key = ("strategy", "ticker", "signal_date")
-    return warehouse.publish("strategy_trades", trades, key, by_year("signal_date"))
-
-
 def score_runs(
     trades: DataFrame,
     warehouse: Warehouse,

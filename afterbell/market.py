@@ -13,6 +13,10 @@ CLOSING_TIME_UTC = timedelta(hours=5, minutes=30)
 LIMIT_MOVE = 0.095
 
 INVESTORS = ("foreign", "trust", "dealer")
+REGIMES = ("Bull", "Neutral", "Bear")
+# Factors that are scored on every bar, and those that describe an investment style.
+DAILY_FACTORS = ("momentum", "reversion", "volatility", "flow")
+STYLE_FACTORS = ("momentum", "reversion", "volatility", "value", "quality")
 
 # Research defaults.
 STARTING_CAPITAL = 10_000_000.0

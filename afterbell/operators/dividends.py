@@ -62,12 +62,19 @@ def adjustment_gaps(prices: DataFrame, notices: DataFrame, tolerance: float = 0.
     """Bars whose daily return on the stored adjusted close is not the one that dividends imply.
 
     They show where the vendor's adjusted series is absent or patchy, or where a notice is missing.
+    ``cause`` is 'not_adjusted' if the stored series ignores a dividend, 'other_factor' if it allows
+    for one differently, and 'no_notice' if it moves away from the close without any.
     """
     returns = {"stored_return": daily_return("stored"), "implied_return": daily_return("adj_close")}
+    cause = (
+        F.when(~F.col("ex_dividend"), "no_notice")
+        .when(F.abs(F.col("stored_return") - F.col("raw_return")) <= tolerance, "not_adjusted")
+        .otherwise("other_factor")
+    )
     return (
         adjusted_prices(prices.withColumn("stored", F.col("adj_close")), notices)
-        .withColumns(returns)
+        .withColumns({**returns, "raw_return": daily_return("close")})
         .withColumn("ex_dividend", F.col("adj_factor") != series.earlier("adj_factor"))
         .where(F.abs(F.col("stored_return") - F.col("implied_return")) > tolerance)
-        .select("ticker", "date", *returns, "ex_dividend")
+        .select("ticker", "date", *returns, "ex_dividend", cause.alias("cause"))
     )

@@ -109,14 +109,15 @@ def performance(
     trips: DataFrame,
     capital: float = STARTING_CAPITAL,
     risk_free_rate: float = RISK_FREE_RATE,
+    rows_per_year: int = TRADING_DAYS_PER_YEAR,
 ) -> DataFrame:
     """Growth, risk and trading figures per run. A run that went broke has no CAGR or Sharpe."""
     in_order = Window.partitionBy("run_id").orderBy("date")
     peak = F.greatest(F.max("equity").over(in_order), F.lit(capital))
     solvent = F.min("equity") > 0
-    cagr = F.pow(F.max_by("equity", "date") / capital, TRADING_DAYS_PER_YEAR / F.count("*")) - 1
-    excess = F.avg("gain") - risk_free_rate / TRADING_DAYS_PER_YEAR
-    sharpe = F.try_divide(excess, F.stddev_samp("gain")) * math.sqrt(TRADING_DAYS_PER_YEAR)
+    cagr = F.pow(F.max_by("equity", "date") / capital, rows_per_year / F.count("*")) - 1
+    excess = F.avg("gain") - risk_free_rate / rows_per_year
+    sharpe = F.try_divide(excess, F.stddev_samp("gain")) * math.sqrt(rows_per_year)
     returns = (
         curves.withColumns(
             {

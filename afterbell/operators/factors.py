@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from afterbell.functions import indicators, series
 from afterbell.functions.numeric import growth, mean_of_present, or_zero, total
-from afterbell.operators import calendar, dividends, features
+from afterbell.market import DAILY_FACTORS
+from afterbell.operators import calendar, features
 from afterbell.schemas import BAR_KEY
 
-FACTORS = ("momentum", "reversion", "volatility", "flow")
 _FACTOR_OF_FEATURE = {
     "momentum_score": "momentum",
     "mean_reversion_score": "reversion",
@@ -21,21 +21,26 @@ _FACTOR_OF_FEATURE = {
 }
 # A spread below this is noise, and standardizing it would invent differences.
 _MIN_DEVIATION = 1e-12
-_MIN_RETURNS_PER_YEAR = 60
 
 
-def _zscore(factor: Column) -> Column:
+def zscore(factor: Column) -> Column:
+    """A value's distance from the mean of its date, in sample standard deviations."""
     market = Window.partitionBy("date")
     deviation = F.stddev_samp(factor).over(market)
     return F.when(deviation >= _MIN_DEVIATION, (factor - F.avg(factor).over(market)) / deviation)
 
 
-def factor_scores(prices: DataFrame, flows: DataFrame, **extra: Column) -> DataFrame:
-    """Each bar's four factors as z-scores within its date, and any ``extra`` columns."""
+def factor_scores(prices: DataFrame, flows: DataFrame | None, **extra: Column) -> DataFrame:
+    """Each bar's daily factors as z-scores within its date, and any ``extra`` columns.
+
+    Without ``flows``, the flow factor is left out.
+    """
+    scored = [factor for factor in DAILY_FACTORS if factor != "flow" or flows is not None]
+    names = [name for name, factor in _FACTOR_OF_FEATURE.items() if factor in scored]
     panel = features.feature_panel(
-        prices, flows, list(_FACTOR_OF_FEATURE), volatility=indicators.volatility(), **extra
+        prices, flows, names, volatility=indicators.volatility(), **extra
     )
-    scores = (_zscore(F.col(factor)).alias(f"{factor}_z") for factor in FACTORS)
+    scores = (zscore(F.col(factor)).alias(f"{factor}_z") for factor in scored)
     return panel.withColumnsRenamed(_FACTOR_OF_FEATURE).select(*BAR_KEY, *scores, *extra)
 
 
@@ -76,7 +81,7 @@ def factor_returns(prices: DataFrame, flows: DataFrame, penalty: float = 1.0) ->
         score = f"{factor}_z"
         left = (
             count * F.covar_pop(score, f"{other}_z") + (penalty if other == factor else 0.0)
-            for other in FACTORS
+            for other in DAILY_FACTORS
         )
         return F.array(*left, count * F.covar_pop(score, "target")).alias(factor)
 
@@ -86,14 +91,14 @@ def factor_returns(prices: DataFrame, flows: DataFrame, penalty: float = 1.0) ->
         .agg(
             count.alias("n_tickers"),
             F.avg("target").alias("mean_target"),
-            *(F.avg(f"{factor}_z").alias(f"mean_{factor}") for factor in FACTORS),
-            *map(normal_equation, FACTORS),
+            *(F.avg(f"{factor}_z").alias(f"mean_{factor}") for factor in DAILY_FACTORS),
+            *map(normal_equation, DAILY_FACTORS),
         )
-        .where(F.col("n_tickers") > len(FACTORS))
+        .where(F.col("n_tickers") > len(DAILY_FACTORS))
     )
-    explained = total(*(F.col(factor) * F.col(f"mean_{factor}") for factor in FACTORS))
+    explained = total(*(F.col(factor) * F.col(f"mean_{factor}") for factor in DAILY_FACTORS))
     intercept = (F.col("mean_target") - explained).alias("intercept")
-    return _solved(moments, FACTORS).select("date", "n_tickers", intercept, *FACTORS)
+    return _solved(moments, DAILY_FACTORS).select("date", "n_tickers", intercept, *DAILY_FACTORS)
 
 
 def momentum_quintiles(prices: DataFrame) -> DataFrame:
@@ -136,54 +141,3 @@ def momentum_quintiles(prices: DataFrame) -> DataFrame:
             F.avg("outcome").alias("mean_return"),
         )
     )
-
-
-def value_and_quality(prices: DataFrame, notices: DataFrame) -> DataFrame:
-    """Value and quality scores of every ticker that has a real close at a month end.
-
-    Without accounts, both rest on what a company paid and how its price behaved over the twelve
-    calendar months up to then. Value is the cash dividend yield. Quality averages the z-scores of
-    low volatility and of a steady payout, which is the smaller of this and the previous twelve
-    months' cash over the larger, once the ticker has two years of history.
-    """
-    move, month_no = F.col("move"), F.year("month") * 12 + F.month("month")
-    bar_date = F.when(F.col("is_bar"), F.col("date"))
-    month_ends = calendar.month_ends(prices).withColumnRenamed("date", "end")
-    months = (
-        dividends.timeline(prices.withColumn("move", indicators.daily_return()), notices)
-        .withColumn("month", F.trunc("date", "month"))
-        .join(F.broadcast(month_ends), "month", "left")
-        .groupBy("ticker", "month", "end")
-        .agg(
-            F.max(bar_date).alias("date"),
-            F.max_by("close", bar_date).alias("close"),
-            F.sum("cash").alias("cash"),
-            F.sum(F.when(F.col("date") > F.col("end"), F.col("cash"))).alias("cash_ahead"),
-            F.count(move).alias("n_moves"),
-            F.sum(move * move).alias("squared_moves"),
-        )
-    )
-    by_month = Window.partitionBy("ticker").orderBy(month_no)
-    year, year_before = by_month.rangeBetween(-11, 0), by_month.rangeBetween(-23, -12)
-    paid = or_zero(F.sum("cash").over(year)) - or_zero("cash_ahead")
-    paid_before = or_zero(F.sum("cash").over(year_before))
-    seasoned = month_no - F.min(month_no).over(by_month) >= 23
-    steadiness = or_zero(F.try_divide(F.least(paid, paid_before), F.greatest(paid, paid_before)))
-    n_moves = F.sum("n_moves").over(year)
-    volatility = F.sqrt(F.try_divide(F.sum("squared_moves").over(year), n_moves))
-    measures = {
-        "dividend_yield": F.try_divide(paid, "close"),
-        "payout_steadiness": F.when(seasoned, steadiness),
-        "volatility": F.when(n_moves >= _MIN_RETURNS_PER_YEAR, volatility),
-    }
-    quality = mean_of_present(_zscore(F.col("payout_steadiness")), -_zscore(F.col("volatility")))
-    return (
-        months.withColumns(measures)
-        .where((F.col("date") == F.col("end")) & (F.col("close") > 0))
-        .select(
-            *BAR_KEY,
-            *measures,
-            _zscore(F.col("dividend_yield")).alias("value_score"),
-            quality.alias("quality_score"),
-        )
-    )

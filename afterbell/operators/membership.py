@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions.instants import date_literal
-from afterbell.operators import intervals
+from afterbell.operators import calendar, intervals
 from afterbell.sources.lists import INDEX_TYPE
 
 _MEMBER = ["list_name", "ticker"]
@@ -36,6 +36,11 @@ def while_member(bars: DataFrame, spells: DataFrame) -> DataFrame:
     )
 
 
+def members_by_day(prices: DataFrame, lists: DataFrame) -> DataFrame:
+    """:func:`while_member` over the whole history of ``prices``."""
+    return while_member(prices, index_spells(lists, *calendar.trading_span(prices)))
+
+
 def members_on(lists: DataFrame, index: str, day: date) -> DataFrame:
     """The tickers that belonged to an index on one day."""
     spells = index_spells(lists.where(F.col("list_name") == index), day, day)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from afterbell.execution import spread
 from afterbell.functions import rules, series
 from afterbell.functions.numeric import all_positive, growth
-from afterbell.market import BOARD_LOT, LIMIT_MOVE, CostModel
+from afterbell.market import BOARD_LOT, LIMIT_MOVE
 from afterbell.operators import signals
 from afterbell.sources.strategies import Exit, Strategy
 
 
-def _per_strategy(strategies: Sequence[Strategy], value: Callable[[Strategy], float]) -> Column:
+def per_strategy(
+    strategies: Sequence[Strategy], value: Callable[[Strategy], float | None]
+) -> Column:
+    """A setting of the strategy that a row names."""
     pairs = (F.lit(part) for strategy in strategies for part in (strategy.name, value(strategy)))
     return F.create_map(*pairs)[F.col("strategy")]
 
@@ -47,7 +50,7 @@ def next_open_fills(
         **extra,
     )
     price, close = F.col("fill_price"), F.col("close")
-    per_share = _per_strategy(strategies, lambda strategy: strategy.sizing.budget / BOARD_LOT)
+    per_share = per_strategy(strategies, lambda strategy: strategy.sizing.budget / BOARD_LOT)
     lots = F.floor(F.try_divide(per_share, price))
     status = (
         F.when(F.col("fill_date").isNull(), "pending")
@@ -128,42 +131,3 @@ def crossing_exits(prices: DataFrame, rule: Exit, fast: int = 20, slow: int = 60
         F.lit(_stop_level(rule)).alias("stop_level"),
     )
     return _with_exits(entries.where("entering").drop("entering"), prices)
-
-
-def strategy_trades(
-    prices: DataFrame, flows: DataFrame, strategies: Sequence[Strategy], costs: CostModel
-) -> DataFrame:
-    """Every filled order of the strategies, followed to its exit and priced after costs.
-
-    Returns are on adjusted prices, so they include dividends. ``costs`` of a trade that has not
-    ended are those of its purchase, and its ``pnl`` is null.
-    """
-    fills = next_open_fills(prices, flows, strategies, bars_before=_tradable_bars_so_far())
-    entries = fills.where(F.col("status") == "filled").select(
-        "strategy",
-        "ticker",
-        "signal_date",
-        (F.col("qty") * F.col("fill_price")).alias("invested"),
-        "bars_before",
-        _per_strategy(strategies, lambda strategy: strategy.exit.max_bars).alias("max_bars"),
-        _per_strategy(strategies, lambda strategy: _stop_level(strategy.exit)).alias("stop_level"),
-    )
-    invested = F.col("invested")
-    gain = invested * F.col("trade_return")
-    selling = F.coalesce((invested + gain) * costs.sell_rate, F.lit(0.0))
-    paid = invested * costs.buy_rate + selling
-    return _with_exits(entries, prices).withColumns({"costs": paid, "pnl": gain - paid})
-
-
-def scorecard(trades: DataFrame) -> DataFrame:
-    """How the trades of each strategy fared, by the year of their signal."""
-    pnl = F.col("pnl")
-    return trades.groupBy("strategy", F.year("signal_date").alias("year")).agg(
-        F.count("*").alias("n_trades"),
-        F.count(pnl).alias("n_closed"),
-        F.count_if(F.col("reason") == "trailing_stop").alias("n_stopped"),
-        F.avg((pnl > 0).cast("double")).alias("win_rate"),
-        F.avg(pnl / F.col("invested")).alias("mean_net_return"),
-        F.avg("bars_held").alias("mean_bars_held"),
-        F.sum("costs").alias("total_costs"),
-    )

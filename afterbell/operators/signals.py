@@ -12,7 +12,7 @@ from afterbell.functions.numeric import NOISE, all_positive, growth
 from afterbell.market import LIMIT_MOVE
 from afterbell.operators import calendar, features
 from afterbell.schemas import BAR_KEY
-from afterbell.sources.strategies import EVERY_DAY, Strategy
+from afterbell.sources.strategies import EVERY_DAY, Strategy, Universe
 
 
 def adjusted_open() -> Column:
@@ -69,17 +69,26 @@ def _on_rebalance_dates(
     return dated.select(signals.columns)
 
 
+def _belongs_to(universe: Universe) -> Column:
+    if universe.list_name:
+        return F.array_contains("lists", universe.list_name)
+    if universe.index:
+        return F.array_contains("indexes", universe.index)
+    return F.col("ticker").isin(*universe.tickers) if universe.tickers else F.lit(True)
+
+
 def entry_signals(
     prices: DataFrame, flows: DataFrame, strategies: Sequence[Strategy], **extra: Column
 ) -> DataFrame:
     """One row per strategy and bar on which its entry tree holds, with any ``extra`` columns.
 
-    All trees are evaluated side by side in one pass over the bars.
+    All trees are evaluated side by side in one pass over the bars. Strategies that name a list, an
+    index, a regime or a factor need bars from :func:`afterbell.operators.context.with_context`.
     """
 
     def name_if_entering(strategy: Strategy) -> Column:
-        listed = F.col("ticker").isin(*strategy.tickers) if strategy.tickers else F.lit(True)
-        return F.when(listed & rules.condition(strategy.entry), strategy.name)
+        enters = _belongs_to(strategy.universe) & rules.condition(strategy.entry)
+        return F.when(enters, strategy.name)
 
     entering = F.array(*map(name_if_entering, strategies))
     signals = (

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.execution import new_folder
+from afterbell.functions.instants import date_literal
 from afterbell.models.direction import train_direction_model
-from afterbell.operators import factors
+from afterbell.operators import calendar, factors, features, fundamentals, portfolio, styles
 from afterbell.operators.comovement import correlation, market_factor, peers
-from afterbell.plans.common import BAR_TRAINING_CUTOFF
+from afterbell.plans.common import BAR_TRAINING_CUTOFF, REPORT_DATE
 from afterbell.sources.tables import MarketData
 
 
@@ -19,9 +20,22 @@ def factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_quality_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-end scores for value (dividend yield) and quality (steady payout, low volatility)."""
+    """Month-end scores for value and quality, from the accounts and dividends known by then."""
     data = MarketData(spark, data_dir)
-    return factors.value_and_quality(data.prices, data.dividends)
+    return fundamentals.value_and_quality(data.prices, data.dividends, data.company_accounts)
+
+
+def portfolio_factor_exposures(
+    spark: SparkSession, data_dir: str, on: date = REPORT_DATE
+) -> DataFrame:
+    """How each portfolio leans towards momentum, mean reversion, volatility, value and quality."""
+    data = MarketData(spark, data_dir)
+    as_of = calendar.last_trading_day(data.prices, on)
+    latest = features.latest_features(data.prices, data.flows, as_of, portfolio.PRICING_FEATURES)
+    scores = styles.current_scores(data.prices, data.dividends, data.company_accounts, as_of)
+    leanings = styles.exposures(portfolio.valuation(data.holdings, latest, as_of), scores)
+    owner, *figures = leanings.columns
+    return leanings.select(owner, date_literal(as_of).alias("as_of"), *figures)
 
 
 def momentum_quintile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +60,7 @@ def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ticker's five most correlated peers; approximate in a large market."""
+    """Each ticker's five most correlated peers, without a row for every pair."""
     return peers.correlated_peers(MarketData(spark, data_dir).prices)
 
 

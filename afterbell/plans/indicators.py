@@ -1,6 +1,7 @@
 """Indicators and features for every ticker and day of the whole history."""
 
 from collections.abc import Mapping
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,26 @@ from pyspark.sql import functions as F
 
 from afterbell.execution import spread
 from afterbell.functions import indicators, series
-from afterbell.jobs import research
+from afterbell.jobs import ingest, research
 from afterbell.market import INVESTORS
 from afterbell.operators import features
-from afterbell.plans.common import new_warehouse
+from afterbell.plans.common import INGEST_END, new_warehouse
 from afterbell.schemas import BAR_KEY
 from afterbell.sources.tables import MarketData
+from afterbell.store.warehouse import Warehouse
+
+_MAIN_FEATURES = (
+    "close",
+    "adj_close",
+    "ret_1",
+    "ret_20",
+    "momentum_score",
+    "drawdown",
+    "sma60",
+    "rsi14",
+    "trust_streak",
+    "inst_flow_strength",
+)
 
 STANDARD_REQUESTS = {
     "sma_10": ("sma", {"window": 10, "column": "adj_close"}),
@@ -128,3 +143,20 @@ def dividend_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     data = MarketData(spark, data_dir)
     adjusted = research.publish_adjusted_prices(data.dividends, new_warehouse(data))
     return adjusted.select(*BAR_KEY, "close", "adj_factor", "adj_close")
+
+
+def feature_store_refresh(spark: SparkSession, data_dir: str, end: date = INGEST_END) -> DataFrame:
+    """Publish features on dividend-adjusted closes, ingest and refresh them; return the main ones.
+
+    They are read as another job would read them. ``is_new`` marks the bars that the ingest added.
+    """
+    data = MarketData(spark, data_dir)
+    warehouse = new_warehouse(data)
+    research.refresh_feature_store(data.dividends, warehouse)
+    ingest.ingest(data, warehouse, end=end, validate=False)
+    research.refresh_feature_store(data.dividends, warehouse)
+
+    published = Warehouse(spark, warehouse.root.path).read("adjusted_features")
+    before = data.prices.select(*BAR_KEY, F.lit(False).alias("is_new"))
+    marked = published.join(before, list(BAR_KEY), "left").fillna(True, "is_new")
+    return marked.select(*BAR_KEY, "is_new", *_MAIN_FEATURES)

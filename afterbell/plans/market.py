@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from afterbell.jobs import research
-from afterbell.operators import breadth, calendar, features, membership
+from afterbell.operators import breadth, membership
 from afterbell.plans.common import new_warehouse
 from afterbell.sources import lists
 from afterbell.sources.tables import MarketData
@@ -12,17 +12,13 @@ from afterbell.sources.tables import MarketData
 def regime_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The universe's regime on every trading day, for strategies to gate on."""
     data = MarketData(spark, data_dir)
-    universe = lists.members(data.ticker_lists, lists.UNIVERSE)
-    prices = data.prices.join(universe, "ticker", "left_semi")
-    panel = features.feature_panel(prices, data.flows, breadth.REGIME_FEATURES)
-    return breadth.regime_by_date(panel)
+    return breadth.regime_history(data.prices, lists.members(data.ticker_lists, lists.UNIVERSE))
 
 
 def index_members_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar of every index's members of that day, and whether the ticker is still a member."""
     data = MarketData(spark, data_dir)
-    spells = membership.index_spells(data.ticker_lists, *calendar.trading_span(data.prices))
-    members = membership.while_member(data.prices, spells)
+    members = membership.members_by_day(data.prices, data.ticker_lists)
     return members.select("list_name", "ticker", "date", "close", "still_member")
 
 

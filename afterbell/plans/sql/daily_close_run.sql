@@ -1,16 +1,6 @@
 WITH units AS ${ingest_incremental},
-new_prices AS (
-    SELECT p.* FROM ${parse_vendor_prices} p JOIN units USING (ticker)
-    WHERE dataset = 'prices' AND status = 'ok' AND date BETWEEN start_date AND DATE '2026-06-30'
-),
-new_flows AS (
-    SELECT f.* FROM ${parse_vendor_flows} f JOIN units USING (ticker)
-    WHERE dataset = 'flows' AND status = 'ok' AND date BETWEEN start_date AND DATE '2026-06-30'
-),
-stored_prices AS (FROM new_prices UNION ALL FROM prices ANTI JOIN new_prices USING (ticker, date)),
-stored_flows AS (
-    FROM new_flows UNION ALL FROM institutional_flows ANTI JOIN new_flows USING (ticker, date)
-),
+stored_prices AS ${ingested_prices},
+stored_flows AS ${ingested_flows},
 days AS (SELECT max(date) AS as_of FROM stored_prices WHERE date <= DATE '2026-06-30')
 SELECT (SELECT as_of FROM days) AS report_date, * FROM (
     WITH prices AS (FROM stored_prices), institutional_flows AS (FROM stored_flows),

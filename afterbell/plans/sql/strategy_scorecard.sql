@@ -1,18 +1,11 @@
 WITH rules(strategy, max_bars, stop_level) AS (
-    VALUES ('trust_momentum', 60, 0.88::DOUBLE), ('mean_reversion', 10, 0.92),
-           ('institutional_buying', 20, 0)
+    VALUES ('trust_momentum', 60, 0.880000001::DOUBLE), ('mean_reversion', 10, 0.920000001),
+           ('institutional_buying', 20, NULL)
 ),
-entries AS (
-    SELECT strategy, ticker, signal_date, max_bars, stop_level, qty * fill_price AS invested
-    FROM ${next_open_fills} JOIN rules USING (strategy) WHERE status = 'filled'
-),
-priced AS (
-    SELECT *, invested * (0.0012125 + coalesce((1 + trade_return) * 0.0042125, 0)) AS costs,
-           invested * trade_return - costs AS pnl
-    FROM ${exits} JOIN entries USING (strategy, ticker, signal_date)
-)
+entries AS (FROM ${next_open_fills} JOIN rules USING (strategy) WHERE status = 'filled')
 SELECT strategy, year(signal_date)::INT AS year, count(*) AS n_trades, count(pnl) AS n_closed,
-       count(*) FILTER (reason = 'trailing_stop') AS n_stopped, avg((pnl > 0)::INT) AS win_rate,
-       avg(pnl / invested) AS mean_net_return, avg(bars_held) AS mean_bars_held,
+       count(*) FILTER (reason = 'trailing_stop') AS n_stopped,
+       count(*) FILTER (reason = 'delisted') AS n_delisted, avg((pnl > 0)::INT) AS win_rate,
+       avg(pnl / (qty * fill_price)) AS mean_net_return, avg(bars_held) AS mean_bars_held,
        sum(costs) AS total_costs
-FROM priced GROUP BY ALL
+FROM ${followed_trades} GROUP BY ALL

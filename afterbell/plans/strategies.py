@@ -1,12 +1,14 @@
 """Signals, and what trading on them would have led to."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from afterbell.config import load_costs
-from afterbell.jobs import research
-from afterbell.operators import orders, signals
+from afterbell.config import DEFAULTS, load_costs
+from afterbell.jobs.backtest import backtest_factors, backtest_rules
+from afterbell.operators import orders, signals, styles, trades
 from afterbell.plans.common import new_warehouse
-from afterbell.sources.strategies import Exit, load_strategies
+from afterbell.sources.strategies import Exit, load_factor_strategy, load_strategies
 from afterbell.sources.tables import MarketData
 
 
@@ -43,6 +45,31 @@ def signal_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strategy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the bundled strategies' trades from entry to exit; return their results by year."""
-    strategies, warehouse = load_strategies(), new_warehouse(MarketData(spark, data_dir))
-    return orders.scorecard(research.publish_strategy_trades(strategies, warehouse, load_costs()))
+    """Follow every filled signal of the bundled strategies to its exit; return results by year."""
+    strategies, data = load_strategies(), MarketData(spark, data_dir)
+    return trades.scorecard(
+        backtest_rules(strategies, data, new_warehouse(data), load_costs(), overlapping=True)
+    )
+
+
+def strategy_file_backtest(
+    spark: SparkSession, data_dir: str, files: str | Path = DEFAULTS / "backtests"
+) -> DataFrame:
+    """Run strategy files, with one position per ticker at a time; return the written trades."""
+    strategies, data = load_strategies(files), MarketData(spark, data_dir)
+    made = backtest_rules(strategies, data, new_warehouse(data), load_costs())
+    return made.drop("costs", "bars_held")
+
+
+def factor_strategy_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's monthly target portfolio under the bundled five-factor strategy."""
+    strategy, data = load_factor_strategy(), MarketData(spark, data_dir)
+    return styles.picks(
+        strategy, data.prices, data.dividends, data.company_accounts, data.ticker_lists
+    )
+
+
+def factor_strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the five-factor strategy; return each index's profit, costs and equity by month."""
+    strategy, data = load_factor_strategy(), MarketData(spark, data_dir)
+    return backtest_factors(strategy, data, new_warehouse(data), load_costs())

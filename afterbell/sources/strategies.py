@@ -1,5 +1,7 @@
-"""Strategy files: when to enter, when to leave and how much to buy."""
+"""Strategy files: what to trade, when to enter, when to leave and how much to buy."""
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import Path
@@ -9,46 +11,87 @@ from afterbell.config import DEFAULTS, SUFFIXES, ConfigError, choose, load_docum
 from afterbell.functions import rules
 from afterbell.functions.indicators import require_bars
 from afterbell.functions.text import require_ticker
-from afterbell.market import Sizing
+from afterbell.market import REGIMES, STYLE_FACTORS, Sizing
+from afterbell.sources import lists
 
 EVERY_DAY = "daily_signals"
+# Value and quality are scored at month ends, so a factor strategy cannot rebalance more often.
+PERIODS_PER_YEAR = {"monthly": 12, "quarterly": 4}
+_NOTES = ("hypothesis", "version")
 
 
 @dataclass(frozen=True)
 class Exit:
-    """Leave after ``max_bars`` bars, or sooner on a fall of ``stop_pct`` percent from the peak."""
+    """Leave after ``max_bars`` bars, or on a fall of ``stop_pct`` percent from the peak."""
 
-    max_bars: int = 60
-    stop_pct: float | None = 12.0
+    max_bars: int | None
+    stop_pct: float | None
+
+
+@dataclass(frozen=True)
+class Universe:
+    """Some tickers, a named list, or an index's members of each day; without any, all tickers."""
+
+    tickers: tuple[str, ...] = ()
+    list_name: str | None = None
+    index: str | None = None
+
+    def __str__(self) -> str:
+        return ",".join(self.tickers) or self.list_name or self.index or "all tickers"
 
 
 @dataclass(frozen=True)
 class Strategy:
-    """An entry rule tree with its exit and sizing. Without ``tickers`` it applies to all."""
+    """An entry rule tree with its exit and sizing. Without an exit it only gives signals."""
 
     name: str
+    version: str
+    hypothesis: str
+    universe: Universe
     entry: Mapping[str, Any]
-    exit: Exit = Exit()
-    sizing: Sizing = Sizing()
-    rebalance: str = EVERY_DAY
-    tickers: tuple[str, ...] | None = None
+    exit: Exit | None
+    sizing: Sizing
+    rebalance: str
+
+
+@dataclass(frozen=True)
+class FactorStrategy:
+    """Hold an index's members with the best weighted factor scores; without ``index``, each one's.
+
+    Nothing is picked on a day whose regime is one of those ``avoided``.
+    """
+
+    name: str
+    version: str
+    hypothesis: str
+    index: str | None
+    weights: Mapping[str, float]
+    avoided: tuple[str, ...]
+    sizing: Sizing
+    rebalance: str
+
+    @property
+    def universe(self) -> str:
+        """What the strategy picks from, in words."""
+        return self.index or "every index"
 
 
 def _exit(node: Any) -> Exit:
-    max_bars = stop_pct = None
+    """Of several limits or stops, the tightest always triggers first."""
+    limits, stops = [], []
     for rule in require_keys(node, "exit", required=["any"])["any"]:
         match rule:
             case {"holding_days": limit} if len(rule) == 1:
-                max_bars = require_bars(require_keys(limit, "holding_days", ["max"])["max"])
+                limits.append(require_bars(require_keys(limit, "holding_days", ["max"])["max"]))
             case {"indicator": "trailing_stop", "params": params} if len(rule) == 2:
-                stop_pct = float(require_keys(params, "trailing_stop", ["pct"])["pct"])
+                stops.append(float(require_keys(params, "trailing_stop", ["pct"])["pct"]))
             case _:
                 raise ConfigError(f"expected trailing_stop or holding_days: {rule!r}")
-    if max_bars is None:
-        raise ConfigError("exit: holding_days is required, so that every trade has an end")
-    if stop_pct is not None and not 0 < stop_pct < 100:
-        raise ConfigError(f"trailing_stop: pct must lie between 0 and 100, not {stop_pct}")
-    return Exit(max_bars, stop_pct)
+    if not limits and not stops:
+        raise ConfigError("exit: at least one rule is required")
+    if not all(0 < stop < 100 for stop in stops):
+        raise ConfigError(f"trailing_stop: pct must lie between 0 and 100, not {stops}")
+    return Exit(min(limits, default=None), min(stops, default=None))
 
 
 def _sizing(node: Any) -> Sizing:
@@ -58,26 +101,56 @@ def _sizing(node: Any) -> Sizing:
     return Sizing(**{key: node[key] for key in amounts if key in node})
 
 
-def _tickers(node: Any) -> tuple[str, ...]:
-    if not isinstance(node, list) or not node:
-        raise ConfigError(f"universe: expected a list of tickers, found {node!r}")
-    return tuple(require_ticker(str(ticker)) for ticker in node)
-
-
-def strategy_from(document: Mapping[str, Any]) -> Strategy:
+def _universe_file(name: str, folder: Path) -> Universe:
+    """A universe file, named from the strategy's folder or from any folder above it."""
+    folder = folder.resolve()
+    paths = (base / name for base in (folder, *folder.parents))
+    match next((load_document(path) for path in paths if path.is_file()), None):
+        case {"type": lists.STATIC_TYPE, "tickers": list(tickers)}:
+            return _universe(tickers, folder)
+        case {"type": lists.INDEX_TYPE, "index": str(index)}:
+            return Universe(index=index)
+    raise ConfigError(f"universe: {name} must be a file that lists tickers or names an index")
+
+
+def _universe(node: Any, folder: Path) -> Universe:
+    match node:
+        case None:
+            return Universe()
+        case str(name):
+            return _universe_file(name, folder)
+        case [_, *_]:
+            return Universe(tuple(require_ticker(str(ticker)) for ticker in node))
+        case {"list": str(name)} if len(node) == 1:
+            return Universe(list_name=name)
+        case {"index": str(name)} if len(node) == 1:
+            return Universe(index=name)
+    raise ConfigError(f"universe: expected a file, tickers, a list or an index, found {node!r}")
+
+
+def _identity(document: Mapping[str, Any]) -> dict[str, str]:
+    """Name, hypothesis and version. Unless the file states one, any edit makes a new version."""
+    content = json.dumps(document, sort_keys=True, default=str).encode()
+    return {
+        "name": str(document["name"]),
+        "version": str(document.get("version", hashlib.sha256(content).hexdigest()[:12])),
+        "hypothesis": str(document.get("hypothesis", "")),
+    }
+
+
+def strategy_from(document: Mapping[str, Any], folder: Path = Path()) -> Strategy:
     """Check a strategy document in full, so that a typo fails before any data is read."""
-    require_keys(
-        document, "strategy", ["name", "entry"], ["exit", "sizing", "rebalance", "universe"]
-    )
+    optional = ["exit", "sizing", "rebalance", "universe", *_NOTES]
+    require_keys(document, "strategy", ["name", "entry"], optional)
     rules.condition(document["entry"])
     frequencies = (EVERY_DAY, "weekly", "monthly", "quarterly")
     return Strategy(
-        name=str(document["name"]),
+        **_identity(document),
+        universe=_universe(document.get("universe"), folder),
         entry=document["entry"],
-        exit=_exit(document["exit"]) if "exit" in document else Exit(),
+        exit=_exit(document["exit"]) if "exit" in document else None,
         sizing=_sizing(document.get("sizing", {})),
         rebalance=choose(document.get("rebalance", EVERY_DAY), frequencies, "rebalance"),
-        tickers=_tickers(document["universe"]) if "universe" in document else None,
     )
 
 
@@ -87,8 +160,25 @@ def load_strategies(location: str | Path = DEFAULTS / "strategies") -> list[Stra
     files = [location]
     if location.is_dir():
         files = sorted(file for file in location.iterdir() if file.suffix in SUFFIXES)
-    strategies = [strategy_from(load_document(file)) for file in files]
+    strategies = [strategy_from(load_document(file), file.parent) for file in files]
     names = [strategy.name for strategy in strategies]
     if not names or len(set(names)) < len(names):
         raise ConfigError(f"{location}: expected strategies with distinct names, found {names}")
     return strategies
+
+
+def load_factor_strategy(path: str | Path = DEFAULTS / "factor_strategy.json") -> FactorStrategy:
+    """The factor strategy in a file; unknown keys, factors and regimes are refused."""
+    optional = ["index", "avoid_regimes", "sizing", "rebalance", *_NOTES]
+    document = require_keys(load_document(path), "factor strategy", ["name", "weights"], optional)
+    weights = require_keys(document["weights"], "weights", optional=STYLE_FACTORS)
+    if not weights:
+        raise ConfigError(f"weights: expected at least one of {', '.join(STYLE_FACTORS)}")
+    return FactorStrategy(
+        **_identity(document),
+        index=document.get("index"),
+        weights={factor: float(weight) for factor, weight in weights.items()},
+        avoided=tuple(choose(one, REGIMES, "regime") for one in document.get("avoid_regimes", [])),
+        sizing=_sizing(document.get("sizing", {})),
+        rebalance=choose(document.get("rebalance", "monthly"), PERIODS_PER_YEAR, "rebalance"),
+    )

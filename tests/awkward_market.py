@@ -281,6 +281,24 @@ def _news(rng: Random) -> list[dict]:
     return _with_copies(rng, rows)
 
 
+def _company_accounts(rng: Random) -> list[dict]:
+    quarters = [date(year, month, 30) for year in range(2023, 2027) for month in (3, 6, 9, 12)]
+    filed = [key for key in product(TICKERS[:9], quarters) for _ in range(_mostly(rng, 1, 0, 3))]
+    rows = [
+        {
+            "filing_id": filing_id,
+            "ticker": ticker,
+            "period_end": _mostly(rng, end, None, chance=0.02),
+            "published_on": _mostly(rng, end + timedelta(rng.choice([31, 31, 60, 200])), None),
+            "earnings": _mostly(rng, rng.gauss(1e6, 2e6), None, chance=0.03),
+            "book_value": _mostly(rng, rng.uniform(1e7, 1e8), None, 0, -1e6),
+            "shares_outstanding": _mostly(rng, 10**6, None, 0),
+        }
+        for filing_id, (ticker, end) in enumerate(filed)
+    ]
+    return _with_copies(rng, rows)
+
+
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
     rng = Random(seed)
@@ -298,4 +316,5 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "holdings": _holdings(rng),
         "trades": _trades(rng),
         "news": _news(rng),
+        "company_accounts": _company_accounts(rng),
     }

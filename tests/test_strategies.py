@@ -1,9 +1,10 @@
+import json
+
 import pytest
 
 from afterbell import schemas
-from afterbell.market import CostModel
-from afterbell.operators import orders, signals
-from afterbell.sources.strategies import Exit, load_strategies, strategy_from
+from afterbell.operators import signals
+from afterbell.sources.strategies import Exit, Universe, load_strategies, strategy_from
 from tests.builders import bars, day, frame, series, values
 
 RISEN = {"indicator": "returns", "above": 0}
@@ -44,7 +45,10 @@ def test_entry_rules(spark, document, offsets):
         ({"entry": {**RISEN, "under": 3}}, "unknown keys"),
         ({"entry": {"all": []}}, "expected all or any"),
         ({"entry": {"all": [RISEN], "not": RISEN}}, "expected all or any"),
-        ({"exit": {"any": [{"indicator": "trailing_stop", "params": {"pct": 5}}]}}, "is required"),
+        ({"exit": {"any": []}}, "is required"),
+        ({"entry": {"regime": "Sideways"}}, "unknown regime"),
+        ({"entry": {"factor": "luck", "above": 0}}, "unknown factor"),
+        ({"universe": "nowhere.json"}, "must be a file"),
         ({"exit": {"any": [{"take_profit": 5}]}}, "expected trailing_stop"),
         ({"sizing": {"method": "all_in"}}, "unknown sizing method"),
         ({"sizing": {"cash_buffer_pct": 100}}, "nothing to invest"),
@@ -68,16 +72,26 @@ def test_a_strategy_can_be_written_in_yaml(spark, tmp_path):
     assert (strategy.exit, strategy.sizing.budget) == (Exit(5, None), 2_000_000)
 
 
-def test_a_trade_from_its_signal_to_its_stop(spark):
-    stop = {"indicator": "trailing_stop", "params": {"pct": 10}}
-    strategy = strategy_from(
-        {
-            "name": "trial",
-            "entry": FOREIGN_SELLING,
-            "exit": {"any": [stop, {"holding_days": {"max": 9}}]},
-        }
-    )
-    inputs = market(spark, [100, 100, 100, 150, 136, 135, 125], foreign=[-1, -1])
-    trade = orders.strategy_trades(*inputs, [strategy], CostModel(0, 0, 0.01, 0)).first()
-    assert (trade.entry_date, trade.trigger_date, trade.exit_date) == (day(2), day(5), day(6))
-    assert (trade.reason, trade.invested, trade.pnl) == ("trailing_stop", 1_100_000, 261_250)
+def test_of_repeated_exit_rules_the_first_to_trigger_counts(spark):
+    limits = [{"holding_days": {"max": bars}} for bars in (5, 60)]
+    stops = [{"indicator": "trailing_stop", "params": {"pct": pct}} for pct in (8, 12)]
+    document = {"name": "trial", "entry": RISEN, "exit": {"any": [*limits, *stops]}}
+    assert strategy_from(document).exit == Exit(5, 8)
+
+
+@pytest.mark.parametrize(
+    ("content", "universe"),
+    [
+        ({"type": "static", "tickers": ["0050", 1000]}, Universe(("0050", "1000"))),
+        ({"type": "index_constituents", "index": "large"}, Universe(index="large")),
+    ],
+)
+def test_a_universe_file_is_found_from_the_projects_root(spark, tmp_path, content, universe):
+    files = {
+        "config/universe.json": content,
+        "strategies/own.json": {"name": "own", "universe": "config/universe.json", "entry": RISEN},
+    }
+    for name, document in files.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(json.dumps(document))
+    assert load_strategies(tmp_path / "strategies")[0].universe == universe
