@@ -12,6 +12,7 @@ the first of each backslash pair restores it.
 
 import hashlib
 import re
+from collections.abc import Iterable
 from itertools import batched, chain, groupby
 from operator import itemgetter
 
@@ -138,9 +139,10 @@ def read_targets(examples: DataFrame) -> DataFrame:
 def audit(examples: DataFrame) -> DataFrame:
     """Per conversation, digests of what its examples hold, to compare with their source.
 
-    ``turns_sha256`` covers role, line break, text and line break of all ``n_turns``. ``loss_sha256``
-    covers the ``loss_chars`` trainable code points in order. ``formatted_chars`` is the length of
-    all ``n_examples``. A digest cannot be split, so a conversation streams through one task.
+    ``turns_sha256`` covers role, line break, text and line break of all ``n_turns``, and
+    ``loss_sha256`` the ``loss_chars`` trainable code points in order. ``formatted_chars`` is the
+    length of all ``n_examples``. SHA-256 cannot be computed in pieces, so each conversation streams
+    through one task, which holds only a batch of it at a time.
     """
     turns = read_turns(examples).select(
         "conv_id", "part", "place", F.concat_ws("\n", "role", "text", F.lit("")).alias("text")
@@ -175,7 +177,7 @@ def _part_text(n_turns: Column) -> Column:
 
 
 def _parts(turns: DataFrame, turns_per_part: int, max_group_rows: int) -> DataFrame:
-    """Each stretch of a conversation's turns as arrays: how each is ``marked``, and ``is_reply``."""
+    """Each stretch of a conversation as arrays: its ``marked`` turns, and which ``is_reply``."""
     rows = turns.select(
         # As a struct, a null id is a key like any other.
         F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
@@ -210,7 +212,7 @@ def _parts(turns: DataFrame, turns_per_part: int, max_group_rows: int) -> DataFr
 
 
 def _digest_conversations(batches: Batches) -> Batches:
-    def digest(conv_id: int | None, pieces) -> dict:
+    def digest(conv_id: int | None, pieces: Iterable[dict]) -> dict:
         turns, loss, n_turns, loss_chars = hashlib.sha256(), hashlib.sha256(), 0, 0
         for piece in pieces:
             if piece["example"] is None:

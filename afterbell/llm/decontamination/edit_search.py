@@ -27,7 +27,7 @@ _HITS_AT_ONCE = 2**15
 
 
 def edit_distances(matches: Iterable[Bits], length: Bits) -> Iterator[Bits]:
-    """After each character of a text, the fewest edits between a pattern and a stretch ending there.
+    """For each character of a text, the fewest edits from a pattern to a stretch ending there.
 
     This is Myers' bit-parallel algorithm (1999). ``matches`` gives for each character the bits of
     the pattern's positions that hold it. It runs on Python integers for one pattern of any length,

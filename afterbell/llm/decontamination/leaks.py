@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -99,7 +100,7 @@ def _search(items: pa.Table, settings: Settings, batches: Batches) -> Batches:
     if not owners:
         return
     item_ids = items["item_id"].combine_chunks().take(owners)
-    search = PassageSearch([text for passages in of_items for text in passages], settings.error_rate)
+    search = PassageSearch(list(chain(*of_items)), settings.error_rate)
     for batch in in_slices(batches, "text"):
         texts = [_normalized(text) for text in batch["text"].to_pylist()]
         if found := list(search.search(texts)):

@@ -37,7 +37,9 @@ def connect(
         .agg(F.count("*").alias("count"), F.sum("weight").alias("group_weight"))
         .where(F.col("count") > 1)
     )
-    grouped = materialize(salted_join(members, groups, ["group"], spread_by=["node"], census=groups))
+    grouped = materialize(
+        salted_join(members, groups, ["group"], spread_by=["node"], census=groups)
+    )
     roots = least_reachable(_links(_block_tiles(grouped, block_weight), payloads, prepare))
     split_up = grouped.where(F.col("group_weight") > block_weight)
     if split_up.isEmpty():

@@ -70,7 +70,7 @@ def _shaped(like: str | None = None, unlike: str | None = None) -> Callable[[Col
 
 
 def judged(text: Column, supporting: str | None, opposing: str | None) -> Column:
-    """False if ``text`` has the opposing pattern, else true if it has the supporting one, or null."""
+    """False if ``text`` has the opposing pattern, true if only the supporting one, else null."""
     opposed = text.rlike(opposing) if opposing else F.lit(False)
     return F.when(opposed, False).when(text.rlike(supporting) if supporting else F.lit(False), True)
 

@@ -133,7 +133,7 @@ def _repeated_places(values: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
-    placed = F.transform(values, lambda value, at: F.struct(value.alias("value"), at.alias("place")))
+    placed = F.transform(values, lambda one, at: F.struct(one.alias("value"), at.alias("place")))
     return let(F.sort_array(placed), with_twins)
 
 

@@ -74,7 +74,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, with up to one edit in ten characters."""
-    return leaks.find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs = table(spark, data_dir, "documents")
+    return leaks.find_leaks(docs, table(spark, data_dir, "benchmark"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for the context."""
-    counted = counts.count_tokens(table(spark, data_dir, "documents"), Vocabulary.load(BYTE_TOKENIZER))
+    docs = table(spark, data_dir, "documents")
+    counted = counts.count_tokens(docs, Vocabulary.load(BYTE_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "ab" * 700 + " " + "=" * 333,
     "Don't, we'll  say\n\n  I'M 12.50 o'clock's  ",
     "x <|endoftext|> y<|endoftext|><|startoftext|>z <|ENDOFTEXT|> <|endoftext",
-    "a    b\x85 c　\n d\x1c e᠎ f\x00g",
-    "é ́ a≮ İstanbul ΣΑΣ straße ǅ ½ ٣",
+    "a\u00a0 \u2028 b\x85 c\u3000\n d\x1c e\u180e f\x00g",
+    "e\u0301 \u0301 a<\u0338 İstanbul ΣΑΣ straße ǅ ½ ٣",
     "你好，世界。 😀👍🏽 é è ß",
 ]
 
@@ -25,7 +25,7 @@ def prose(seed, words=80):
     """A sentence of random words that no other seed comes close to."""
     dice = random.Random(seed)
     return " ".join(
-        dice.choice(["the", "of", "and"]) if place % 5 == 0 else "".join(dice.choices(_SYLLABLES, k=3))
+        "".join(dice.choices(_SYLLABLES, k=3)) if place % 5 else dice.choice(["the", "of", "and"])
         for place in range(words)
     )
 

@@ -18,8 +18,9 @@ def sha(text):
 
 
 def test_each_reply_is_an_example_with_only_that_reply_trainable(spark):
-    said = [("system", "S"), ("user", "Q😀"), ("assistant", "A"), ("tool", "T"), ("assistant", "</s>")]
-    rows = [(1, number, *turn) for number, turn in enumerate([*said, ("user", "bye")])]
+    said = [("system", "S"), ("user", "Q😀"), ("assistant", "A"), ("tool", "T")]
+    said += [("assistant", "</s>"), ("user", "bye")]
+    rows = [(1, number, *turn) for number, turn in enumerate(said)]
     first = "<s>[SYS]S[/SYS][INST]Q😀[/INST][REPLY]A</s>"
     second = first + r"[ROLE]tool[TEXT]T[/TEXT][REPLY]<\/s></s>"
     assert sorted(chat.expand(turns(spark, rows[::-1])).collect()) == [
@@ -58,8 +59,9 @@ def test_everything_can_be_read_back(spark, turns_per_part):
 
     expected = {}
     for conv_id in {row[0] for row in rows}:
-        own = ((n is None, n, role or "", text or "") for of, n, role, text in rows if of == conv_id)
-        said = [turn[2:] for turn in sorted(own)]
+        own = (row[1:] for row in rows if row[0] == conv_id)
+        ordered = sorted((n is None, n, role or "", text or "") for n, role, text in own)
+        said = [turn[2:] for turn in ordered]
         replies = "".join(text for role, text in said if role == "assistant")
         transcript = "".join(f"{role}\n{text}\n" for role, text in said)
         expected[conv_id] = len(said), sha(transcript), len(replies), sha(replies)

@@ -75,7 +75,8 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, block_chars):
         (item[50:], (0, None, None)),
         *((text, (0, None, None)) for text in ODD_TEXTS),
     ]
-    docs, options = documents(spark, [text for text, _ in cases]), leaks.Settings(block_chars=block_chars)
+    docs = documents(spark, [text for text, _ in cases])
+    options = leaks.Settings(block_chars=block_chars)
     found = sorted(leaks.find_leaks(docs, benchmark(spark, *items), options).collect())
     assert [row[2:] for row in found] == [expected for _, expected in cases]
 

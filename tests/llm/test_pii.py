@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
 
 def luhn(digits):
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+    products = (int(digit) * (1 + at % 2) for at, digit in enumerate(digits[::-1]))
+    return sum(product // 10 + product % 10 for product in products) % 10 == 0
 
 
 BASE = {
@@ -42,7 +43,8 @@ def spans_of(spark, texts):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     dice = random.Random(0)
-    pieces = ["a@b.cd", "1.2.3.4", "4111 1111-1111 1111", "+1 (202) 555-0100", "256", *"@._- +07😀\n"]
+    pieces = ["a@b.cd", "1.2.3.4", "4111 1111-1111 1111", "+1 (202) 555-0100", "256"]
+    pieces += "@._- +07😀\n"
     texts = ["".join(dice.choices(pieces, k=12)) for _ in range(400)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "0000000000001.2.3.4 99999999999.1.1.1", "+30569309025904"]
     texts += ["1 " * 100_000, "a@b" + ".c" * 100_000, "😀 x@y.zz " * 5000]
@@ -56,7 +58,7 @@ def test_votes_add_spans_and_turn_lookalikes_away(spark):
         "Please call +1 (202) 555-0143 today": [("phone", "+1 (202) 555-0143")],
         "Signed by Dr. Maria Garcia today": [("person", "Maria Garcia")],
         "My ssn is 123-45-6789.": [("national_id", "123-45-6789")],
-        "Transfer to GB82 WEST 1234 5698 7654 32": [("bank_account", "GB82 WEST 1234 5698 7654 32")],
+        "Bank: GB82 WEST 1234 5698 7654 32": [("bank_account", "GB82 WEST 1234 5698 7654 32")],
         "She was born on 12.03.1984": [("birth_date", "12.03.1984")],
         "He lives at 12 Maple Street now": [("address", "12 Maple Street")],
         "mail jo [at] example [dot] com": [("spelled_email", "jo [at] example [dot] com")],
@@ -65,8 +67,8 @@ def test_votes_add_spans_and_turn_lookalikes_away(spark):
         "Order 1234 567 8901 and item 000-12-3456": [],
         prose(1): [],
     }
-    found = zip(cases, spans_of(spark, list(cases)), strict=True)
-    assert {text: [(s.kind, text[s.start : s.end]) for s in spans] for text, spans in found} == cases
+    for text, spans in zip(cases, spans_of(spark, list(cases)), strict=True):
+        assert [(span.kind, text[span.start : span.end]) for span in spans] == cases[text]
 
 
 def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
@@ -82,8 +84,8 @@ def test_reliabilities_are_recovered_without_labels(spark):
     truth = np.where(dice.random((20_000, 1)) < 0.3, 1, -1)
     votes = truth * np.where(dice.random((20_000, 3)) < reliabilities, 1, -1)
     votes *= dice.random(votes.shape) < 0.8
-    spans = spark.createDataFrame([(0, row) for row in votes.tolist()], "kind int, votes array<int>")
-    model = LabelModel.fit(spans)
+    rows = [(0, row) for row in votes.tolist()]
+    model = LabelModel.fit(spark.createDataFrame(rows, "kind int, votes array<int>"))
     assert model.reliabilities[0] == pytest.approx(reliabilities, abs=0.03)
     assert model.priors[0] == pytest.approx(0.3, abs=0.03)
 
@@ -94,9 +96,10 @@ def test_an_empty_table_and_odd_ids(spark):
     assert [len(row.spans) for row in find_personal_data(no_ids).collect()] == [1, 1]
 
 
-def test_the_query_digests_base_spans_without_python(spark, sample_dir):
+def test_the_query_digests_base_spans_without_python(spark, sample_dir, capsys):
     result = queries.personal_data_spans(spark, sample_dir)
-    assert not re.search("Python|Arrow|Exchange", str(result._jdf.queryExecution().executedPlan()))
+    result.explain()
+    assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     texts = column(queries.table(spark, sample_dir, "documents"), "text")
     for row, text in zip(sorted(result.collect()), texts, strict=True):
         listed = [":".join(map(str, span)) for span in base_spans(text)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from afterbell.execution import stage
-from tests.llm.corpus import column, documents, prose
+from tests.llm.corpus import column, documents, prose, rows_of
 
 ITEM = prose(99, 30)
 # Names that the operators use for their own working columns.
@@ -24,7 +24,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
     texts += [prose(10)] * 10
     texts += [f"{prose(3)} extra", f"{prose(11)} {ITEM}", None, "", "spam " * 50]
     docs = documents(spark, texts, [f"site{number % 10}" for number in range(len(texts))])
-    docs = docs.withColumns({"n_chars": F.lit(0).cast("long"), **dict.fromkeys(CLASHING, F.lit("x"))})
+    docs = docs.withColumns(dict.fromkeys(["n_chars", *CLASHING], F.lit(0).cast("long")))
 
     kept, schema = {}, docs.dtypes
     for name, apply in corpus_pipeline.STAGES:
@@ -43,7 +43,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
 
 
 def test_every_stage_takes_rows_of_nulls(spark, folder):
-    docs = spark.createDataFrame([(None,) * 4] * 2, "doc_id long, text string, lang string, source string")
+    docs = rows_of(spark, [(None, None, None)] * 2).withColumn("lang", F.col("source"))
     counts = [apply(spark, docs, folder).count() for _, apply in corpus_pipeline.STAGES]
     assert counts == [0, 0, 2, 2, 2]
 

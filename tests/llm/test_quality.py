@@ -64,12 +64,14 @@ def test_a_language_without_a_list_needs_no_stop_words(spark):
 
 def test_the_table_can_be_replaced(spark):
     rules = [quality.Rule("too_long", "n_words", at_most=2)]
-    assert column(quality.assess(documents(spark, ["a b", "a b c"]), rules), "kept") == [True, False]
+    verdicts = quality.assess(documents(spark, ["a b", "a b c"]), rules)
+    assert column(verdicts, "kept") == [True, False]
 
 
-def test_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spark, sample_dir):
+def test_verdicts_agree_with_the_labels_without_python_or_a_shuffle(spark, sample_dir, capsys):
     verdicts = queries.quality_verdicts(spark, sample_dir)
-    assert not re.search("Exchange|Python|Arrow", str(verdicts._jdf.queryExecution().executedPlan()))
+    verdicts.explain()
+    assert not re.search("Exchange|Python|Arrow", capsys.readouterr().out)
     judged = verdicts.join(queries.table(spark, sample_dir, "labels"), "doc_id")
     rates = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     kept = dict(rates.collect())

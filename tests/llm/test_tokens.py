@@ -78,14 +78,14 @@ def test_both_methods_merge_words_as_the_model_does(name, words):
 @both_tokenizers
 @settings(deadline=None, max_examples=300)
 @given(
-    parts=st.lists(st.sampled_from([*"as'T1.<|é \n\xa0 ́", "<|endoftext|>"]) | st.text())
+    parts=st.lists(st.sampled_from([*"as'T1.<|é \n\xa0\u2003\u0301", "<|endoftext|>"]) | st.text())
 )
 def test_cutting_a_text_into_chunks_changes_no_id(name, parts):
     text = "".join(parts)
     mapper = chunks.ChunkMapper(
         vocabulary(name), lambda some: [packed(library_ids(name, one)) for one in some], pa.binary()
     )
-    assert mapper.joined(pa.array(["", text, text])).to_pylist()[1] == packed(library_ids(name, text))
+    assert mapper.joined(pa.array(["", text, text]))[1].as_py() == packed(library_ids(name, text))
 
 
 @both_tokenizers
@@ -201,7 +201,7 @@ def test_the_three_queries_on_the_sample(spark, sample_dir):
     ]
     stored = queries.token_shards(spark, sample_dir)
     assert column(stored, "ids_crc32") == [zlib.crc32(packed([*own, 1])) for own in ids]
-    assert column(stored, "start") == list(accumulate((len(own) + 1 for own in ids[:-1]), initial=0))
+    assert column(stored, "start") == [0, *accumulate(len(own) + 1 for own in ids[:-1])]
     assert column(queries.token_counts(spark, sample_dir), "over_limit") == [
         len(library_ids(queries.BYTE_TOKENIZER, text)) > 512 for text in texts
     ]

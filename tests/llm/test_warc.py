@@ -25,10 +25,11 @@ def member(payload, level=6):
 
 
 def payloads(archive, range_bytes):
+    file, size = io.BytesIO(archive), len(archive)
     return [
         record.payload
-        for start in range(0, len(archive), range_bytes)
-        for _, record in owned_records(io.BytesIO(archive), len(archive), start, start + range_bytes)
+        for start in range(0, size, range_bytes)
+        for _, record in owned_records(file, size, start, start + range_bytes)
     ]
 
 
@@ -39,8 +40,9 @@ def test_pages_come_back_and_only_large_copies_become_revisits(spark, tmp_path):
     path = str(tmp_path / "with space")
     archives.write_archives(pages(spark, rows), path)
 
+    page, response = map(archives.page_of, ("record_id", "refers_to"))
     found = archives.read_archives(spark, path, range_bytes=50_000).select(
-        archives.page_of("record_id"), "url", archives.page_of("refers_to"), "payload", "payload_bytes"
+        page, "url", response, "payload", "payload_bytes"
     )
     last = rows[-1][0]
     assert sorted(found.collect()) == [
@@ -56,7 +58,8 @@ def test_pages_come_back_and_only_large_copies_become_revisits(spark, tmp_path):
 def test_null_ids_and_addresses_and_repeated_rows(spark, tmp_path):
     html = "x" * 1000
     # The address is made up to inject a header.
-    rows = [(None, None, html), (1, "a\r\nWARC-Type: é", html), *[(2, "b", html), (3, "c", html)] * 2]
+    rows = [(None, None, html), (1, "a\r\nWARC-Type: é", html)]
+    rows += [(2, "b", html), (3, "c", html)] * 2
     archives.write_archives(pages(spark, rows), str(tmp_path), datetime(2026, 1, 2, tzinfo=UTC))
     found = archives.read_archives(spark, str(tmp_path)).collect()
     assert {row.captured_at for row in found} == {"2026-01-02T00:00:00Z"}
