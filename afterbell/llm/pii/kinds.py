@@ -170,7 +170,7 @@ KINDS = (
     Kind(
         "birth_date",
         r"(?<![\w./-])(?:[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2})(?!\w)",
-        _shaped(like="19[0-9]{2}"),
+        _shaped(unlike="(?!19|20)[0-9]{4}"),
         cues="birth birthday born dob geboren nacida nacido naissance née",
         counter_cues="due effective posted published released since until updated",
     ),

@@ -18,9 +18,11 @@ from afterbell.llm.pii.kinds import KINDS
 
 MAX_TRAINING_SPANS = 50_000
 
-# Labelers are assumed better than chance, and a span without evidence is assumed harmless.
+# Labelers are assumed better than chance, and no kind is so one-sided that votes do not matter.
 _RELIABILITY_RANGE, _FIRST_RELIABILITY = (0.55, 0.99), 0.85
-_PRIOR_RANGE, _FIRST_PRIOR = (0.1, 0.4), 0.3
+_PRIOR_RANGE, _FIRST_PRIOR = (0.2, 0.8), 0.5
+# A span on which no labeler votes is probably harmless.
+_UNVOTED = 0.2
 # The first guesses count as much as this many spans.
 _GUESS_WEIGHT = 10
 _MAX_EM_STEPS, _EM_TOLERANCE = 1000, 1e-9
@@ -47,7 +49,7 @@ def _constants(values: np.ndarray) -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Per kind, the share of true spans and how often each labeler is right when it votes."""
+    """Per kind, the share of true spans among those voted on, and how often each vote is right."""
 
     priors: np.ndarray
     reliabilities: np.ndarray
@@ -83,13 +85,13 @@ class LabelModel:
 
     def log_odds(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The log odds that spans of these kinds, with these votes, are personal data."""
-        return _logit(self.priors)[kinds] + (votes * _logit(self.reliabilities)[kinds]).sum(axis=1)
+        priors = np.where(votes.any(axis=1), self.priors[kinds], _UNVOTED)
+        return _logit(priors) + (votes * _logit(self.reliabilities)[kinds]).sum(axis=1)
 
-    def log_odds_of(self, span: Column) -> Column:
-        """:meth:`log_odds` as an expression."""
+    def evidence(self, span: Column) -> Column:
+        """What a span's votes add to its log odds."""
         trust, first = _constants(_logit(self.reliabilities)), span["kind"] * len(LABELERS)
-        evidence = (span["votes"][at] * trust[first + at] for at in range(len(LABELERS)))
-        return sum(evidence, _constants(_logit(self.priors))[span["kind"]])
+        return sum(span["votes"][at] * trust[first + at] for at in range(len(LABELERS)))
 
 
 @dataclass(frozen=True)
@@ -101,36 +103,35 @@ class SpanClassifier:
 
     @classmethod
     def fit(cls, spans: DataFrame, max_training_spans: int = MAX_TRAINING_SPANS) -> Self:
-        """Train on at most ``max_training_spans`` distinct spans with a vote, chosen by hash.
+        """Train on at most ``max_training_spans`` distinct spans, chosen by hash.
 
         The votes are hidden during training, so the features learn to stand in for them.
         """
         labels, weights = LabelModel.fit(spans), np.zeros(FEATURE_SLOTS)
-        voted = spans.where(F.exists("votes", lambda vote: vote != 0))
-        distinct = voted.select("kind", "votes", "features").distinct()
+        distinct = spans.select("kind", "votes", "features").distinct()
         shuffled = distinct.orderBy(F.xxhash64(*distinct.columns))
         if sample := shuffled.limit(max_training_spans).collect():
             kinds, votes, features = _columns(sample)
             beliefs = _sigmoid(labels.log_odds(kinds, votes))
-            weights = _fit_logistic(features, _logit(labels.priors)[kinds], beliefs)
+            weights = _fit_logistic(features, beliefs)
         return cls(labels, weights)
 
     def probability(self, span: Column) -> Column:
         """How likely a candidate span is personal data."""
         weights = _constants(self.weights)
         log_odds = F.aggregate(
-            span["features"], self.labels.log_odds_of(span), lambda total, at: total + weights[at]
+            span["features"], self.labels.evidence(span), lambda total, at: total + weights[at]
         )
         return 1 / (1 + F.exp(-log_odds))
 
 
-def _fit_logistic(features: np.ndarray, offsets: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _fit_logistic(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Accelerated gradient descent, each weight's step scaled by a bound on its curvature."""
     slots, per_span = features.ravel(), features.shape[1]
     curvature = np.bincount(slots, minlength=FEATURE_SLOTS) * per_span / 4 + _PENALTY
     weights = ahead = np.zeros(FEATURE_SLOTS)
     for step in range(_GRADIENT_STEPS):
-        errors = _sigmoid(offsets + ahead[features].sum(axis=1)) - targets
+        errors = _sigmoid(ahead[features].sum(axis=1)) - targets
         gradient = np.bincount(slots, errors.repeat(per_span), FEATURE_SLOTS) + _PENALTY * ahead
         before, weights = weights, ahead - gradient / curvature
         ahead = weights + step / (step + 3) * (weights - before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm import queries
 from afterbell.llm.pii.model import LabelModel
-from afterbell.llm.pii.spans import find_personal_data
+from afterbell.llm.pii.spans import classify, find_personal_data, propose, train
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
 
@@ -75,8 +75,9 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
     unknown = [f"Zo{word}" for word in prose(1, 60).split()]
     texts = [f"kudos {name} {last} thanks" for name in ("Maria", "John") for last in unknown]
     texts += [f"visit {first} University soon" for first in unknown]
-    spans = spans_of(spark, [*texts, "kudos Qux Wibble thanks", "visit Qux Wibble soon"])
-    assert [len(found) for found in spans[-2:]] == [1, 0]
+    held_out = propose(documents(spark, ["kudos Qux Wibble thanks", "visit Qux Wibble soon"]))
+    spans = column(classify(held_out, train(propose(documents(spark, texts)))), "spans")
+    assert [len(found) for found in spans] == [1, 0]
 
 
 def test_reliabilities_are_recovered_without_labels(spark):
