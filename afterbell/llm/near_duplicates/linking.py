@@ -108,9 +108,12 @@ def _links(tiles: DataFrame, payloads: DataFrame, prepare: PrepareTest) -> DataF
 def _link_tiles(prepare: PrepareTest, largest: str, batches: Batches) -> Batches:
     for batch in in_whole_groups(in_slices(batches, largest), "tile"):
         roots = batch["root"].to_numpy()
-        merged = roots[merge_within_tiles(batch["tile"].to_numpy(), roots, prepare(batch))]
-        moved = merged != roots
-        yield pa.record_batch({"node": roots[moved], "root": merged[moved]})
+        leaders = merge_within_tiles(batch["tile"].to_numpy(), roots, prepare(batch))
+        # Tiles that all point at their least root mostly agree, which leaves little to reconcile.
+        least = roots.copy()
+        np.minimum.at(least, leaders, roots)
+        links = pa.record_batch({"node": roots, "root": least[leaders]})
+        yield links.filter(least[leaders] != roots)
 
 
 def merge_within_tiles(tiles: np.ndarray, roots: np.ndarray, linked: PairTest) -> np.ndarray:
