@@ -1,6 +1,7 @@
 """Files in formats that Spark has no writer for, written and read by the tasks themselves."""
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,7 +30,7 @@ def published(folder_uri: str, name: str) -> Iterator[BinaryIO]:
     A lost attempt leaves only a hidden draft, and a repeated one replaces the file with the same
     rows, so no row is ever read twice.
     """
-    system, folder = FileSystem.from_uri(folder_uri)
+    system, folder = _located(folder_uri)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -38,5 +39,10 @@ def published(folder_uri: str, name: str) -> Iterator[BinaryIO]:
 
 def opened(uri: str) -> io.BufferedReader:
     """A file to read and seek in."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _located(uri)
     return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
+
+
+def _located(uri: str) -> tuple[FileSystem, str]:
+    """Arrow knows the same stores as Spark, but S3 under another scheme."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from afterbell.execution import broadcast_if_small, materialize
+from afterbell.execution import broadcast_if_small, materialize, shuffle_partitions
 from afterbell.files import Folder
 from afterbell.llm import task_files
 from afterbell.llm.batches import SLICE_BYTES, Batches, in_slices
@@ -78,7 +78,7 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Every record of the ``*.warc.gz`` files at ``path``, once, with its ``path`` and ``offset``.
 
-    The other columns are the fields of :class:`Record`. Each task reads ``range_bytes`` of a file,
+    The other columns are the fields of :class:`Record`. Files are dealt out in ``range_bytes``,
     so one large archive occupies the whole cluster. A damaged archive fails the job.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
@@ -86,7 +86,7 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES
     ranges = files.where(F.col("length") > 0).select(
         F.col("_metadata.file_path").alias("path"), "length", F.explode(starts).alias("start")
     )
-    return ranges.repartitionByRange(max(ranges.count(), 1), "path", "start").mapInArrow(
+    return ranges.repartitionByRange(shuffle_partitions(spark), "path", "start").mapInArrow(
         partial(_read, range_bytes), from_arrow_schema(_READ_BACK)
     )
 
