@@ -31,7 +31,7 @@ from afterbell.sources.strategies import load_factor_strategy, load_strategies
 from afterbell.sources.tables import MarketData
 from afterbell.sources.user_files import OWN_PORTFOLIO, ConfiguredData
 from afterbell.store.table import NoSuchTableError
-from afterbell.store.warehouse import ARCHIVE, FLOWS, INDEX_RESULTS, INGEST_LOG, PRICES, Warehouse
+from afterbell.store.warehouse import ARCHIVE, INDEX_RESULTS, INGEST_LOG, PRICES, Warehouse
 from afterbell.streaming.indicators import start_indicators
 from afterbell.streaming.news import start_watch
 from afterbell.streaming.runner import Landing
@@ -96,7 +96,7 @@ def _close(options: Options, data: MarketData, warehouse: Warehouse) -> bool:
 
 def _indicators(options: Options, _: MarketData, warehouse: Warehouse) -> bool:
     """Show the current features of some or all tickers."""
-    prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
+    prices, flows = report.recent_history(warehouse, warehouse[PRICES].last_date(options.date))
     view = feature_view.feature_view(prices, flows, options.tickers, options.date)
     _show(options, view.values)
     return not view.not_traded

@@ -7,22 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from afterbell.functions.text import is_ticker, iso_date
-from afterbell.schemas import BIGINT, DATE, STRING, TIMESTAMP, schema_of
+from afterbell.schemas import BIGINT, DATE, STRING, schema_of
 from afterbell.sources import vendor
 from afterbell.sources.tables import MarketData, read_landed
-from afterbell.store.table import TableSpec
+from afterbell.store.seen_files import SeenFiles, paths_of
 from afterbell.store.warehouse import Warehouse
 
-# A file that is replaced under its old name is a new file.
-_FILE_KEY = ("path", "length", "modified_at")
-_FILES = schema_of(
-    path=STRING,
-    length=BIGINT,
-    modified_at=TIMESTAMP,
-    first_date=DATE,
-    last_date=DATE,
-    faults=ArrayType(schema_of(ticker=STRING, record_id=BIGINT)),
-)
+_NOTES = {
+    "first_date": DATE,
+    "last_date": DATE,
+    "faults": ArrayType(schema_of(ticker=STRING, record_id=BIGINT)),
+}
 
 
 class LandingIndex:
@@ -31,45 +26,30 @@ class LandingIndex:
     def __init__(self, data: MarketData, dataset: vendor.Dataset, warehouse: Warehouse) -> None:
         self.dataset = dataset
         self._spark, self._path = data.spark, data.landing_path(f"vendor_{dataset.name}")
-        self._table = warehouse[TableSpec(f"landed_{dataset.name}_files", _FILES, _FILE_KEY)]
-        # Without its content, this source only lists files.
-        self._listing = self._spark.read.load(self._path, "binaryFile").select(
-            "path",
-            "length",
-            F.col("modificationTime").alias("modified_at"),
-            F.col("_metadata.file_path").alias("uri"),
-        )
+        self._files = SeenFiles(warehouse, f"landed_{dataset.name}_files", self._path, **_NOTES)
 
     def refresh(self) -> None:
         """Check and describe the files that have landed since the last time."""
-        new_files = self._listing.join(self._table.read(), list(_FILE_KEY), "left_anti")
-        if paths := _paths(new_files):
-            described = new_files.join(_contents(self._read(paths, checked=False)), "uri", "left")
-            self._table.compact()
-            self._table.append(described.select(_FILES.names))
+        new_files = self._files.new()
+        if paths := paths_of(new_files):
+            contents = _contents(self._read(paths, checked=False))
+            self._files.remember(new_files.join(contents, "uri", "left"))
 
     def faults(self) -> DataFrame:
         """The ``record_id`` of the first undatable record of each ``ticker`` in each file."""
-        return self._files().select(F.inline("faults"), F.lit(self.dataset.name).alias("dataset"))
+        dataset = F.lit(self.dataset.name).alias("dataset")
+        return self._files.known().select(F.inline("faults"), dataset)
 
     def records(self, start: date, end: date) -> DataFrame:
         """All records of the files that have any in a closed range of days."""
         overlaps = (F.col("last_date") >= start) & (F.col("first_date") <= end)
-        return self._read(_paths(self._files().where(overlaps)), checked=True)
-
-    def _files(self) -> DataFrame:
-        return self._table.read().join(self._listing, list(_FILE_KEY), "left_semi")
+        return self._read(paths_of(self._files.known().where(overlaps)), checked=True)
 
     def _read(self, paths: list[str], *, checked: bool) -> DataFrame:
         schema = self.dataset.landed_schema
         return read_landed(self._spark, self._path, schema, paths, checked=checked)
 
 
-def _paths(files: DataFrame) -> list[str]:
-    """As much metadata as Spark itself holds to plan a scan of these files."""
-    return [file.path for file in files.select("path").collect()]
-
-
 def _contents(records: DataFrame) -> DataFrame:
     day, ticker = iso_date(F.col("date")), F.col("stock_id").alias("ticker")
     fault = F.when(F.col("record_id").isNotNull(), F.struct("ticker", "record_id"))

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterbell.execution import in_parallel, materialize
-from afterbell.jobs.report import report_folder
+from afterbell.jobs.report import recent_history, report_folder
 from afterbell.operators import features, news, portfolio
 from afterbell.sources import lists
 from afterbell.sources.tables import MarketData
 from afterbell.store.table import TableSpec
-from afterbell.store.warehouse import ESCALATIONS, FLOWS, PRICES, SIGHTINGS, STORIES, Warehouse
+from afterbell.store.warehouse import ESCALATIONS, SIGHTINGS, STORIES, Warehouse
 
 
 def story_changes(polls: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -74,9 +74,7 @@ def write_briefings(
     Without a trading day there is no date to file them under, and they are only returned.
     """
     names = [*portfolio.PRICING_FEATURES, "foreign_streak"]
-    latest = features.latest_features(
-        warehouse[PRICES].read(), warehouse[FLOWS].read(), as_of, names
-    )
+    latest = features.latest_features(*recent_history(warehouse, as_of), as_of, names)
     bundles = news.briefings(portfolio.valuation(data.holdings, latest, as_of), stories, as_of)
     if as_of is None:
         return bundles

@@ -86,13 +86,21 @@ def report_day(warehouse: Warehouse, on: date | None) -> date:
     return as_of
 
 
+def recent_history(warehouse: Warehouse, as_of: date | None) -> list[DataFrame]:
+    """The stored prices and flows that a snapshot on ``as_of`` needs, from their months only."""
+    tables = warehouse[PRICES], warehouse[FLOWS]
+    if as_of is None:
+        return [table.read().limit(0) for table in tables]
+    since = as_of - timedelta(days=features.LOOKBACK_DAYS)
+    return [table.read_days(since, as_of) for table in tables]
+
+
 class Edition:
     """The sections of one date, all cut from one pass over the lookback of the tracked tickers."""
 
     def __init__(self, data: MarketData, warehouse: Warehouse, as_of: date) -> None:
         self._warehouse, self._as_of = warehouse, as_of
-        since = as_of - timedelta(days=features.LOOKBACK_DAYS)
-        prices, flows = (warehouse[spec].read_days(since, as_of) for spec in (PRICES, FLOWS))
+        prices, flows = recent_history(warehouse, as_of)
         tracked = lists.tracked(data.ticker_lists, data.holdings)
         latest = features.latest_features(prices, flows, as_of, _FEATURES, tracked)
         latest = materialize(latest.join(tracked, "ticker"))

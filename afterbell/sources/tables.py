@@ -12,7 +12,7 @@ from afterbell import schemas
 from afterbell.files import Folder
 
 
-def _parquet_schema(spark: SparkSession, paths: Sequence[str], **options: str | bool) -> StructType:
+def _parquet_schema(spark: SparkSession, paths: Sequence[str], **options: str) -> StructType:
     """The schema that all files share. Spark would otherwise take that of any one of them."""
     one_file = spark.read.options(**options).parquet(*paths).schema
     try:
@@ -34,7 +34,7 @@ def _as_spelled(landed: StructType, schema: StructType, path: str) -> list[Struc
 
 
 def check_parquet(
-    spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str | bool
+    spark: SparkSession, paths: Sequence[str], schema: StructType, **options: str
 ) -> None:
     """Raise ``SchemaError`` unless the files agree and have the declared fields and types."""
     landed = _as_spelled(_parquet_schema(spark, paths, **options), schema, paths[0])

@@ -27,6 +27,7 @@ from afterbell.store.warehouse import (
 )
 from afterbell.streaming.runner import Landing
 
+_STREAM = "indicators"
 _SMA_BARS = 20
 _RSI_BARS = 14
 
@@ -117,7 +118,7 @@ def apply_batch(arrived: DataFrame, warehouse: Warehouse) -> None:
 
 def start_indicators(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Start or resume the stream of canonical bars."""
-    bars = landing.read(warehouse.spark, schemas.PRICES).withColumn(
+    bars = landing.read(schemas.PRICES, warehouse, _STREAM).withColumn(
         "landed_at", F.col("_metadata.file_modification_time")
     )
-    return landing.start(bars, partial(apply_batch, warehouse=warehouse), warehouse, "indicators")
+    return landing.start(bars, partial(apply_batch, warehouse=warehouse), warehouse, _STREAM)

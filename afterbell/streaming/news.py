@@ -77,7 +77,7 @@ def start_watch(
     """
     if warehouse[STORIES].folders() and not warehouse.root.has(checkpoint_name(_STREAM)):
         raise ValueError("the warehouse has stories that did not come through the news watch")
-    rows = _with_story_changes(landing.read(warehouse.spark, schemas.NEWS))
+    rows = _with_story_changes(landing.read(schemas.NEWS, warehouse, _STREAM))
     apply = partial(apply_batch, warehouse=warehouse, threshold=threshold)
     return landing.start(rows, apply, warehouse, _STREAM)
 

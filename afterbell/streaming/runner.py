@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from afterbell.execution import new_folder
 from afterbell.files import Folder
 from afterbell.sources.tables import check_parquet
+from afterbell.store.seen_files import SeenFiles, paths_of
 from afterbell.store.warehouse import Warehouse
 
 
@@ -32,17 +33,18 @@ class Landing:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The landed rows as a stream. Parquet files already there are checked for drift."""
-        if self.file_format == "parquet" and self._has_files(spark, schema):
-            check_parquet(spark, [self.path], schema, recursiveFileLookup=True)
+    def read(self, schema: StructType, warehouse: Warehouse, name: str) -> DataFrame:
+        """The landed rows, for the stream ``name``. New Parquet files are checked for drift."""
+        spark = warehouse.spark
+        if self.file_format == "parquet":
+            checked = SeenFiles(warehouse, f"_checked_files/{name}", self.path)
+            if paths := paths_of(checked.new()):
+                check_parquet(spark, paths, schema)
+                checked.remember(checked.new())
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
         reader = spark.readStream.schema(schema).options(mode="FAILFAST", **options)
         return reader.load(self.path, self.file_format)
 
-    def _has_files(self, spark: SparkSession, schema: StructType) -> bool:
-        return not spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True).isEmpty()
-
     def start(
         self, rows: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str
     ) -> StreamingQuery:

@@ -44,6 +44,7 @@ def apply_batch(landed: DataFrame, dataset: vendor.Dataset, warehouse: Warehouse
 
 def start_ingest(landing: Landing, dataset: vendor.Dataset, warehouse: Warehouse) -> StreamingQuery:
     """Start or resume the stream of one dataset."""
-    records = landing.read(warehouse.spark, dataset.landed_schema)
+    name = f"vendor_{dataset.name}"
+    records = landing.read(dataset.landed_schema, warehouse, name)
     apply = partial(apply_batch, dataset=dataset, warehouse=warehouse)
-    return landing.start(records, apply, warehouse, f"vendor_{dataset.name}")
+    return landing.start(records, apply, warehouse, name)

@@ -115,7 +115,7 @@ def test_answers_of_the_wrong_shape_are_not_taken_for_empty_ones(spark):
     ],
 )
 @pytest.mark.parametrize("sound_files", [0, 2])
-def test_drift_in_landed_files_is_refused(spark, tmp_path, drift, sound_files):
+def test_drift_in_landed_files_is_refused(spark, warehouse, tmp_path, drift, sound_files):
     path = str(tmp_path / "landed")
     records = frame(spark, schemas.VENDOR_PRICES, [price_record(1, 5)])
     for delivery in [*[records] * sound_files, drift(records)]:
@@ -123,11 +123,11 @@ def test_drift_in_landed_files_is_refused(spark, tmp_path, drift, sound_files):
     with pytest.raises(schemas.SchemaError):
         read_landed(spark, path, schemas.VENDOR_PRICES)
     with pytest.raises(schemas.SchemaError):
-        Landing(path).read(spark, schemas.VENDOR_PRICES)
+        Landing(path).read(schemas.VENDOR_PRICES, warehouse, "trial")
 
 
-def test_a_stream_can_start_before_anything_has_landed(spark, tmp_path):
-    assert Landing(str(tmp_path)).read(spark, schemas.VENDOR_PRICES).isStreaming
+def test_a_stream_can_start_before_anything_has_landed(warehouse, tmp_path):
+    assert Landing(str(tmp_path)).read(schemas.VENDOR_PRICES, warehouse, "trial").isStreaming
 
 
 def test_records_may_land_as_json_lines_in_any_letter_case(spark, tmp_path):
