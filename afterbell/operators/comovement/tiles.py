@@ -13,7 +13,6 @@ from afterbell.operators.comovement.kernels import MIN_COMMON_DAYS, TileKernel,
 
 # With fifty years of returns, the matrices of a tile this wide take some 400 MB.
 TILE_TICKERS = 512
-HISTORY = "ticker string, days array<int>, moves array<double>"
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.functions import indicators, series
-from afterbell.functions.numeric import growth, mean_of_present, or_zero, total
+from afterbell.functions.numeric import growth, mean_of_present, total
 from afterbell.market import DAILY_FACTORS
 from afterbell.operators import calendar, features
 from afterbell.schemas import BAR_KEY

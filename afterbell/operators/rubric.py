@@ -98,7 +98,8 @@ class RecordedModel:
     def priced(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
         """The stories whose first sighting has a recording, with its ``cost``."""
         recorded = stories.join(latest_per_key(self.replies, ["news_id"], "reply_id"), "news_id")
-        return recorded.withColumn("cost", rubric.cost(F.col("input_tokens"), F.col("output_tokens")))
+        billed = rubric.cost(F.col("input_tokens"), F.col("output_tokens"))
+        return recorded.withColumn("cost", billed)
 
     def answers(self, stories: DataFrame, rubric: Rubric) -> DataFrame:
         """The ``url`` and the ``answer`` of priced stories."""
