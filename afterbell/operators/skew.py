@@ -9,7 +9,7 @@ from afterbell.execution import MAX_BROADCAST_ROWS, materialize, shuffle_partiti
 
 # Only the commonest keys are salted. That bounds the broadcast, and it is enough: any other key
 # holds less than one part in this many of the rows.
-MAX_HOT_KEYS = 20_000
+MAX_HOT_KEYS = 4096
 _ROWS_PER_SALT = 128
 _SALTS, _SALT = "_salts", "_salt"
 
@@ -34,8 +34,7 @@ def salted_join(
         census = rows.groupBy(*key).count()
     most_salts = F.lit(4 * shuffle_partitions(rows.sparkSession))
     hot_keys = F.broadcast(
-        census.where(F.col("count") > _ROWS_PER_SALT)
-        .orderBy(F.desc("count"), *key)
+        census.orderBy(F.desc("count"), *key)
         .limit(MAX_HOT_KEYS)
         .select(*key, F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), most_salts).alias(_SALTS))
     )
