@@ -44,7 +44,8 @@ def test_factor_returns_equal_a_least_squares_fit_per_date(spark, data_dir):
     expected = {}
     for day, rows in observations.df().dropna().groupby("date"):
         if len(rows) >= 5:
-            design = np.column_stack([np.ones(len(rows)), rows[[f"{name}_z" for name in DAILY_FACTORS]]])
+            z_scores = rows[[f"{name}_z" for name in DAILY_FACTORS]]
+            design = np.column_stack([np.ones(len(rows)), z_scores])
             penalized = np.vstack([design, np.eye(5)[1:]]), np.append(rows.target, np.zeros(4))
             expected[day.date()] = (len(rows), *np.linalg.lstsq(*penalized)[0])
     found = {row[0]: row[1:] for row in factors.factor_return_regression(spark, data_dir).collect()}

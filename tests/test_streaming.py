@@ -143,12 +143,13 @@ def test_a_batch_reads_no_unrelated_partition(
     land, warehouse, monkeypatch, start, schema, history, unrelated
 ):
     monkeypatch.setattr("afterbell.store.table._FOLDERS_PER_PILE", 32)
-    root = Path(warehouse.root.path)
+    # All tables but the list of checked files, which a stream reads once when it starts.
+    root, stored = Path(warehouse.root.path), "[!_]*/**/*.parquet"
     start(land(schema, *history), warehouse=warehouse).awaitTermination()
-    files = len(list(root.glob("**/*.parquet")))
-    spoil(root, "**/*.parquet")
+    files = len(list(root.glob(stored)))
+    spoil(root, stored)
     start(land(schema, *unrelated), warehouse=warehouse).awaitTermination()
-    assert len(list(root.glob("**/*.parquet"))) == 2 * files
+    assert len(list(root.glob(stored))) == 2 * files
 
 
 def test_a_late_sighting_moves_its_story_out_of_a_later_month(land, warehouse):
