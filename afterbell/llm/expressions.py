@@ -13,6 +13,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit("")).alias(name)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id``, as a long, and ``text``, without nulls."""
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text"))
+
+
 def row_key() -> Column:
     """A join key for a document's row that also works where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from afterbell.execution import broadcast_if_small, stage
 from afterbell.llm.batches import Batches, in_slices, pack, unpack
-from afterbell.llm.expressions import or_empty
+from afterbell.llm.expressions import ids_and_texts
 from afterbell.llm.near_duplicates import sketches
 from afterbell.llm.near_duplicates.linking import PairTest, connect
 from afterbell.llm.near_duplicates.shingles import ShingleSets
@@ -58,7 +58,7 @@ def find_groups(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     words, or null, is linked with nothing. So is a row without an id, which is kept with a null
     component. Rows that share an id are taken for copies of one document.
     """
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
+    texts = ids_and_texts(docs)
     signatures = stage(texts.mapInArrow(partial(_sign, settings), _SIGNATURE), "signatures")
     linkable = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
     originals = stage(_originals(signatures.where(linkable)), "distinct-sets")

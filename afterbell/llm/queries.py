@@ -30,9 +30,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    vocabulary = Vocabulary.load(WORD_TOKENIZER)
-    encoded = bpe.encode(table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    docs = table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, Vocabulary.load(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

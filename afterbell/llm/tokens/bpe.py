@@ -14,13 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from afterbell.llm.batches import Batches, in_slices, offsets_of, unpack
-from afterbell.llm.expressions import or_empty
+from afterbell.llm.expressions import ids_and_texts
 from afterbell.llm.tokens.chunks import ChunkMapper
 from afterbell.llm.tokens.prefix_trie import TrieEncoder
 from afterbell.llm.tokens.vocabulary import PreTokenizer, Vocabulary
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
+_ENCODED = "doc_id long, n_tokens long, ids binary"
 
 
 def _packed(ids: Sequence[int]) -> bytes:
@@ -36,6 +37,32 @@ def _encode_chunks(split: PreTokenizer, encoder: TrieEncoder, chunks: list[str])
     return [b"".join([packed[piece] for piece in of_chunk]) for of_chunk in pieces]
 
 
+def _encode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    compute = partial(_encode_chunks, vocabulary.pre_tokenizer(), TrieEncoder(vocabulary))
+    mapper = ChunkMapper(vocabulary, compute, pa.binary())
+    for batch in in_slices(batches, "text"):
+        ids = mapper.joined(batch["text"])
+        n_tokens = pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_BYTES)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
+
+
+def _decode(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    spellings = pa.array([*vocabulary.spellings(), None], pa.string())
+    decoder = vocabulary.decoder and vocabulary.library().decoder
+    for batch in in_slices(batches, "ids"):
+        ids, offsets = unpack(batch["ids"], ID_TYPE)
+        tokens = spellings.take(ids.clip(max=vocabulary.size))
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+            tokens = tokens.drop_null()
+        if decoder:
+            parts = (tokens[start:end].to_pylist() for start, end in pairwise(offsets))
+            texts = pa.array(map(decoder.decode, parts), pa.string())
+        else:
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), " ")
+        yield batch.append_column("text", texts)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the packed ``ids`` of each row's whole ``text``.
 
@@ -43,17 +70,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is spelled out in a text becomes its id. Null and empty texts have no ids, and every row, also a
     repeated one or one without an id, gives one row.
     """
-
-    def encode_batches(batches: Batches) -> Batches:
-        compute = partial(_encode_chunks, vocabulary.pre_tokenizer(), TrieEncoder(vocabulary))
-        mapper = ChunkMapper(vocabulary, compute, pa.binary())
-        for batch in in_slices(batches, "text"):
-            ids = mapper.joined(batch["text"])
-            n_tokens = pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_BYTES)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids})
-
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
-    return texts.mapInArrow(encode_batches, "doc_id long, n_tokens long, ids binary")
+    return ids_and_texts(docs).mapInArrow(partial(_encode, vocabulary), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -62,22 +79,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A tokenizer without a decoder gives its tokens with spaces between them, as in the tokenizers
     library. Unknown ids are skipped, and null or empty ids give an empty text.
     """
+    rows = encoded.drop("text")
+    return rows.mapInArrow(partial(_decode, vocabulary), f"{rows.schema.toDDL()}, text string")
 
-    def decode_batches(batches: Batches) -> Batches:
-        spellings = pa.array([*vocabulary.spellings, None], pa.string())
-        decoder = vocabulary.decoder and vocabulary.library().decoder
-        for batch in in_slices(batches, "ids"):
-            ids, offsets = unpack(batch["ids"], ID_TYPE)
-            tokens = spellings.take(ids.clip(max=vocabulary.size))
-            if tokens.null_count:
-                offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
-                tokens = tokens.drop_null()
-            if decoder:
-                parts = (tokens[start:end].to_pylist() for start, end in pairwise(offsets))
-                texts = pa.array(map(decoder.decode, parts), pa.string())
-            else:
-                texts = pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), " ")
-            yield batch.append_column("text", texts)
 
-    rows = encoded.drop("text")
-    return rows.mapInArrow(decode_batches, f"{rows.schema.toDDL()}, text string")
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`decode` after :func:`encode`, with one Python process per task instead of two."""
+    return ids_and_texts(docs).mapInArrow(
+        lambda batches: _decode(vocabulary, _encode(vocabulary, batches)),
+        f"{_ENCODED}, text string",
+    )

@@ -2,10 +2,11 @@
 
 import string
 from collections.abc import Callable, Sequence
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from afterbell.llm.batches import pack, unpack
 from afterbell.llm.tokens.vocabulary import Vocabulary
@@ -13,8 +14,7 @@ from afterbell.llm.tokens.vocabulary import Vocabulary
 # The code points of white space beyond ASCII. A run of white space must not be cut.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _CUT_BETWEEN, _ENDS_WIDE_SPACE = 1, 2
-_MEMO_ENTRIES = 500_000
-_LONGEST_REMEMBERED = 48
+_MEMO_BYTES = 2**24
 
 
 def _byte_pair_classes(vocabulary: Vocabulary) -> np.ndarray:
@@ -42,8 +42,8 @@ class ChunkMapper:
         self, vocabulary: Vocabulary, compute: Callable[[list[str]], Sequence], kind: pa.DataType
     ) -> None:
         self._pair_classes = _byte_pair_classes(vocabulary)
-        self._compute, self._kind = compute, kind
-        self._memo: dict[str, object] = {}
+        self._compute = compute
+        self._chunks, self._known = pa.array([], pa.string()), pa.array([], kind)
 
     def joined(self, texts: pa.Array) -> pa.Array:
         """Per text, the binary answers for its chunks, one after the other."""
@@ -59,8 +59,7 @@ class ChunkMapper:
     def _answers(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         chunks, first_chunks = self._cut(texts)
         coded = chunks.dictionary_encode()
-        answers = pa.array(self._recall(coded.dictionary.to_pylist()), self._kind)
-        return answers.take(coded.indices), first_chunks
+        return self._recall(coded.dictionary).take(coded.indices), first_chunks
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         content, offsets = unpack(texts)
@@ -72,15 +71,20 @@ class ChunkMapper:
         edges = np.flatnonzero(is_edge)
         return pack(content, edges).view(pa.string()), np.searchsorted(edges, offsets)
 
-    def _recall(self, chunks: list[str]) -> list:
-        if len(self._memo) > _MEMO_ENTRIES:
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The answers for distinct chunks. The memo is in Arrow arrays, which keeps it small."""
+        # Looking the memo up among the chunks builds a far smaller hash table than the reverse.
+        needed_at = pc.index_in(self._chunks, chunks)
+        places = np.full(len(chunks), -1)
+        places[needed_at.drop_null()] = np.flatnonzero(needed_at.is_valid())
+        unseen = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(unseen))
+        computed = self._compute(unseen.to_numpy(zero_copy_only=False).tolist())
+        self._chunks = pa.concat_arrays([self._chunks, unseen])
+        self._known = pa.concat_arrays([self._known, pa.array(computed, self._known.type)])
+        answers = self._known.take(places)
+        while len(self._chunks) and self._chunks.nbytes + self._known.nbytes > _MEMO_BYTES:
             # Common chunks turn up early, so the older half is the one worth keeping.
-            self._memo = dict(islice(self._memo.items(), _MEMO_ENTRIES // 2))
-        answers = list(map(self._memo.get, chunks))
-        gaps = [place for place, answer in enumerate(answers) if answer is None]
-        unseen = [chunks[place] for place in gaps]
-        for place, chunk, answer in zip(gaps, unseen, self._compute(unseen), strict=True):
-            answers[place] = answer
-            if len(chunk) <= _LONGEST_REMEMBERED:
-                self._memo[chunk] = answer
+            older = len(self._chunks) // 2
+            self._chunks, self._known = self._chunks[:older], self._known[:older]
         return answers

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from afterbell.llm.batches import Batches, in_slices, offsets_of
-from afterbell.llm.expressions import or_empty
+from afterbell.llm.expressions import ids_and_texts
 from afterbell.llm.tokens.chunks import ChunkMapper
 from afterbell.llm.tokens.rank_merge import RankMerger
 from afterbell.llm.tokens.vocabulary import PreTokenizer, Vocabulary
@@ -44,5 +44,5 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 }
             )
 
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
+    texts = ids_and_texts(docs)
     return texts.mapInArrow(count_batches, "doc_id long, n_bytes long, n_tokens long")

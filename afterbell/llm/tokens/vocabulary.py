@@ -4,7 +4,6 @@ import json
 import os
 import re
 import string
-from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -93,7 +92,6 @@ class Vocabulary:
         """The steps that come before merging."""
         return PreTokenizer(self, self.library())
 
-    @cached_property
     def spellings(self) -> list[str | None]:
         """The token of each id, or None where an id is unused."""
         tokens = {number: token for token, number in (self.ids | self.special_ids).items()}
@@ -114,18 +112,25 @@ class PreTokenizer:
         self._special_ids = vocabulary.special_ids
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or _NOTHING})")
-        plain_word = f" ?[{_PLAIN_LETTERS}]+" if vocabulary.splits_locally else _NOTHING
-        self._is_plain_word = re.compile(plain_word).fullmatch
-        self._plain = {ord(one): "".join(self._words(one)) for one in f" {_PLAIN_LETTERS}"}
+        plain_word = f"([ \n]?)([{_PLAIN_LETTERS}]+)" if vocabulary.splits_locally else _NOTHING
+        self._plain_word = re.compile(plain_word).fullmatch
+        self._letters = {ord(one): "".join(self._words(one)) for one in _PLAIN_LETTERS}
+        self._leads = {gap: self._lead(gap) for gap in ("", " ", "\n")}
 
     def __call__(self, text: str) -> list[str | int]:
         """Words in the byte alphabet and the ids of special tokens, in the order of the text."""
-        if self._is_plain_word(text):
-            return [text.translate(self._plain)]
+        if plain := self._plain_word(text):
+            apart, attached = self._leads[plain[1]]
+            return [*apart, attached + plain[2].translate(self._letters)]
         pieces: list[str | int] = []
         for place, part in enumerate(self._special.split(text)):
             pieces += [self._special_ids[part]] if place % 2 else self._words(part)
         return pieces
 
+    def _lead(self, gap: str) -> tuple[list[str], str]:
+        """What white space before a word becomes: words of its own, and the start of that word."""
+        *apart, word = self._words(f"{gap}a")
+        return apart, word[:-1]
+
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self._split(self._normalize(text))]

@@ -90,7 +90,7 @@ def test_cutting_a_text_into_chunks_changes_no_id(name, parts):
 
 @both_tokenizers
 @settings(deadline=None)
-@given(text=st.from_regex(r" ?[A-Za-z\xc0-\xff]+", fullmatch=True))
+@given(text=st.from_regex(r"[ \n]?[A-Za-z\xc0-\xff]+", fullmatch=True))
 def test_plain_words_are_spelled_as_the_library_spells_them(name, text):
     library = built(Vocabulary.library, name)
     normalized = library.normalizer.normalize_str(text) if library.normalizer else text
@@ -104,7 +104,7 @@ def test_words_share_the_nodes_of_their_prefixes():
 
 
 def test_a_full_memo_forgets_but_stays_right(monkeypatch):
-    monkeypatch.setattr(chunks, "_MEMO_ENTRIES", 4)
+    monkeypatch.setattr(chunks, "_MEMO_BYTES", 100)
     lengths = chunks.ChunkMapper(
         vocabulary(queries.BYTE_TOKENIZER), lambda some: [len(one) for one in some], pa.int64()
     )
