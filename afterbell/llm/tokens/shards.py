@@ -5,28 +5,26 @@ holds the shards and an ``index`` table, which is written last and says where ea
 the stream.
 """
 
-import os
-import struct
+from array import array
 from functools import partial
-from itertools import batched, chain
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from afterbell.execution import shuffle_partitions
 from afterbell.files import Folder
 from afterbell.llm import task_files
 from afterbell.llm.batches import Batches, in_slices, pack, unpack
-from afterbell.llm.expressions import or_empty
+from afterbell.llm.expressions import ids_and_texts
 from afterbell.llm.tokens.chunks import ChunkMapper
 from afterbell.llm.tokens.shard_format import Block, ShardWriter, read_blocks
-from afterbell.llm.tokens.vocabulary import Vocabulary
-
-_CHUNKS_PER_CALL = 4096
+from afterbell.llm.tokens.vocabulary import PreTokenizer, Vocabulary
 
 
 def write_shards(docs: DataFrame, vocabulary: Vocabulary, path: str, end_id: int) -> None:
@@ -39,8 +37,8 @@ def write_shards(docs: DataFrame, vocabulary: Vocabulary, path: str, end_id: int
         raise ValueError(f"the end id {end_id} is not in the vocabulary")
     folder = Folder(docs.sparkSession, path)
     folder.create()
-    id_type = "<H" if vocabulary.size <= 2**16 else "<I"
-    texts = docs.select(docs["doc_id"].cast("long"), or_empty("text"))
+    id_type = "H" if vocabulary.size <= 2**16 else "I"
+    texts = ids_and_texts(docs)
     tokenize = partial(_tokenize, vocabulary, end_id, id_type)
     encoded = texts.mapInArrow(tokenize, "doc_id long, ids binary")
     encoded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -69,18 +67,22 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _encode_chunks(library: Tokenizer, id_type: str, chunks: list[str]) -> list[bytes]:
-    return [
-        struct.pack(f"<{len(encoding)}{id_type[1]}", *encoding.ids)
-        for some in batched(chunks, _CHUNKS_PER_CALL)
-        for encoding in library.encode_batch_fast(some, add_special_tokens=False)
-    ]
+def _encode_chunks(
+    split: PreTokenizer, model: Model, id_type: str, chunks: list[str]
+) -> list[bytes]:
+    def encode(chunk: str) -> bytes:
+        ids = array(id_type)
+        for piece in split(chunk):
+            ids.extend([piece] if isinstance(piece, int) else map(id_of, tokenize(piece)))
+        return ids.tobytes()
+
+    tokenize, id_of = model.tokenize, attrgetter("id")
+    return list(map(encode, chunks))
 
 
 def _tokenize(vocabulary: Vocabulary, end_id: int, id_type: str, batches: Batches) -> Batches:
-    # A task owns one core; the library would start a thread for each core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    compute = partial(_encode_chunks, vocabulary.library(), id_type)
+    library = vocabulary.library()
+    compute = partial(_encode_chunks, PreTokenizer(vocabulary, library), library.model, id_type)
     mapper = ChunkMapper(vocabulary, compute, pa.binary())
     for batch in in_slices(batches, "text"):
         ids, offsets = unpack(mapper.joined(batch["text"]), id_type)
