@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from afterbell.llm.expressions import WORD, let, or_empty
 REPEAT_WINDOW = 8
 _SYMBOL = "[#*$%&|<>]"
 _BULLET_LINE = r"^\s*[-*•‣▪●]"
-_TRAILING_OFF = r"(\.\.\.|…)\s*$"
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -101,6 +101,11 @@ def _how_many(array: Column, test: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(array, test))
 
 
+def _trails_off(line: Column) -> Column:
+    bare = F.rtrim(line, F.lit(" \t\r"))
+    return bare.endswith("...") | bare.endswith("…")
+
+
 def _stop_words(parts: Column) -> Column:
     listed = {word for words in STOP_WORDS.values() for word in words.split()}
     spellings = sorted({case(word) for word in listed for case in (str, str.title, str.upper)})
@@ -113,28 +118,38 @@ def _surplus(array: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    """Most texts repeat no window, and cheap hashes prove it. Only the others are spelled out."""
 
-    def covered(windows: Column) -> Column:
-        repeated = let(_repeated_places(windows), _words_covered)
-        return F.when(_surplus(windows) > 0, repeated).otherwise(0)
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    covered = let(let(F.sort_array(windows), _repeated_starts), _words_covered)
+    return F.when(let(_window_hashes(words), _surplus) > 0, covered).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of every window, built from those of two windows half as long."""
+
+    def doubled(half: int, hashes: Column) -> Column:
+        count = F.greatest(F.size(hashes) - half, F.lit(0))
+        firsts, seconds = F.slice(hashes, 1, count), F.slice(hashes, half + 1, count)
+        return F.zip_with(firsts, seconds, lambda a, b: F.shiftright(a, half).bitwiseXOR(b))
 
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for half in (1, 2, 4):
+        hashes = let(hashes, partial(doubled, half))
+    return hashes
 
-def _repeated_places(values: Column) -> Column:
-    """The ascending positions of the values that occur more than once."""
 
-    def with_twins(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["value"].isin(*(F.get(ordered, at + step)["value"] for step in (-1, 1)))
+def _repeated_starts(sorted_windows: Column) -> Column:
+    """The ascending starts of the windows whose text occurs more than once."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def has_twin(own: Column, at: Column) -> Column:
+        return own["text"].isin(*(F.get(sorted_windows, at + step)["text"] for step in (-1, 1)))
 
-    placed = F.transform(values, lambda one, at: F.struct(one.alias("value"), at.alias("place")))
-    return let(F.sort_array(placed), with_twins)
+    return F.sort_array(F.filter(sorted_windows, has_twin)["start"])
 
 
 def _words_covered(starts: Column) -> Column:
@@ -146,7 +161,7 @@ def _words_covered(starts: Column) -> Column:
 
 _MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": lambda doc: F.size(doc["words"]),
-    "word_chars": lambda doc: F.length(F.concat_ws("", doc["words"])),
+    "word_chars": lambda doc: F.length(F.array_join(doc["words"], "")),
     "n_symbols": lambda doc: F.regexp_count(doc["text"], F.lit(_SYMBOL)),
     "n_capitals": lambda doc: F.regexp_count(doc["text"], F.lit(r"\p{Lu}")),
     "n_stop_words": _stop_words,
@@ -154,5 +169,5 @@ _MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_lines": lambda doc: F.size(doc["lines"]),
     "n_dup_lines": lambda doc: _surplus(doc["lines"]),
     "n_bullet_lines": lambda doc: _how_many(doc["lines"], lambda line: line.rlike(_BULLET_LINE)),
-    "n_ellipsis_lines": lambda doc: _how_many(doc["lines"], lambda line: line.rlike(_TRAILING_OFF)),
+    "n_ellipsis_lines": lambda doc: _how_many(doc["lines"], _trails_off),
 }
