@@ -37,7 +37,7 @@ def test_each_stage_removes_what_it_is_there_for(spark, folder):
         "decontamination": [*range(11)],
         "bpe_encoding": [*range(11)],
     }
-    final_texts = [texts[0], *map(prose, range(1, 11))]
+    final_texts = [prose(seed) for seed in range(11)]
     assert column(kept["decontamination"], "text") == final_texts
     assert column(kept["decontamination"], "n_chars") == [len(text) for text in final_texts]
 
