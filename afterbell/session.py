@@ -14,7 +14,7 @@ _SETTINGS = {
     # Daily increments are small; this keeps them from being merged into a single task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A job runs a few hundred generated classes, and a stream runs them again for every batch.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # The news watch keeps a row of state per story, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
