@@ -30,7 +30,7 @@ _NOT_NAMES = """
 """
 _STREET_TYPES = "avenue boulevard court drive lane place road square street way"
 _MAIL_HOSTS = "aol gmail gmx hotmail icloud mail outlook proton yahoo"
-_REFERENCE_CUES = "article build invoice isbn item order ref serial sku ticket tracking version"
+_CATALOGUE_CUES = "article build invoice isbn item order ref serial sku ticket tracking version"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _MAIL_CUES = "contact correo courriel email mail mailto reach write"
 
@@ -54,7 +54,7 @@ class Kind:
     pattern: str
     well_formed: Callable[[Column], Column]
     cues: str
-    counter_cues: str = _REFERENCE_CUES
+    counter_cues: str = _CATALOGUE_CUES
     known: str | None = None
     excluded: str | None = None
     needs: str | None = "[0-9]"
