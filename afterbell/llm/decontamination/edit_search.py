@@ -61,7 +61,8 @@ def fewest_edits(pattern: str, text: str) -> int:
     return min(edit_distances(matches, len(pattern)), default=len(pattern))
 
 
-def _even_cuts(length: int, parts: int) -> list[int]:
+def even_cuts(length: int, parts: int) -> list[int]:
+    """The bounds of ``parts`` adjoining stretches whose lengths differ by one at most."""
     return [length * part // parts for part in range(parts + 1)]
 
 
@@ -74,9 +75,9 @@ class PassageSearch:
         uses: dict[str, list[tuple[int, int]]] = defaultdict(list)
         sections, class_bits = [], []
         for number, (passage, budget) in enumerate(zip(passages, self._budgets, strict=True)):
-            cuts = _even_cuts(len(passage), budget + 1)
+            cuts = even_cuts(len(passage), budget + 1)
             count = math.ceil((budget + 1) / _PIECES_PER_SECTION)
-            for first, last in pairwise(_even_cuts(budget + 1, count)):
+            for first, last in pairwise(even_cuts(budget + 1, count)):
                 for start, end in pairwise(cuts[first : last + 1]):
                     uses[passage[start:end]].append((len(sections), end - cuts[first]))
                 # The start of a long section has no more edits than all of it.

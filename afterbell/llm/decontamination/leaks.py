@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from afterbell.execution import broadcast_if_small
 from afterbell.llm.batches import Batches, in_slices
-from afterbell.llm.decontamination.edit_search import PassageSearch
+from afterbell.llm.decontamination.edit_search import PassageSearch, even_cuts
 from afterbell.llm.expressions import or_empty, row_key, unused_name
 
 
@@ -22,24 +22,32 @@ class Settings:
     A passage may differ by ``error_rate`` edits per character, letter case and the amount of white
     space aside. Each item is a passage unless it has fewer than ``min_item_chars`` characters,
     which any text could hold by chance. So is each of its lines with ``min_line_chars``, because
-    earlier cleaning may have removed the other lines. The benchmark is searched in blocks of about
-    ``block_chars``, with one scan each; that bounds the memory of a task and changes no result.
+    earlier cleaning may have removed the other lines.
+
+    A passage of twice ``excerpt_chars`` or more is searched as even excerpts of at least that size.
+    This finds partial quotes and keeps verification linear in an item's length. It loses nothing:
+    where a passage is within its budget of edits, so is one of its excerpts.
+
+    The benchmark is searched in blocks of about ``block_chars``, with one scan each; that bounds
+    memory and changes no result.
     """
 
     error_rate: float = 0.1
     min_item_chars: int = 16
     min_line_chars: int = 64
+    excerpt_chars: int = 256
     block_chars: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if not 0 <= self.error_rate < 0.5 or min(self.min_item_chars, self.min_line_chars) < 1:
+        sizes = self.min_item_chars, self.min_line_chars, self.excerpt_chars, self.block_chars
+        if not 0 <= self.error_rate < 0.5 or min(sizes) < 1:
             raise ValueError(f"out of range: {self}")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``contaminated``, and with how many items (``n_items``).
 
-    ``item_id`` and ``edits`` describe the closest match, the least id winning ties; both are null
+    ``item_id`` and ``edits`` describe the closest passage, the least id winning ties; both are null
     in a clean row. Items with the same text count once, under their least id. Null and empty texts
     match nothing on either side. Repeated rows and rows without an id each get their own verdict.
     """
@@ -90,8 +98,15 @@ def _normalized(text: str) -> str:
 
 def _passages(item: str, settings: Settings) -> set[str]:
     whole, lines = _normalized(item), map(_normalized, item.split("\n"))
+    if len(whole) < settings.min_item_chars:
+        return set()
     long_lines = {line for line in lines if len(line) >= settings.min_line_chars}
-    return long_lines | {whole} if len(whole) >= settings.min_item_chars else set()
+    return {part for text in {whole, *long_lines} for part in _excerpts(text, settings)}
+
+
+def _excerpts(passage: str, settings: Settings) -> list[str]:
+    cuts = even_cuts(len(passage), max(len(passage) // settings.excerpt_chars, 1))
+    return [passage[start:end] for start, end in pairwise(cuts)]
 
 
 def _search(items: pa.Table, settings: Settings, batches: Batches) -> Batches:

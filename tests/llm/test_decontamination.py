@@ -81,6 +81,15 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark, block_chars):
     assert [row[2:] for row in found] == [expected for _, expected in cases]
 
 
+def test_a_very_long_item_is_found_in_edited_and_in_partial_quotes(spark):
+    item = prose(1, 30_000)
+    # The item corrupted on purpose, with one typo in twelve characters.
+    edited = "".join("#" if at % 12 == 0 else symbol for at, symbol in enumerate(item))
+    texts = [edited, f"{prose(2)} {item[70_001:70_601]} {prose(3)}", item[:150], prose(4, 30_000)]
+    found = leaks.find_leaks(documents(spark, texts), benchmark(spark, (1, item)))
+    assert column(found, "n_items") == [1, 1, 0, 0]
+
+
 def test_rows_are_judged_alone_whatever_their_ids(spark):
     rows = [(number, text, None) for number in (1, 1, None) for text in (prose(1), "clean")]
     kept = leaks.keep_clean(rows_of(spark, rows), benchmark(spark, (None, prose(1))))
