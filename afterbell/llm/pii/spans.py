@@ -1,5 +1,7 @@
 """Personal data per document. Texts are read once, and only counts of spans are shuffled."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,58 @@ def classify(proposed: DataFrame, classifier: SpanClassifier, threshold: float =
     are base spans and always reported. Other kinds are added where the probability exceeds
     ``threshold``, unless they overlap a base span or an earlier accepted one.
     """
+    spans = _reported(F.col("candidates"), classifier, threshold)
+    return proposed.select("doc_id", spans.alias("spans"))
+
+
+def find_personal_data(
+    docs: DataFrame, threshold: float = 0.5, max_training_spans: int = MAX_TRAINING_SPANS
+) -> DataFrame:
+    """Train on a corpus and :func:`classify` it.
+
+    Null and empty texts have no spans. Every row gives one row, also a repeated one or one without
+    an id. A corpus without candidates leaves the model at its first guesses.
+    """
+    proposed = propose(docs)
+    return classify(proposed, train(proposed, max_training_spans), threshold)
+
+
+def redact(docs: DataFrame, classifier: SpanClassifier, threshold: float = 0.5) -> DataFrame:
+    """Every row with all its columns, and a tag such as ``<EMAIL>`` in place of each span.
+
+    The spans are those of :func:`classify`. Base spans may overlap; all their characters go, and
+    one that lies wholly inside earlier ones gets no tag. A null text stays null. This is a single
+    projection, so it also runs on a stream.
+    """
+    text = F.col("text")
+    spans = _reported(candidates(text), classifier, threshold)
+    return docs.withColumn("text", F.when(text.isNotNull(), let(spans, partial(_tagged, text))))
+
+
+def _tagged(text: Column, spans: Column) -> Column:
+    """Finding a code point means reading all before it, so the text is cut up once instead."""
+
+    def rewrite(parts: Column) -> Column:
+        def up_to(end: Column, spans_before: Column) -> Column:
+            start = F.coalesce(F.get(parts["covered"], spans_before - 1), F.lit(0))
+            places = F.when(start < end, F.sequence(start, end - 1))
+            return F.transform(places, lambda place: parts["symbols"][place])
+
+        def gap_and_tag(span: Column, at: Column) -> Column:
+            is_inside = (span["end"] <= F.get(parts["covered"], at - 1)).eqNullSafe(True)
+            tag = F.when(~is_inside, F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">")))
+            return F.concat_ws("", up_to(span["start"], at), tag)
+
+        rest = up_to(F.length(text), F.size(spans))
+        return F.concat_ws("", F.transform(spans, gap_and_tag), rest)
+
+    parts = F.struct(
+        F.split(text, "").alias("symbols"), running(spans["end"], F.greatest).alias("covered")
+    )
+    return F.when(F.size(spans) > 0, let(parts, rewrite)).otherwise(text)
+
+
+def _reported(proposals: Column, classifier: SpanClassifier, threshold: float) -> Column:
     base_kinds = [number for number, kind in enumerate(KINDS) if kind.base]
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
 
@@ -40,25 +94,12 @@ def classify(proposed: DataFrame, classifier: SpanClassifier, threshold: float =
         well_formed = span["votes"][LABELERS.index("regex")] > 0
         return F.when(span["is_base"], well_formed).otherwise(span["probability"] > threshold)
 
-    def reported(span: Column) -> Column:
+    def named(span: Column) -> Column:
         fields = (span[name].alias(name) for name in ("start", "end", "is_base", "probability"))
         return F.struct(names[span["kind"]].alias("kind"), *fields)
 
-    in_order = F.sort_array(F.filter(F.transform("candidates", scored), accepted))
-    spans = F.transform(let(in_order, _without_overlaps), reported)
-    return proposed.select("doc_id", spans.alias("spans"))
-
-
-def find_personal_data(
-    docs: DataFrame, threshold: float = 0.5, max_training_spans: int = MAX_TRAINING_SPANS
-) -> DataFrame:
-    """Train on a corpus and :func:`classify` it.
-
-    Null and empty texts have no spans. Every row gives one row, also a repeated one or one without
-    an id. A corpus without candidates leaves the model at its first guesses.
-    """
-    proposed = propose(docs)
-    return classify(proposed, train(proposed, max_training_spans), threshold)
+    in_order = F.sort_array(F.filter(F.transform(proposals, scored), accepted))
+    return F.transform(let(in_order, _without_overlaps), named)
 
 
 def _without_overlaps(spans: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from afterbell.llm import queries
 from afterbell.llm.pii.model import LabelModel
-from afterbell.llm.pii.spans import classify, find_personal_data, propose, train
+from afterbell.llm.pii.spans import classify, find_personal_data, propose, redact, train
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
 
@@ -80,6 +80,22 @@ def test_the_classifier_learns_a_cue_that_no_labeler_knows(spark):
     assert [len(found) for found in spans] == [1, 0]
 
 
+def test_redaction_replaces_spans_and_nothing_else(spark):
+    cases = {
+        "😀 write to a@b.cd, or 1.2.3.4\n": "😀 write to <EMAIL>, or <IP>\n",
+        "a@b.cd": "<EMAIL>",
+        "root@10.0.0.1 is one span": "<EMAIL> is one span",
+        "+1 202 555 0100x@y.zz overlap": "<PHONE><EMAIL> overlap",
+        "My ssn is 123-45-6789.": "My ssn is <NATIONAL_ID>.",
+        "é x@y.zz " * 5000: "é <EMAIL> " * 5000,
+        **{text: text for text in ["999.1.1.1", *ODD_TEXTS]},
+    }
+    docs = documents(spark, list(cases)).withColumn("spans", F.lit(7))
+    redacted = redact(docs, train(propose(docs)))
+    assert redacted.dtypes == docs.dtypes
+    assert column(redacted, "text") == list(cases.values())
+
+
 def test_reliabilities_are_recovered_without_labels(spark):
     dice, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.65])
     truth = np.where(dice.random((20_000, 1)) < 0.3, 1, -1)
