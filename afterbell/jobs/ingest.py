@@ -29,6 +29,7 @@ from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, PRICES, Wa
 
 DEFAULT_HISTORY = timedelta(days=5 * 365)
 VALIDATION_SAMPLE = 5
+_STILL_TRADING = timedelta(days=31)
 
 log = logging.getLogger(__name__)
 
@@ -192,6 +193,13 @@ def validate_closes(
     return Validation(closes, *counts.first())
 
 
+def _recent_bars(warehouse: Warehouse) -> DataFrame:
+    """The store's last weeks, which hold the latest bar of every ticker that is still trading."""
+    prices = warehouse[PRICES]
+    last_day = prices.last_date()
+    return prices.read_days(last_day - _STILL_TRADING, last_day) if last_day else prices.read()
+
+
 def ingest(
     data: MarketData,
     warehouse: Warehouse,
@@ -205,6 +213,7 @@ def ingest(
     """Bring the warehouse up to ``end``; a failed unit is logged and does not stop the others.
 
     ``start`` defaults to five years earlier. ``force`` ignores what the log says has been fetched.
+    ``validate`` cross-checks a sample of the tickers that have traded in the store's last month.
     """
     start = start or end - DEFAULT_HISTORY
     fetched = fetch(data, warehouse, start, end, tickers=tickers, force=force)
@@ -212,7 +221,7 @@ def ingest(
     tally = (F.count_if(F.col("status") == status) for status in ("skipped", "error"))
 
     def check() -> Validation | None:
-        return validate_closes(warehouse[PRICES].read(), data.exchange_months) if validate else None
+        return validate_closes(_recent_bars(warehouse), data.exchange_months) if validate else None
 
     closing = [partial(log_units, fetched, warehouse), fetched.units.agg(*tally).first, check]
     _, (n_skipped, n_errors), validation = in_parallel(warehouse.spark, closing)

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -121,6 +122,14 @@ def test_a_run_opens_only_files_that_are_new_or_due(spark, warehouse, tmp_path):
     assert run(2).n_rows == {"prices": 1, "flows": 1}
 
 
+def test_a_run_validates_without_reading_old_months(spark, data, warehouse):
+    old_bars = [{"ticker": ticker, "date": day(-90), "close": 1} for ticker in ("1000", "3000")]
+    warehouse[PRICES].replace(frame(spark, schemas.PRICES, old_bars))
+    spoil(Path(*warehouse[PRICES].folders()), "*.parquet")
+    check = ingest.ingest(data, warehouse, start=day(0), end=day(3)).validation
+    assert values(check.closes, "ticker", "status") == [("1000", "match"), ("2000", "differs")]
+
+
 def test_a_rebuild_keeps_unarchived_rows_and_does_what_its_preview_says(spark, tmp_path):
     key = {"source": "vendor", "dataset": "prices", "ticker": "1000"}
     folder = write_tables(
