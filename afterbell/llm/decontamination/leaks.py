@@ -1,18 +1,28 @@
-"""Holding a corpus against a benchmark. The texts are scanned where they lie and never shuffled."""
+"""Holding a corpus against a benchmark. The texts are scanned once and never shuffled.
+
+The benchmark is written to the shared folder in blocks, which the tasks read for themselves. So it
+is neither collected nor broadcast, and may have any size.
+"""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import lru_cache, partial
 from itertools import chain, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.parquet import ParquetFile
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from afterbell.execution import broadcast_if_small
-from afterbell.llm.batches import Batches, in_slices
+from afterbell.execution import stage
+from afterbell.llm import task_files
+from afterbell.llm.batches import in_slices
 from afterbell.llm.decontamination.edit_search import PassageSearch, even_cuts
-from afterbell.llm.expressions import or_empty, row_key, unused_name
+from afterbell.llm.expressions import or_empty
+
+_MATCHES = pa.list_(pa.struct({"edits": pa.int64(), "item_id": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -28,8 +38,8 @@ class Settings:
     This finds partial quotes and keeps verification linear in an item's length. It loses nothing:
     where a passage is within its budget of edits, so is one of its excerpts.
 
-    The benchmark is searched in blocks of about ``block_chars``, with one scan each; that bounds
-    memory and changes no result.
+    A task searches one block of about ``block_chars`` at a time, which bounds its memory and
+    changes no result. Several blocks are prepared anew for each batch of texts, so few are best.
     """
 
     error_rate: float = 0.1
@@ -51,45 +61,63 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     in a clean row. Items with the same text count once, under their least id. Null and empty texts
     match nothing on either side. Repeated rows and rows without an id each get their own verdict.
     """
-    closest = F.min(F.struct("edits", "item_id"))
-    leaks = (
-        _matches(docs, benchmark, settings)
-        .groupBy("row")
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), closest.alias("closest"))
-    )
-    return (
-        docs.select("doc_id", row_key().alias("row"))
-        .join(broadcast_if_small(leaks), "row", "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "closest.item_id",
-            "closest.edits",
-        )
+    closest = F.array_min("matches")
+    return docs.select("doc_id", _matches(benchmark, settings).alias("matches")).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size(F.array_distinct("matches.item_id")).cast("long").alias("n_items"),
+        closest["item_id"].alias("item_id"),
+        closest["edits"].alias("edits"),
     )
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with all their columns."""
-    name = unused_name(docs, "row")
-    leaky = _matches(docs, benchmark, settings).select(F.col("row").alias(name)).distinct()
-    return docs.join(broadcast_if_small(leaky), row_key() == F.col(name), "left_anti")
+    return docs.where(F.size(_matches(benchmark, settings)) == 0)
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, settings: Settings) -> DataFrame:
-    """The ``row`` key of a document, an ``item_id`` and the ``edits``, for each passage found."""
+def _matches(benchmark: DataFrame, settings: Settings) -> Column:
+    """The ``edits`` and ``item_id`` of the passages in a row's ``text``, in no order."""
     items = benchmark.groupBy(or_empty("text")).agg(F.min("item_id").cast("long").alias("item_id"))
     (chars,) = items.agg(F.sum(F.length("text") + 1)).first()
-    blocks = math.ceil((chars or 1) / settings.block_chars)
-    texts = docs.select(row_key().alias("row"), or_empty("text"))
-    schema = f"row {texts.schema['row'].dataType.simpleString()}, item_id long, edits long"
-
-    def scan(block: int) -> DataFrame:
-        some_items = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        return texts.mapInArrow(partial(_search, some_items, settings), schema)
-
-    return reduce(DataFrame.unionByName, map(scan, range(blocks)))
+    n_blocks = math.ceil((chars or 1) / settings.block_chars)
+    block_uris = stage(items.repartition(n_blocks), "benchmark-blocks").inputFiles()
+
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block_at = lru_cache(maxsize=1)(partial(_Block, settings))
+        for texts in batches:
+            found = [set() for _ in range(len(texts))]
+            for uri in block_uris:
+                for row, edits, item_id in block_at(uri).search(texts):
+                    found[row].add((edits, item_id))
+            yield pa.array(map(list, found), _MATCHES)
+
+    return matches(or_empty("text"))
+
+
+class _Block:
+    """The items of one file, prepared for searching."""
+
+    def __init__(self, settings: Settings, uri: str) -> None:
+        with task_files.opened(uri) as file:
+            items = ParquetFile(file).read(use_threads=False).to_pydict()
+        of_items = [_passages(text, settings) for text in items["text"]]
+        owned = zip(items["item_id"], of_items, strict=True)
+        self._item_ids = [item_id for item_id, passages in owned for _ in passages]
+        passages = list(chain(*of_items))
+        self._search = PassageSearch(passages, settings.error_rate) if passages else None
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int | None]]:
+        """For each passage found: the number of the text, the edits and the item's id."""
+        if self._search is None:
+            return
+        first_row = 0
+        for batch in in_slices([pa.record_batch({"text": texts})], "text"):
+            normalized = [_normalized(text) for text in batch["text"].to_pylist()]
+            for row, passage, edits in self._search.search(normalized):
+                yield first_row + row, edits, self._item_ids[passage]
+            first_row += batch.num_rows
 
 
 def _normalized(text: str) -> str:
@@ -107,19 +135,3 @@ def _passages(item: str, settings: Settings) -> set[str]:
 def _excerpts(passage: str, settings: Settings) -> list[str]:
     cuts = even_cuts(len(passage), max(len(passage) // settings.excerpt_chars, 1))
     return [passage[start:end] for start, end in pairwise(cuts)]
-
-
-def _search(items: pa.Table, settings: Settings, batches: Batches) -> Batches:
-    of_items = [_passages(text, settings) for text in items["text"].to_pylist()]
-    owners = [number for number, passages in enumerate(of_items) for _ in passages]
-    if not owners:
-        return
-    item_ids = items["item_id"].combine_chunks().take(owners)
-    search = PassageSearch(list(chain(*of_items)), settings.error_rate)
-    for batch in in_slices(batches, "text"):
-        texts = [_normalized(text) for text in batch["text"].to_pylist()]
-        if found := list(search.search(texts)):
-            rows, passages, edits = map(list, zip(*found, strict=True))
-            yield pa.record_batch(
-                {"row": batch["row"].take(rows), "item_id": item_ids.take(passages), "edits": edits}
-            )

@@ -97,6 +97,20 @@ def test_rows_are_judged_alone_whatever_their_ids(spark):
     assert leaks.keep_clean(rows_of(spark, rows), benchmark(spark)).count() == 6
 
 
+@pytest.mark.parametrize("apply", [leaks.find_leaks, leaks.keep_clean])
+def test_texts_are_read_once_and_stay_in_place_with_many_blocks(spark, sample_dir, capsys, apply):
+    docs, items = (queries.table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    apply(docs, items, leaks.Settings(block_chars=5000)).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("FileScan", "ArrowEvalPython", "Exchange")] == [1, 1, 0]
+
+
+def test_a_match_deep_in_a_large_batch_belongs_to_its_own_row(spark):
+    texts = ["z" * 1_500_000] * 3 + [prose(1), "clean"]
+    found = leaks.find_leaks(documents(spark, texts).coalesce(1), benchmark(spark, (1, prose(1))))
+    assert column(found, "n_items") == [0, 0, 0, 1, 0]
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [item.lower() for item in sample_texts(sample_dir, "benchmark")]
     texts = column(queries.table(spark, sample_dir, "documents"), "text")
