@@ -89,7 +89,8 @@ def remove_boilerplate(
     names a column for the number of removed lines.
 
     The lines of an article that many sites mirror are widespread too. ``spare_mirrors`` leaves a
-    line alone if widespread lines make up over half of the average document that has it.
+    line in a document if widespread lines make up over half of both that document and the average
+    one that has the line. All other documents lose it, however many mirrors there are.
     """
     lines = stage(occurrences(docs, site), "lines")
     spread = materialize(line_spread(lines, min_sites, lg_k))
@@ -114,14 +115,17 @@ def _occurrences_where(lines: DataFrame, common_lines: DataFrame, condition: Col
 
 
 def _without_mirrors(hits: DataFrame) -> DataFrame:
-    hits = materialize(hits.select("row", "place", "line", "share").distinct())
+    hits = hits.select("row", "place", "line", "share").distinct()
     of_document = F.sum("share").over(Window.partitionBy("row"))
+    hits = materialize(hits.select("row", "place", "line", of_document.alias("own_share")))
     company = materialize(
-        hits.withColumn("share", of_document)
-        .groupBy("line")
-        .agg(F.avg("share").alias("usual_share"), F.count("*").alias("count"))
+        hits.groupBy("line").agg(
+            F.avg("own_share").alias("usual_share"), F.count("*").alias("count")
+        )
     )
-    return _occurrences_where(hits, company, F.col("usual_share") <= _MIRROR_SHARE)
+    judged = salted_join(hits, company, ["line"], spread_by=["row", "place"], census=company)
+    spared = (F.col("own_share") > _MIRROR_SHARE) & (F.col("usual_share") > _MIRROR_SHARE)
+    return judged.where(~spared)
 
 
 def _without(text: Column, places: Column) -> Column:

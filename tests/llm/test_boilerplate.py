@@ -46,6 +46,15 @@ def test_mirrored_articles_can_be_spared_while_their_footers_go(spark):
     assert column(boilerplate.remove_boilerplate(docs, 3, spare_mirrors=True), "text") == texts
 
 
+def test_many_copies_do_not_shield_their_lines_in_unrelated_documents(spark):
+    passage = prose(1, 10)
+    copies = [f"{prose(0)}\n{passage}\nFooter"] * 12
+    unrelated = [f"{prose(2)}\nFooter", f"{passage}\n{prose(3)}\nFooter"]
+    docs = documents(spark, copies + unrelated, list("abcdefghijklmn"))
+    cleaned = boilerplate.remove_boilerplate(docs, 10, spare_mirrors=True)
+    assert column(cleaned, "text") == [*copies, prose(2), prose(3)]
+
+
 def test_close_calls_are_recounted_even_with_a_coarse_sketch(spark):
     docs = (
         spark.range(180, 220)
