@@ -6,11 +6,12 @@ size and merges before the shuffle. Only lines whose estimate is too close to ca
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterbell.execution import MAX_BROADCAST_ROWS, materialize, stage
+from afterbell.execution import MAX_BROADCAST_ROWS, broadcast_if_small, materialize, stage
 from afterbell.llm.expressions import WORD, let, row_key, unused_name
 from afterbell.operators.skew import salted_join
 
@@ -18,6 +19,8 @@ MIN_SITES = 10
 SKETCH_LG_K = 12
 _STANDARD_ERRORS = 6
 _MIRROR_SHARE = 0.5
+# What the search for near duplicates links by default.
+_SHINGLE_WORDS, _COPY_SIMILARITY = 5, 0.8
 # Decimal sums do not depend on their order, so a retried task decides a close case the same way.
 _SHARE = "decimal(8,7)"
 
@@ -90,13 +93,14 @@ def remove_boilerplate(
 
     The lines of an article that many sites mirror are widespread too. ``spare_mirrors`` leaves a
     line in a document if widespread lines make up over half of both that document and the average
-    one that has the line. All other documents lose it, however many mirrors there are.
+    one that has the line, and in near duplicates of such a mirror. All other documents lose it,
+    however many mirrors there are.
     """
     lines = stage(occurrences(docs, site), "lines")
     spread = materialize(line_spread(lines, min_sites, lg_k))
     hits = _occurrences_where(lines, spread, F.col("n_sites") >= min_sites)
     if spare_mirrors:
-        hits = _without_mirrors(hits)
+        hits = _without_mirrors(hits, docs)
     hits = materialize(hits.select("row", "place"))
 
     row, places = unused_name(docs, "row"), unused_name(docs, "places")
@@ -114,18 +118,55 @@ def _occurrences_where(lines: DataFrame, common_lines: DataFrame, condition: Col
     return salted_join(lines, chosen, ["line"], spread_by=["row", "place"], census=common_lines)
 
 
-def _without_mirrors(hits: DataFrame) -> DataFrame:
+def _without_mirrors(hits: DataFrame, docs: DataFrame) -> DataFrame:
     hits = hits.select("row", "place", "line", "share").distinct()
     of_document = F.sum("share").over(Window.partitionBy("row"))
     hits = materialize(hits.select("row", "place", "line", of_document.alias("own_share")))
     company = materialize(
         hits.groupBy("line").agg(
-            F.avg("own_share").alias("usual_share"), F.count("*").alias("count")
+            F.avg("own_share").alias("usual_share"),
+            F.max(F.struct("own_share", "row"))["row"].alias("mirror"),
+            F.count("*").alias("count"),
         )
     )
-    judged = salted_join(hits, company, ["line"], spread_by=["row", "place"], census=company)
-    spared = (F.col("own_share") > _MIRROR_SHARE) & (F.col("usual_share") > _MIRROR_SHARE)
-    return judged.where(~spared)
+    judged = materialize(
+        salted_join(hits, company, ["line"], spread_by=["row", "place"], census=company)
+    )
+    is_mirrored = F.col("usual_share") > _MIRROR_SHARE
+    strays = judged.where(is_mirrored & (F.col("own_share") <= _MIRROR_SHARE))
+    copies = _near_copies(materialize(strays.select("row", "mirror").distinct()), docs)
+    return judged.where(~is_mirrored).unionByName(strays.join(copies, "row", "left_anti"))
+
+
+def _near_copies(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each ``row`` that is a near duplicate of a ``mirror`` it is paired with.
+
+    One changed word makes a long line a new one, so a near copy may have few lines left intact.
+    Without those it would no longer be found to be a copy.
+    """
+    texts, census = docs.select(row_key().alias("row"), "text"), pairs.groupBy("mirror").count()
+    strays = texts.join(broadcast_if_small(pairs), "row")
+    mirrors = texts.toDF("mirror", "text").join(broadcast_if_small(census), "mirror", "left_semi")
+    compared = salted_join(
+        strays.select("row", "mirror", _shingles(F.col("text")).alias("ours")),
+        mirrors.distinct().select("mirror", _shingles(F.col("text")).alias("theirs")),
+        ["mirror"],
+        spread_by=["row"],
+        census=census,
+    )
+    ours, theirs = F.size("ours"), F.size("theirs")
+    close_in_size = F.least(ours, theirs) / F.greatest(ours, theirs) >= _COPY_SIMILARITY
+    similarity = let(F.size(F.array_intersect("ours", "theirs")), lambda n: n / (ours + theirs - n))
+    return compared.where(close_in_size & (similarity >= _COPY_SIMILARITY)).select("row")
+
+
+def _shingles(text: Column) -> Column:
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _SHINGLE_WORDS)))
+
+    folded = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(let(F.regexp_extract_all(folded, F.lit(WORD), 0), hashes))
 
 
 def _without(text: Column, places: Column) -> Column:

@@ -55,6 +55,15 @@ def test_many_copies_do_not_shield_their_lines_in_unrelated_documents(spark):
     assert column(cleaned, "text") == [*copies, prose(2), prose(3)]
 
 
+def test_an_edited_copy_is_spared_with_the_article_it_mirrors(spark):
+    lead = prose(1, 30)
+    copies = [f"{lead}\n{prose(0, 400)}"] * 4 + [f"{lead}\n{prose(0, 400)} extra"]
+    others = [prose(2, 400), prose(0, 300)]
+    docs = documents(spark, copies + [f"{lead}\n{text}" for text in others], list("abcdefg"))
+    cleaned = boilerplate.remove_boilerplate(docs, 3, spare_mirrors=True)
+    assert column(cleaned, "text") == copies + others
+
+
 def test_close_calls_are_recounted_even_with_a_coarse_sketch(spark):
     docs = (
         spark.range(180, 220)
