@@ -15,7 +15,8 @@ from afterbell.execution import MAX_BROADCAST_ROWS, broadcast_if_small, material
 from afterbell.llm.expressions import WORD, let, row_key, unused_name
 from afterbell.operators.skew import salted_join
 
-MIN_SITES = 10
+# Licence lines reach this many sites even in a small corpus; below it, copies share most lines.
+MIN_SITES = 5
 SKETCH_LG_K = 12
 _STANDARD_ERRORS = 6
 _MIRROR_SHARE = 0.5

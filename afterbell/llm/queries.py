@@ -101,7 +101,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that ten or more sources share, and their number."""
+    """Each document's text without the lines that five or more sources share, and their number."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
     cleaned = boilerplate.remove_boilerplate(docs, removed_as="n_removed_lines")
     return cleaned.select("doc_id", "n_removed_lines", "text")

@@ -57,7 +57,7 @@ WITH lines AS (
 ), judged AS (
     SELECT *, bare IN (
         SELECT bare FROM lines WHERE bare <> ''
-        GROUP BY bare HAVING count(DISTINCT nullif(source, '')) >= 10
+        GROUP BY bare HAVING count(DISTINCT nullif(source, '')) >= 5
     ) AS removed
     FROM lines
 )

@@ -40,6 +40,12 @@ def test_only_lines_on_enough_sites_go(spark):
     ]
 
 
+def test_by_default_a_line_on_five_sites_goes_and_one_on_four_stays(spark):
+    texts = [f"{prose(n)}\nOn four sites" for n in range(4)] + [prose(4)]
+    docs = documents(spark, [f"{text}\nAll rights reserved." for text in texts], list("abcde"))
+    assert column(boilerplate.remove_boilerplate(docs), "text") == texts
+
+
 def test_mirrored_articles_can_be_spared_while_their_footers_go(spark):
     texts = [f"{prose(0)}\nvia {site}" for site in range(3)] + [prose(n) for n in range(1, 7)]
     docs = documents(spark, [f"{text}\nFooter" for text in texts], list("abcdefghi"))
