@@ -22,14 +22,14 @@ from afterbell.execution import in_parallel, materialize
 from afterbell.jobs.landing_index import LandingIndex
 from afterbell.operators import archive, coverage, reconciliation
 from afterbell.operators.coverage import UNIT_KEY
+from afterbell.operators.keyed import latest_per_key
 from afterbell.schemas import no_rows
 from afterbell.sources import lists, vendor
 from afterbell.sources.tables import MarketData
-from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, PRICES, Warehouse
+from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, LATEST_BARS, PRICES, Warehouse
 
 DEFAULT_HISTORY = timedelta(days=5 * 365)
 VALIDATION_SAMPLE = 5
-_STILL_TRADING = timedelta(days=31)
 
 log = logging.getLogger(__name__)
 
@@ -193,11 +193,19 @@ def validate_closes(
     return Validation(closes, *counts.first())
 
 
-def _recent_bars(warehouse: Warehouse) -> DataFrame:
-    """The store's last weeks, which hold the latest bar of every ticker that is still trading."""
-    prices = warehouse[PRICES]
-    last_day = prices.last_date()
-    return prices.read_days(last_day - _STILL_TRADING, last_day) if last_day else prices.read()
+def latest_bars(warehouse: Warehouse) -> DataFrame:
+    """Bring the table of every stored ticker's latest close up to date, and return it.
+
+    Only the months that any job has written since the last call are read; the first reads all.
+    """
+    table = warehouse[LATEST_BARS]
+    known = table.read()
+    changes = warehouse[PRICES].changes_since(known.agg(F.max("prices_version")).first()[0] or 0)
+    unchanged = F.trunc("date", "month").cast("string").isin([month for _, month in changes.kept])
+    standing = known.where(unchanged).drop("prices_version")
+    bars = standing.union(changes.rows.select(standing.columns))
+    latest = latest_per_key(bars, ["ticker"], "date")
+    return table.replace(latest.withColumn("prices_version", F.lit(changes.version).cast("long")))
 
 
 def ingest(
@@ -213,7 +221,7 @@ def ingest(
     """Bring the warehouse up to ``end``; a failed unit is logged and does not stop the others.
 
     ``start`` defaults to five years earlier. ``force`` ignores what the log says has been fetched.
-    ``validate`` cross-checks a sample of the tickers that have traded in the store's last month.
+    ``validate`` cross-checks a sample of all stored tickers, stalled and delisted ones included.
     """
     start = start or end - DEFAULT_HISTORY
     fetched = fetch(data, warehouse, start, end, tickers=tickers, force=force)
@@ -221,7 +229,7 @@ def ingest(
     tally = (F.count_if(F.col("status") == status) for status in ("skipped", "error"))
 
     def check() -> Validation | None:
-        return validate_closes(_recent_bars(warehouse), data.exchange_months) if validate else None
+        return validate_closes(latest_bars(warehouse), data.exchange_months) if validate else None
 
     closing = [partial(log_units, fetched, warehouse), fetched.units.agg(*tally).first, check]
     _, (n_skipped, n_errors), validation = in_parallel(warehouse.spark, closing)

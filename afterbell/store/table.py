@@ -71,6 +71,15 @@ class Appended:
     partitions: DataFrame
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The current ``version``, the rows written since an older one, and the partitions it kept."""
+
+    version: int
+    rows: DataFrame
+    kept: set[Partition]
+
+
 @dataclass(frozen=True)
 class _Manifest:
     version: int
@@ -88,6 +97,10 @@ def _newest_manifest(root: Folder) -> _Manifest:
     return _Manifest(**json.loads(root.read_text(newest))) if newest else _Manifest(0, [])
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("version=").partition("-")[0])
+
+
 def _partition_of(folder: str) -> Partition:
     values = (unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
     return tuple("" if value == _BLANK_PARTITION else value for value in values)
@@ -152,6 +165,13 @@ class Table:
                     return day
         return None
 
+    def changes_since(self, version: int) -> Changes:
+        """What a reader that has seen ``version``, or 0 for none, still has to read."""
+        manifest = self._manifest()
+        seen = {folder for folder in manifest.folders if _version_of(folder) <= version}
+        rows = self._scan(manifest, set(manifest.folders) - seen)
+        return Changes(manifest.version, rows, set(map(_partition_of, seen)))
+
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The stored rows with the given keys. A few keys cost a scan, but no shuffle."""
         manifest = self._manifest()

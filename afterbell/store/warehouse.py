@@ -61,6 +61,12 @@ FLOWS = TableSpec("institutional_flows", schemas.FLOWS, BAR_KEY, by_month())
 
 CANONICAL = {"prices": PRICES, "flows": FLOWS}
 
+LATEST_BARS = TableSpec(
+    "latest_bars",
+    schema_of(ticker=STRING, date=DATE, close=DOUBLE, prices_version=BIGINT),
+    ("ticker",),
+)
+
 ARCHIVE = TableSpec("raw_archive", schemas.ARCHIVE, archive.KEY, _by_source_dataset_and_year)
 
 INGEST_LOG = TableSpec(

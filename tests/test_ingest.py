@@ -125,9 +125,33 @@ def test_a_run_opens_only_files_that_are_new_or_due(spark, warehouse, tmp_path):
 def test_a_run_validates_without_reading_old_months(spark, data, warehouse):
     old_bars = [{"ticker": ticker, "date": day(-90), "close": 1} for ticker in ("1000", "3000")]
     warehouse[PRICES].replace(frame(spark, schemas.PRICES, old_bars))
+    ingest.latest_bars(warehouse)
     spoil(Path(*warehouse[PRICES].folders()), "*.parquet")
     check = ingest.ingest(data, warehouse, start=day(0), end=day(3)).validation
-    assert values(check.closes, "ticker", "status") == [("1000", "match"), ("2000", "differs")]
+    assert values(check.closes, "ticker", "status") == [
+        ("1000", "match"),
+        ("2000", "differs"),
+        ("3000", "unchecked"),
+    ]
+
+
+def test_a_run_reports_the_wrong_close_of_a_stalled_ticker(spark, data, warehouse):
+    later_bar = {"ticker": "1000", "date": day(90), "close": 1}
+    warehouse[PRICES].replace(frame(spark, schemas.PRICES, [later_bar]))
+    check = ingest.ingest(data, warehouse, start=day(0), end=day(3)).validation
+    assert values(check.mismatches, "ticker", "primary_close") == [("2000", 7)]
+
+
+def test_latest_bars_follow_what_other_jobs_write(spark, warehouse):
+    def after(write, *closes):
+        rows = [{"ticker": ticker, "date": day(n), "close": close} for ticker, n, close in closes]
+        write(frame(spark, schemas.PRICES, rows))
+        return values(ingest.latest_bars(warehouse), "ticker", "close")
+
+    prices = warehouse[PRICES]
+    assert after(prices.upsert, ("1000", 0, 1), ("3000", -90, 2)) == [("1000", 1), ("3000", 2)]
+    assert after(prices.upsert, ("1000", -90, 3), ("3000", -90, 4)) == [("1000", 1), ("3000", 4)]
+    assert after(prices.replace, ("1000", -40, 5)) == [("1000", 5)]
 
 
 def test_a_rebuild_keeps_unarchived_rows_and_does_what_its_preview_says(spark, tmp_path):
