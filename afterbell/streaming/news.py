@@ -7,7 +7,7 @@ batch which stories are new, and in which folders the others can be.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,12 +42,22 @@ def _with_story_changes(polls: DataFrame) -> DataFrame:
     return changes.unionByName(polled, allowMissingColumns=True)
 
 
+def _taken_over(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    """The batch, computed once, as a frame of ``spark`` in as many partitions as its size needs.
+
+    A stateful stream runs in a session of its own, without adaptive execution. Spark ignores a
+    table's rebalancing there, so each partition of the state would write a file for every month.
+    A union belongs to the session of its first side.
+    """
+    return materialize(schemas.no_rows(spark, batch.schema).union(batch).hint("rebalance"))
+
+
 def apply_batch(batch: DataFrame, warehouse: Warehouse, threshold: int) -> None:
     """Merge a batch into the news tables and alert on its high-impact stories.
 
     An alert is never withdrawn or repeated, even if an earlier sighting of its story comes late.
     """
-    batch = materialize(batch.withColumn("story_id", news.story_id()))
+    batch = _taken_over(batch.withColumn("story_id", news.story_id()), warehouse.spark)
     changes = batch.where(F.col("months").isNotNull())
     seen_in = changes.select(F.explode("months").alias("fetched_at"))
 

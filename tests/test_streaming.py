@@ -11,7 +11,15 @@ from afterbell.jobs.news import load_polls
 from afterbell.sources import vendor
 from afterbell.sources.tables import MarketData
 from afterbell.store.table import Table
-from afterbell.store.warehouse import ALERTS, FLOWS, LATEST_INDICATORS, PRICES, QUARANTINE, STORIES
+from afterbell.store.warehouse import (
+    ALERTS,
+    FLOWS,
+    LATEST_INDICATORS,
+    PRICES,
+    QUARANTINE,
+    SIGHTINGS,
+    STORIES,
+)
 from afterbell.streaming.indicators import start_indicators
 from afterbell.streaming.news import start_watch, watch_counts
 from afterbell.streaming.runner import Landing
@@ -158,6 +166,15 @@ def test_a_late_sighting_moves_its_story_out_of_a_later_month(land, warehouse):
     assert values(warehouse[STORIES].read(), "news_id") == [1]
 
 
+def test_a_small_batch_of_news_writes_one_file_per_month(land, warehouse):
+    polls = [sighting(n, f"story-{n}", n % 2 * 60 * 24 * 40, impact_score=9) for n in range(80)]
+    start_watch(land(schemas.NEWS, *polls), warehouse).awaitTermination()
+    for spec in (SIGHTINGS, STORIES, ALERTS):
+        table = warehouse[spec]
+        assert [len(list(Path(month).glob("*.parquet"))) for month in table.folders()] == [1, 1]
+        assert values(table.read(), "news_id") == list(range(80))
+
+
 def test_the_watch_refuses_stories_that_its_state_does_not_know(spark, land, warehouse):
     load_polls(frame(spark, schemas.NEWS, [sighting(1, "a")]), warehouse)
     with pytest.raises(ValueError, match="did not come through"):
