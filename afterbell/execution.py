@@ -65,16 +65,17 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
+def spread(frame: DataFrame, *key: str, task_bytes: int = _BYTES_PER_HEAVY_TASK) -> DataFrame:
     """Partition by ``key`` ahead of a step that is heavy on computation, such as many windows.
 
     Adaptive execution merges partitions by their size in bytes, which would leave cores idle here.
-    So the number is fixed: at least one per core, growing with the estimated input up to the
-    configured number of shuffle partitions.
+    So the number is fixed: equally many for each core, of at most ``task_bytes`` of estimated input
+    each, up to the configured number of shuffle partitions.
     """
     spark = frame.sparkSession
     estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // _BYTES_PER_HEAVY_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = cores * (1 + estimated_bytes // (cores * task_bytes))
     return frame.repartition(min(wanted, shuffle_partitions(spark)), *key)
 
 

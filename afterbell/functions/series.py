@@ -20,6 +20,7 @@ Aggregate = Callable[[Column | str], Column]
 _ERA = 512.0
 _SHORT_WINDOW = 10
 _MAX_PARTS = 6
+_MONTH_BARS, _QUARTER_BARS = 20, 60
 
 
 @cache
@@ -80,7 +81,7 @@ def rolling(aggregate: Aggregate, value: Column | str, bars: int) -> Column:
 
 
 def _in_parts(short: Callable[[int], Column], merge: Callable[..., Column], bars: int) -> Column:
-    """A long window merged from a few shorter ones: 252 bars are 6 times 6 times 7."""
+    """A long window merged from a few shorter ones: 60 bars are 6 times 10."""
     parts = next((count for count in range(_MAX_PARTS, 1, -1) if bars % count == 0), None)
     if bars <= _SHORT_WINDOW or parts is None:
         return short(bars)
@@ -98,10 +99,21 @@ def _complete(value: Column, bars: int) -> Column:
     return bar - or_zero(carried(F.when(value.isNull(), bar))) >= bars
 
 
+def _extreme(aggregate: Column, merge: Callable[..., Column], bars: int) -> Column:
+    """A least or greatest value, merged from shorter windows of which the last two may overlap.
+
+    Every distinct offset costs generated code. Months and quarters need few, and returns use them.
+    """
+    if bars <= _MONTH_BARS:
+        return aggregate.over(trailing(bars))
+    span = _MONTH_BARS if bars <= _QUARTER_BARS else max(_QUARTER_BARS, bars // _MAX_PARTS)
+    part = _extreme(aggregate, merge, span)
+    return merge(*(earlier(part, min(offset, bars - span)) for offset in range(0, bars, span)))
+
+
 def rolling_bounds(value: Column, bars: int) -> tuple[Column, Column]:
     """The least and the greatest of the last ``bars`` values."""
-    low = _in_parts(lambda span: F.min(value).over(trailing(span)), F.least, bars)
-    high = _in_parts(lambda span: F.max(value).over(trailing(span)), F.greatest, bars)
+    low, high = _extreme(F.min(value), F.least, bars), _extreme(F.max(value), F.greatest, bars)
     complete = _complete(value, bars)
     return F.when(complete, low), F.when(complete, high)
 

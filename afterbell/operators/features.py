@@ -21,6 +21,8 @@ from afterbell.schemas import BAR_KEY, FLOW_VALUES
 
 # Enough calendar days to hold the longest window, 252 bars.
 LOOKBACK_DAYS = 420
+# About 400,000 bars: enough to repay warming up the windows' generated code, and to sort in memory.
+_BYTES_PER_TASK = 2**24
 
 FEATURES = (
     "close",
@@ -83,6 +85,8 @@ _FLOW_READINGS: dict[str, Callable[[], Column]] = {
 }
 # The two closes are meant as they are, nulls included. The others never turn null again.
 _NOT_CARRIED = {"bar_close", "previous_close", "rsi14", *(f"{who}_streak" for who in INVESTORS)}
+# Smoothing sorts the bars three more times, so it comes before the other windows widen the rows.
+_SMOOTHED = {"rsi14"}
 
 
 def _gap(value: Column, base: Column) -> Column:
@@ -133,6 +137,10 @@ def from_readings(name: str) -> Column:
     return formula(*map(F.col, readings)).alias(name)
 
 
+def _by_ticker(rows: DataFrame) -> DataFrame:
+    return spread(rows, "ticker", task_bytes=_BYTES_PER_TASK)
+
+
 def with_flows(prices: DataFrame, flows: DataFrame) -> DataFrame:
     """Every bar with the flows of its ticker and date, null if there are none.
 
@@ -142,7 +150,7 @@ def with_flows(prices: DataFrame, flows: DataFrame) -> DataFrame:
     same_day = series.by_ticker().rangeBetween(0, 0)
     both = prices.withColumn("is_bar", F.lit(True)).unionByName(flows, allowMissingColumns=True)
     return (
-        spread(both, "ticker")
+        _by_ticker(both)
         .withColumns({name: F.max(name).over(same_day) for name in FLOW_VALUES})
         .where("is_bar")
         .drop("is_bar")
@@ -166,10 +174,11 @@ def feature_panel(
     """
     readings = _readings_behind(names)
     needs_flows = _FLOW_READINGS.keys() & readings
-    bars = with_flows(prices, flows) if needs_flows else spread(prices, "ticker")
+    bars = with_flows(prices, flows) if needs_flows else _by_ticker(prices)
+    bars = bars.withColumns({name: _reading(name) for name in _SMOOTHED.intersection(readings)})
     return bars.select(
         *BAR_KEY,
-        *(_reading(name).alias(name) for name in readings),
+        *(name if name in _SMOOTHED else _reading(name).alias(name) for name in readings),
         *(column.alias(name) for name, column in extra.items()),
     ).select(*BAR_KEY, *map(from_readings, names), *extra)
 

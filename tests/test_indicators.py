@@ -116,6 +116,19 @@ def test_range_position_equals_a_scan_of_each_window(spark, sixty_years, window)
     assert computed(spark, indicators.high_low_52w(window), closes) == expected
 
 
+@pytest.mark.parametrize("window", [20, 21, 60, 61, 120, 367])
+def test_windows_merged_from_parts_equal_a_scan(spark, sixty_years, window):
+    closes = sixty_years[:2500]
+    both = F.struct(indicators.sma(window), indicators.high_low_52w(window))
+    for end, (mean, position) in enumerate(computed(spark, both, closes), 1):
+        seen = closes[max(end - window, 0) : end]
+        if len(seen) < window or None in seen:
+            assert (mean, position) == (None, None)
+        else:
+            assert mean == pytest.approx(sum(seen) / window, abs=1e-9)
+            assert position == (seen[-1] - min(seen)) / (max(seen) - min(seen))
+
+
 def test_a_registered_function_can_be_requested_once_under_its_name(spark):
     registry = Registry("indicator")
     registry.register("scaled")(lambda factor: F.col("close") * factor)

@@ -1,10 +1,14 @@
 """Properties of the physical plans that small results cannot reveal."""
 
+import re
+
 import pytest
 
+from afterbell import schemas
 from afterbell.operators import features
 from afterbell.plans import indicators, landing, report, strategies
 from afterbell.sources.tables import MarketData
+from tests.builders import bars, frame, series
 
 
 @pytest.fixture
@@ -36,6 +40,27 @@ def test_prices_flows_and_all_indicators_share_one_shuffle(spark, sample_dir, ex
     assert "Python" not in plan
 
 
+@pytest.fixture
+def panel_steps(spark, explained):
+    """The unabridged steps of a whole panel's plan, the last one first."""
+    prices = frame(spark, schemas.PRICES, bars([1, 2]))
+    flows = frame(spark, schemas.FLOWS, series(foreign_net_shares=[5, 7]))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    yield explained(features.feature_panel(prices, flows)).splitlines()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+def test_the_panel_is_sorted_only_before_its_sliding_windows_widen_the_rows(panel_steps):
+    sorts = [n for n, step in enumerate(panel_steps) if "Sort [" in step]
+    sliding = [n for n, step in enumerate(panel_steps) if re.search(r"-\d+, currentrow", step)]
+    assert max(sliding) < min(sorts)
+
+
+def test_the_yearly_range_shares_its_offsets_with_the_returns(panel_steps):
+    offsets = set(re.findall(r"RowFrame, -(\d+), -\1\)", "".join(panel_steps)))
+    assert {int(offset) for offset in offsets if int(offset) >= 60} == {60, 120, 180, 192}
+
+
 def test_a_screen_reads_only_the_columns_and_days_that_it_needs(spark, sample_dir, explained):
     plan = explained(report.momentum_ranking(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<ticker:string,date:date,close:double,adj_close:double>" in plan
