Stop shuffling finished feature rows (feature_store_refresh)

Symptom: feature_store_refresh shuffled about nine times the bytes of its input tables.
Evidence: On 0.08 GB it wrote and read 722 MB of shuffle: 372 MB dealt finished rows into yearly folders, and 79 MB joined every feature row to the old keys to set is_new.
Fix: adjusted_prices and adjusted_features are written as their windows leave them, in files of whole tickers instead of yearly folders, and only bars from a ticker's first fetched day on are joined for is_new.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1833 -> 1714 s, shuffle 7.26 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.86 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 8768 -> 6518 s, shuffle 46.76 -> 16.84 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 18.23 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 570 -> 571 MB; with hot keys, at 1 GB of input CPU 1757 -> 1718 s, shuffle 7.24 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 2.24 -> 2.88 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -23,7 +23,7 @@ from afterbell.jobs.landing_index import LandingIndex
 from afterbell.operators import archive, coverage, reconciliation
 from afterbell.operators.coverage import UNIT_KEY
 from afterbell.operators.keyed import latest_per_key
-from afterbell.schemas import no_rows
+from afterbell.schemas import BAR_KEY, no_rows
 from afterbell.sources import lists, vendor
 from afterbell.sources.tables import MarketData
 from afterbell.store.warehouse import ARCHIVE, CANONICAL, INGEST_LOG, LATEST_BARS, PRICES, Warehouse
@@ -236,3 +236,23 @@ def ingest(
     summary = IngestSummary(fetched.units, n_rows, n_skipped, n_errors, validation)
     log.info("ingest to %s: %s", end, summary)
     return summary
+
+
+def mark_new_bars(bars: DataFrame, before: DataFrame, units: DataFrame) -> DataFrame:
+    """``bars``, as stored after an ingest of ``units``, with ``is_new`` for keys not in ``before``.
+
+    ``before`` has the keys stored until then, with ``is_new`` false. A ticker's bars are matched
+    one to one up to its first day that was fetched or stored twice, so only those from that day on
+    are shuffled for the join. A key with a null matches nothing.
+    """
+    fetched = units.where((F.col("dataset") == vendor.PRICES.name) & (F.col("n_rows") > 0))
+    repeated = before.groupBy(*BAR_KEY).count().where(F.col("count") > 1).drop("count")
+    doubtful = repeated.union(fetched.select("ticker", "start_date"))
+    since = F.broadcast(materialize(doubtful.groupBy("ticker").agg(F.min("date").alias("since"))))
+    in_doubt = F.coalesce(F.col("date") >= F.col("since"), F.lit(False))
+
+    dated = bars.join(since, "ticker", "left")
+    known = before.join(since, "ticker").where(in_doubt).drop("since")
+    later = dated.where(in_doubt).join(known, list(BAR_KEY), "left").fillna(True, "is_new")
+    earlier = dated.where(~in_doubt).withColumn("is_new", F.isnull("ticker") | F.isnull("date"))
+    return earlier.unionByName(later).drop("since")

@@ -20,18 +20,19 @@ def publish_feature_panel(warehouse: Warehouse) -> DataFrame:
 def publish_adjusted_prices(notices: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write ``adjusted_prices``: the stored bars with an adjusted close built from dividends."""
     adjusted = dividends.adjusted_prices(warehouse[PRICES].read(), notices)
-    return warehouse.publish("adjusted_prices", adjusted, BAR_KEY, by_year())
+    return warehouse.publish("adjusted_prices", adjusted, BAR_KEY)
 
 
 def refresh_feature_store(notices: DataFrame, warehouse: Warehouse) -> None:
     """Publish ``adjusted_prices``, and the features on those closes as ``adjusted_features``.
 
     Both are built from nothing each time: a restated bar alters all later rows of its ticker, and a
-    dividend that has become effective alters all earlier ones.
+    dividend that has become effective alters all earlier ones. Yearly folders would therefore spare
+    no rewriting, so the rows are written as their windows leave them, in files of whole tickers.
     """
     bars = publish_adjusted_prices(notices, warehouse)
     panel = features.feature_panel(bars, warehouse[FLOWS].read())
-    warehouse.publish("adjusted_features", panel, BAR_KEY, by_year())
+    warehouse.publish("adjusted_features", panel, BAR_KEY)
 
 
 def publish_monthly_review(universe: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -153,10 +153,10 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, end: date = INGEST
     data = MarketData(spark, data_dir)
     warehouse = new_warehouse(data)
     research.refresh_feature_store(data.dividends, warehouse)
-    ingest.ingest(data, warehouse, end=end, validate=False)
+    summary = ingest.ingest(data, warehouse, end=end, validate=False)
     research.refresh_feature_store(data.dividends, warehouse)
 
     published = Warehouse(spark, warehouse.root.path).read("adjusted_features")
     before = data.prices.select(*BAR_KEY, F.lit(False).alias("is_new"))
-    marked = published.join(before, list(BAR_KEY), "left").fillna(True, "is_new")
+    marked = ingest.mark_new_bars(published, before, summary.units)
     return marked.select(*BAR_KEY, "is_new", *_MAIN_FEATURES)
