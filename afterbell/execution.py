@@ -2,10 +2,11 @@
 
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def kept_in_place(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once, onto the executors' disks, and keep it until the block ends.
+
+    Unlike a checkpoint, this remembers how the rows are partitioned, so steps by the same key need
+    no further shuffle. Partitions that are lost with an executor are computed again.
+    """
+    try:
+        frame.persist(StorageLevel.DISK_ONLY).count()
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into a Parquet table in the shared folder.
 
@@ -79,6 +94,14 @@ def spread(frame: DataFrame, *key: str, task_bytes: int = _BYTES_PER_HEAVY_TASK)
     return frame.repartition(min(wanted, shuffle_partitions(spark)), *key)
 
 
+def spread_fully(frame: DataFrame, *key: str) -> DataFrame:
+    """:func:`spread` over all shuffle partitions, which is how a kept window by ``key`` lies.
+
+    Spark skips the shuffle for rows that are already partitioned that way.
+    """
+    return spread(frame, *key, task_bytes=1)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session is configured to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

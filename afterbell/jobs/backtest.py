@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from afterbell.execution import in_parallel, materialize
+from afterbell.execution import in_parallel, kept_in_place, materialize
 from afterbell.jobs import markdown
 from afterbell.market import CostModel
 from afterbell.operators import calendar, context, dividends, equity, rebalancing, styles, trades
@@ -31,26 +31,30 @@ def backtest_rules(
     per ticker at a time, unless ``overlapping`` asks to follow every signal.
     """
     prices, flows = warehouse[PRICES].read(), warehouse[FLOWS].read()
-    bars = materialize(dividends.adjusted_prices(prices, data.dividends))
-    informed = context.with_context(
-        bars, strategies, prices=prices, flows=flows, ticker_lists=data.ticker_lists
-    )
-    placed = materialize(trades.place_orders(informed, flows, strategies))
-    blocked = placed.where(F.col("status") == "limit").drop("status", "qty", "fill_bar")
-
-    def publish_trades() -> DataFrame:
-        followed = trades.follow(placed, bars, strategies, costs)
-        made = followed if overlapping else trades.one_at_a_time(followed)
-        return warehouse.publish("strategy_trades", made, trades.KEY)
-
-    written, *_ = in_parallel(
-        warehouse.spark,
-        [
-            publish_trades,
-            partial(warehouse.publish, "blocked_orders", blocked, trades.KEY),
-            partial(_record, strategies, bars, warehouse),
-        ],
-    )
+    # The regime needs the stored adjusted close, which comes along so that bars are shuffled once.
+    both_closes = prices.withColumn("stored", F.col("adj_close"))
+    with kept_in_place(dividends.adjusted_prices(both_closes, data.dividends)) as by_ticker:
+        bars = by_ticker.drop("stored")
+        stored = by_ticker.withColumn("adj_close", F.col("stored")).select(prices.columns)
+        informed = context.with_context(
+            bars, strategies, prices=stored, flows=flows, ticker_lists=data.ticker_lists
+        )
+        placed = materialize(trades.place_orders(informed, flows, strategies))
+        blocked = placed.where(F.col("status") == "limit").drop("status", "qty", "fill_bar")
+
+        def publish_trades() -> DataFrame:
+            followed = trades.follow(placed, bars, strategies, costs)
+            made = followed if overlapping else trades.one_at_a_time(followed)
+            return warehouse.publish("strategy_trades", made, trades.KEY)
+
+        written, *_ = in_parallel(
+            warehouse.spark,
+            [
+                publish_trades,
+                partial(warehouse.publish, "blocked_orders", blocked, trades.KEY),
+                partial(_record, strategies, bars, warehouse),
+            ],
+        )
     return written
 
 

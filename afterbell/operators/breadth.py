@@ -53,10 +53,10 @@ def regime_by_date(features: DataFrame) -> DataFrame:
     )
 
 
-def regime_history(prices: DataFrame, universe: DataFrame) -> DataFrame:
+def regime_history(prices: DataFrame, universe: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The regime of some tickers on every day on which any of them has a bar."""
     members = prices.join(universe, "ticker", "left_semi")
-    return regime_by_date(feature_panel(members, None, REGIME_FEATURES))
+    return regime_by_date(feature_panel(members, None, REGIME_FEATURES, in_place=in_place))
 
 
 def regime_on(snapshot: DataFrame, as_of: date | None) -> DataFrame:

@@ -12,9 +12,10 @@ from afterbell.sources import lists
 from afterbell.sources.strategies import Strategy
 
 
-def regimes(prices: DataFrame, ticker_lists: DataFrame) -> DataFrame:
+def regimes(prices: DataFrame, ticker_lists: DataFrame, *, in_place: bool = False) -> DataFrame:
     """The universe's ``regime`` per ``date``, marked for broadcast, as the calendar bounds it."""
-    history = breadth.regime_history(prices, lists.members(ticker_lists, lists.UNIVERSE))
+    universe = lists.members(ticker_lists, lists.UNIVERSE)
+    history = breadth.regime_history(prices, universe, in_place=in_place)
     return F.broadcast(history.select("date", F.col("label").alias("regime")))
 
 
@@ -29,7 +30,7 @@ def with_context(
     """``bars`` with just the columns that the strategies' universes and rules read.
 
     The regime is that of the stored ``prices``, as the daily report shows it. Factors are scored on
-    ``bars``, over the whole market.
+    ``bars``, over the whole market. Both frames are best kept partitioned by ticker.
     """
     key, list_name, enriched = list(BAR_KEY), F.col("list_name"), bars
     if names := {strategy.universe.list_name for strategy in strategies} - {None}:
@@ -41,7 +42,7 @@ def with_context(
         indexes = members.groupBy(key).agg(F.collect_set(list_name).alias("indexes"))
         enriched = enriched.join(indexes, key, "left")
     if any(rules.mentions(strategy.entry, "regime") for strategy in strategies):
-        enriched = enriched.join(regimes(prices, ticker_lists), "date", "left")
+        enriched = enriched.join(regimes(prices, ticker_lists, in_place=True), "date", "left")
     if any(rules.mentions(strategy.entry, "factor") for strategy in strategies):
         enriched = enriched.join(factors.factor_scores(bars, flows), key)
     return enriched

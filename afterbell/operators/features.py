@@ -7,12 +7,12 @@ only if one of them depends on flows.
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cache, partial
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterbell.execution import spread
+from afterbell.execution import spread, spread_fully
 from afterbell.functions import indicators, series
 from afterbell.functions.instants import date_literal
 from afterbell.functions.numeric import exceeds, growth, mean_of_present, or_zero, unless_zero
@@ -137,20 +137,24 @@ def from_readings(name: str) -> Column:
     return formula(*map(F.col, readings)).alias(name)
 
 
-def _by_ticker(rows: DataFrame) -> DataFrame:
-    return spread(rows, "ticker", task_bytes=_BYTES_PER_TASK)
+def _by_ticker(*tables: DataFrame, in_place: bool) -> DataFrame:
+    """The rows of all tables by ticker. A union keeps a partitioning that its parts share."""
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    if in_place:
+        return reduce(union, (spread_fully(rows, "ticker") for rows in tables))
+    return spread(reduce(union, tables), "ticker", task_bytes=_BYTES_PER_TASK)
 
 
-def with_flows(prices: DataFrame, flows: DataFrame) -> DataFrame:
+def with_flows(prices: DataFrame, flows: DataFrame, *, in_place: bool = False) -> DataFrame:
     """Every bar with the flows of its ticker and date, null if there are none.
 
     A join would shuffle both tables by ticker and date, and the indicator windows would shuffle
     the result again. Pairing the rows inside the ticker's window needs only that last shuffle.
+    ``in_place`` is for prices that are kept partitioned by ticker; then only the flows move.
     """
     same_day = series.by_ticker().rangeBetween(0, 0)
-    both = prices.withColumn("is_bar", F.lit(True)).unionByName(flows, allowMissingColumns=True)
     return (
-        _by_ticker(both)
+        _by_ticker(prices.withColumn("is_bar", F.lit(True)), flows, in_place=in_place)
         .withColumns({name: F.max(name).over(same_day) for name in FLOW_VALUES})
         .where("is_bar")
         .drop("is_bar")
@@ -165,16 +169,23 @@ def lookback(rows: DataFrame, as_of: date | None, tickers: DataFrame | None = No
 
 
 def feature_panel(
-    prices: DataFrame, flows: DataFrame | None, names: Sequence[str] = FEATURES, **extra: Column
+    prices: DataFrame,
+    flows: DataFrame | None,
+    names: Sequence[str] = FEATURES,
+    *,
+    in_place: bool = False,
+    **extra: Column,
 ) -> DataFrame:
     """The named features on every bar, each from its ticker's bars up to that one.
 
     ``extra`` columns are evaluated on the same bars and are not carried forward. ``flows`` may be
-    None if no feature depends on them.
+    None if no feature depends on them. ``in_place`` is as in :func:`with_flows`.
     """
     readings = _readings_behind(names)
-    needs_flows = _FLOW_READINGS.keys() & readings
-    bars = with_flows(prices, flows) if needs_flows else _by_ticker(prices)
+    if _FLOW_READINGS.keys() & readings:
+        bars = with_flows(prices, flows, in_place=in_place)
+    else:
+        bars = _by_ticker(prices, in_place=in_place)
     bars = bars.withColumns({name: _reading(name) for name in _SMOOTHED.intersection(readings)})
     return bars.select(
         *BAR_KEY,

@@ -34,7 +34,12 @@ def _tradable_bars_so_far() -> Column:
 
 
 def next_open_fills(
-    prices: DataFrame, flows: DataFrame, strategies: Sequence[Strategy], **extra: Column
+    prices: DataFrame,
+    flows: DataFrame,
+    strategies: Sequence[Strategy],
+    *,
+    in_place: bool = False,
+    **extra: Column,
 ) -> DataFrame:
     """Each entry signal as an order for whole board lots at the ticker's next open.
 
@@ -45,6 +50,7 @@ def next_open_fills(
         prices,
         flows,
         strategies,
+        in_place=in_place,
         fill_date=series.later("date"),
         fill_price=series.later("open"),
         **extra,

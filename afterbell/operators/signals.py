@@ -78,12 +78,18 @@ def _belongs_to(universe: Universe) -> Column:
 
 
 def entry_signals(
-    prices: DataFrame, flows: DataFrame, strategies: Sequence[Strategy], **extra: Column
+    prices: DataFrame,
+    flows: DataFrame,
+    strategies: Sequence[Strategy],
+    *,
+    in_place: bool = False,
+    **extra: Column,
 ) -> DataFrame:
     """One row per strategy and bar on which its entry tree holds, with any ``extra`` columns.
 
     All trees are evaluated side by side in one pass over the bars. Strategies that name a list, an
     index, a regime or a factor need bars from :func:`afterbell.operators.context.with_context`.
+    ``in_place`` is as in :func:`afterbell.operators.features.with_flows`.
     """
 
     def name_if_entering(strategy: Strategy) -> Column:
@@ -92,7 +98,7 @@ def entry_signals(
 
     entering = F.array(*map(name_if_entering, strategies))
     signals = (
-        features.with_flows(prices, flows)
+        features.with_flows(prices, flows, in_place=in_place)
         .withColumns({"entering": entering, **extra})
         .select(F.explode("entering").alias("strategy"), *BAR_KEY, "close", *extra)
         .where(F.col("strategy").isNotNull())

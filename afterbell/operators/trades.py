@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterbell.config import ConfigError
-from afterbell.execution import spread
+from afterbell.execution import spread_fully
 from afterbell.functions import series
 from afterbell.functions.instants import date_literal
 from afterbell.functions.numeric import NOISE, growth, or_zero
@@ -29,7 +29,9 @@ def place_orders(bars: DataFrame, flows: DataFrame, strategies: Sequence[Strateg
     """The strategies' orders, each with the place of its ``fill_bar`` in its ticker's history."""
     if endless := [strategy.name for strategy in strategies if strategy.exit is None]:
         raise ConfigError(f"{', '.join(endless)}: following trades requires an exit")
-    return orders.next_open_fills(bars, flows, strategies, fill_bar=series.bar_number())
+    return orders.next_open_fills(
+        bars, flows, strategies, in_place=True, fill_bar=series.bar_number()
+    )
 
 
 def follow(
@@ -45,7 +47,7 @@ def follow(
     max_bars = orders.per_strategy(strategies, lambda one: one.exit.max_bars).cast("int")
     stop_pct = orders.per_strategy(strategies, lambda one: one.exit.stop_pct).cast("double")
     entries = (
-        placed.where(F.col("status") == "filled")
+        spread_fully(placed.where(F.col("status") == "filled"), "ticker")
         .groupBy("strategy", "ticker")
         .agg(F.collect_list(F.struct(*_ENTRY, "fill_bar")).alias("entries"))
         .withColumns({"max_bars": max_bars, "stop_level": (100 - stop_pct) / 100 + NOISE})
@@ -124,7 +126,7 @@ def _paths(bars: DataFrame) -> DataFrame:
     )
     bar = F.struct("date", "adj_close", "adj_factor", "next_sale")
     return (
-        spread(bars, "ticker")
+        spread_fully(bars, "ticker")
         .withColumn("sale", F.when((F.col("open") > 0) & ~locked_down, at_the_open))
         .withColumn("next_sale", F.last("sale", ignorenulls=True).over(later))
         .groupBy("ticker")

@@ -20,7 +20,13 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def shuffle_keys(plan: str) -> list[str]:
-    """The key of each shuffle, such as 'ticker, date', the last one first."""
+    """The key of each shuffle, such as 'ticker, date', the last one first.
+
+    Those that built a cached frame are left out, as reading it does not repeat them.
+    """
+    while cached := re.search(r"^(.*)InMemoryRelation .*\n", plan, re.MULTILINE):
+        nested = rf"\A(?:[ :+-]{{{len(cached[1]) + 1}}}.*\n|.*== \w+ Plan ==\n)*"
+        plan = plan[: cached.start()] + re.sub(nested, "", plan[cached.end() :])
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
     return [re.sub(r"#\d+L?", "", key) for key in keys]
 

@@ -3,14 +3,17 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from afterbell.execution import materialize
 from afterbell.jobs.backtest import backtest_factors, backtest_rules
 from afterbell.market import CostModel
-from afterbell.operators import trades
+from afterbell.operators import dividends, trades
 from afterbell.sources.strategies import load_factor_strategy, strategy_from
 from afterbell.sources.tables import MarketData
 from afterbell.store.warehouse import Warehouse
 from tests.builders import bars, day, listed, series, spell, values, write_tables
+from tests.shuffles import plan_of, planned_as_large, shuffle_keys, written_plans
 
 FREE, TAXED = CostModel(0, 0, 0, 0), CostModel(0, 0, 0.01, 0)
 BOUGHT = {"flow": "foreign_net", "params": {"days": 1}}
@@ -111,6 +114,54 @@ def test_universes_regimes_and_factors_decide_who_enters_when(backtest, document
     assert values(made, "ticker", "signal_date") == first_signals
 
 
+def test_adjusted_bars_are_not_shuffled_again(spark, backtest, monkeypatch):
+    def noted(orders):
+        plans["orders"] = plan_of(orders)
+        return materialize(orders)
+
+    monkeypatch.setattr("afterbell.jobs.backtest.materialize", noted)
+    entry = {"all": [BOUGHT, {"not": {"regime": "Bear"}}]}
+    document, lists = {"entry": entry, "universe": {"list": "universe"}}, listed("universe", "1000")
+    with planned_as_large(spark), written_plans() as plans:
+        made = backtest(bars([100] * 9), held_for(2), document=document, ticker_lists=lists)
+    assert values(made, "exit_date") == [day(3)]
+    # The regime's sums go by date; the universe, the listings and the flows go by ticker.
+    assert sorted(shuffle_keys(plans["orders"])) == ["date", "ticker", "ticker", "ticker"]
+    assert shuffle_keys(plans["strategy_trades"]) == ["ticker"]
+
+
+def test_the_regime_reads_stored_closes_and_the_record_adjusted_ones(opened):
+    prices = bars([100] * 62, adj_close=range(100, 162))
+    prices += bars(range(100, 162), "2000", adj_close=range(620, 0, -10))
+    prices += bars(range(100, 162), "3000", adj_close=range(620, 0, -10))
+    prices += bars([*range(100, 159), 140, 140, 140], "4000", adj_close=range(620, 0, -10))
+    prices += bars([100] * 62, "5000") + bars([100] * 62, "6000")
+    tickers = sorted({bar["ticker"] for bar in prices})
+    data, warehouse = opened(prices=prices, ticker_lists=listed("universe", *tickers))
+    document = {"name": "trial", "entry": {"regime": "Bear"}, "exit": {"any": [STOP]}}
+    made = backtest_rules([strategy_from(document)], data, warehouse, FREE)
+    assert values(made.where("ticker = '1000'"), "signal_date") == [day(59)]
+
+    adjusted = dividends.adjusted_prices(data.prices, data.dividends)
+    (fingerprint,) = adjusted.agg(F.hex(F.bit_xor(F.xxhash64(*adjusted.columns)))).first()
+    assert values(warehouse.read("research_runs"), "data_version") == [fingerprint]
+
+
+def test_null_keys_and_repeated_flows_and_listings_add_no_trade(backtest):
+    prices = bars([100] * 5) + bars([100] * 5, None)
+    flows = series(foreign_net_shares=[1]) * 2 + series(None, foreign_net_shares=[1])
+    tables = {"institutional_flows": flows, "ticker_lists": listed("mine", "1000", "1000", None)}
+    made = backtest(prices, held_for(2), document={"universe": {"list": "mine"}}, **tables)
+    assert values(made, "ticker", "exit_date") == [("1000", day(3))]
+
+
+def test_a_backtest_without_bars_has_no_trades_and_leaves_nothing_cached(spark, backtest):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    assert backtest([], STOP).isEmpty()
+    assert set(cached()) <= before
+
+
 def test_trades_are_not_followed_without_an_exit(opened):
     with pytest.raises(ValueError, match="requires an exit"):
         backtest_rules([strategy_from({"name": "trial", "entry": ALWAYS})], *opened(), FREE)
