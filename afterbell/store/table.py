@@ -15,12 +15,13 @@ from datetime import date
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterbell.execution import MAX_BROADCAST_ROWS, broadcast_if_small, spread
 from afterbell.files import Folder
+from afterbell.functions.numeric import count_true
 from afterbell.operators import calendar
 from afterbell.schemas import assert_schema, no_rows
 
@@ -51,7 +52,8 @@ class TableSpec:
 
     ``rows_move`` says that the layout depends on more than the key, so that replacing a row may
     move it to another partition. ``tiny_partitions`` says that each holds a handful of rows, so
-    the time goes into creating files, which many tasks should share.
+    the time goes into creating files, which many tasks should share. ``seed_by_key`` says that the
+    seed comes out of an aggregate by the key, so that a join on the key moves none of its rows.
     """
 
     name: str
@@ -61,6 +63,7 @@ class TableSpec:
     rows_move: bool = False
     tiny_partitions: bool = False
     file_format: str = "parquet"
+    seed_by_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -204,8 +207,11 @@ class Table:
             if near is None:
                 near = self._scan(manifest, manifest.folders).join(keys, key, "left_semi")
             touched.update(self._folders_for(manifest, near))
-        others = self._scan(manifest, touched).join(keys, key, "left_anti")
-        self._commit(manifest, incoming.unionByName(others), kept=set(manifest.folders) - touched)
+        stored, kept = self._scan(manifest, touched), set(manifest.folders) - touched
+        if count > MAX_BROADCAST_ROWS and self._merging_saves_a_shuffle(manifest):
+            self._write(manifest, self._merged(incoming, stored), kept)
+        else:
+            self._commit(manifest, incoming.unionByName(stored.join(keys, key, "left_anti")), kept)
         log.info("upserted %d rows into %s", count, self.spec.name)
         return count
 
@@ -285,12 +291,41 @@ class Table:
         dealt = spread(rows, *levels) if tiny else rows.hint("rebalance", *levels)
         return dealt.sortWithinPartitions(*dict.fromkeys([*levels, *self.spec.key]))
 
+    def _merging_saves_a_shuffle(self, manifest: _Manifest) -> bool:
+        lies_by_key = manifest.version == 0 and self.spec.seed_by_key
+        return bool(self.spec.layout()) and not self.spec.rows_move and not lies_by_key
+
+    def _merged(self, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+        """The incoming rows and the stored ones that they do not replace, arranged for writing.
+
+        A join would shuffle the stored rows by key, and arranging them would shuffle them again.
+        Ranges of partition and key do both at once, and spread a large partition over many tasks.
+        As in a join, a key with a null replaces nothing.
+        """
+        layout, is_stored = self.spec.layout(), F.col("_is_stored")
+        order = list(dict.fromkeys([*layout, *self.spec.key]))
+        has_key = count_true(*map(F.isnull, self.spec.key)) == 0
+        has_rival = F.bool_or(~is_stored).over(Window.partitionBy(*order))
+        return (
+            incoming.withColumn("_is_stored", F.lit(False))
+            .unionByName(stored.withColumn("_is_stored", F.lit(True)))
+            .withColumns(layout)
+            .repartitionByRange(*order)
+            .withColumn("_is_replaced", is_stored & has_key & has_rival)
+            .where(~F.col("_is_replaced"))
+            .drop("_is_stored", "_is_replaced")
+            .sortWithinPartitions(*order)
+        )
+
     def _commit(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> _Manifest:
         assert_schema(rows, self.spec.schema, self.spec.name)
+        if layout := self.spec.layout():
+            rows = self._arranged(rows.withColumns(layout), list(layout))
+        return self._write(base, rows, kept)
+
+    def _write(self, base: _Manifest, rows: DataFrame, kept: Collection[str]) -> _Manifest:
         version, layout = base.version + 1, self.spec.layout()
         target = f"version={version:06d}-{uuid.uuid4().hex[:8]}"
-        if layout:
-            rows = self._arranged(rows.withColumns(layout), list(layout))
         rows.write.save(self._root / target, self.spec.file_format, partitionBy=list(layout))
         written = self._root.glob("/".join([target, *(f"{name}=*" for name in layout)]))
         folders = sorted([*kept, *written])

@@ -67,7 +67,9 @@ LATEST_BARS = TableSpec(
     ("ticker",),
 )
 
-ARCHIVE = TableSpec("raw_archive", schemas.ARCHIVE, archive.KEY, _by_source_dataset_and_year)
+ARCHIVE = TableSpec(
+    "raw_archive", schemas.ARCHIVE, archive.KEY, _by_source_dataset_and_year, seed_by_key=True
+)
 
 INGEST_LOG = TableSpec(
     "ingest_log",

@@ -11,7 +11,8 @@ from afterbell.files import Folder
 from afterbell.jobs.research import publish_feature_panel
 from afterbell.store.table import ConcurrentWriteError, DuplicateKeyError, NoSuchTableError, Table
 from afterbell.store.warehouse import ARCHIVE, PRICES, Warehouse
-from tests.builders import day, frame, spoil, values
+from tests.builders import bars, day, frame, spoil, values
+from tests.shuffles import planned_as_large, written_plans
 
 
 def closes(spark, by_offset):
@@ -35,6 +36,49 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark, table):
         assert values(table.read(), "date", "close") == [(day(-1), 1), (day(0), None), (day(1), 3)]
 
 
+@pytest.fixture
+def too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("afterbell.store.table.MAX_BROADCAST_ROWS", 0)
+    with planned_as_large(spark):
+        yield
+
+
+def test_a_large_upsert_shuffles_and_sorts_its_rows_once(spark, table, too_many_to_broadcast):
+    old_year, _ = table.folders()
+    with written_plans() as plans:
+        assert table.upsert(closes(spark, {0: None, 1: 3})) == 2
+    assert (plans["prices"].count("Exchange"), plans["prices"].count("Sort [")) == (1, 1)
+    assert values(table.read(), "date", "close") == [(day(-1), 1), (day(0), None), (day(1), 3)]
+    assert old_year in table.folders()
+
+
+@pytest.mark.parametrize("spec", [PRICES, ARCHIVE], ids=lambda spec: spec.name)
+def test_a_large_upsert_with_null_and_repeated_keys(spark, warehouse, too_many_to_broadcast, spec):
+    def rows(close, *tickers):
+        bar = {"source": "", "dataset": "prices", "date": day(0), "close": close}
+        return frame(spark, spec.schema, [bar | {"ticker": ticker} for ticker in tickers])
+
+    table = warehouse[spec]
+    table.upsert(rows(1, None, "1000", "2000"))
+    table.append(rows(2, "1000", "2000"))
+    assert [table.upsert(rows(3, None, "1000")), table.upsert(rows(4))] == [2, 0]
+    with pytest.raises(DuplicateKeyError):
+        table.upsert(rows(5, "1000", "1000"))
+    found = values(table.read(), "ticker", "close")
+    assert found == [(None, 1), (None, 3), ("1000", 3), ("2000", 1), ("2000", 2)]
+
+
+def test_a_large_upsert_spreads_one_month_over_tasks(spark, warehouse, too_many_to_broadcast):
+    month = [bar for ticker in range(1000, 1010) for bar in bars(range(20), str(ticker))]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        warehouse[PRICES].upsert(frame(spark, schemas.PRICES, month))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    (folder,) = warehouse[PRICES].folders()
+    assert len(list(Path(folder).glob("*.parquet"))) > 1
+
+
 def test_only_touched_partitions_are_rewritten(spark, table):
     old_year, this_year = table.folders()
     assert table.upsert(closes(spark, {})) == 0
