@@ -153,12 +153,14 @@ def fetch(
 
 
 def store_rows(fetched: Fetched, warehouse: Warehouse) -> dict[str, int]:
-    """Upsert the rows into the archive and the store; return their number by dataset."""
+    """Upsert the rows into the archive and the store; return their number by dataset.
+
+    Parsing ends in an aggregate by ticker and date, so no key can repeat.
+    """
     writes = [(CANONICAL[name], rows) for name, rows in fetched.rows.items()]
     writes.append((ARCHIVE, archive.archive_rows(vendor.SOURCE_NAME, fetched.rows)))
-    *counts, _ = in_parallel(
-        warehouse.spark, (partial(warehouse[spec].upsert, rows) for spec, rows in writes)
-    )
+    upserts = (partial(warehouse[spec].upsert, rows, unique=True) for spec, rows in writes)
+    *counts, _ = in_parallel(warehouse.spark, upserts)
     return dict(zip(fetched.rows, counts, strict=True))
 
 

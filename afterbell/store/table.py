@@ -187,14 +187,18 @@ class Table:
         manifest = self._commit(self._manifest(), rows, kept=[])
         return self._scan(manifest, manifest.folders)
 
-    def upsert(self, incoming: DataFrame, near: DataFrame | None = None) -> int:
+    def upsert(
+        self, incoming: DataFrame, near: DataFrame | None = None, *, unique: bool = False
+    ) -> int:
         """Insert or replace whole rows by key and return how many came in.
 
         ``incoming`` is read several times, so materialize it first if it is costly. Where rows
         move, the old ones are looked for everywhere, or only in the partitions of ``near``.
+        Repeated keys are refused. ``unique`` is for rows that come out of an aggregate by the key,
+        and spares them the shuffle that would look for repeats.
         """
         assert_schema(incoming, self.spec.schema, self.spec.name)
-        counts = self._count_by_partition(incoming)
+        counts = self._count_by_partition(incoming, unique)
         count, key = sum(counts.values()), list(self.spec.key)
         if count == 0:
             return 0
@@ -267,11 +271,13 @@ class Table:
         named_by_folders = [name for name in schema.names if f"/{name}=" in min(folders)]
         return rows.fillna("", named_by_folders) if named_by_folders else rows
 
-    def _count_by_partition(self, rows: DataFrame) -> dict[Partition, int]:
+    def _count_by_partition(self, rows: DataFrame, unique: bool) -> dict[Partition, int]:
         layout = {f"_{name}": value for name, value in self.spec.layout().items()}
-        keys = rows.groupBy(*self.spec.key).agg(
-            F.count("*").alias("copies"), *(F.first(v).alias(name) for name, v in layout.items())
-        )
+        if unique:
+            keys = rows.withColumns({"copies": F.lit(1), **layout})
+        else:
+            places = (F.first(value).alias(name) for name, value in layout.items())
+            keys = rows.groupBy(*self.spec.key).agg(F.count("*").alias("copies"), *places)
         counts = keys.groupBy(*layout).agg(F.count("*"), F.max("copies")).collect()
         if any(count and copies > 1 for *_, count, copies in counts):
             raise DuplicateKeyError(f"{self.spec.name}: incoming rows repeat {self.spec.key}")
